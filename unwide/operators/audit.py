@@ -1,0 +1,56 @@
+"""Checking dependency files, line by line, against the tables that they describe."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from unwide.model import FD, MVD
+from unwide.operators.fds import fd_counts
+from unwide.operators.mvds import split_counts
+from unwide.operators.stacking import RULE, per_rule, union_all
+from unwide.sources.dependency_files import USABLE, declared_dependencies, parse_dependency_lines
+
+
+def audit_dependency_lines(lines: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per ``line_id``, the line's ``kind``, its ``status`` and its ``violating_groups``.
+
+    A usable line either ``holds`` or is ``broken``; the other statuses are those of
+    ``parse_dependency_lines``. A claim that several lines make is tested once, and all claims of
+    one kind about one table share a scan.
+    """
+    parsed = parse_dependency_lines(lines, {name: df.columns for name, df in tables.items()})
+    verdicts = []
+    for relation, declared in declared_dependencies(parsed).items():
+        df = tables[relation]
+        if fds := [claim for claim in declared if isinstance(claim, FD)]:
+            verdicts.append(_named(fd_counts(df, fds), relation, "fd", fds))
+        if mvds := [claim for claim in declared if isinstance(claim, MVD)]:
+            counts = split_counts(df, [mvd.within(df.columns) for mvd in mvds])
+            verdicts.append(_named(counts, relation, "mvd", mvds))
+
+    if verdicts:
+        # There is one verdict per distinct claim, whatever the size of the tables.
+        judged = parsed.withColumns({side: F.array_distinct(side) for side in ("lhs", "rhs")}).join(
+            F.broadcast(union_all(verdicts)), ["relation_name", "kind", "lhs", "rhs"], "left"
+        )
+    else:
+        judged = parsed.withColumn("violating_groups", F.lit(None).cast("bigint"))
+    status = (
+        F.when(F.col("status") != USABLE, F.col("status"))
+        .when(F.col("violating_groups") > 0, "broken")
+        .otherwise("holds")
+    )
+    return judged.select("line_id", "kind", status.alias("status"), "violating_groups")
+
+
+def _named(counts: DataFrame, relation: str, kind: str, claims: list[FD] | list[MVD]) -> DataFrame:
+    return per_rule(
+        counts.select(RULE, "violating_groups"),
+        relation_name=[relation] * len(claims),
+        kind=[kind] * len(claims),
+        lhs=[list(claim.lhs) for claim in claims],
+        rhs=[list(claim.rhs) for claim in claims],
+    )

@@ -1,0 +1,125 @@
+"""Single splits on one dependency, for users who design a schema step by step.
+
+``key`` is the table's declared key, by default all its columns. If the data breaks the dependency,
+a split raises ``DependencyViolation``, or with ``on_violation="skip"`` returns the table whole.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from unwide.functions.columns import BIG_COUNT, cols, require_columns
+from unwide.model import (
+    FD,
+    JD,
+    MVD,
+    ColumnNames,
+    Decomposition,
+    Finding,
+    ForeignKey,
+    Relation,
+    among,
+    apply_policy,
+    names,
+)
+from unwide.operators.project import project_distinct
+from unwide.operators.skew import lookup
+from unwide.plans import design
+from unwide.plans.evidence import Evidence
+from unwide.plans.inference import by_determinant
+from unwide.runtime import staged
+
+EXCEPTIONS_TABLE = "exceptions_table"
+
+
+def _whole(df: DataFrame, dependency: FD | MVD | JD, key: ColumnNames | None) -> design.Shape:
+    key = names(df.columns if key is None else key)
+    require_columns(df, dependency.columns, key)
+    return design.Shape(tuple(df.columns), among(df.columns, key))
+
+
+def _guarded(
+    df: DataFrame, whole: design.Shape, pieces: list[design.Shape], finding: Finding, policy: str
+) -> Decomposition:
+    apply_policy([finding], policy)
+    shapes = design.without_contained(pieces) if finding.holds else [whole]
+    return Decomposition(design.build_tables(df, shapes), df, (finding,))
+
+
+def split_on_fd(
+    df: DataFrame, fd: FD, key: ColumnNames | None = None, on_violation: str = "raise"
+) -> Decomposition:
+    """Move the dependents of ``fd`` to a table of their own."""
+    whole = _whole(df, fd, key)
+    pieces = design.split_by_fd(whole, fd)
+    return _guarded(df, whole, pieces, Evidence(df).test_fd(fd), on_violation)
+
+
+def split_on_mvd(
+    df: DataFrame, mvd: MVD, key: ColumnNames | None = None, on_violation: str = "raise"
+) -> Decomposition:
+    """Part the dependents of ``mvd`` from the other columns."""
+    whole = _whole(df, mvd, key)
+    pieces = design.split_by_mvd(whole, mvd)
+    return _guarded(df, whole, pieces, Evidence(df).test_mvd(mvd), on_violation)
+
+
+def split_on_jd(
+    df: DataFrame, jd: JD, key: ColumnNames | None = None, on_violation: str = "raise"
+) -> Decomposition:
+    """Make one table per component of ``jd``."""
+    whole = _whole(df, jd, key)
+    if set(jd.columns) != set(df.columns):
+        raise ValueError(f"the components of {jd} must cover {df.columns}")
+    pieces = design.split_by_jd(whole, jd)
+    return _guarded(df, whole, pieces, Evidence(df).test_jd(jd), on_violation)
+
+
+def split_with_exceptions(
+    df: DataFrame, dependency: FD | MVD, key: ColumnNames | None = None
+) -> Decomposition:
+    """Split the determinant values that obey ``dependency``, and keep the others whole.
+
+    The join of the first two tables, together with ``exceptions_table``, is the input. Only the
+    irregular determinant values are looked up, and for a nearly true dependency they are few.
+    """
+    whole = _whole(df, dependency, key)
+
+    def n_distinct(columns: Sequence[str]):
+        return F.count_distinct(F.struct(*cols(columns)))
+
+    if isinstance(dependency, FD):
+        shapes = design.split_by_fd(whole, dependency)
+        breaks = n_distinct(dependency.dependents) > 1
+    else:
+        shapes = design.split_by_mvd(whole, dependency)
+        split = dependency.within(df.columns)
+        pairings = n_distinct(split.left).cast(BIG_COUNT) * n_distinct(split.right)
+        breaks = pairings > n_distinct(split.left + split.right)
+
+    verdicts = df.groupBy(*cols(dependency.lhs)).agg(breaks.alias("__breaks"))
+    irregular = staged(verdicts.where("__breaks").drop("__breaks"))
+    tables = design.build_tables(lookup(df, irregular, dependency.lhs, "left_anti"), shapes)
+    exceptions = lookup(df, irregular, dependency.lhs, "left_semi").distinct()
+    return Decomposition({**tables, EXCEPTIONS_TABLE: Relation(exceptions, whole.columns)})
+
+
+def extract_entities(df: DataFrame, fds: Sequence[FD], fk_suffix: str = "_fk") -> Decomposition:
+    """One table per determinant, with its dependents. The dependencies are taken on trust.
+
+    A dependent that is itself a determinant gets ``fk_suffix`` and a foreign key to that table.
+    """
+    entities = by_determinant(fds)
+    table_of = dict(zip([fd.lhs for fd in entities], design.table_names(fd.lhs for fd in entities)))
+    tables = {}
+    for fd in entities:
+        renamed = {name: name + fk_suffix for name in fd.dependents if (name,) in table_of}
+        tables[table_of[fd.lhs]] = Relation(
+            project_distinct(df, fd.columns).withColumnsRenamed(renamed),
+            fd.lhs,
+            tuple(ForeignKey((new,), table_of[(old,)], (old,)) for old, new in renamed.items()),
+        )
+    return Decomposition(tables)

@@ -1,0 +1,94 @@
+"""What follows from a set of dependencies. These helpers look at column names, not at rows."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from itertools import combinations
+
+from unwide.model import FD, JD, Columns, among, names, one_per_dependent, without
+
+
+def closure(columns: Iterable[str], fds: Sequence[FD]) -> set[str]:
+    """All columns that ``columns`` determine, directly or through chains of ``fds``."""
+    known = set(columns)
+    while new := {name for fd in fds if known.issuperset(fd.lhs) for name in fd.rhs} - known:
+        known |= new
+    return known
+
+
+def reduced(columns: Columns, goal: Iterable[str], fds: Sequence[FD], keep: Columns = ()) -> Columns:
+    """Drop from ``columns``, last first, whatever isn't in ``keep`` or needed to determine ``goal``."""
+    for name in reversed(without(columns, keep)):
+        fewer = without(columns, [name])
+        if closure(fewer, fds).issuperset(goal):
+            columns = fewer
+    return columns
+
+
+def minimal_cover(fds: Sequence[FD]) -> list[FD]:
+    """Equivalent dependencies with one dependent each and no needless column or dependency."""
+    cover = one_per_dependent(FD(reduced(f.lhs, f.rhs, fds), f.rhs) for f in one_per_dependent(fds))
+    for fd in reversed(cover.copy()):
+        others = [other for other in cover if other != fd]
+        if closure(fd.lhs, others).issuperset(fd.rhs):
+            cover = others
+    return cover
+
+
+def by_determinant(fds: Iterable[FD]) -> list[FD]:
+    """One dependency per determinant, with all of its dependents."""
+    merged: dict[frozenset[str], FD] = {}
+    for fd in fds:
+        earlier = merged.get(frozenset(fd.lhs), fd)
+        merged[frozenset(fd.lhs)] = FD(earlier.lhs, earlier.rhs + fd.rhs)
+    return list(merged.values())
+
+
+def candidate_keys(columns: Sequence[str], key: Columns, fds: Sequence[FD]) -> list[Columns]:
+    """Every minimal key that ``key`` and ``fds`` imply (Lucchesi and Osborn, 1978)."""
+    rules = [*fds, FD(key, columns)]
+    keys = [reduced(among(columns, key), columns, rules)]
+    for known in keys:
+        for fd in rules:
+            other = among(columns, fd.lhs + without(known, fd.rhs))
+            if all(without(found, other) for found in keys):
+                keys.append(reduced(other, columns, rules))
+    return keys
+
+
+def prime_columns(keys: Iterable[Columns]) -> Columns:
+    """The columns that belong to some key."""
+    return names(name for key in keys for name in key)
+
+
+def partial_dependencies(columns: Sequence[str], key: Columns, fds: Sequence[FD]) -> list[FD]:
+    """Each non-prime column with each smallest piece of a key that determines it."""
+    keys = candidate_keys(columns, key, fds)
+    non_prime = without(columns, prime_columns(keys))
+    pieces = {piece: None for k in keys for n in range(1, len(k)) for piece in combinations(k, n)}
+    return [
+        FD(piece, name)
+        for piece in sorted(pieces, key=len)
+        for name in among(non_prime, closure(piece, fds))
+        if reduced(piece, [name], fds) == piece
+    ]
+
+
+def is_preserved(fd: FD, tables: Sequence[Columns], fds: Sequence[FD]) -> bool:
+    """Whether enforcing ``fds`` within each single table also enforces ``fd``."""
+    known = set(fd.lhs)
+    while new := {n for t in tables for n in among(t, closure(among(t, known), fds))} - known:
+        known |= new
+    return known.issuperset(fd.rhs)
+
+
+def implied_by_keys(jd: JD, keys: Sequence[Columns]) -> bool:
+    """Whether merging components that share a key ends in the whole table (Fagin, 1979)."""
+    parts = [set(component) for component in jd.components]
+    while True:
+        for a, b in combinations(parts, 2):
+            if any((a & b).issuperset(key) for key in keys):
+                parts = [a | b, *[part for part in parts if part is not a and part is not b]]
+                break
+        else:
+            return set(jd.columns) in parts
