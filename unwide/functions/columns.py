@@ -16,7 +16,7 @@ NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType)
 # Products of row counts overflow a bigint.
 BIG_COUNT = "decimal(38,0)"
 
-_SAMPLE_RESOLUTION = 1 << 40
+_PLACE_BITS = 40
 
 
 def quoted(name: str) -> str:
@@ -89,10 +89,10 @@ def fingerprint(columns: Iterable[Column]) -> Column:
     return F.xxhash64(*[F.xxhash64(column) for column in columns])
 
 
-def in_sample(columns: Iterable[Column], fraction: float, seed: int = 0) -> Column:
-    """True for about ``fraction`` of all value combinations, and always for the same ones."""
-    draw = F.pmod(fingerprint([F.lit(seed), *columns]), F.lit(_SAMPLE_RESOLUTION))
-    return draw < int(fraction * _SAMPLE_RESOLUTION)
+def hash_between(hashed: Column, low: float, high: float) -> Column:
+    """Whether a hash, read as a number from 0 to 1, is at least ``low`` and below ``high``."""
+    place = F.shiftrightunsigned(hashed, 64 - _PLACE_BITS)
+    return place.between(int(low * 2**_PLACE_BITS), int(high * 2**_PLACE_BITS) - 1)
 
 
 def scatter(df: DataFrame) -> Column:

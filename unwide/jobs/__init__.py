@@ -5,8 +5,36 @@ store something also take ``out_dir``, by default a new folder under ``spark.che
 folder ``sql`` states most results a second time in plain DuckDB SQL, which the tests compare with.
 """
 
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 
+from pyspark.sql import DataFrame
+
+_JOB_MODULES = (
+    "ingestion",
+    "normalization",
+    "normal_forms",
+    "validation",
+    "relations",
+    "maintenance",
+    "exploration",
+    "streams",
+)
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name."""
+    return {
+        name: function
+        for module in (import_module(f"{__package__}.{topic}") for topic in _JOB_MODULES)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
 
 def plain_sql(job_name: str) -> str:
     """The DuckDB statement of what a job returns, over views named like the tables."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from unwide.functions.columns import NESTED_TYPES, col, columns_of_type, pick, require_columns
-from unwide.functions.text import exact_text
+from unwide.functions.digests import digest
 from unwide.functions.values import JSON_KINDS, json_kind
 from unwide.model import (
     FD,
@@ -182,7 +182,6 @@ def highest_normal_form(
     """
     require_columns(df, names(key), *[d.columns for d in (*fds, *mvds, *jds)])
     nested = columns_of_type(df, *NESTED_TYPES, T.VariantType)
-    comparable = df.withColumns({n: exact_text(col(n), df.schema[n].dataType) for n in nested})
     fds = one_per_dependent(fds)
     keys = inference.candidate_keys(df.columns, names(key), fds)
 
@@ -194,7 +193,9 @@ def highest_normal_form(
 
     # This row stands just past the last form, so that a table with no violation reaches the fifth.
     parts = [
-        comparable.distinct().agg(
+        df.select(*digest(df, df.columns))
+        .distinct()
+        .agg(
             F.count("*").alias("n_rows"),
             F.lit(len(NormalForm)).alias("level"),
             F.lit(None).cast("string").alias("culprit"),
@@ -204,13 +205,13 @@ def highest_normal_form(
         report = check_1nf(df, multivalued)
         parts.append(blockers(report, NormalForm.FIRST.value, F.col("column_name")))
     if fds:
-        report = _redundancy(comparable, fds, level=[_form_at_stake(fd, keys).value for fd in fds])
+        report = _redundancy(df, fds, level=[_form_at_stake(fd, keys).value for fd in fds])
         report = report.withColumn("violates", _causes_redundancy())
         parts.append(blockers(report, F.col("level"), arrow(FD.symbol)))
     if mvds:
-        parts.append(blockers(check_4nf(comparable, mvds), NormalForm.FOURTH.value, arrow(MVD.symbol)))
+        parts.append(blockers(check_4nf(df, mvds), NormalForm.FOURTH.value, arrow(MVD.symbol)))
     if jds:
-        report = check_5nf(comparable, keys, jds)
+        report = check_5nf(df, keys, jds)
         parts.append(blockers(report, NormalForm.FIFTH.value, F.col("components")))
 
     summary = union_all(parts).agg(

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from unwide.functions import columns as C
+from unwide.functions.digests import cell_hashes
 from unwide.functions.text import exact_text
-from unwide.model import FD, ColumnNames, Columns, label, names
-from unwide.operators.fds import rows_to_remove
-from unwide.operators.stacking import RULE, per_rule, stack, union_all
+from unwide.model import ColumnNames, Columns, label, names
+from unwide.operators.stacking import RULE, per_rule, union_all
 from unwide.runtime import checkpointed, spread
 
 # A sketch of 2**14 buckets takes about 16 kB and has a standard error of 0.8%.
@@ -21,13 +21,15 @@ SKETCH_BITS = 14
 # Partial sketches are merged in this many lanes first, so that no task merges those of all tasks.
 _MERGE_LANES = 64
 
+_DRAWN_GROUP = ["lhs_column", "lhs"]
+
 
 def _sketches(df: DataFrame, column_sets: Sequence[Columns], by: Sequence[Column] = ()) -> DataFrame:
     """Per group of ``by`` and ``RULE``, the exact ``n_rows`` and a ``sketch`` of that column set."""
     C.require_columns(df, *column_sets)
     used = names(name for columns in column_sets for name in columns)
     group = df.select(*by).columns
-    hashed = df.select(*by, *[F.xxhash64(C.col(n)).alias(f"__h{i}") for i, n in enumerate(used)])
+    hashed = df.select(*by, *[h.alias(f"__h{i}") for i, h in enumerate(cell_hashes(df, used, 0))])
     sketches = [
         F.hll_sketch_agg(F.xxhash64(*[f"__h{used.index(name)}" for name in columns]), SKETCH_BITS)
         for columns in column_sets
@@ -137,64 +139,62 @@ def heavy_values(df: DataFrame, cols: ColumnNames, min_share: float = 0.01) -> D
 
 
 def estimate_fd_errors(
-    df: DataFrame,
-    cols: ColumnNames | None = None,
-    exact_below: int = 1_000_000,
-    draws: int = 16_000,
-    rows_per_group: int = 20_000,
+    df: DataFrame, cols: ColumnNames | None = None, draws: int = 25_000, rows_per_group: int = 5_000
 ) -> DataFrame:
-    """For each ordered pair of columns, the share of rows that must go for one to determine the other.
-
-    A sample of rows would tear groups apart and see too few conflicts. So ``draws`` random rows each
-    nominate their determinant value, which picks groups in proportion to their size, and the errors
-    of those groups are averaged. A group larger than ``rows_per_group`` is judged on about that many
-    rows. With the defaults the standard error is below 0.004 however the rows are skewed, the shuffle
-    doesn't grow with the table, and a dependency that holds gets exactly 0. Tables of fewer than
-    ``exact_below`` rows are cheaper to count exactly.
+    """Per ordered pair of columns, the share of rows that must go for one to determine the other.
+
+    A sample of rows would tear groups apart and see too few conflicts. So ``draws`` random rows
+    each vote for their determinant value, which picks groups in proportion to their size, and the
+    errors of those groups are averaged. A large group is judged on ``rows_per_group`` rows and one
+    more for each vote. The work after the scans therefore doesn't grow with the table.
+
+    With the defaults, the standard error is below 0.004 and the bias below 0.008 however the rows
+    are skewed, and a dependency that holds gets exactly 0.
     """
     chosen = names(df.columns if cols is None else cols)
     C.require_columns(df, chosen)
-    pairs = list(permutations(chosen, 2))
     n_rows = df.count()
-    if n_rows < max(exact_below, 1):
-        removals = rows_to_remove(df, [FD(a, b) for a, b in pairs])
-        errors = removals.select(RULE, (F.col("rows_to_remove") / n_rows).alias("approx_error"))
-    else:
-        errors = _sampled_errors(df, chosen, min(1.0, draws / n_rows), rows_per_group)
+    cells = [f"cell{i}" for i in range(len(chosen))]
+    hashed = df.select(*cell_hashes(df, chosen, 0)).toDF(*cells)
+    lhs, rhs = F.col("lhs_column"), F.col("rhs_column")
+    pair_number = lhs * (len(chosen) - 1) + rhs - (rhs > lhs).cast("int")
+    errors = (
+        _drawn_rows(hashed, min(1.0, draws / max(n_rows, 1)), rows_per_group)
+        # The groups are bounded now, so one shuffle of whole rows can serve all their dependents.
+        .repartition(*_DRAWN_GROUP)
+        .select(*_DRAWN_GROUP, "votes", F.posexplode(F.array(*cells)).alias("rhs_column", "rhs"))
+        .where(lhs != rhs)
+        .groupBy(*_DRAWN_GROUP, "votes", rhs, "rhs")
+        .count()
+        .groupBy(*_DRAWN_GROUP, "votes", rhs)
+        .agg((1 - F.max("count") / F.sum("count")).alias("error"))
+        .groupBy(pair_number.alias(RULE))
+        .agg((F.sum(F.col("votes") * F.col("error")) / F.sum("votes")).alias("approx_error"))
+    )
+    pairs = list(permutations(chosen, 2))
     report = per_rule(errors, determinant=[a for a, _ in pairs], dependent=[b for _, b in pairs])
     return report.select(
         "determinant", "dependent", F.lit(n_rows).cast("bigint").alias("n_rows"), "approx_error"
     )
 
 
-def _sampled_errors(df: DataFrame, chosen: Columns, fraction: float, rows_per_group: int) -> DataFrame:
-    """``approx_error`` per ``RULE``, the rules being the ordered pairs of ``chosen``."""
-    hashed = df.select(F.array(*[F.xxhash64(column) for column in C.cols(chosen)]).alias("cells"))
-    group = ["lhs_column", "lhs"]
+def _drawn_rows(hashed: DataFrame, fraction: float, rows_per_group: int) -> DataFrame:
+    """A bounded sample of the rows of each drawn value of each column, with that value's votes."""
 
     def per_determinant(rows: DataFrame) -> DataFrame:
-        return rows.select("*", F.posexplode("cells").alias(*group))
+        return rows.select("*", F.posexplode(F.array(*hashed.columns)).alias(*_DRAWN_GROUP))
 
     # Both broadcasts have at most one row per drawn row and column.
     drawn = per_determinant(hashed.sample(fraction, seed=0))
-    nominated = checkpointed(drawn.groupBy(*group).agg(F.count("*").alias("votes")))
-    rows = per_determinant(spread(hashed.withColumn("draw", F.rand(seed=1 << 32))))
+    votes = checkpointed(drawn.groupBy(*_DRAWN_GROUP).agg(F.count("*").alias("votes")))
     rates = (
-        rows.join(F.broadcast(nominated), group)
-        .groupBy(*group, "votes")
-        .agg((rows_per_group / F.count("*")).alias("rate"))
+        per_determinant(hashed)
+        .join(F.broadcast(votes), _DRAWN_GROUP)
+        .groupBy(*_DRAWN_GROUP, "votes")
+        .agg(((rows_per_group + F.col("votes")) / F.count("*")).alias("rate"))
     )
-    group_errors = (
-        rows.join(F.broadcast(rates), group)
+    return (
+        per_determinant(spread(hashed.withColumn("draw", F.rand(seed=1 << 32))))
+        .join(F.broadcast(rates), _DRAWN_GROUP)
         .where(F.col("draw") < F.col("rate"))
-        .select(*group, "votes", F.posexplode("cells").alias("rhs_column", "rhs"))
-        .where(F.col("lhs_column") != F.col("rhs_column"))
-        .groupBy(*group, "votes", "rhs_column", "rhs")
-        .count()
-        .groupBy(*group, "votes", "rhs_column")
-        .agg((1 - F.max("count") / F.sum("count")).alias("error"))
     )
-    lhs, rhs = F.col("lhs_column"), F.col("rhs_column")
-    pair_number = lhs * (len(chosen) - 1) + rhs - (rhs > lhs).cast("int")
-    mean_error = F.sum(F.col("votes") * F.col("error")) / F.sum("votes")
-    return group_errors.groupBy(pair_number.alias(RULE)).agg(mean_error.alias("approx_error"))

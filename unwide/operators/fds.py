@@ -11,19 +11,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from unwide.functions.columns import col, cols, pick, require_columns
+from unwide.functions.columns import col, cols, hash_between, pick, require_columns
 from unwide.functions.text import fold_spelling
 from unwide.model import FD, ColumnNames, among, label, names, one_per_dependent, without
 from unwide.operators.joins import natural_join
 from unwide.operators.project import project_distinct
 from unwide.operators.skew import lookup
-from unwide.operators.stacking import RULE, Stacked, labeled_union, per_rule, side_text, stack
+from unwide.operators.stacking import (
+    RULE,
+    Stacked,
+    labeled_union,
+    per_rule,
+    side_text,
+    stack_digests,
+    stack_values,
+)
 from unwide.runtime import in_parallel, staged
 
 
 def stack_fds(df: DataFrame, fds: Sequence[FD], keep: Sequence[str] = ()) -> Stacked:
-    """``stack`` with one rule per dependency."""
-    return stack(df, [fd.lhs for fd in fds], [fd.rhs for fd in fds], keep)
+    """``stack_values`` with one rule per dependency."""
+    return stack_values(df, [fd.lhs for fd in fds], [fd.rhs for fd in fds], keep)
 
 
 def group_labels(fds: Sequence[FD], lhs: Sequence[str]) -> list[Column]:
@@ -48,10 +56,19 @@ def _determinant_groups(stacked: Stacked) -> DataFrame:
     )
 
 
-def fd_counts(df: DataFrame, fds: Sequence[FD]) -> DataFrame:
-    """Per ``RULE``, the groups, violating groups and rows to remove of that dependency as a whole."""
+def fd_counts(
+    df: DataFrame, fds: Sequence[FD], portion: tuple[float, float] = (0.0, 1.0)
+) -> DataFrame:
+    """Per ``RULE``, the groups, violating groups and rows to remove of that dependency as a whole.
+
+    Each determinant value has a fixed place between 0 and 1, and ``portion`` is the range to count.
+    The counts of adjoining portions add up.
+    """
+    rows, lhs, rhs = stack_digests(df, [fd.lhs for fd in fds], [fd.rhs for fd in fds])
+    if portion != (0.0, 1.0):
+        rows = rows.where(hash_between(F.col(lhs[0]), *portion))
     return (
-        _determinant_groups(stack_fds(df, fds))
+        _determinant_groups(Stacked(rows, lhs, rhs))
         .groupBy(RULE)
         .agg(
             F.count("*").alias("n_groups"),
@@ -61,34 +78,6 @@ def fd_counts(df: DataFrame, fds: Sequence[FD]) -> DataFrame:
     )
 
 
-def rows_to_remove(df: DataFrame, fds: Sequence[FD]) -> DataFrame:
-    """Per ``RULE``, the fewest rows whose removal makes that single-dependent rule hold.
-
-    It is meant for searches that try every direction: ``a, b -> c`` and ``a, c -> b`` start from the
-    same counts, so each set of columns is grouped only once.
-    """
-    require_columns(df, *[fd.columns for fd in fds])
-    numbers = {(among(df.columns, fd.columns), fd.rhs): i for i, fd in enumerate(fds)}
-    column_sets = list(dict.fromkeys(columns for columns, _ in numbers))
-    rows, slots, _ = stack(df, column_sets)
-
-    def with_dependent_in(slot: int) -> Column:
-        rule = [numbers.get((columns, columns[slot : slot + 1]), -1) for columns in column_sets]
-        others = [F.col(s).alias(name) for s, name in zip(without(slots, [slots[slot]]), slots)]
-        return F.struct(pick(rule, RULE).alias(RULE), *others)
-
-    return (
-        rows.groupBy(RULE, *slots)
-        .count()
-        .select(F.inline(F.array(*map(with_dependent_in, range(len(slots))))), "count")
-        .where(F.col(RULE) >= 0)
-        .groupBy(RULE, *slots[:-1])
-        .agg((F.sum("count") - F.max("count")).alias("minority"))
-        .groupBy(RULE)
-        .agg(F.sum("minority").alias("rows_to_remove"))
-    )
-
-
 def validate_fds(df: DataFrame, fds: Sequence[FD], detail: bool = False) -> DataFrame:
     """Measure how far the data is from each dependency, one dependent column at a time.
 
@@ -203,7 +192,7 @@ def conditional_fds(df: DataFrame, fds: Sequence[FD], conditions: ColumnNames) -
     A slice is all rows with one non-null value in one of the ``conditions`` columns.
     """
     rules = [(fd, condition) for fd in fds for condition in names(conditions)]
-    stacked = stack(
+    stacked = stack_values(
         df, [(condition, *fd.lhs) for fd, condition in rules], [fd.rhs for fd, _ in rules]
     )
     slice_value = F.col(stacked.lhs[0])

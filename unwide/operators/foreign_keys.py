@@ -9,10 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from unwide.functions.columns import cols, columns_of_type, has_null, pick, require_columns, total
+from unwide.functions.columns import (
+    col,
+    cols,
+    columns_of_type,
+    has_null,
+    pick,
+    require_columns,
+    total,
+)
+from unwide.functions.digests import digest
 from unwide.model import ColumnNames, Decomposition, names
 from unwide.operators.skew import lookup
-from unwide.operators.stacking import RULE, stack, union_all
+from unwide.operators.stacking import union_all
 from unwide.runtime import report_frame
 
 _REPORT_SCHEMA = (
@@ -103,12 +112,13 @@ def discover_foreign_keys(
     """
     catalog, cells = [], []
     for table, df in tables.items():
-        chosen = columns_of_type(df, *types)
-        if chosen:
-            rows, (value,), _ = stack(df, [(name,) for name in chosen])
-            number = F.col(RULE) + len(catalog)
-            cells.append(rows.select(number.alias("column"), F.col(value).alias("value")))
-            catalog += [(table, f"{table}.{n}", df.schema[n].dataType.simpleString()) for n in chosen]
+        values = []
+        for name in columns_of_type(df, *types):
+            value = F.struct(F.lit(len(catalog)).alias("column"), *digest(df, [name], "value"))
+            values.append(F.when(col(name).isNotNull(), value))
+            catalog.append((table, f"{table}.{name}", df.schema[name].dataType.simpleString()))
+        if values:
+            cells.append(df.select(F.inline(F.array(*values))).dropna())
     if not catalog:
         raise ValueError("the tables have no column of the chosen types")
     owners, full_names, column_types = zip(*catalog)
@@ -116,10 +126,9 @@ def discover_foreign_keys(
     holder = F.struct("column", (F.col("count") > 1).alias("repeats"))
     overlaps = (
         union_all(cells)
-        .where(F.col("value").isNotNull())
-        .groupBy("column", "value")
+        .groupBy("column", "value0", "value1")
         .count()
-        .groupBy(pick(column_types, "column"), "value")
+        .groupBy(pick(column_types, "column"), "value0", "value1")
         .agg(F.sort_array(F.collect_list(holder)).alias("holders"))
         .groupBy("holders")
         .count()

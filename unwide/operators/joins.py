@@ -1,7 +1,4 @@
-"""Natural joins: building them, counting them without building them, and comparing the outcome.
-
-The parts of a join are relations, that is, tables without repeated rows.
-"""
+"""Natural joins: building them, counting them without building them, and comparing the outcome."""
 
 from __future__ import annotations
 
@@ -13,7 +10,8 @@ from operator import mul
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from unwide.functions.columns import BIG_COUNT, cols, pick, require_columns, total
+from unwide.functions.columns import BIG_COUNT, cols, has_null, pick, require_columns, total
+from unwide.functions.digests import digest
 from unwide.model import ColumnNames, Columns, among, label, names, without
 from unwide.operators.project import project_distinct
 from unwide.operators.skew import lookup, many_to_many, null_safe_join
@@ -26,6 +24,8 @@ _WEIGHT = "__weight"
 def natural_join(parts: Sequence[DataFrame]) -> DataFrame:
     """Join ``parts`` on all columns of the same name, keeping one copy of each.
 
+    The parts are relations, that is, tables without repeated rows.
+
     It starts from the first part, which should be the largest, and always continues with the part
     that shares the most columns. Parts that nothing connects are refused, since their join is every
     pairing of their rows; ``join_size`` can still count it.
@@ -82,14 +82,20 @@ def _close_cycle(rows: DataFrame, rivals: Sequence[DataFrame]) -> DataFrame:
 
 
 def join_size(parts: Sequence[DataFrame]) -> DataFrame:
-    """One row with ``joined_rows``, the exact size of the natural join of ``parts``.
+    """One row with ``joined_rows``, the size of the natural join of the distinct rows of ``parts``.
 
     Counts are passed from part to part and multiplied (Yannakakis, 1981), so the work is linear in
     the parts however large the join. Only parts that form a cycle are really joined.
     """
+    slim = []
+    for i, part in enumerate(parts):
+        link = _link(part, *parts[:i], *parts[i + 1 :])
+        own = without(part.columns, link)
+        identity = digest(part, own, f"__own{i}_") if len(own) > 1 else cols(own)
+        slim.append(part.select(*cols(link), *identity).distinct())
     sizes = [
         _absorb_all(group).agg(total(_WEIGHT).alias(f"size{i}"))
-        for i, group in enumerate(_connected_groups(parts))
+        for i, group in enumerate(_connected_groups(slim))
     ]
     row = sizes[0] if len(sizes) == 1 else side_by_side(sizes)
     return row.select(reduce(mul, cols(row.columns)).cast(BIG_COUNT).alias("joined_rows"))
@@ -169,20 +175,18 @@ def check_lossless(df: DataFrame, parts: Sequence[ColumnNames | DataFrame]) -> D
     A part is a list of columns, standing for that projection of ``df``, or a table of its own. Parts
     that no column connects are never ``lossless``, though their join is counted.
     """
-    tables = [part.distinct() for part in parts if isinstance(part, DataFrame)]
-    pieces = [project_distinct(df, part) for part in parts if not isinstance(part, DataFrame)]
-    pieces += tables
-    _require_cover(df, [piece.columns for piece in pieces])
+    tables = [part for part in parts if isinstance(part, DataFrame)]
+    projections = [names(part) for part in parts if not isinstance(part, DataFrame)]
+    _require_cover(df, [*projections, *[table.columns for table in tables]])
+    pieces = [*[df.select(*cols(columns)) for columns in projections], *tables]
 
     # A row is in the join if every part has its share of it, which projections always do.
-    rows = df.distinct().withColumn("__found", F.lit(True))
-    for table in tables:
-        rows = lookup(rows, table.withColumn("__here", F.lit(True)), table.columns, keys_like=df)
-        rows = rows.withColumn("__found", F.col("__found") & F.col("__here").isNotNull())
-        rows = rows.drop("__here")
-    counts = rows.agg(
-        F.count("*").alias("n_rows"), F.count_if(~F.col("__found")).alias("missing_rows")
-    )
+    rows = df.select(*cols(_link(df, *tables)), *digest(df, df.columns)).distinct()
+    flags = [f"__found{i}" for i in range(len(tables))]
+    for table, flag in zip(tables, flags):
+        present = table.distinct().withColumn(flag, F.lit(True))
+        rows = lookup(rows, present, table.columns, keys_like=df)
+    counts = rows.agg(F.count("*").alias("n_rows"), F.count_if(has_null(flags)).alias("missing_rows"))
     spurious = (F.col("joined_rows") - (F.col("n_rows") - F.col("missing_rows"))).cast(BIG_COUNT)
     connected = F.lit(len(_connected_groups(pieces)) == 1)
     return side_by_side([counts, join_size(pieces)]).select(

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from unwide.functions import columns as C
 from unwide.model import ColumnNames, label, names, without
 from unwide.operators.skew import lookup
-from unwide.operators.stacking import RULE, per_rule, stack
+from unwide.operators.stacking import RULE, per_rule, stack_digests
 
 
 def check_superkeys(df: DataFrame, column_sets: Sequence[ColumnNames]) -> DataFrame:
     """Per column set, whether it identifies the rows. Repeated rows count, and so break every key."""
     column_sets = [names(columns) for columns in column_sets]
-    rows, slots, _ = stack(df, column_sets)
+    rows, slots, _ = stack_digests(df, column_sets)
     counts = (
         rows.groupBy(RULE, *slots)
         .count()

@@ -13,9 +13,11 @@ from unwide.operators.components import linked_groups
 from unwide.operators.joins import spurious_rows
 from unwide.operators.project import project_distinct
 from unwide.operators.skew import many_to_many, null_safe_join
-from unwide.operators.stacking import RULE, per_rule, stack
+from unwide.operators.stacking import RULE, per_rule, stack_digests
 from unwide.runtime import spread, staged
 
+_SIDES = ("n_left", "n_right", "n_rows")
+
 
 def split_counts(df: DataFrame, splits: Sequence[Split]) -> DataFrame:
     """Per ``RULE``, what rejoining that two-way split would give, computed without a join.
@@ -24,32 +26,16 @@ def split_counts(df: DataFrame, splits: Sequence[Split]) -> DataFrame:
     violating if it has fewer distinct rows than that. A split that leaves columns out is judged on
     the table's projection.
     """
-    require_columns(df, *[split.columns for split in splits])
-    used = among(df.columns, [name for split in splits for name in split.columns])
-    same_rows = all(len(split.columns) == len(used) for split in splits)
-    if same_rows:
-        # With repeats removed once for all splits, a group's rows can be summed up from one side.
-        df, sides = project_distinct(df, used), [(s.left, s.right) for s in splits]
-    else:
-        sides = [(s.left, s.right, s.left + s.right) for s in splits]
-    width = 2 if same_rows else 3
-    rows, shared, values = stack(
+    rows, shared, _ = stack_digests(
         df,
-        [split.shared for split in splits for _ in range(width)],
-        [columns for parts in sides for columns in parts],
+        [split.shared for split in splits for _ in _SIDES],
+        [side for split in splits for side in (split.left, split.right, split.left + split.right)],
     )
-    side = F.col(RULE) % width
-    n_rows = F.sum(F.when(side == 0, F.col("count"))) if same_rows else F.count_if(side == 2)
     excess = F.col("n_left").cast(BIG_COUNT) * F.col("n_right") - F.col("n_rows")
     return (
-        rows.groupBy(RULE, *shared, *values)
-        .count()
-        .groupBy((F.col(RULE) / width).cast("int").alias("split"), *shared)
-        .agg(
-            F.count_if(side == 0).alias("n_left"),
-            F.count_if(side == 1).alias("n_right"),
-            n_rows.alias("n_rows"),
-        )
+        rows.distinct()
+        .groupBy((F.col(RULE) / len(_SIDES)).cast("int").alias("split"), *shared)
+        .agg(*[F.count_if(F.col(RULE) % len(_SIDES) == i).alias(n) for i, n in enumerate(_SIDES)])
         .groupBy(F.col("split").alias(RULE))
         .agg(
             F.sum("n_rows").alias("n_rows"),

@@ -13,7 +13,7 @@ from unwide.functions import columns as C
 from unwide.functions import values as V
 from unwide.functions.sql_types import VARCHAR_LENGTH, byte_size, sql_type
 from unwide.model import FD, ColumnNames, label, names
-from unwide.operators.stacking import RULE, labeled_union, per_rule, stack
+from unwide.operators.stacking import RULE, labeled_union, per_rule, stack_values
 from unwide.plans.inference import by_determinant
 
 
@@ -24,7 +24,7 @@ def profile_types(df: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     every value in full, so ``007`` stays text. ``date_formats`` adds Spark date patterns to
     ``M/d/yyyy`` and ``yyyy-MM-dd``. Other columns keep the type they have.
     """
-    rows, (slot,), _ = stack(df, [(name,) for name in df.columns])
+    rows, (slot,), _ = stack_values(df, [(name,) for name in df.columns])
     value = F.col(slot)
     other_dates = [F.try_to_timestamp(value, F.lit(f)).isNotNull() for f in date_formats]
     tests = {
@@ -85,7 +85,7 @@ def classify_relationships(df: DataFrame, cols: ColumnNames | None = None) -> Da
     pairs = list(combinations(names(df.columns if cols is None else cols), 2))
     if not pairs:
         raise ValueError("at least two columns are needed")
-    rows, slots, _ = stack(df, pairs)
+    rows, slots, _ = stack_values(df, pairs)
     partners_of_a, partners_of_b = (F.when(F.col("side") == i, F.col("count")) for i in (0, 1))
     counts = (
         rows.distinct()

@@ -65,7 +65,7 @@ def sample_whole_groups(
     if not 0 <= fraction <= 1:
         raise ValueError("the fraction must lie between 0 and 1")
     C.require_columns(df, names(by))
-    return df.where(C.in_sample(C.cols(names(by)), fraction, seed))
+    return df.where(C.hash_between(C.fingerprint([F.lit(seed), *C.cols(names(by))]), 0, fraction))
 
 
 def long_form(tables: Mapping[str, DataFrame], schema: StructType) -> DataFrame:

@@ -1,9 +1,9 @@
 """Grouping by many column sets in one scan and one shuffle.
 
-Most questions about dependencies are counts over several column sets of one table. ``stack`` turns
-each row into one narrow row per *rule*, holding only that rule's cells, so that a single ``groupBy``
-answers all the rules. It does the work of grouping sets without their limit of 64 columns, and the
-shuffled rows are as wide as the widest rule instead of as wide as the table.
+Most questions about dependencies are counts over several column sets of one table. Stacking turns
+each row into one narrow row per *rule*, so that a single ``groupBy`` answers all the rules. It does
+the work of grouping sets without their limit of 64 columns, and the shuffled rows stay narrow
+however wide the table is.
 """
 
 from __future__ import annotations
@@ -16,24 +16,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unwide.functions.columns import col, cols, pick, quoted, require_columns
+from unwide.functions.digests import HALVES, cell_hashes
 from unwide.functions.text import exact_text
 from unwide.model import Columns, among, names
 from unwide.runtime import spread
 
 RULE = "__rule"
 
-_SPREAD_FROM_RULES = 4
+_SPREAD_FROM_RULES = 8
 
 
 class Stacked(NamedTuple):
-    """Stacked rows, with the names of the text columns that hold each side of a rule."""
+    """Stacked rows, with the names of the columns that hold each side of a rule."""
 
     rows: DataFrame
     lhs: list[str]
     rhs: list[str]
 
 
-def stack(
+def stack_digests(
     df: DataFrame,
     lhs_sets: Sequence[Columns],
     rhs_sets: Sequence[Columns] = (),
@@ -41,27 +42,70 @@ def stack(
 ) -> Stacked:
     """One row per input row and rule, where rule ``i`` is ``lhs_sets[i]`` with ``rhs_sets[i]``.
 
-    ``RULE`` numbers the rules from 0. Cells become exact text, rules with fewer columns than others
-    are padded with nulls, and the ``keep`` columns pass through.
+    ``RULE`` numbers the rules from 0, each side becomes a digest, and ``keep`` columns pass through.
     """
+    source, used = _needed_columns(df, lhs_sets, rhs_sets, keep)
+    arrays = {f"__half{h}": F.array(*cell_hashes(df, used, h)) for h in HALVES}
+
+    def halves(sets: Sequence[Columns]) -> list[str]:
+        return [f"xxhash64({', '.join(['0', *_cells_of_rule(a, used, sets)])})" for a in arrays]
+
+    rhs = halves(rhs_sets) if rhs_sets else []
+    return _stack(source, arrays, len(lhs_sets), halves(lhs_sets), rhs, keep)
+
+
+def stack_values(
+    df: DataFrame,
+    lhs_sets: Sequence[Columns],
+    rhs_sets: Sequence[Columns] = (),
+    keep: Sequence[str] = (),
+) -> Stacked:
+    """Like ``stack_digests``, for reports that show values.
+
+    Each side is the cells' exact texts, padded with nulls to the width of the widest rule.
+    """
+    source, used = _needed_columns(df, lhs_sets, rhs_sets, keep)
+    texts = F.array(*[exact_text(col(name), df.schema[name].dataType) for name in used])
+    lhs, rhs = (_cells_of_rule("__texts", used, sets) for sets in (lhs_sets, rhs_sets))
+    return _stack(source, {"__texts": texts}, len(lhs_sets), lhs, rhs, keep)
+
+
+def _needed_columns(
+    df: DataFrame, lhs_sets: Sequence[Columns], rhs_sets: Sequence[Columns], keep: Sequence[str]
+) -> tuple[DataFrame, Columns]:
     require_columns(df, *lhs_sets, *rhs_sets, keep)
-    used = names(name for columns in (*lhs_sets, *rhs_sets) for name in columns)
+    used = among(df.columns, [name for columns in (*lhs_sets, *rhs_sets) for name in columns])
     source = df.select(*cols(names([*used, *keep])))
-    if len(lhs_sets) >= _SPREAD_FROM_RULES and not df.isStreaming:
-        source = spread(source)
-
-    def slots(side: str, sets: Sequence[Columns]) -> dict[str, str]:
-        picked = {}
-        for slot in range(max(map(len, sets), default=0)):
-            cells = ",".join(str(used.index(s[slot]) if slot < len(s) else -1) for s in sets)
-            picked[f"__{side}{slot}"] = f"get(__cells, get(array({cells}), {RULE}))"
-        return picked
-
-    lhs, rhs = slots("lhs", lhs_sets), slots("rhs", rhs_sets)
-    cells = F.array(*[exact_text(col(name), df.schema[name].dataType) for name in used])
+    multiplies = len(lhs_sets) >= _SPREAD_FROM_RULES and not df.isStreaming
+    return spread(source) if multiplies else source, used
+
+
+def _cells_of_rule(array: str, used: Columns, sets: Sequence[Columns]) -> list[str]:
+    """SQL for the first, second, ... cell of the current rule, or null past its last.
+
+    The cells are looked up through constant arrays, so the generated code doesn't grow with the
+    number of rules.
+    """
+    lookups = []
+    for slot in range(max(map(len, sets), default=0)):
+        positions = ",".join(str(used.index(s[slot]) if slot < len(s) else -1) for s in sets)
+        lookups.append(f"get({array}, get(array({positions}), {RULE}))")
+    return lookups
+
+
+def _stack(
+    source: DataFrame,
+    arrays: Mapping[str, Column],
+    n_rules: int,
+    lhs_sql: Sequence[str],
+    rhs_sql: Sequence[str],
+    keep: Sequence[str],
+) -> Stacked:
+    lhs = {f"__lhs{i}": sql for i, sql in enumerate(lhs_sql)}
+    rhs = {f"__rhs{i}": sql for i, sql in enumerate(rhs_sql)}
     rows = (
-        source.select(cells.alias("__cells"), *cols(keep))
-        .withColumn(RULE, _each_rule(len(lhs_sets)))
+        source.withColumns(dict(arrays))
+        .withColumn(RULE, _each_rule(n_rules))
         .selectExpr(RULE, *[f"{sql} AS {n}" for n, sql in (lhs | rhs).items()], *map(quoted, keep))
     )
     return Stacked(rows, list(lhs), list(rhs))
@@ -116,7 +160,7 @@ def distinct_counts(df: DataFrame, **measures: Sequence[Columns]) -> DataFrame:
         name: [numbers.setdefault(among(df.columns, columns), len(numbers)) for columns in sets]
         for name, sets in measures.items()
     }
-    counts = stack(df, list(numbers)).rows.distinct().groupBy(RULE).count()
+    counts = stack_digests(df, list(numbers)).rows.distinct().groupBy(RULE).count()
     return (
         _gathered(counts, "count")
         .withColumn(RULE, _each_rule(len(next(iter(wanted.values())))))

@@ -72,7 +72,8 @@ def third_form(table: Shape, fds: Sequence[FD]) -> list[Shape]:
     cover = inference.minimal_cover(fds)
     cover = inference.by_determinant(fd for fd in cover if set(fd.lhs) != set(table.key))
     rest = inference.reduced(table.columns, table.columns, cover, keep=table.key)
-    return without_contained([*(table.part(fd.columns, fd.lhs) for fd in cover), Shape(rest, table.key)])
+    entities = [table.part(fd.columns, fd.lhs) for fd in cover]
+    return without_contained([Shape(rest, table.key), *entities])
 
 
 def boyce_codd_form(table: Shape, fds: Sequence[FD], evidence: Evidence) -> list[Shape]:
@@ -140,17 +141,23 @@ def _cut_to(jd: JD, columns: Columns) -> JD | None:
 def _split_repeatedly(
     tables: Sequence[Shape], first_split: Callable[[Shape], list[Shape] | None]
 ) -> list[Shape]:
-    final: dict[Columns, Shape] = {}
+    final = []
     for table in tables:
         pieces = first_split(table)
-        for piece in _split_repeatedly(pieces, first_split) if pieces else [table]:
-            final.setdefault(piece.columns, piece)
-    return list(final.values())
+        final += _split_repeatedly(pieces, first_split) if pieces else [table]
+    return _first_per_column_set(final)
+
+
+def _first_per_column_set(tables: Iterable[Shape]) -> list[Shape]:
+    first: dict[Columns, Shape] = {}
+    for table in tables:
+        first.setdefault(table.columns, table)
+    return list(first.values())
 
 
 def without_contained(tables: Sequence[Shape]) -> list[Shape]:
     """Drop each table whose columns all lie in another one."""
-    distinct = list({table.columns: table for table in tables}.values())
+    distinct = _first_per_column_set(tables)
     return [t for t in distinct if not any(o is not t and o.has(t.columns) for o in distinct)]
 
 

@@ -6,10 +6,10 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
+from unwide.functions.columns import cols
 from unwide.model import FD, JD, MVD, Columns, Finding, Split, label
 from unwide.operators.joins import join_size
 from unwide.operators.mvds import spurious_counts
-from unwide.operators.project import project_distinct
 from unwide.operators.stacking import RULE, distinct_counts
 
 
@@ -83,6 +83,6 @@ class Evidence:
         """Whether ``jd`` holds in the projection on the columns that it names."""
         family = frozenset(map(frozenset, jd.components))
         if family not in self._join_sizes:
-            parts = [project_distinct(self.df, component) for component in jd.components]
+            parts = [self.df.select(*cols(component)) for component in jd.components]
             self._join_sizes[family] = int(join_size(parts).first().joined_rows)
         return Finding("jd", str(jd), self._join_sizes[family] - self.count(jd.columns))

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from unwide.functions.columns import all_of, any_of, col, cols, require_columns
 from unwide.functions.csv_records import field_value, record_fields
@@ -24,6 +24,8 @@ _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "en
 # Quoted line breaks make a file unsplittable, so one task reads each and none may grow too large.
 ROWS_PER_FILE = 1_000_000
 
+_PADDING = StructField("__padding", StringType())
+
 
 def read_csv(
     spark: SparkSession, path: str | list[str], schema: StructType | str | None = None
@@ -40,8 +42,11 @@ def read_csv(
 def write_csv(df: DataFrame, path: str) -> None:
     """Write headed CSV files to a new folder, so that ``read_written_csv`` gives ``df`` back.
 
-    Null is an empty field and empty text is ``""``.
+    Null is an empty field and empty text is ``""``. A table of one column gets an empty second one,
+    since its nulls would otherwise be blank lines, which readers skip.
     """
+    if len(df.columns) == 1:
+        df = df.withColumn(_PADDING.name, F.lit(None).cast(_PADDING.dataType))
     df.write.options(**_DIALECT, **EXACT_TIME_FORMATS, maxRecordsPerFile=ROWS_PER_FILE).csv(
         path, lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
@@ -49,16 +54,18 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what ``write_csv`` wrote. A file whose header doesn't match ``schema`` fails the job."""
+    fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
     # Spark reads a bare empty field as its null marker. A marker that no data holds keeps "" text.
-    return spark.read.options(**_DIALECT, **EXACT_TIME_FORMATS).csv(
+    rows = spark.read.options(**_DIALECT, **EXACT_TIME_FORMATS).csv(
         path,
-        schema=schema,
+        schema=StructType(fields if len(fields) > 1 else [*fields, _PADDING]),
         multiLine=True,
         lineSep="\n",
         nullValue=uuid.uuid4().hex,
         mode="FAILFAST",
         enforceSchema=False,
     )
+    return rows.drop(_PADDING.name)
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from unwide.functions.columns import col, cols, has_null, require_columns
 from unwide.model import FD, MVD, ColumnNames, names, one_per_dependent
 from unwide.operators.fds import group_labels, stack_fds
-from unwide.operators.stacking import RULE, stack, union_all
+from unwide.operators.stacking import RULE, stack_digests, union_all
 from unwide.streaming.arrivals import (
     IS_NEW,
     NEWLY_REPEATED,
@@ -77,7 +77,7 @@ def monitor_mvd(stream: DataFrame, mvd: MVD, path: str) -> TableStream:
     require_columns(stream, mvd.columns)
     split = mvd.within(stream.columns)
     counted = {"n_left": split.left, "n_right": split.right, "n_pairs": split.left + split.right}
-    facts = stack(stream, list(counted.values()), keep=mvd.lhs).rows
+    facts = stack_digests(stream, list(counted.values()), keep=mvd.lhs).rows
     missing = F.col("n_left") * F.col("n_right") - F.col("n_pairs")
 
     def combine(updates: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def monitor_daily_key(
         {"__day": col(time_column).cast("date"), "__null_key": has_null(key)}
     )
     # Rule 0 follows each key within its day, and rule 1 the day as a whole.
-    rows, slots, _ = stack(dated, [key, ()], keep=["__day", "__null_key"])
+    rows, slots, _ = stack_digests(dated, [key, ()], keep=["__day", "__null_key"])
     tracked = track_keys(rows, [RULE, "__day", *slots], F.count_if("__null_key").alias("null_keys"))
     is_key = F.col(RULE) == 0
 

@@ -9,6 +9,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from unwide.functions.digests import digest
 from unwide.model import Declarations, NormalForm, VerificationFailed
 from unwide.operators.checks import highest_normal_form
 from unwide.operators.flatten import multivalued_columns
@@ -79,7 +80,8 @@ def verify_store(store: TableStore, source: DataFrame) -> dict:
         rejoined = natural_join([stored[name].df for name in largest_first])
         sides = ("missing_rows", "spurious_rows")
         counts = [F.count_if(F.col("side") == side).alias(side) for side in sides]
-        return compare_relations(source, rejoined, sides).agg(*counts).first().asDict()
+        expected, actual = (df.select(*digest(df, source.columns)) for df in (source, rejoined))
+        return compare_relations(expected, actual, sides).agg(*counts).first().asDict()
 
     rejoin, links = together(store.spark, differences, check_foreign_keys(stored).collect)
     if any(rejoin.values()):
