@@ -1,4 +1,4 @@
-"""The definitions, written out naively over lists of tuples, to compare the Spark operators with."""
+"""The definitions, written out naively over lists of tuples, to compare the operators with."""
 
 import random
 from collections import Counter, defaultdict
@@ -65,7 +65,8 @@ class Table:
         for key, rest in zip(other.cells(shared), other.cells(added)):
             partners[key].append(rest)
         pairs = zip(self.rows, self.cells(shared))
-        return Table([*self.columns, *added], [row + x for row, key in pairs for x in partners[key]])
+        joined = [row + rest for row, key in pairs for rest in partners[key]]
+        return Table([*self.columns, *added], joined)
 
     def rejoined(self, components):
         return join_all([self.project(component) for component in components])

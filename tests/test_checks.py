@@ -25,7 +25,7 @@ from unwide import FD, MVD
         ([], "ab", [FD("a", "c"), MVD("a", "b"), THREE_PAIRS], "5NF", []),
     ],
 )
-def test_highest_form_stops_before_the_first_violated_level(table, rows, key, claims, form, culprits):
+def test_highest_form_is_just_below_the_first_violation(table, rows, key, claims, form, culprits):
     declared = unwide.Declarations(tuple(key)).plus(claims)
     verdict = unwide.highest_normal_form(table(ABC, rows * 2), **vars(declared)).first()
     assert tuple(verdict) == (len(rows), form, culprits)

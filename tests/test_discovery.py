@@ -72,7 +72,8 @@ def test_near_dependencies_match_an_exhaustive_search(table, screening):
 
 def test_two_way_splits_match_an_exhaustive_search(table, screening):
     # Any two of c, d and e are independent, though the three together aren't.
-    rows = [(a, b, c, d, c ^ d) for a in (None, 1, 2) for b in (a, 7) for c in (0, 1) for d in (0, 1)]
+    parity = [(c, d, c ^ d) for c in (0, 1) for d in (0, 1)]
+    rows = [(a, b, *bits) for a in (None, 1, 2) for b in (a, 7) for bits in parity]
     wide, expected = Table("abcde", rows), []
     for x in subsets(wide.columns, 1, 2):
         first, *rest = [name for name in wide.columns if name not in x]

@@ -35,7 +35,11 @@ def test_only_text_columns_hold_lists(table):
 def test_deep_nesting_flattens_without_losing_a_row(table):
     df = table(
         "id int, s struct<x int, ys array<int>>, m map<string, array<int>>",
-        [(1, {"x": 5, "ys": [1, None]}, {"k": [7, 7]}), (2, None, {}), (3, {"x": 6, "ys": []}, None)],
+        [
+            (1, {"x": 5, "ys": [1, None]}, {"k": [7, 7]}),
+            (2, None, {}),
+            (3, {"x": 6, "ys": []}, None),
+        ],
     )
     flat = unwide.to_1nf(df)
     assert flat.columns == ["id", "s_x", "s_ys", "m_key", "m_value"]
@@ -93,7 +97,8 @@ def test_typed_columns_keep_their_type_and_more_date_formats_can_be_named(table)
 
 def test_dates_are_read_strictly(table):
     dates = {"02/9/2024": date(2024, 2, 9), "10/10/1582": date(1582, 10, 10)}
-    dates |= dict.fromkeys(["2/30/2024", "13/1/2024", "1/1/24", " 1/1/2024", "1/1/0000", "1/1/2024x"])
+    no_dates = ["2/30/2024", "13/1/2024", "1/1/24", " 1/1/2024", "1/1/0000", "1/1/2024x"]
+    dates |= dict.fromkeys(no_dates)
     df = table("text string", [(text,) for text in dates])
     assert dict(df.select("text", month_day_year(F.col("text"))).collect()) == dates
 
@@ -107,10 +112,12 @@ def test_json_kinds_agree_with_a_strict_parser(table):
         kinds = {int: "number", float: "number", str: "string", bool: "boolean", list: "array"}
         return {**kinds, dict: "object"}.get(type(value))
 
-    valid = [" -1.5e3 ", '"a\\"]"', "true", "null", "[[], {}]", '{"a": 1, "a": 2}', f'"{"x" * 99999}"']
+    valid = [" -1.5e3 ", '"a\\"]"', "true", "null", "[[], {}]", '{"a": 1, "a": 2}']
+    valid.append(json.dumps("x\n" * 50_000))
     cut_off = ["", " ", '{"a": ', "[1,]", '"open', "tru", "-", "1.", '{"a"}', "[1}"]
     lenient = ["01", "'a'", "NaN", "{a: 1}", '"tab\t"', "+1"]
     several = ["1 2", "1,2", "[1] x", "1] [", '1,"b":2', "1}]", "{}{}", "truefalse"]
     texts = valid + cut_off + lenient + several
     df = table("text string", [(text,) for text in texts])
-    assert dict(df.select("text", json_kind(F.col("text"))).collect()) == {t: kind(t) for t in texts}
+    found = df.select("text", json_kind(F.col("text")))
+    assert dict(found.collect()) == {text: kind(text) for text in texts}

@@ -91,7 +91,9 @@ def test_targets_are_read_as_users_write_them(text, label):
     assert NormalForm.parse(text).label == label
 
 
-@pytest.mark.parametrize("build", [lambda: NormalForm.parse(6), lambda: FD([], "a"), lambda: JD("a")])
+@pytest.mark.parametrize(
+    "build", [lambda: NormalForm.parse(6), lambda: FD([], "a"), lambda: JD("a")]
+)
 def test_senseless_declarations_are_refused(build):
     with pytest.raises(ValueError):
         build()

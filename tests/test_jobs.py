@@ -118,7 +118,7 @@ def test_dependency_files_drive_a_boyce_codd_design(spark, data_dir, duck, tmp_p
 
     result = JOBS["normalize_by_dependency_files"](spark, data_dir, str(tmp_path))
     assert bag(result) == bag(expected)
-    ignored = spark.read.parquet(str(tmp_path / "ignored_lines" / "*-batch"))
+    ignored = spark.read.parquet(str(tmp_path / "ignored_lines"))
     assert {"blank", "malformed", "unknown_column"} <= {row.status for row in ignored.collect()}
 
 
@@ -136,13 +136,15 @@ def test_undeclared_design_finds_the_entities_and_loses_nothing(spark, data_dir,
     homes = {(row.table_name, row.column_name) for row in catalog}
     assert {("student_id_table", "first_name"), ("course_table", "course_start")} <= homes
     assert ("professor_table", "professor_email") in homes
-    assert rejoins(TableStore(spark, tmp_path).read(), registrar.load(spark, data_dir, "enrollments"))
+    stored = TableStore(spark, tmp_path).read()
+    assert rejoins(stored, registrar.load(spark, data_dir, "enrollments"))
     assert "student_id -> first_name" in (tmp_path / "dependencies.txt").read_text()
 
 
 def test_key_screening_is_within_five_percent(spark, data_dir, duck):
     wide = rows_of(duck, "enrollments")
-    report = {row.column_list: row for row in JOBS["approx_key_screening"](spark, data_dir).collect()}
+    screened = JOBS["approx_key_screening"](spark, data_dir).collect()
+    report = {row.column_list: row for row in screened}
     assert len(report) == 78
     for columns in subsets(registrar.FACT_COLUMNS, 1, 2):
         row = report[",".join(columns)]
@@ -188,7 +190,8 @@ def test_entity_growth_is_within_five_percent(spark, data_dir, duck):
 
 
 def test_sample_has_all_rows_of_a_tenth_of_the_students(spark, data_dir, duck):
-    wide, sample = rows_of(duck, "enrollments"), JOBS["sample_whole_groups"](spark, data_dir).collect()
+    wide = rows_of(duck, "enrollments")
+    sample = JOBS["sample_whole_groups"](spark, data_dir).collect()
     chosen, n_students = {row.student_id for row in sample}, wide.count(["student_id"])
     assert bag(sample) == bag([row for row in wide.rows if row[0] in chosen])
     assert abs(len(chosen) - n_students / 10) <= 1.5 * math.sqrt(n_students)
@@ -197,13 +200,15 @@ def test_sample_has_all_rows_of_a_tenth_of_the_students(spark, data_dir, duck):
 def test_list_model_beats_guessing_on_held_out_cells(spark, small_tables, tmp_path):
     data_dir = str(Path(small_tables).with_name("sf0.01"))
     cells = registrar.load(spark, data_dir, "reviewed_cells")
-    scored = cells.join(JOBS["learn_list_or_text"](spark, data_dir, str(tmp_path)), "cell_id").collect()
+    scores = JOBS["learn_list_or_text"](spark, data_dir, str(tmp_path))
+    scored = cells.join(scores, "cell_id").collect()
     assert len(scored) == cells.count()
     assert all((row.list_score is None) == (row.cell_text is None) for row in scored)
     assert len({(r.cell_text, r.list_score) for r in scored}) == len({r.cell_text for r in scored})
 
     unseen = [r for r in scored if r.held_out and None not in (r.cell_text, r.is_list)]
-    errors, lists = sum(r.predicted_list != r.is_list for r in unseen), sum(r.is_list for r in unseen)
+    errors = sum(r.predicted_list != r.is_list for r in unseen)
+    lists = sum(r.is_list for r in unseen)
     assert errors <= min(lists, len(unseen) - lists) / 4
     assert json.loads((tmp_path / "accuracy.json").read_text())["n_errors"] == errors
 

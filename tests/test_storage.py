@@ -12,9 +12,11 @@ import unwide
 from tests import samples
 from tests.brute_force import bag, rejoins
 from tests.samples import ABC
-from unwide import Declarations, Link, Relation, TableStore, VerificationFailed, runtime
+from unwide import Link, TableStore, runtime
+from unwide.model import Declarations, Decomposition, Relation, VerificationFailed
 from unwide.operators.merge import MergeTarget
 from unwide.sources.batch_table import BatchTable
+from unwide.sources.outputs import write_outputs
 from unwide.workflows.normalization import verify_store
 from unwide.workflows.upkeep import OrphanCascade, merge_changes
 
@@ -64,11 +66,26 @@ def test_definitions_warn_of_keys_that_the_rows_break(table, tmp_path):
     duckdb.connect().execute(statement)
 
 
-def test_verification_notices_tables_that_do_not_give_the_input_back(spark, table, tmp_path):
-    df, store = table(ABC, [(1, 1, 1), (1, 2, 2)]), TableStore(spark, tmp_path)
-    store.write({name: Relation(df.select(*name), tuple(name)) for name in ("ab", "ac")})
-    with pytest.raises(VerificationFailed, match="'spurious_rows': 2"):
-        verify_store(store, df)
+@pytest.mark.parametrize("unbuilt_rows", [None, 2], ids=["rejoined", "counted"])
+def test_verification_notices_invented_and_lost_rows(spark, table, tmp_path, unbuilt_rows):
+    df = table(ABC, [(1, 1, 1), (1, 2, 2)])
+
+    def pieces(rows):
+        return {name: Relation(rows.select(*name), tuple(name)) for name in ("ab", "ac")}
+
+    planned = Decomposition(pieces(df), df, unbuilt_rows=unbuilt_rows)
+    for fault, written in {"spurious": df, "missing": df.where("b = 1")}.items():
+        store = TableStore(spark, tmp_path / fault)
+        store.write(pieces(written))
+        with pytest.raises(VerificationFailed, match=f"'{fault}_rows': [12]"):
+            verify_store(store, planned)
+
+
+def test_outputs_are_written_once_and_never_read_half_written(table, tmp_path):
+    df = table(ABC, [(1, 2, 3)])
+    table(ABC, [(9, 9, 9)]).write.parquet(str(tmp_path / "log"))
+    assert bag(write_outputs(tmp_path, {"log": df})["log"]) == bag(df)
+    assert bag(write_outputs(tmp_path, {"log": failing(df)})["log"]) == bag(df)
 
 
 @pytest.mark.parametrize("format", ["csv", "orc", "json"])
@@ -132,7 +149,7 @@ def test_orphans_cascade_and_every_row_is_stored_somewhere(table, as_if_large, t
     kept = cascade.sift("middle", middle, no_root=Link("a", roots))
     leaves = table("parent int", [(10,), (30,), (None,)] + [(20,)] * 9)
     cascade.sift("leaves", leaves, no_middle=Link("parent", kept, "b"))
-    assert {(row.relation_name, row.outcome): row.n_rows for row in cascade.outcomes().collect()} == {
+    assert {row[:2]: row.n_rows for row in cascade.outcomes().collect()} == {
         ("middle", "kept"): 2,
         ("middle", "no_root"): 1,
         ("leaves", "kept"): 3,

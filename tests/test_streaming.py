@@ -1,4 +1,4 @@
-"""Each stream, fed in pieces and crashed on the way, must end as if it had seen everything at once."""
+"""Each stream, fed in pieces and crashed on the way, must end as if it had seen all at once."""
 
 import random
 
@@ -55,7 +55,7 @@ def crash_after_tables_commit(patch):
 
 
 @pytest.mark.parametrize("name", SOURCES)
-def test_batches_redelivery_and_crashes_do_not_change_the_result(spark, small_tables, tmp_path, name):
+def test_batches_redelivery_and_crashes_change_no_result(spark, small_tables, tmp_path, name):
     job, source, database = all_jobs()[name], SOURCES[name], duckdb.connect()
     inbox, out_dir = tmp_path / "data" / f"{source}.parquet", str(tmp_path / "out")
     inbox.mkdir(parents=True)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from unwide.discovery.functional import FunctionalSearch
+from unwide.discovery.functional import discover_fds
 from unwide.jobs import all_jobs
 from unwide.model import JD, Columns, Declarations, NormalForm
 from unwide.operators.audit import audit_dependency_lines
@@ -18,9 +18,9 @@ from unwide.operators.flatten import multivalued_columns, to_1nf
 from unwide.plans.inference import by_determinant
 from unwide.session import build_session
 from unwide.sources import dependency_files
-from unwide.sources.batch_table import set_aside
 from unwide.sources.csv import CsvLayout, read_csv
 from unwide.sources.lines import read_lines
+from unwide.sources.outputs import write_outputs
 from unwide.workflows.normalization import SCHEMA_FILE, normalize_and_store, read_report
 
 _FORMATS = ("csv", "parquet", "orc", "json")
@@ -46,7 +46,7 @@ def _parser() -> argparse.ArgumentParser:
         help="read CSV line by line under these names, and set damaged lines aside",
     )
     table.add_argument(
-        "--identifiers", type=_column_list, default=(), help="those of --columns that must be digits"
+        "--identifiers", type=_column_list, default=(), help="--columns that must be digits"
     )
 
     files = argparse.ArgumentParser(add_help=False)
@@ -102,7 +102,7 @@ def _read_table(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     parsed = layout.parse(read_lines(spark, args.input))
     rejected = layout.rejected(parsed)
     if "output" in args:
-        rejected = set_aside(rejected, f"{args.output}/quarantine").read()
+        rejected = write_outputs(args.output, {"quarantine": rejected})["quarantine"]
     if n_rejected := rejected.count():
         _warn(f"left out {n_rejected} damaged line(s)")
     return layout.accepted(parsed)
@@ -164,7 +164,7 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _discover(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the minimal functional dependencies of the table, as a dependency file."""
-    for fd in by_determinant(FunctionalSearch(_read_table(spark, args), max_size=args.max_size).fds()):
+    for fd in by_determinant(discover_fds(_read_table(spark, args), max_size=args.max_size)):
         print(fd)
 
 

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import combinations, product
+from collections.abc import Container, Iterator, Sequence
+from itertools import chain, combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,17 +24,17 @@ SCREENING_ROWS = 3_000
 MAX_JD_COLUMNS = 7
 
 
-def _screening_sample(df: DataFrame) -> DataFrame | None:
-    """All rows of some values of the most varied column, or None if the table is small anyway.
+def _screening_sample(df: DataFrame) -> DataFrame:
+    """All rows of some values of the most varied column, or ``df`` itself if it is small.
 
-    Selecting on one column commutes with projecting and joining. So a split that is lossless for the
-    table is lossless for this sample, which a sample of single rows would not promise.
+    Selecting on one column commutes with projecting and joining. So a split that is lossless for
+    the table is lossless for this sample, which a sample of single rows would not promise.
     """
     variety = [F.approx_count_distinct(column, 0.2) for column in cols(df.columns)]
     n_rows, *n_values = df.agg(F.count("*"), *variety).first()
     fraction = screening_fraction(n_rows, SCREENING_ROWS)
     if fraction > 0.5:
-        return None
+        return df
     return sample_whole_groups(df, df.columns[n_values.index(max(n_values))], fraction)
 
 
@@ -42,49 +42,55 @@ def _lossless(df: DataFrame, splits: Sequence[Split]) -> list[Split]:
     return [split for split, excess in spurious_counts(df, splits).items() if excess == 0]
 
 
-def _divisions(blocks: Sequence[Columns], order: Sequence[str]) -> Iterator[tuple[Columns, Columns]]:
+def _divisions(shared: Columns, blocks: Sequence[Columns], order: Sequence[str]) -> Iterator[Split]:
     """Every way to deal ``blocks`` to two non-empty sides, with the first block on the left."""
-    for on_left in product([True, False], repeat=max(len(blocks) - 1, 0)):
-        if not all(on_left):
-            left = [name for block, chosen in zip(blocks, (True, *on_left)) if chosen for name in block]
-            right = [name for block in blocks for name in block if name not in left]
-            yield among(order, left), among(order, right)
+    everything = among(order, chain(*blocks))
+    for size in range(1, len(blocks)):
+        for chosen in combinations(blocks[1:], size):
+            right = among(order, chain(*chosen))
+            yield Split(shared, without(everything, right), right)
+
+
+def _blocks(shared: Columns, columns: Columns, separable: Container[Split]) -> list[Columns]:
+    """Group ``columns`` so that any two which aren't ``separable`` end up in the same block."""
+    blocks = [(name,) for name in columns]
+    for a, b in combinations(columns, 2):
+        if Split(shared, (a,), (b,)) not in separable:
+            tied = [block for block in blocks if a in block or b in block]
+            blocks = [*(block for block in blocks if block not in tied), tuple(chain(*tied))]
+    return blocks
 
 
 def discover_mvds(df: DataFrame, max_size: int = 2) -> DataFrame:
     """Every lossless two-way split on a determinant of up to ``max_size`` columns.
 
-    Columns that the determinant fixes may go to either side, so only the others need testing. Two of
-    those that depend on each other in a sample must stay together, which leaves few divisions to test
-    on the whole table. ``functional`` marks the splits that a functional dependency explains.
+    Columns that the determinant fixes may go to either side, so only the others need testing. Two
+    of those that depend on each other in a sample must stay together, which leaves few divisions to
+    test on the whole table. ``functional`` marks the splits that a functional dependency explains.
     """
     require_columns(df)
+    columns = df.columns
     fds, sample = together(
         df.sparkSession, lambda: discover_fds(df, max_size=max_size), lambda: _screening_sample(df)
     )
-    determinants = [x for x in column_subsets(df.columns, max_size) if len(x) <= len(df.columns) - 2]
-    free = {x: without(df.columns, closure(x, fds)) for x in determinants}
+    determinants = column_subsets(columns, min(max_size, len(columns) - 2))
+    free = {x: without(columns, closure(x, fds)) for x in determinants}
     # Determinants that leave the same columns free divide the rows into the same groups.
-    stand_in = {columns: x for x, columns in reversed(free.items())}
-
-    pairs = [Split(x, (a,), (b,)) for f, x in stand_in.items() for a, b in combinations(f, 2)]
-    separable = set(_lossless(df if sample is None else sample, pairs))
-    candidates = []
-    for columns, x in stand_in.items():
-        blocks = [(name,) for name in columns]
-        for a, b in combinations(columns, 2):
-            if Split(x, (a,), (b,)) not in separable:
-                joined = [block for block in blocks if a in block or b in block]
-                blocks = [block for block in blocks if block not in joined] + [sum(joined, ())]
-        candidates += [Split(x, *sides) for sides in _divisions(blocks, df.columns)]
-    holding = {(s.shared, side) for s in _lossless(df, candidates) for side in (s.left, s.right)}
+    stand_in = {free[x]: x for x in reversed(determinants)}
+    tested = stand_in.values()
+
+    pairs = [Split(x, (a,), (b,)) for x in tested for a, b in combinations(free[x], 2)]
+    separable = set(_lossless(sample, pairs))
+    candidates = [s for x in tested for s in _divisions(x, _blocks(x, free[x], separable), columns)]
+    free_sides = {(s.shared, side) for s in _lossless(df, candidates) for side in (s.left, s.right)}
 
     rows = []
     for x in determinants:
-        for left, right in _divisions([(name,) for name in without(df.columns, x)], df.columns):
-            functional = not among(left, free[x]) or not among(right, free[x])
-            if functional or (stand_in[free[x]], among(left, free[x])) in holding:
-                rows.append((label(x), label(left), label(right), functional))
+        for split in _divisions(x, [(name,) for name in without(columns, x)], columns):
+            free_left = among(split.left, free[x])
+            functional = free_left in ((), free[x])
+            if functional or (stand_in[free[x]], free_left) in free_sides:
+                rows.append((label(x), label(split.left), label(split.right), functional))
     schema = "determinant string, left_side string, right_side string, functional boolean"
     return report_frame(df.sparkSession, rows, schema)
 
@@ -92,46 +98,52 @@ def discover_mvds(df: DataFrame, max_size: int = 2) -> DataFrame:
 def discover_jds(df: DataFrame) -> DataFrame:
     """The lossless splits into three tables of two or more columns in which every table is needed.
 
-    Three tables are lossless exactly if each is lossless against the other two taken together, and the
-    columns that several of them share rejoin without loss too. The first tests are two-way splits,
-    which one job counts for all candidates. The last needs a join, and only if the three form a cycle.
+    Three tables are lossless exactly if each is lossless against the other two taken together, and
+    their *core*, the columns that several of them share, rejoins without loss too. The first tests
+    are two-way splits, which one job counts for all candidates. The last needs a join, and only if
+    the core is a cycle.
     """
     require_columns(df)
-    columns = tuple(df.columns)
+    columns = df.columns
     if len(columns) > MAX_JD_COLUMNS:
-        raise ValueError(f"take the table to fourth normal form first; over {MAX_JD_COLUMNS} columns")
-
-    def two_way(a: Columns, b: Columns) -> Split:
-        sides = sorted([among(columns, without(a, b)), among(columns, without(b, a))])
-        return Split(among(columns, among(a, b)), *sides)
-
-    def against_rest(family: Sequence[Columns]) -> list[Split]:
-        return [two_way(family[i], family[i - 1] + family[i - 2]) for i in range(3)]
+        raise ValueError(f"over {MAX_JD_COLUMNS} columns; take the table to fourth form first")
 
     pieces = [piece for piece in column_subsets(columns, len(columns) - 1) if len(piece) > 1]
-    covering = [two_way(a, b) for a, b in combinations(pieces, 2) if not without(columns, a + b)]
+    two_way = [_two_way(a, b) for a, b in combinations(pieces, 2) if not without(columns, a + b)]
     sample = _screening_sample(df)
-    lossless = set(_lossless(df, covering if sample is None else _lossless(sample, covering)))
-
+    lossless = set(_lossless(df, two_way if sample is df else _lossless(sample, two_way)))
     cores = {
-        family: [split.shared for split in against_rest(family)]
+        family: _cyclic_core(family)
         for family in combinations(pieces, 3)
-        if not without(columns, sum(family, ()))
-        and all(split.trivial or split in lossless for split in against_rest(family))
-        and not any(two_way(a, b) in lossless for a, b in combinations(family, 2))
+        if not without(columns, chain(*family))
+        and all(split.trivial or split in lossless for split in _each_against_rest(family))
+        and not any(_two_way(a, b) in lossless for a, b in combinations(family, 2))
     }
-    cycles = list({JD(sorted(core)) for core in cores.values() if _is_cycle(core)})
+
+    cycles = list(set(cores.values()) - {None})
     evidence = Evidence(df)
-    evidence.measure([*[piece for family in cores for piece in family], *[c.columns for c in cycles]])
+    evidence.measure([*chain(*cores), *(cycle.columns for cycle in cycles)])
     findings = dict(zip(cycles, in_parallel(df.sparkSession, evidence.test_jd, cycles)))
     rows = [
         (";".join(sorted(map(label, family))), sum(map(evidence.count, family)))
         for family, core in cores.items()
-        if not _is_cycle(core) or findings[JD(sorted(core))].holds
+        if core is None or findings[core].holds
     ]
     return report_frame(df.sparkSession, rows, "components string, stored_rows bigint")
 
 
-def _is_cycle(core: Sequence[Columns]) -> bool:
-    """Whether none of these overlapping column sets has all their columns."""
-    return all(without(sum(core, ()), columns) for columns in core)
+def _two_way(a: Columns, b: Columns) -> Split:
+    """The split into ``a`` and ``b``, written the same way whichever comes first."""
+    a, b = sorted(set(a)), sorted(set(b))
+    return Split(among(a, b), *sorted([without(a, b), without(b, a)]))
+
+
+def _each_against_rest(family: Sequence[Columns]) -> list[Split]:
+    a, b, c = family
+    return [_two_way(a, b + c), _two_way(b, a + c), _two_way(c, a + b)]
+
+
+def _cyclic_core(family: Sequence[Columns]) -> JD | None:
+    """The family cut to its shared columns, unless one member has them all."""
+    core = sorted(split.shared for split in _each_against_rest(family))
+    return JD(core) if all(without(chain(*core), part) for part in core) else None

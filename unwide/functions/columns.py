@@ -35,7 +35,7 @@ def cols(names: Iterable[str]) -> list[Column]:
 
 
 def require_columns(df: DataFrame, *groups: Iterable[str]) -> None:
-    """Reject unknown names, and tables whose names Spark can't tell apart, before any job starts."""
+    """Reject unknown names, and names that Spark can't tell apart, before any job starts."""
     known = df.columns
     clashes = [name for name, n in Counter(map(str.lower, known)).items() if n > 1]
     if clashes:

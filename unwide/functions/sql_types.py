@@ -36,5 +36,6 @@ def sql_type(data_type: T.DataType, max_length: int | None = None) -> str:
 def byte_size(value: Column, data_type: T.DataType) -> Column:
     """What a cell weighs: nothing if null, its type's width if fixed, else its length in UTF-8."""
     if type(data_type) in _FIXED_WIDTH:
-        return F.when(value.isNotNull(), _FIXED_WIDTH[type(data_type)][1]).otherwise(0).cast("bigint")
+        _, width = _FIXED_WIDTH[type(data_type)]
+        return F.when(value.isNotNull(), width).otherwise(0).cast("bigint")
     return F.zeroifnull(F.octet_length(value.cast("string"))).cast("bigint")

@@ -71,7 +71,7 @@ def is_json(text: Column) -> Column:
 
 
 def json_kind(text: Column) -> Column:
-    """Which of ``JSON_KINDS`` the text is. Null for a JSON null and for anything that isn't JSON."""
+    """Which of ``JSON_KINDS`` the text is. Null for a JSON null and for what isn't JSON."""
     first = F.regexp_extract(text, r"[^ \t\r\n]", 0)
     kind = (
         F.when(first == "{", "object")

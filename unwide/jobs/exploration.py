@@ -20,7 +20,7 @@ from unwide.runtime import in_parallel, new_folder, spread, together
 from unwide.sources import dependency_files
 from unwide.sources.batch_table import BatchTable
 from unwide.sources.files import Folder
-from unwide.sources.table_store import write_outputs
+from unwide.sources.outputs import write_outputs
 
 
 def _search_each(

@@ -15,7 +15,8 @@ from unwide.operators.project import stringify
 from unwide.operators.stacking import labeled_union, union_all
 from unwide.runtime import new_folder, spread
 from unwide.sources.csv import OK, read_written_csv, write_csv
-from unwide.sources.table_store import TableStore, write_outputs
+from unwide.sources.outputs import write_outputs
+from unwide.sources.table_store import TableStore
 from unwide.workflows.normalization import normalize_csv_lines
 
 _LISTING_LISTS = registrar.COURSE_LISTINGS.multivalued

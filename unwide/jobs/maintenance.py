@@ -16,7 +16,8 @@ from unwide.operators.merge import ChangeFeed
 from unwide.operators.project import long_form
 from unwide.operators.stacking import union_all
 from unwide.runtime import new_folder
-from unwide.sources.table_store import TableStore, write_outputs
+from unwide.sources.outputs import write_outputs
+from unwide.sources.table_store import TableStore
 from unwide.workflows import upkeep
 
 

@@ -12,7 +12,7 @@ from unwide.model import FD, JD, MVD
 from unwide.operators import checks
 from unwide.operators.stacking import labeled_union
 from unwide.runtime import in_parallel, new_folder
-from unwide.sources.table_store import write_outputs
+from unwide.sources.outputs import write_outputs
 
 
 def check_1nf(spark: SparkSession, data_dir: str) -> DataFrame:

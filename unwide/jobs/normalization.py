@@ -14,9 +14,10 @@ from unwide.operators.keys import check_superkey
 from unwide.operators.project import long_form
 from unwide.operators.stacking import labeled_union
 from unwide.plans.design import Shape, build_tables
+from unwide.plans.evidence import Evidence
 from unwide.runtime import in_parallel, new_folder
 from unwide.sources import dependency_files
-from unwide.sources.batch_table import set_aside
+from unwide.sources.outputs import write_outputs
 from unwide.sources.table_store import TableStore
 from unwide.workflows.normalization import normalize_and_store
 
@@ -87,7 +88,7 @@ def normalize_by_dependency_files(
     parsed = dependency_files.parse_dependency_lines(
         load(spark, data_dir, "dependency_lines"), {name: df.columns for name, df in tables.items()}
     )
-    set_aside(dependency_files.ignored_lines(parsed), f"{out_dir}/ignored_lines")
+    write_outputs(out_dir, {"ignored_lines": dependency_files.ignored_lines(parsed)})
     claims = dependency_files.declared_dependencies(parsed)
 
     def pieces(name: str) -> DataFrame:
@@ -122,7 +123,7 @@ def write_tables_with_restart(spark: SparkSession, data_dir: str, out_dir: str =
         Shape(("classroom", "building"), ("classroom",)),
         Shape((*registrar.ATTENDANCE_COLUMNS, "grade"), ENROLLMENTS.key),
     ]
-    tables = build_tables(load(spark, data_dir, "enrollments"), shapes)
+    tables = build_tables(Evidence(load(spark, data_dir, "enrollments")), shapes)
     out_dir = out_dir or new_folder(spark, "restart")
     TableStore(spark, out_dir).write(tables, max_tables=2)
     resumed = TableStore(spark, out_dir)

@@ -1,40 +1,46 @@
-WITH headers(relation_name, header) AS (VALUES
-    ('enrollments', ['student_id', 'first_name', 'last_name', 'course', 'professor', 'professor_email',
-        'course_start', 'course_end', 'classroom', 'building', 'major', 'grade'])
-), judged(relation_name, cells) AS (
-    SELECT DISTINCT 'enrollments',
-        [student_id::VARCHAR, first_name, last_name, course, professor, professor_email,
-        course_start::VARCHAR, course_end::VARCHAR, classroom, building, major,
-        grade]
+WITH headers AS (
+    SELECT ['student_id', 'first_name', 'last_name', 'course', 'professor', 'professor_email',
+        'course_start', 'course_end', 'classroom', 'building', 'major', 'grade'] AS header
+), coded AS (
+    SELECT DISTINCT
+        dense_rank() OVER (ORDER BY student_id) AS c1,
+        dense_rank() OVER (ORDER BY first_name) AS c2,
+        dense_rank() OVER (ORDER BY last_name) AS c3,
+        dense_rank() OVER (ORDER BY course) AS c4,
+        dense_rank() OVER (ORDER BY professor) AS c5,
+        dense_rank() OVER (ORDER BY professor_email) AS c6,
+        dense_rank() OVER (ORDER BY course_start) AS c7,
+        dense_rank() OVER (ORDER BY course_end) AS c8,
+        dense_rank() OVER (ORDER BY classroom) AS c9,
+        dense_rank() OVER (ORDER BY building) AS c10,
+        dense_rank() OVER (ORDER BY major) AS c11,
+        dense_rank() OVER (ORDER BY grade) AS c12
     FROM enrollments
-), subsets AS (
-    SELECT relation_name, mask, (1 << len(header)) - 1 AS everything,
-        [i FOR i IN range(1, len(header) + 1) IF mask >> (i - 1) & 1 = 1] AS positions,
-        array_to_string(list_select(header, positions), ',') AS column_list
-    FROM headers, unnest(range(0, 1 << len(header))) AS t(mask)
+), subsets AS MATERIALIZED (
+    SELECT mask, [i FOR i IN range(1, 13) IF mask >> (i - 1) & 1 = 1] AS positions
+    FROM range(1, 1 << 12) AS t(mask) WHERE bit_count(mask) <= 3
 ), determinant_groups AS (
-    SELECT mask, column_list, [
-        min(cells[1]) IS NULL OR min(cells[1]) = max(cells[1]) AND count(cells[1]) = count(*),
-        min(cells[2]) IS NULL OR min(cells[2]) = max(cells[2]) AND count(cells[2]) = count(*),
-        min(cells[3]) IS NULL OR min(cells[3]) = max(cells[3]) AND count(cells[3]) = count(*),
-        min(cells[4]) IS NULL OR min(cells[4]) = max(cells[4]) AND count(cells[4]) = count(*),
-        min(cells[5]) IS NULL OR min(cells[5]) = max(cells[5]) AND count(cells[5]) = count(*),
-        min(cells[6]) IS NULL OR min(cells[6]) = max(cells[6]) AND count(cells[6]) = count(*),
-        min(cells[7]) IS NULL OR min(cells[7]) = max(cells[7]) AND count(cells[7]) = count(*),
-        min(cells[8]) IS NULL OR min(cells[8]) = max(cells[8]) AND count(cells[8]) = count(*),
-        min(cells[9]) IS NULL OR min(cells[9]) = max(cells[9]) AND count(cells[9]) = count(*),
-        min(cells[10]) IS NULL OR min(cells[10]) = max(cells[10]) AND count(cells[10]) = count(*),
-        min(cells[11]) IS NULL OR min(cells[11]) = max(cells[11]) AND count(cells[11]) = count(*),
-        min(cells[12]) IS NULL OR min(cells[12]) = max(cells[12]) AND count(cells[12]) = count(*)
-    ] AS constant
-    FROM subsets, judged WHERE bit_count(mask) BETWEEN 1 AND 3
-    GROUP BY mask, column_list, list_select(cells, positions)
+    SELECT mask, if(min(c1) = max(c1), 1, 0)
+        + if(min(c2) = max(c2), 2, 0)
+        + if(min(c3) = max(c3), 4, 0)
+        + if(min(c4) = max(c4), 8, 0)
+        + if(min(c5) = max(c5), 16, 0)
+        + if(min(c6) = max(c6), 32, 0)
+        + if(min(c7) = max(c7), 64, 0)
+        + if(min(c8) = max(c8), 128, 0)
+        + if(min(c9) = max(c9), 256, 0)
+        + if(min(c10) = max(c10), 512, 0)
+        + if(min(c11) = max(c11), 1024, 0)
+        + if(min(c12) = max(c12), 2048, 0) AS constant
+    FROM subsets, (SELECT *, [c1, c2, c3, c4, c5, c6, c7, c8, c9, c10, c11, c12] AS cells FROM coded)
+    GROUP BY mask, cells[positions[1]], cells[positions[2]], cells[positions[3]]
 ), holding AS (
-    SELECT mask, column_list, i, sum(n)::BIGINT AS n_groups
-    FROM (SELECT *, count(*) AS n FROM determinant_groups GROUP BY ALL), range(1, 13) AS t(i)
-    WHERE mask >> (i - 1) & 1 = 0
-    GROUP BY ALL HAVING bool_and(constant[i])
+    SELECT mask, i, n_groups
+    FROM (SELECT mask, bit_and(constant) AS fixed, count(*) AS n_groups
+        FROM determinant_groups GROUP BY mask), range(1, 13) AS t(i)
+    WHERE (fixed - mask) >> (i - 1) & 1 = 1
 )
-SELECT column_list AS determinant, header[i] AS dependent, n_groups
-FROM headers, holding h ANTI JOIN holding inside
+SELECT array_to_string(list_select(header, positions), ',') AS determinant, header[i] AS dependent,
+    n_groups
+FROM headers, holding h JOIN subsets USING (mask) ANTI JOIN holding inside
     ON h.i = inside.i AND inside.mask | h.mask = h.mask AND inside.mask <> h.mask

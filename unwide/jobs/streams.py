@@ -74,8 +74,11 @@ def stream_daily_key_check(spark: SparkSession, data_dir: str, out_dir: str = ""
 
 def stream_orphan_check(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Set aside the upserts with an unknown student, course or professor, and list those values."""
-    parents = {"student_id": "student_profiles", "course": "course_listings", "professor": "faculty"}
-    links = {name: Link(name, load(spark, data_dir, parent)) for name, parent in parents.items()}
+    links = {
+        "student_id": Link("student_id", load(spark, data_dir, "student_profiles")),
+        "course": Link("course", load(spark, data_dir, "course_listings")),
+        "professor": Link("professor", load(spark, data_dir, "faculty")),
+    }
     out_dir = out_dir or new_folder(spark, "orphan-gate")
     stream = gates.gate_orphans(_upserts(spark, data_dir), links, out_dir)
     orphans = stream.drain().read("quarantine").withColumn("column_name", F.explode("broken_links"))

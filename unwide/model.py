@@ -241,9 +241,13 @@ def apply_policy(findings: Iterable[Finding], on_violation: str) -> None:
 class Decomposition(Mapping[str, Relation]):
     """Named tables, with what was learned while designing them.
 
-    ``source`` is the flat table that their natural join gives back, if there is one. ``unpreserved``
-    lists the dependencies that can only be enforced across tables. ``already_met`` tells whether the
-    input was in the target form to begin with.
+    Attributes:
+        source: The flat table that their natural join gives back, if there is one.
+        findings: The verdict on each declaration.
+        unpreserved: The dependencies that can only be enforced across tables.
+        already_met: Whether the input was in the target form to begin with.
+        unbuilt_rows: The distinct rows of ``source``, given if it is a product of lists that was
+            too large to be worth building.
     """
 
     tables: dict[str, Relation]
@@ -251,6 +255,7 @@ class Decomposition(Mapping[str, Relation]):
     findings: tuple[Finding, ...] = ()
     unpreserved: tuple[FD, ...] = ()
     already_met: bool = False
+    unbuilt_rows: int | None = None
 
     def __getitem__(self, name: str) -> Relation:
         return self.tables[name]

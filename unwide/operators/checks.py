@@ -39,9 +39,9 @@ def check_1nf(
 ) -> DataFrame:
     """Per column, its non-atomic cells and whether it mixes types.
 
-    Arrays, maps and structs are never atomic. Text is, unless the column is named as ``multivalued``
-    and the cell holds ``sep``. Variant columns and ``json_columns`` are judged by the kind of JSON
-    value in each cell, and are the only ones that can mix types.
+    Arrays, maps and structs are never atomic. Text is, unless the column is named as
+    ``multivalued`` and the cell holds ``sep``. Variant columns and ``json_columns`` are judged by
+    the kind of JSON value in each cell, and are the only ones that can mix types.
     """
     lists, documents = names(multivalued), names(json_columns)
     require_columns(df, lists, documents)
@@ -99,7 +99,7 @@ def check_2nf(df: DataFrame, key: ColumnNames, fds: Sequence[FD]) -> DataFrame:
 
 
 def check_3nf(df: DataFrame, key: ColumnNames, fds: Sequence[FD]) -> DataFrame:
-    """Find the dependencies from a repeating determinant to a column outside every candidate key."""
+    """Find the dependencies from a repeating determinant to a column outside every key."""
     require_columns(df, names(key), *[fd.columns for fd in fds])
     prime = inference.prime_columns(inference.candidate_keys(df.columns, names(key), fds))
     fds = one_per_dependent(fds)
@@ -110,8 +110,8 @@ def check_3nf(df: DataFrame, key: ColumnNames, fds: Sequence[FD]) -> DataFrame:
 def check_bcnf(df: DataFrame, fds: Sequence[FD]) -> DataFrame:
     """Find the dependencies whose determinant repeats.
 
-    Those with a side outside ``df`` are passed over, so the declarations of a wide table can be used
-    to judge its pieces.
+    Those with a side outside ``df`` are passed over, so the declarations of a wide table can be
+    used to judge its pieces.
     """
     inside = [fd for fd in one_per_dependent(fds) if not without(fd.columns, df.columns)]
     return _redundancy(df, inside).withColumns(
@@ -175,44 +175,33 @@ def highest_normal_form(
     jds: Sequence[JD] = (),
     multivalued: ColumnNames = (),
 ) -> DataFrame:
-    """One row: the table's distinct ``n_rows``, its ``highest_form``, and what it is ``blocked_by``.
+    """One row: the distinct ``n_rows``, the ``highest_form``, and what the table is ``blocked_by``.
 
     The form is the one before the lowest that a column or a declared dependency violates, and
     ``blocked_by`` lists the culprits at that level.
     """
     require_columns(df, names(key), *[d.columns for d in (*fds, *mvds, *jds)])
-    nested = columns_of_type(df, *NESTED_TYPES, T.VariantType)
     fds = one_per_dependent(fds)
     keys = inference.candidate_keys(df.columns, names(key), fds)
 
-    def blockers(report: DataFrame, level: Column | int, culprit: Column) -> DataFrame:
-        return report.where("violates").select(F.lit(level).alias("level"), culprit.alias("culprit"))
-
-    def arrow(symbol: str) -> Column:
-        return F.concat_ws(f" {symbol} ", "determinant", "dependent")
-
     # This row stands just past the last form, so that a table with no violation reaches the fifth.
+    distinct_rows = df.select(*digest(df, df.columns)).distinct()
     parts = [
-        df.select(*digest(df, df.columns))
-        .distinct()
-        .agg(
+        distinct_rows.agg(
             F.count("*").alias("n_rows"),
             F.lit(len(NormalForm)).alias("level"),
             F.lit(None).cast("string").alias("culprit"),
         )
     ]
-    if nested or names(multivalued):
-        report = check_1nf(df, multivalued)
-        parts.append(blockers(report, NormalForm.FIRST.value, F.col("column_name")))
+    if names(multivalued) or columns_of_type(df, *NESTED_TYPES, T.VariantType):
+        parts.append(_blockers(check_1nf(df, multivalued), NormalForm.FIRST, F.col("column_name")))
     if fds:
         report = _redundancy(df, fds, level=[_form_at_stake(fd, keys).value for fd in fds])
-        report = report.withColumn("violates", _causes_redundancy())
-        parts.append(blockers(report, F.col("level"), arrow(FD.symbol)))
+        parts.append(report.where(_causes_redundancy()).select("level", _written_as(FD)))
     if mvds:
-        parts.append(blockers(check_4nf(df, mvds), NormalForm.FOURTH.value, arrow(MVD.symbol)))
+        parts.append(_blockers(check_4nf(df, mvds), NormalForm.FOURTH, _written_as(MVD)))
     if jds:
-        report = check_5nf(df, keys, jds)
-        parts.append(blockers(report, NormalForm.FIFTH.value, F.col("components")))
+        parts.append(_blockers(check_5nf(df, keys, jds), NormalForm.FIFTH, F.col("components")))
 
     summary = union_all(parts).agg(
         F.max("n_rows").alias("n_rows"),
@@ -227,6 +216,15 @@ def highest_normal_form(
     )
 
 
+def _blockers(report: DataFrame, form: NormalForm, culprit: Column) -> DataFrame:
+    violations = report.where("violates")
+    return violations.select(F.lit(form.value).alias("level"), culprit.alias("culprit"))
+
+
+def _written_as(kind: type[FD] | type[MVD]) -> Column:
+    return F.concat_ws(f" {kind.symbol} ", "determinant", "dependent").alias("culprit")
+
+
 def _form_at_stake(fd: FD, keys: Sequence[Sequence[str]]) -> NormalForm:
     """The lowest form that ``fd`` violates if it holds and its determinant repeats."""
     if not without(fd.rhs, inference.prime_columns(keys)):

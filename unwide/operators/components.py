@@ -13,11 +13,12 @@ from unwide.runtime import staged
 def linked_groups(pairs: DataFrame, member: str, through: str, group: str) -> DataFrame:
     """Add a column ``group`` to ``pairs`` that is equal exactly for linked members.
 
-    Two non-null ``member`` values are linked if they occur with the same non-null ``through`` value,
-    or are both linked to a third. ``pairs`` is read several times, so it should be a stored table.
+    Two non-null ``member`` values are linked if they occur with the same non-null ``through``
+    value, or are both linked to a third. ``pairs`` is read several times, so it should be a stored
+    table.
 
-    Members that share a value are tied to one of their number rather than to each other, which keeps
-    the links linear in the input.
+    Members that share a value are tied to one of their number rather than to each other, which
+    keeps the links linear in the input.
     """
     linking = pairs.select(col(member).alias("a"), col(through).alias("via")).dropna()
     hubs = (
@@ -35,8 +36,8 @@ def _component_labels(edges: DataFrame) -> DataFrame | None:
     """Map each vertex to one vertex of its connected component, or return None without edges.
 
     This is randomized contraction (Bögeholz, Brand and Todor, 2020). Each pass merges every vertex
-    into the neighbor with the lowest hash, which shrinks the graph by a constant factor whatever its
-    shape, so even a chain takes only logarithmically many passes.
+    into the neighbor with the lowest hash, which shrinks the graph by a constant factor whatever
+    its shape, so even a chain takes only logarithmically many passes.
     """
     passes = []
     while not (edges := staged(_simple(edges))).isEmpty():

@@ -24,8 +24,10 @@ _MERGE_LANES = 64
 _DRAWN_GROUP = ["lhs_column", "lhs"]
 
 
-def _sketches(df: DataFrame, column_sets: Sequence[Columns], by: Sequence[Column] = ()) -> DataFrame:
-    """Per group of ``by`` and ``RULE``, the exact ``n_rows`` and a ``sketch`` of that column set."""
+def _sketches(
+    df: DataFrame, column_sets: Sequence[Columns], by: Sequence[Column] = ()
+) -> DataFrame:
+    """Per group of ``by`` and ``RULE``, the exact ``n_rows`` and a ``sketch`` of that set."""
     C.require_columns(df, *column_sets)
     used = names(name for columns in column_sets for name in columns)
     group = df.select(*by).columns
@@ -70,7 +72,7 @@ def monthly_sketches(df: DataFrame, keys: Sequence[ColumnNames], time_column: st
 
 
 def entity_growth(summaries: DataFrame) -> DataFrame:
-    """Distinct key values within and through each month, from any number of ``monthly_sketches``."""
+    """Distinct key values within and through each month, from stored ``monthly_sketches``."""
     so_far = F.hll_union_agg("sketch").over(Window.partitionBy("key_list").orderBy("month_start"))
     return (
         summaries.groupBy("key_list", "month_start")
@@ -89,8 +91,8 @@ def estimate_join_size(left: DataFrame, right: DataFrame, on: ColumnNames) -> Da
     """One row with the rows of both tables and ``approx_rows``, the size of their join on ``on``.
 
     Each side is reduced to counts per 64-bit hash of the key, and matching counts are multiplied. A
-    sample would be off by orders of magnitude whenever it missed a key that is common on both sides;
-    this errs only where two keys share a hash.
+    sample would be off by orders of magnitude whenever it missed a key that is common on both
+    sides; this errs only where two keys share a hash.
     """
     on = names(on)
     C.require_columns(left, on)
@@ -112,21 +114,19 @@ def estimate_join_size(left: DataFrame, right: DataFrame, on: ColumnNames) -> Da
 def heavy_values(df: DataFrame, cols: ColumnNames, min_share: float = 0.01) -> DataFrame:
     """Per column, the values that hold at least ``min_share`` of the rows, with their ``n_rows``.
 
-    A first scan keeps a fixed number of counters per column (Misra and Gries, 1982), which can't miss
-    such a value. A second scan counts just those candidates exactly.
+    A first scan keeps a fixed number of counters per column (Misra and Gries, 1982), which can't
+    miss such a value. A second scan counts just those candidates exactly.
     """
     chosen = names(cols)
     C.require_columns(df, chosen)
-    as_text = df.select(*[exact_text(C.col(n), df.schema[n].dataType) for n in chosen]).toDF(
-        *[f"c{i}" for i in range(len(chosen))]
-    )
-    hashed = as_text.select(*[F.xxhash64(name).alias(name) for name in as_text.columns])
-    counters = hashed.stat.freqItems(hashed.columns, min_share / 2)
+    texts = [exact_text(C.col(name), df.schema[name].dataType) for name in chosen]
+    hashed = df.select(*[F.xxhash64(text).alias(f"hash{i}") for i, text in enumerate(texts)])
+    frequent = hashed.stat.freqItems(hashed.columns, min_share / 2)
     # At most 2 / min_share hashes per column.
-    candidates = counters.select(F.posexplode(F.array(*counters.columns)).alias(RULE, "hashes")).select(
-        RULE, F.explode("hashes").alias("hash"), F.lit(True).alias("candidate")
-    )
-    cells = as_text.select(F.posexplode(F.array(*as_text.columns)).alias(RULE, "value"))
+    candidates = frequent.select(
+        F.posexplode(F.array(*frequent.columns)).alias(RULE, "hashes")
+    ).select(RULE, F.explode("hashes").alias("hash"), F.lit(True).alias("candidate"))
+    cells = df.select(F.posexplode(F.array(*texts)).alias(RULE, "value"))
     return (
         cells.withColumn("hash", F.xxhash64("value"))
         .join(F.broadcast(candidates), [RULE, "hash"], "left")

@@ -1,7 +1,8 @@
 """Functional dependencies against the data: whether they hold, and where, why and since when not.
 
-Every count is built in two steps, first per determinant and dependent value and then per determinant
-value. Both combine before they shuffle, so a hot determinant value never lands in one task.
+Every count is built in two steps, first per determinant and dependent value and then per
+determinant value. Both combine before they shuffle, so a hot determinant value never lands in one
+task.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from unwide.functions.columns import col, cols, hash_between, pick, require_columns
 from unwide.functions.text import fold_spelling
-from unwide.model import FD, ColumnNames, among, label, names, one_per_dependent, without
+from unwide.model import FD, ColumnNames, among, label, names, one_per_dependent
 from unwide.operators.joins import natural_join
 from unwide.operators.project import project_distinct
 from unwide.operators.skew import lookup
@@ -98,8 +99,8 @@ def validate_fds(df: DataFrame, fds: Sequence[FD], detail: bool = False) -> Data
 def fd_violations(df: DataFrame, fds: Sequence[FD]) -> DataFrame:
     """Per ``dependency``, every row whose determinant value has several dependent values.
 
-    ``group_rows`` counts the rows with that determinant value, and ``agreeing_rows`` those that also
-    share this row's dependent value. Rows with few that agree are the likely mistakes.
+    ``group_rows`` counts the rows with that determinant value, and ``agreeing_rows`` those that
+    also share this row's dependent value. Rows with few that agree are the likely mistakes.
     """
     require_columns(df, *[fd.columns for fd in fds])
 
@@ -121,8 +122,8 @@ def fd_violations(df: DataFrame, fds: Sequence[FD]) -> DataFrame:
 def explain_violations(df: DataFrame, fds: Sequence[FD]) -> DataFrame:
     """Give each violating determinant value a ``cause``.
 
-    It is ``missing`` if one value competes only with null, ``spelling`` if the values differ only in
-    ASCII case and spacing, and ``conflict`` otherwise.
+    It is ``missing`` if one value competes only with null, ``spelling`` if the values differ only
+    in ASCII case and spacing, and ``conflict`` otherwise.
     """
     fds = one_per_dependent(fds)
     rows, lhs, (value,) = stack_fds(df, fds)

@@ -92,7 +92,8 @@ def flat_key(df: DataFrame, key: ColumnNames, multivalued: ColumnNames = ()) ->
     return tuple(n for f in df.schema for n in leaves(f.name, f.dataType, f.name in seeds))
 
 
-def _fanout(sizes: list[Column], number_type: str) -> Column:
+def fanout(sizes: list[Column], number_type: str) -> Column:
+    """How many flat rows collections of these sizes give. A null or empty one counts as 1."""
     factors = [F.greatest(size, F.lit(1)).cast(number_type) for size in sizes]
     return reduce(mul, factors, F.lit(1).cast(number_type))
 
@@ -107,7 +108,7 @@ def _expand_collections(df: DataFrame) -> DataFrame:
 
     if len(arrays) < 2:
         return reduce(expand, arrays, df)
-    huge = _fanout([F.size(array) for array in C.cols(arrays)], "double") > MAX_FANOUT_PER_TASK
+    huge = fanout([F.size(array) for array in C.cols(arrays)], "double") > MAX_FANOUT_PER_TASK
     dealt = df.where(huge)
     for name in arrays[:-1]:
         dealt = expand(dealt, name).repartition(shuffle_width(df.sparkSession))
@@ -147,7 +148,7 @@ def forecast_growth(df: DataFrame, multivalued: ColumnNames = (), sep: str = ","
     sizes = [item_count(column, sep) for column in C.cols(_text_columns(df, multivalued))]
     sizes += [F.size(column) for column in C.cols(C.columns_of_type(df, T.ArrayType, T.MapType))]
     return (
-        df.groupBy(_fanout(sizes, "bigint").alias("fanout"))
+        df.groupBy(fanout(sizes, "bigint").alias("fanout"))
         .agg(F.count("*").alias("n_rows"))
         .withColumn("flat_rows", F.col("fanout") * F.col("n_rows"))
     )

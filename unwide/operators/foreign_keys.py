@@ -71,7 +71,7 @@ def count_orphans(child: DataFrame, link: Link) -> DataFrame:
 
 
 def check_foreign_keys(decomposition: Decomposition) -> DataFrame:
-    """``count_orphans`` for every foreign key of every table, named by ``child`` and ``foreign_key``."""
+    """``count_orphans`` for every ``foreign_key`` of every ``child`` table."""
     reports = [
         count_orphans(
             relation.df, Link(key.columns, decomposition[key.parent].df, key.parent_columns)
@@ -84,7 +84,7 @@ def check_foreign_keys(decomposition: Decomposition) -> DataFrame:
 
 
 def mark_broken_links(df: DataFrame, links: Mapping[str, Link], name: str) -> DataFrame:
-    """Add the array ``name``, which lists in order the ``links`` whose parent lacks the row's value.
+    """Add the array ``name``, listing in order the ``links`` whose parent lacks the row's value.
 
     As in SQL, a row with a null in a link's columns passes that link.
     """
@@ -106,8 +106,8 @@ def discover_foreign_keys(
 ) -> DataFrame:
     """Find the columns with at least ``min_percent`` of their values in a column of another table.
 
-    Only columns of the same type are paired, and nulls are ignored. All values are shuffled once and
-    reduced to the set of columns that hold each (Kruse, Papenbrock and Naumann, 2015). Pairs of
+    Only columns of the same type are paired, and nulls are ignored. All values are shuffled once
+    and reduced to the set of columns that hold each (Kruse, Papenbrock and Naumann, 2015). Pairs of
     columns are formed only after equal sets have been counted together.
     """
     catalog, cells = [], []

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from unwide.functions.columns import col, cols, has_null, require_columns
@@ -30,27 +32,35 @@ def value_history(df: DataFrame, entity: ColumnNames, column: str, time_column:
         .repartitionByRange(*who, "valid_from")
         .withColumn("__range", F.spark_partition_id())
     )
+    return _stitch(_runs_within_ranges(instants, who), who).withColumnRenamed("__value", column)
+
 
+def _runs_within_ranges(instants: DataFrame, who: Sequence[Column]) -> DataFrame:
+    """The runs per entity and range. The first has no ``__before``, the last no ``valid_to``."""
     in_range = Window.partitionBy(*who, "__range").orderBy("valid_from")
-    runs = (
+    return (
         instants.withColumn("__before", F.lag("__value").over(in_range))
         .where(~F.col("__before").eqNullSafe(F.col("__value")))
         .withColumn("valid_to", F.lead("valid_from").over(in_range))
     )
 
-    # A run with a neighbor on both sides in its range is final, and is a window partition by itself.
-    inner = F.col("__before").isNotNull() & F.col("valid_to").isNotNull()
-    runs = runs.withColumn("__alone", F.when(inner, F.col("valid_from")))
+
+def _stitch(runs: DataFrame, who: Sequence[Column]) -> DataFrame:
+    """Close the last run of each range, and join it with the next if that has the same value."""
+    opens_range = F.col("__before").isNull()
+    # A run with a neighbor on both sides is final, and gets a window partition to itself.
+    alone = F.when(~opens_range & F.col("valid_to").isNotNull(), F.col("valid_from"))
     edges = Window.partitionBy(*who, "__alone").orderBy("valid_from")
-    continues = F.col("__before").isNull() & F.lag("__value").over(edges).eqNullSafe(F.col("__value"))
-    stitched = runs.withColumns(
-        {
-            "__starts": ~continues,
-            "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(edges)),
-        }
-    ).withColumn("__run", F.count_if("__starts").over(edges))
+    same_as_last = F.lag("__value").over(edges).eqNullSafe(F.col("__value"))
     return (
-        stitched.groupBy(*who, "__alone", "__run", "__value")
-        .agg(F.min("valid_from").alias("first"), F.max_by("valid_to", "valid_from").alias("valid_to"))
-        .select(*who, F.col("__value").alias(column), F.col("first").alias("valid_from"), "valid_to")
+        runs.withColumn("__alone", alone)
+        .withColumn("__starts", ~(opens_range & same_as_last))
+        .withColumn("__until", F.coalesce("valid_to", F.lead("valid_from").over(edges)))
+        .withColumn("__run", F.count_if("__starts").over(edges))
+        .groupBy(*who, "__alone", "__run", "__value")
+        .agg(
+            F.min("valid_from").alias("valid_from"),
+            F.max_by("__until", "valid_from").alias("valid_to"),
+        )
+        .drop("__alone", "__run")
     )

@@ -59,9 +59,10 @@ def _link(part: DataFrame, *others: DataFrame) -> Columns:
 def _close_cycle(rows: DataFrame, rivals: Sequence[DataFrame]) -> DataFrame:
     """Join with several parts that all bring the same new columns.
 
-    Joining with one and filtering by the others can explode on a popular value, even when the result
-    is small. So each row is extended by whichever part offers it the fewest partners, and checked
-    against the rest. For three pairs this is a worst-case optimal join (Ngo, Ré and Rudra, 2013).
+    Joining with one and filtering by the others can explode on a popular value, even when the
+    result is small. So each row is extended by whichever part offers it the fewest partners, and
+    checked against the rest. For three pairs this is a worst-case optimal join (Ngo, Ré and Rudra,
+    2013).
     """
     links = [_link(rival, rows) for rival in rivals]
     sized, partner_counts = rows, [f"__partners{i}" for i in range(len(rivals))]
@@ -152,13 +153,16 @@ def _product_per_value(left: DataFrame, right: DataFrame, link: Columns) -> Data
 
 
 def _weighted_cycle(parts: Sequence[DataFrame], links: Sequence[Columns]) -> DataFrame:
-    bare = [len(part.columns) == len(link) for part, link in zip(parts, links)]
-    rows = cycle = natural_join(
-        [p if is_bare else project_distinct(p, link) for p, link, is_bare in zip(parts, links, bare)]
-    )
-    for part, link, is_bare in zip(parts, links, bare):
-        if not is_bare:
-            rows = _weighted_by(rows, part, link, keys_like=cycle)
+    """Join the parts' shared columns, then weight each row by what else the parts hold for it."""
+    skeletons, weighty = [], []
+    for part, link in zip(parts, links):
+        if without(part.columns, link):
+            weighty.append((part, link))
+            part = project_distinct(part, link)
+        skeletons.append(part)
+    rows = cycle = natural_join(skeletons)
+    for part, link in weighty:
+        rows = _weighted_by(rows, part, link, keys_like=cycle)
     return rows.withColumn(_WEIGHT, _weight(rows).cast(BIG_COUNT))
 
 
@@ -172,8 +176,8 @@ def _require_cover(df: DataFrame, components: Sequence[Sequence[str]]) -> None:
 def check_lossless(df: DataFrame, parts: Sequence[ColumnNames | DataFrame]) -> DataFrame:
     """One row that tells whether the natural join of ``parts`` gives the rows of ``df`` back.
 
-    A part is a list of columns, standing for that projection of ``df``, or a table of its own. Parts
-    that no column connects are never ``lossless``, though their join is counted.
+    A part is a list of columns, standing for that projection of ``df``, or a table of its own.
+    Parts that no column connects are never ``lossless``, though their join is counted.
     """
     tables = [part for part in parts if isinstance(part, DataFrame)]
     projections = [names(part) for part in parts if not isinstance(part, DataFrame)]
@@ -186,7 +190,8 @@ def check_lossless(df: DataFrame, parts: Sequence[ColumnNames | DataFrame]) -> D
     for table, flag in zip(tables, flags):
         present = table.distinct().withColumn(flag, F.lit(True))
         rows = lookup(rows, present, table.columns, keys_like=df)
-    counts = rows.agg(F.count("*").alias("n_rows"), F.count_if(has_null(flags)).alias("missing_rows"))
+    missing = F.count_if(has_null(flags))
+    counts = rows.agg(F.count("*").alias("n_rows"), missing.alias("missing_rows"))
     spurious = (F.col("joined_rows") - (F.col("n_rows") - F.col("missing_rows"))).cast(BIG_COUNT)
     connected = F.lit(len(_connected_groups(pieces)) == 1)
     return side_by_side([counts, join_size(pieces)]).select(

@@ -14,7 +14,7 @@ from unwide.operators.stacking import RULE, per_rule, stack_digests
 
 
 def check_superkeys(df: DataFrame, column_sets: Sequence[ColumnNames]) -> DataFrame:
-    """Per column set, whether it identifies the rows. Repeated rows count, and so break every key."""
+    """Per column set, whether it identifies the rows. A repeated row breaks every key."""
     column_sets = [names(columns) for columns in column_sets]
     rows, slots, _ = stack_digests(df, column_sets)
     counts = (
@@ -41,8 +41,9 @@ def latest_per_key(df: DataFrame, key: ColumnNames, order_by: ColumnNames) -> Da
     """Per key value, the one whole row that is greatest in ``order_by``, null being lowest.
 
     Ties go to the greatest row in the other columns, so the choice never depends on storage order.
-    ``n_rows`` counts the key's rows and ``n_versions`` its distinct rows. A maximum, unlike a window,
-    is combined before the shuffle, so a key with very many rows costs no more than the others.
+    ``n_rows`` counts the key's rows and ``n_versions`` its distinct rows. A maximum, unlike a
+    window, is combined before the shuffle, so a key with very many rows costs no more than the
+    others.
     """
     key, order_by = names(key), names(order_by)
     C.require_columns(df, key, order_by)
@@ -62,7 +63,7 @@ def latest_per_key(df: DataFrame, key: ColumnNames, order_by: ColumnNames) -> Da
 
 
 def superseded_rows(df: DataFrame, latest: DataFrame, key: ColumnNames) -> DataFrame:
-    """The rows of ``df`` that lost to a different row in ``latest``, a result of ``latest_per_key``."""
+    """The rows of ``df`` that lost to a different row in ``latest``, its ``latest_per_key``."""
     whole_row = F.struct(*C.cols(df.columns))
     winners = latest.where(F.col("n_versions") > 1).select(
         *C.cols(names(key)), whole_row.alias("__winner")

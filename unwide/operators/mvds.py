@@ -65,7 +65,7 @@ def validate_mvds(df: DataFrame, mvds: Sequence[MVD]) -> DataFrame:
 
 
 def mvd_missing_rows(df: DataFrame, mvd: MVD) -> DataFrame:
-    """The rows that ``df`` lacks for ``mvd`` to hold. ``validate_mvds`` tells how many to expect."""
+    """The rows that ``df`` lacks for ``mvd`` to hold. ``validate_mvds`` counts them."""
     require_columns(df, mvd.columns)
     return spurious_rows(df, [mvd.columns, without(df.columns, mvd.dependents)])
 
@@ -73,12 +73,13 @@ def mvd_missing_rows(df: DataFrame, mvd: MVD) -> DataFrame:
 def complete_under_mvds(df: DataFrame, first: MVD, second: MVD) -> DataFrame:
     """The smallest superset of ``df`` in which ``a ->> y`` and ``b ->> y`` both hold.
 
-    ``df`` is cut to those columns and to rows without nulls; ``added`` marks the rows it lacks. Values
-    of ``y`` spread along every chain of shared ``a`` and ``b`` values, so instead of adding rows until
-    nothing changes, each pair of ``a`` and ``b`` gets all the values found in its linked group.
+    ``df`` is cut to those columns and to rows without nulls; ``added`` marks the rows it lacks.
+    Values of ``y`` spread along every chain of shared ``a`` and ``b`` values, so instead of adding
+    rows until nothing changes, each pair of ``a`` and ``b`` gets all the values found in its linked
+    group.
     """
     ends, values = first.lhs + second.lhs, first.rhs
-    if len(set(ends)) != 2 or len(ends) != 2 or set(values) != set(second.rhs) or among(ends, values):
+    if len(ends) != 2 or names(ends + values) != ends + second.rhs:
         raise ValueError("expected two different single determinants with the same dependents")
     columns = among(df.columns, ends + values)
     require_columns(df, ends, values)

@@ -18,7 +18,7 @@ from unwide.plans.inference import by_determinant
 
 
 def profile_types(df: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
-    """Per column, an ``sql_type`` for its definition, its ``max_length`` as text and its ``n_nulls``.
+    """Per column, an ``sql_type``, its ``max_length`` as text and its ``n_nulls``.
 
     A text column gets the first of INT, BIGINT, FLOAT, DATE, DATETIME, VARCHAR and TEXT that fits
     every value in full, so ``007`` stays text. ``date_formats`` adds Spark date patterns to

@@ -34,11 +34,11 @@ def stringify(
 def value_sets(
     df: DataFrame, lhs: ColumnNames, col: str, values_per_row: int | None = None
 ) -> DataFrame:
-    """Per ``lhs`` value, the sorted ``value_set`` of ``col``, null first, and its size ``n_values``.
+    """Per ``lhs`` value, the sorted ``value_set`` of ``col``, null first, and its ``n_values``.
 
     Repeats are removed across the cluster before anything is gathered, so a task holds no more than
-    the row it returns. Where even that is too much, ``values_per_row`` deals a large set over several
-    rows of about that many values, numbered by ``part``.
+    the row it returns. Where even that is too much, ``values_per_row`` deals a large set over
+    several rows of about that many values, numbered by ``part``.
     """
     group = names(lhs)
     pairs = project_distinct(df, [*group, col])

@@ -19,8 +19,8 @@ from unwide.runtime import staged
 def repair_by_majority(df: DataFrame, fd: FD) -> DataFrame:
     """Give each determinant value its commonest non-null dependent value, the smallest on a tie.
 
-    ``fd`` has one dependent. Every row is returned, with its former value as ``old_<dependent>`` and
-    whether it ``changed``.
+    ``fd`` has one dependent. Every row is returned, with its former value as ``old_<dependent>``
+    and whether it ``changed``.
     """
     require_columns(df, fd.columns)
     if len(fd.dependents) != 1:
@@ -45,8 +45,8 @@ def fill_nulls(df: DataFrame, fds: Sequence[FD]) -> DataFrame:
 
     A rule fills the nulls among the rows of a non-null determinant value if those rows show exactly
     one dependent value. The rules take turns, each seeing earlier fills, until none fills anything.
-    Rows that agree on the rules' columns fare alike, so the turns run over the distinct combinations
-    of those columns, and the table itself is joined only once, at the end.
+    Rows that agree on the rules' columns fare alike, so the turns run over the distinct
+    combinations of those columns, and the table itself is joined only once, at the end.
     """
     require_columns(df, *[fd.columns for fd in fds])
     rules = one_per_dependent(fds)
@@ -54,14 +54,16 @@ def fill_nulls(df: DataFrame, fds: Sequence[FD]) -> DataFrame:
         return df.withColumn("n_filled", F.lit(0))
     involved = among(df.columns, [name for fd in rules for name in fd.columns])
     current = {name: f"__now{i}" for i, name in enumerate(involved)}
-    state = staged(project_distinct(df, involved).withColumns({current[n]: col(n) for n in involved}))
+    unfilled = {current[name]: col(name) for name in involved}
+    state = staged(project_distinct(df, involved).withColumns(unfilled))
 
     settled = 0
     for fd in cycle(rules):
         lhs, dependent = [current[name] for name in fd.lhs], current[fd.rhs[0]]
         forced = staged(_forced_values(state, lhs, dependent))
         if not forced.isEmpty():
-            filled = lookup(state, forced, lhs).withColumn(dependent, F.coalesce(dependent, "__forced"))
+            offered = lookup(state, forced, lhs)
+            filled = offered.withColumn(dependent, F.coalesce(dependent, "__forced"))
             state, settled = staged(filled.drop("__forced")), 0
         # A rule has nothing more to fill until another rule has filled something.
         settled += 1
@@ -102,4 +104,5 @@ def unify_aliases(df: DataFrame, name: str, identifier: str) -> DataFrame:
         F.count_distinct(col(name)).alias("n_names"),
         F.count_distinct(col(identifier)).alias("n_identifiers"),
     )
-    return lookup(project_distinct(grouped, [name, "__entity"]), entities, "__entity").drop("__entity")
+    members = project_distinct(grouped, [name, "__entity"])
+    return lookup(members, entities, "__entity").drop("__entity")

@@ -40,8 +40,8 @@ def lookup(
     """Join ``rows`` with a ``table`` that has at most one row per key.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. In a chain of lookups, pass the
-    rows that the chain started from as ``keys_like``, so that finding the hot keys doesn't repeat the
-    earlier joins.
+    rows that the chain started from as ``keys_like``, so that finding the hot keys doesn't repeat
+    the earlier joins.
     """
     on = names(on)
     if fits_broadcast(table):
@@ -61,14 +61,15 @@ def many_to_many(
     left_keys, right_keys = left if keys_like is None else keys_like, right
     left, right = _salted(left, right, on, left_keys, PRODUCT_SLICE_ROWS, "__row")
     right, left = _salted(right, left, on, right_keys, PRODUCT_SLICE_ROWS, "__column")
-    return null_safe_join(left, right, [*on, "__row", "__column"], "inner").drop("__row", "__column")
+    cell = ("__row", "__column")
+    return null_safe_join(left, right, on + cell, "inner").drop(*cell)
 
 
 def _salted(
     dealt: DataFrame, copied: DataFrame, on: Columns, counted: DataFrame, slice_rows: int, salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Give each ``dealt`` row one slice number, and each ``copied`` row all those of its key."""
-    # Equal values hash alike only in the same type, so both sides use the type they are compared in.
+    # Equal values hash alike only in the same type, so both sides use the one they compare in.
     common = dealt.select(*cols(on)).union(copied.select(*cols(on))).schema
     key = fingerprint(col(field.name).cast(field.dataType) for field in common)
     most_slices = 4 * shuffle_width(dealt.sparkSession)

@@ -46,7 +46,7 @@ def _guarded(
 ) -> Decomposition:
     apply_policy([finding], policy)
     shapes = design.without_contained(pieces) if finding.holds else [whole]
-    return Decomposition(design.build_tables(df, shapes), df, (finding,))
+    return Decomposition(design.build_tables(Evidence(df), shapes), df, (finding,))
 
 
 def split_on_fd(
@@ -102,7 +102,8 @@ def split_with_exceptions(
 
     verdicts = df.groupBy(*cols(dependency.lhs)).agg(breaks.alias("__breaks"))
     irregular = staged(verdicts.where("__breaks").drop("__breaks"))
-    tables = design.build_tables(lookup(df, irregular, dependency.lhs, "left_anti"), shapes)
+    regular = lookup(df, irregular, dependency.lhs, "left_anti")
+    tables = design.build_tables(Evidence(regular), shapes)
     exceptions = lookup(df, irregular, dependency.lhs, "left_semi").distinct()
     return Decomposition({**tables, EXCEPTIONS_TABLE: Relation(exceptions, whole.columns)})
 

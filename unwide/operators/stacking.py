@@ -42,7 +42,8 @@ def stack_digests(
 ) -> Stacked:
     """One row per input row and rule, where rule ``i`` is ``lhs_sets[i]`` with ``rhs_sets[i]``.
 
-    ``RULE`` numbers the rules from 0, each side becomes a digest, and ``keep`` columns pass through.
+    ``RULE`` numbers the rules from 0, each side becomes a digest, and ``keep`` columns pass
+    through.
     """
     source, used = _needed_columns(df, lhs_sets, rhs_sets, keep)
     arrays = {f"__half{h}": F.array(*cell_hashes(df, used, h)) for h in HALVES}
@@ -151,8 +152,8 @@ def _gathered(counts: DataFrame, value: Column | str) -> DataFrame:
 def distinct_counts(df: DataFrame, **measures: Sequence[Columns]) -> DataFrame:
     """Count the distinct value combinations of many column sets in one shuffle.
 
-    Each keyword lists one column set per rule and becomes a count column beside ``RULE``. A set that
-    is asked for several times is counted once.
+    Each keyword lists one column set per rule and becomes a count column beside ``RULE``. A set
+    that is asked for several times is counted once.
     """
     require_columns(df, *[columns for sets in measures.values() for columns in sets])
     numbers: dict[Columns, int] = {}

@@ -24,8 +24,8 @@ def add_surrogate_key(df: DataFrame, order_by: ColumnNames, name: str, start: in
 
     The order is ascending by ``order_by`` and then by the other columns, nulls last, so the numbers
     depend on nothing but the rows. A window over the whole table would run in one task. Here each
-    range of the order is numbered on its own and shifted by the sizes of the ranges before it. Spark
-    samples the range bounds, so the sorted rows are checkpointed before they are counted.
+    range of the order is numbered on its own and shifted by the sizes of the ranges before it.
+    Spark samples the range bounds, so the sorted rows are checkpointed before they are counted.
     """
     require_columns(df, names(order_by))
     if name.lower() in map(str.lower, df.columns):

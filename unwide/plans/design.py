@@ -10,10 +10,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-
 from unwide.model import FD, JD, MVD, Columns, ForeignKey, Relation, among, without
-from unwide.operators.project import project_distinct
 from unwide.plans import inference
 from unwide.plans.evidence import Evidence
 
@@ -114,8 +111,8 @@ def fifth_form(
 ) -> list[Shape]:
     """Split each table on the first join dependency that holds although its keys don't imply it.
 
-    Declared dependencies are tried on the table that has just their columns. A table keyed by all its
-    columns is also tried with ``JD.omitting_each``, which settles fifth normal form for it.
+    A declared dependency is tried on each table that it covers. A table keyed by all its columns is
+    also tried with ``JD.omitting_each``, which settles fifth normal form for it.
     """
 
     def first_split(current: Shape) -> list[Shape] | None:
@@ -172,16 +169,16 @@ def table_names(keys: Iterable[Columns]) -> list[str]:
     return named
 
 
-def build_tables(df: DataFrame, shapes: Sequence[Shape]) -> dict[str, Relation]:
-    """Project ``df`` onto each shape. A table that has another's whole key points at it."""
+def build_tables(source: Evidence, shapes: Sequence[Shape]) -> dict[str, Relation]:
+    """The distinct rows of each shape. A table that has another's whole key points at it."""
     named = list(zip(table_names(shape.key for shape in shapes), shapes))
     tables = {}
     for i, (name, shape) in enumerate(named):
-        # Where two tables have each other's keys, only the later points back, so loading has an order.
+        # Of two tables with each other's keys only the later points back, so loading has an order.
         foreign_keys = tuple(
             ForeignKey(parent.key, parent_name, parent.key)
             for j, (parent_name, parent) in enumerate(named)
             if shape.has(parent.key) and (j < i or not parent.has(shape.key))
         )
-        tables[name] = Relation(project_distinct(df, shape.columns), shape.key, foreign_keys)
+        tables[name] = Relation(source.rows_of(shape.columns).distinct(), shape.key, foreign_keys)
     return tables

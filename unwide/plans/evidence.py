@@ -7,10 +7,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from unwide.functions.columns import cols
-from unwide.model import FD, JD, MVD, Columns, Finding, Split, label
+from unwide.model import FD, JD, MVD, Columns, Finding, Split, among, label
 from unwide.operators.joins import join_size
 from unwide.operators.mvds import spurious_counts
-from unwide.operators.stacking import RULE, distinct_counts
+from unwide.operators.stacking import distinct_counts
 
 
 class Evidence:
@@ -27,17 +27,25 @@ class Evidence:
         self._split_excess: dict[Split, int] = {}
         self._join_sizes: dict[frozenset[frozenset[str]], int] = {}
 
+    def rows_of(self, columns: Sequence[str]) -> DataFrame:
+        """The table cut to ``columns``. Rows may repeat."""
+        return self.df.select(*cols(columns))
+
+    def _count(self, column_sets: Sequence[Columns]) -> list[int]:
+        return [row.n for row in sorted(distinct_counts(self.df, n=column_sets).collect())]
+
+    def _count_spurious(self, splits: Sequence[Split]) -> dict[Split, int]:
+        return spurious_counts(self.df, splits)
+
     def measure(self, column_sets: Iterable[Iterable[str]]) -> None:
         """Count the distinct values of those sets that aren't known yet, all in one job."""
-        new = [s for s in dict.fromkeys(map(frozenset, column_sets)) if s not in self._counts]
-        if new:
-            rows = distinct_counts(self.df, n=new).collect()
-            self._counts.update({new[row[RULE]]: row.n for row in rows})
+        if new := [s for s in dict.fromkeys(map(frozenset, column_sets)) if s not in self._counts]:
+            self._counts.update(zip(new, self._count([among(self.columns, s) for s in new])))
 
     def measure_splits(self, splits: Iterable[Split]) -> None:
         """Test those two-way splits whose outcome isn't known yet, all in one job."""
-        new = [split for split in dict.fromkeys(splits) if self._known_excess(split) is None]
-        self._split_excess.update(spurious_counts(self.df, new))
+        if new := [split for split in dict.fromkeys(splits) if self._known_excess(split) is None]:
+            self._split_excess.update(self._count_spurious(new))
 
     def _known_excess(self, split: Split) -> int | None:
         # A lossless split stays lossless when columns are taken from either side.
@@ -83,6 +91,6 @@ class Evidence:
         """Whether ``jd`` holds in the projection on the columns that it names."""
         family = frozenset(map(frozenset, jd.components))
         if family not in self._join_sizes:
-            parts = [self.df.select(*cols(component)) for component in jd.components]
+            parts = [self.rows_of(component) for component in jd.components]
             self._join_sizes[family] = int(join_size(parts).first().joined_rows)
         return Finding("jd", str(jd), self._join_sizes[family] - self.count(jd.columns))

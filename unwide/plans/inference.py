@@ -16,8 +16,10 @@ def closure(columns: Iterable[str], fds: Sequence[FD]) -> set[str]:
     return known
 
 
-def reduced(columns: Columns, goal: Iterable[str], fds: Sequence[FD], keep: Columns = ()) -> Columns:
-    """Drop from ``columns``, last first, whatever isn't in ``keep`` or needed to determine ``goal``."""
+def reduced(
+    columns: Columns, goal: Iterable[str], fds: Sequence[FD], keep: Columns = ()
+) -> Columns:
+    """Drop the ``columns``, last first, that aren't in ``keep`` or needed to determine ``goal``."""
     for name in reversed(without(columns, keep)):
         fewer = without(columns, [name])
         if closure(fewer, fds).issuperset(goal):

@@ -132,4 +132,6 @@ def report_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     """A DataFrame of a few rows that describe columns, dependencies or tables."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pyarrow.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    # Arrow hands the rows straight to the JVM, so no Python worker has to start.
+    table = pyarrow.Table.from_pylist(records, to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct)

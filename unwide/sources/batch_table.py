@@ -42,12 +42,15 @@ class BatchTable:
         self.schema = schema
         self.combine = combine
         self.view = view
+        self._committed: list[str] = []
 
     def _live_folders(self) -> list[str]:
         """The latest snapshot, or else the first batch, and the batches after it."""
-        committed = self.folder.entries(_COMMITS)
-        snapshots = [i for i, name in enumerate(committed) if "-snapshot" in name]
-        return committed[max(snapshots, default=0) :]
+        # Markers are only ever added, so their number tells whether any is unknown here.
+        if self.folder.count_entries(_COMMITS) != len(self._committed):
+            self._committed = self.folder.entries(_COMMITS)
+        snapshots = [i for i, name in enumerate(self._committed) if "-snapshot" in name]
+        return self._committed[max(snapshots, default=0) :]
 
     def next_batch(self) -> int:
         """The lowest batch number that hasn't been passed yet."""
@@ -75,6 +78,7 @@ class BatchTable:
         name = self.folder.unused_name(f"{batch:0{_DIGITS}d}-{kind}")
         rows.write.parquet(self.folder.child(name))
         self.folder.publish(f"{_COMMITS}/{name}", "")
+        self._committed.append(name)
 
     def _current_rows(self) -> DataFrame:
         live = self._live_folders()
@@ -84,10 +88,3 @@ class BatchTable:
     def read(self) -> DataFrame:
         """The table as of its last committed batch."""
         return self.view(self._current_rows()) if self.view else self._current_rows()
-
-
-def set_aside(rows: DataFrame, path: str, batch: int = 0) -> BatchTable:
-    """Store rows that a run can't use. Running it again doesn't store them twice."""
-    table = BatchTable(rows.sparkSession, path, rows.schema)
-    table.append(rows, batch)
-    return table

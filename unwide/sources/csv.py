@@ -18,7 +18,7 @@ from unwide.model import Columns, without
 
 OK = "ok"
 
-# RFC 4180 doubles quotes. By default Spark escapes them with a backslash, and drops a NUL before one.
+# RFC 4180 doubles quotes. By default Spark uses a backslash, and drops a NUL before a quote.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
 
 # Quoted line breaks make a file unsplittable, so one task reads each and none may grow too large.

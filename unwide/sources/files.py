@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -25,12 +26,16 @@ class Folder:
         """Whether the entry is there."""
         return self._fs.exists(self._hadoop_path(self.child(name)))
 
+    def _listing(self, name: str) -> Sequence:
+        return self._fs.listStatus(self._hadoop_path(self.child(name))) if self.exists(name) else []
+
     def entries(self, name: str) -> list[str]:
         """The names inside a subfolder, sorted. A missing subfolder has none."""
-        if not self.exists(name):
-            return []
-        listing = self._fs.listStatus(self._hadoop_path(self.child(name)))
-        return sorted(status.getPath().getName() for status in listing)
+        return sorted(status.getPath().getName() for status in self._listing(name))
+
+    def count_entries(self, name: str) -> int:
+        """How many ``entries`` there are, which is much quicker to learn than their names."""
+        return len(self._listing(name))
 
     def size(self, name: str) -> int:
         """The bytes in a file or under a subfolder."""

@@ -179,14 +179,3 @@ def write_tables(decomposition: Decomposition, path: str, format: str = "parquet
     store = TableStore(next(iter(decomposition.values())).df.sparkSession, path)
     store.write(decomposition, format)
     return store.manifest()
-
-
-def write_outputs(path: str, outputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write keyless results, such as logs and quarantines, to new folders and read them back."""
-    spark = next(iter(outputs.values())).sparkSession
-
-    def write(name: str) -> DataFrame:
-        outputs[name].write.parquet(f"{path}/{name}")
-        return spark.read.schema(outputs[name].schema).parquet(f"{path}/{name}")
-
-    return dict(zip(outputs, in_parallel(spark, write, outputs)))

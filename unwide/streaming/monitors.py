@@ -54,9 +54,10 @@ def monitor_fds(stream: DataFrame, fds: Sequence[FD], time_column: str, path: st
     def update(batch: DataFrame) -> DataFrame:
         new_values = batch.groupBy(*group).agg(F.count_if(IS_NEW).alias("n_values"))
         # Spark applies this top two before the shuffle as well, so a hot determinant stays small.
+        by_time = Window.partitionBy(*group).orderBy("sighting")
         earliest = (
-            batch.withColumn("n", F.row_number().over(Window.partitionBy(*group).orderBy("sighting")))
-            .where(F.col("n") <= 2)
+            batch.withColumn("place", F.row_number().over(by_time))
+            .where(F.col("place") <= 2)
             .select(*group, F.array("sighting").alias("earliest"))
         )
         return combine(union_all([new_values, earliest]))

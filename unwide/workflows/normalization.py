@@ -4,22 +4,24 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unwide.functions.digests import digest
-from unwide.model import Declarations, NormalForm, VerificationFailed
+from unwide.model import Declarations, Decomposition, NormalForm, VerificationFailed
 from unwide.operators.checks import highest_normal_form
 from unwide.operators.flatten import multivalued_columns
 from unwide.operators.foreign_keys import check_foreign_keys
-from unwide.operators.joins import compare_relations, natural_join
+from unwide.operators.joins import compare_relations, join_size, natural_join
 from unwide.operators.normalize import normalize
+from unwide.operators.stacking import union_all
 from unwide.runtime import spread, staged, together
-from unwide.sources.batch_table import set_aside
 from unwide.sources.csv import CsvLayout
 from unwide.sources.ddl import create_schema
+from unwide.sources.outputs import write_outputs
 from unwide.sources.table_store import TableStore
 
 SCHEMA_FILE = "schema.sql"
@@ -59,7 +61,7 @@ def normalize_and_store(
         "already_met": result.already_met,
         "declarations": [{**vars(finding), "holds": finding.holds} for finding in result.findings],
         "unpreserved": [str(fd) for fd in result.unpreserved],
-        **verify_store(store, result.source),
+        **verify_store(store, result),
     }
     if report_highest_form:
         report["input"] = highest_normal_form(df, **vars(declared)).first().asDict()
@@ -68,22 +70,19 @@ def normalize_and_store(
     return store
 
 
-def verify_store(store: TableStore, source: DataFrame) -> dict:
-    """Check the stored tables' keys and foreign keys, and that their join is exactly ``source``.
+def verify_store(store: TableStore, planned: Decomposition) -> dict:
+    """Check the stored tables' keys and foreign keys, and that their join is exactly the input.
 
     Broken keys are the data's own, and only reported. A wrong join raises ``VerificationFailed``.
     """
     entries, stored = store.entries(), store.read()
     largest_first = sorted(entries, key=lambda name: -entries[name].n_rows)
-
-    def differences() -> dict[str, int]:
-        rejoined = natural_join([stored[name].df for name in largest_first])
-        sides = ("missing_rows", "spurious_rows")
-        counts = [F.count_if(F.col("side") == side).alias(side) for side in sides]
-        expected, actual = (df.select(*digest(df, source.columns)) for df in (source, rejoined))
-        return compare_relations(expected, actual, sides).agg(*counts).first().asDict()
-
-    rejoin, links = together(store.spark, differences, check_foreign_keys(stored).collect)
+    compare = _compare_rejoined if planned.unbuilt_rows is None else _compare_counted
+    rejoin, links = together(
+        store.spark,
+        lambda: compare({name: stored[name].df for name in largest_first}, planned),
+        lambda: check_foreign_keys(stored).collect(),
+    )
     if any(rejoin.values()):
         raise VerificationFailed(f"the tables in {store.folder.path} don't rejoin: {rejoin}")
     return {
@@ -96,6 +95,34 @@ def verify_store(store: TableStore, source: DataFrame) -> dict:
     }
 
 
+def _differences(pairs: Iterable[tuple[DataFrame, DataFrame]]) -> dict[str, int]:
+    """Over pairs of an expected and an actual table, the rows that only one of the two has."""
+    sides = ("missing_rows", "spurious_rows")
+    differing = union_all(
+        compare_relations(*[df.select(*digest(df, pair[0].columns)) for df in pair], sides)
+        for pair in pairs
+    )
+    return differing.agg(*[F.count_if(F.col("side") == s).alias(s) for s in sides]).first().asDict()
+
+
+def _compare_rejoined(stored: Mapping[str, DataFrame], planned: Decomposition) -> dict[str, int]:
+    return _differences([(planned.source, natural_join(list(stored.values())))])
+
+
+def _compare_counted(stored: Mapping[str, DataFrame], planned: Decomposition) -> dict[str, int]:
+    """Prove the rejoin without building it.
+
+    If every table has all of its share of the input, their join has all of the input. If the join
+    is also no larger than the input, it has nothing else.
+    """
+    shares, size = together(
+        planned.source.sparkSession,
+        lambda: _differences((planned[name].df, df) for name, df in stored.items()),
+        lambda: join_size(list(stored.values())).first(),
+    )
+    return {**shares, "spurious_rows": max(0, int(size.joined_rows) - planned.unbuilt_rows)}
+
+
 def read_report(store: TableStore) -> dict:
     """The report that ``normalize_and_store`` left."""
     return json.loads(store.folder.read_text(REPORT_FILE))
@@ -116,7 +143,7 @@ def normalize_csv_lines(
     """
     parsed = staged(layout.parse(spread(lines)))
     rows = layout.accepted(parsed)
-    set_aside(layout.rejected(parsed), f"{path}/quarantine")
+    write_outputs(path, {"quarantine": layout.rejected(parsed)})
     if detect_lists:
         declared = replace(declared, multivalued=multivalued_columns(rows))
     return normalize_and_store(rows, declared, target, path, **options)

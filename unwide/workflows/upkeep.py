@@ -14,7 +14,8 @@ from unwide.operators.merge import ChangeFeed, MergeTarget
 from unwide.operators.stacking import labeled_union
 from unwide.operators.surrogates import key_lookup, new_surrogate_keys, rekey
 from unwide.runtime import in_parallel
-from unwide.sources.batch_table import BatchTable, set_aside
+from unwide.sources.batch_table import BatchTable
+from unwide.sources.outputs import write_outputs
 from unwide.sources.table_store import TableStore
 
 REKEYED_TABLE = "rekeyed_table"
@@ -46,7 +47,8 @@ def merge_changes(
         return table
 
     for number, batch in enumerate(batches, start=1):
-        set_aside(feed.rejects(batch).distinct(), f"{path}/quarantine", number)
+        quarantine = BatchTable(spark, f"{path}/quarantine", batch.schema)
+        quarantine.append(feed.rejects(batch).distinct(), number)
     return dict(zip(targets, in_parallel(spark, bring_up_to_date, targets)))
 
 
@@ -57,7 +59,7 @@ def rekey_and_store(df: DataFrame, key_names: Mapping[str, str], path: str) -> T
     back from the key to the value, and every stored key is checked against it.
     """
     store = TableStore(df.sparkSession, path)
-    links = {column: ForeignKey((key,), f"{key}_table", (key,)) for column, key in key_names.items()}
+    links = {name: ForeignKey((key,), f"{key}_table", (key,)) for name, key in key_names.items()}
 
     def store_lookup(column: str) -> None:
         numbered = key_lookup(df, column, key_names[column])
@@ -118,8 +120,7 @@ class OrphanCascade:
         """
         marked = mark_broken_links(df, links, "outcome")
         judged = marked.withColumn("outcome", F.coalesce(F.get("outcome", 0), F.lit("kept")))
-        judged.write.partitionBy("outcome").parquet(f"{self.path}/{name}")
-        stored = df.sparkSession.read.schema(judged.schema).parquet(f"{self.path}/{name}")
+        stored = write_outputs(self.path, {name: judged}, partition_by="outcome")[name]
         self._outcomes[name] = stored.select("outcome")
         return stored.where(F.col("outcome") == "kept").drop("outcome")
 
