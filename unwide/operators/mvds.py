@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unwide.functions.columns import BIG_COUNT, cols, has_null, require_columns
-from unwide.model import MVD, Split, among, label, without
+from unwide.model import MVD, Split, among, label, names, without
 from unwide.operators.components import linked_groups
 from unwide.operators.joins import spurious_rows
 from unwide.operators.project import project_distinct
