@@ -1,16 +1,15 @@
-"""Every job against an independent statement of its result, on the test tables and a messy copy."""
+"""Every job against an independent statement of its result, on three versions of the tables."""
 
 import json
 import math
-import random
 import re
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
-import pyarrow
-import pyarrow.parquet
 import pytest
 
+from tests import datasets
 from tests.brute_force import Table, bag, rejoins, subsets
 from unwide import TableStore
 from unwide.jobs import all_jobs, plain_sql, registrar
@@ -30,42 +29,30 @@ TESTED_WITHOUT_SQL = {
     "sample_whole_groups",
 }
 
-# Nulls in these columns break some of the declared dependencies and leave the others true.
-DAMAGED_COLUMNS = {
-    "enrollments": ["last_name", "course_end", "classroom", "major", "recorded_at"],
-    "course_listings": ["course", "professors", "credits"],
-    "teaching_plans": ["textbook"],
-    "teaching_rights": ["course", "campus"],
-    "tutoring": ["subject"],
-    "faculty": ["professor", "dept"],
-    "student_profiles": ["address", "clubs"],
+DATASETS = {
+    "given": lambda source_dir, _: source_dir,
+    "messy": datasets.write_messy,
+    "odd": datasets.write_odd,
 }
-TABLES_WITH_COPIES = {*DAMAGED_COLUMNS, "enrollment_changes"} - {"faculty", "student_profiles"}
+
+
+@pytest.fixture(scope="module", params=DATASETS)
+def data_dir(request, small_tables, tmp_path_factory):
+    return DATASETS[request.param](small_tables, tmp_path_factory.mktemp(request.param))
 
 
 @pytest.fixture(scope="module")
-def messy_tables(small_tables, tmp_path_factory):
-    """The test tables, deliberately damaged with nulls and copies, shuffled into several files."""
-    folder, draw = tmp_path_factory.mktemp("messy"), random.Random(7)
-    for name in registrar.SCHEMAS:
-        source = pyarrow.parquet.read_table(f"{small_tables}/{name}.parquet")
-        rows = source.to_pylist()
-        for column in DAMAGED_COLUMNS.get(name, []):
-            for row in draw.sample(rows, 2 + len(rows) // 30):
-                row[column] = None
-        if name in TABLES_WITH_COPIES:
-            rows += [draw.choice(rows)] * (len(rows) // 2)
-        draw.shuffle(rows)
-        (folder / f"{name}.parquet").mkdir()
-        for i in range(3):
-            part = pyarrow.Table.from_pylist(rows[i::3], source.schema)
-            pyarrow.parquet.write_table(part, folder / f"{name}.parquet" / f"part-{i}.parquet")
-    return str(folder)
-
-
-@pytest.fixture(scope="module", params=["small_tables", "messy_tables"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+def runs(request, spark, data_dir):
+    """The selected jobs, run side by side to save time. Each gives its DataFrame and its rows."""
+
+    def run(name):
+        result = JOBS[name](spark, data_dir)
+        return result, result.collect()
+
+    tests = [test for test in request.session.items if "runs" in test.fixturenames]
+    selected = {test.callspec.params["name"] for test in tests}
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in sorted(selected)}
 
 
 @pytest.fixture(scope="module")
@@ -86,10 +73,10 @@ def close(estimate, exact):
 
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - TESTED_WITHOUT_SQL))
-def test_job_matches_its_sql_with_a_plan_that_scales(spark, data_dir, duck, name):
-    result, expected = JOBS[name](spark, data_dir), duck.sql(plain_sql(name))
+def test_job_matches_its_sql_with_a_plan_that_scales(runs, duck, name):
+    (result, rows), expected = runs[name].result(), duck.sql(plain_sql(name))
     assert result.columns == expected.columns
-    assert bag(result) == bag(expected.fetchall())
+    assert bag(rows) == bag(expected.fetchall())
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|CollectLimit", plan)
 
@@ -131,7 +118,9 @@ def test_three_way_splits_match_an_exhaustive_search(spark, data_dir, duck):
     assert bag(JOBS["discover_join_dependencies"](spark, data_dir)) == bag(expected)
 
 
-def test_undeclared_design_finds_the_entities_and_loses_nothing(spark, data_dir, tmp_path):
+@pytest.mark.parametrize("dataset", ["given", "messy"])
+def test_undeclared_design_finds_the_entities(spark, small_tables, tmp_path, dataset):
+    data_dir = DATASETS[dataset](small_tables, tmp_path)
     catalog = JOBS["normalize_without_declarations"](spark, data_dir, str(tmp_path)).collect()
     homes = {(row.table_name, row.column_name) for row in catalog}
     assert {("student_id_table", "first_name"), ("course_table", "course_start")} <= homes
