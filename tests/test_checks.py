@@ -21,6 +21,7 @@ from unwide import FD, MVD
         ([(1, 1, 5), (2, 1, 5)], "ab", [FD("c", "b")], "3NF", ["c -> b"]),
         (samples.PRODUCT_ROWS, "abc", [MVD("a", "b"), THREE_PAIRS], "BCNF", ["a ->> b"]),
         (samples.TRIANGLE_ROWS, "abc", [MVD("a", "b"), THREE_PAIRS], "4NF", ["a,b;a,c;b,c"]),
+        (samples.TRIANGLE_ROWS, "abc", [], "4NF", ["a,b;a,c;b,c"]),
         (samples.TRIANGLE_ROWS[:3], "ab", [FD(["a", "b"], "c"), THREE_PAIRS], "5NF", []),
         ([], "ab", [FD("a", "c"), MVD("a", "b"), THREE_PAIRS], "5NF", []),
     ],

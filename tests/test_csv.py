@@ -80,7 +80,7 @@ def test_each_damaged_line_gets_the_first_verdict_that_applies(table):
     }
     layout = CsvLayout(("id", "name", "day"), identifiers=("id",), dates=("day",))
     parsed = layout.parse(table(LINES, enumerate(["1,header,", *verdicts], start=1)), typed=True)
-    assert dict(parsed.select("line_text", "status").collect()) == verdicts
+    assert dict(parsed.select("line_text", "line_status").collect()) == verdicts
     assert bag(layout.accepted(parsed)) == bag([(7, "x", date(2024, 1, 2)), (8, None, None)])
 
 

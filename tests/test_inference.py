@@ -1,7 +1,9 @@
 """Reasoning about dependencies, and the designs that need no data."""
 
+from unittest.mock import Mock
+
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tests.brute_force import subsets
@@ -72,6 +74,26 @@ def test_second_form_is_lossless_and_leaves_no_partial_dependency(fds):
         assert not any(closure(piece, fds) & non_prime for piece in pieces)
 
 
+@repeatable
+@given(fd_lists, sides)
+def test_projection_keeps_exactly_what_follows_among_the_remaining_columns(fds, gone):
+    kept = [name for name in COLUMNS if name not in gone]
+    rules = inference.projected(fds, kept)
+    assert all(closure(s, rules) == closure(s, fds) & set(kept) for s in subsets(kept, 1, 5))
+
+
+@repeatable
+@given(fd_lists)
+@example([FD("a", "b"), FD(["b", "c"], "d")])
+def test_boyce_codd_form_leaves_only_determinants_that_are_keys(fds):
+    evidence = Mock(repeats=lambda lhs, columns: not closure(lhs, fds) >= set(columns))
+    whole = design.Shape(COLUMNS, keys_of(COLUMNS, fds)[0])
+    for columns, key in design.boyce_codd_form(whole, fds, evidence):
+        assert closure(key, fds) >= set(columns)
+        for lhs in subsets(columns, 1, 5):
+            assert closure(lhs, fds) & set(columns) in (set(lhs), set(columns))
+
+
 def test_keys_imply_a_join_dependency_only_if_they_chain_its_components():
     chain = JD([("a", "b"), ("b", "c"), ("a", "d")])
     assert inference.implied_by_keys(chain, [("a",), ("b",)])

@@ -84,6 +84,16 @@ def test_salting_changes_no_result_even_across_integer_types(table, as_if_large,
     assert bag(lookup(rows, names, "k", how)) == bag(null_safe_join(rows, names, "k", how))
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_few_rows_pick_their_keys_out_of_a_large_table(spark, table, how):
+    rows = table("k bigint", [(7,), (7,), (None,), (-1,)])
+    large = spark.range(2_000_000).selectExpr("nullif(id, 0) AS k", "id AS v")
+    expected = [(7, 7), (7, 7), (None, 0), (-1, None)] if how == "left" else [(-1,)]
+    result = lookup(rows, large, "k", how)
+    assert bag(result) == bag(expected)
+    assert "LeftSemi, BuildRight" in result._jdf.queryExecution().executedPlan().toString()
+
+
 def largest_share(df):
     sizes = [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)

@@ -15,7 +15,7 @@ from tests.samples import ABC
 from unwide import Link, TableStore, runtime
 from unwide.model import Declarations, Decomposition, Relation, VerificationFailed
 from unwide.operators.merge import MergeTarget
-from unwide.sources.batch_table import BatchTable
+from unwide.sources.batch_table import BatchTable, Keyed
 from unwide.sources.outputs import write_outputs
 from unwide.workflows.normalization import verify_store
 from unwide.workflows.upkeep import OrphanCascade, merge_changes
@@ -57,8 +57,8 @@ def test_a_whole_run_leaves_tables_that_load_under_their_definitions(enrollment,
 
 
 def test_definitions_warn_of_keys_that_the_rows_break(table, tmp_path):
-    df = table('`my/"id"` int, note string', [(1, "x" * 300), (1, ""), (None, "")])
-    unwide.normalize_and_store(df, Declarations('my/"id"'), 1, tmp_path)
+    df = table('`_my/"id"` int, note string', [(1, "x" * 300), (1, ""), (None, "")])
+    unwide.normalize_and_store(df, Declarations('_my/"id"'), 1, tmp_path)
     statement = (tmp_path / "schema.sql").read_text()
     assert "1 stored row(s) repeat a key" in statement
     assert "1 stored row(s) have a null" in statement
@@ -113,13 +113,13 @@ def test_a_restart_keeps_finished_tables_and_ignores_a_half_written_one(spark, t
         store.write({"done": Relation(df.drop("c"), ("a",))})
 
 
-def test_batches_apply_once_and_compaction_changes_no_row(spark, table, tmp_path):
+def test_batches_apply_once_and_compaction_changes_no_row(spark, table, as_if_large, tmp_path):
     one = table("k int, n bigint", [(1, 1)])
 
     def add_up(rows):
         return rows.groupBy("k").agg(F.sum("n").alias("n"))
 
-    counts = BatchTable(spark, tmp_path, one.schema, add_up)
+    counts = BatchTable(spark, tmp_path, one.schema, Keyed(("k",), add_up))
     assert counts.read().isEmpty()
     applied = [counts.append(one, batch) for batch in (0, 0, 1, 2, 1, 3)]
     assert applied == [True, False, True, True, False, True]

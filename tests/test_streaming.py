@@ -82,7 +82,7 @@ def test_batches_redelivery_and_crashes_change_no_result(spark, small_tables, tm
 def one_batch_per_file(spark, table, folder, schema, batches):
     for rows in batches:
         table(schema, rows).coalesce(1).write.parquet(str(folder), mode="append")
-    return read_arriving(spark, str(folder), schema, max_files=1)
+    return read_arriving(spark, str(folder), schema, max_bytes=1)
 
 
 def test_a_late_row_moves_the_time_of_a_break_back(spark, table, tmp_path):

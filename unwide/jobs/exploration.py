@@ -16,11 +16,11 @@ from unwide.learning.list_cells import ListClassifier, accuracy
 from unwide.model import FD, without
 from unwide.operators import estimates, foreign_keys, profile, project
 from unwide.operators.stacking import labeled_union
-from unwide.runtime import in_parallel, new_folder, spread, together
+from unwide.runtime import in_parallel, new_folder, spread
 from unwide.sources import dependency_files
 from unwide.sources.batch_table import BatchTable
 from unwide.sources.files import Folder
-from unwide.sources.outputs import write_outputs
+from unwide.sources.outputs import write_once
 
 
 def _search_each(
@@ -114,13 +114,19 @@ def approx_join_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return labeled_union("join_name", sizes)
 
 
-def approx_entity_growth(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
-    """Store a sketch per table key and month, and estimate from those alone how the tables grew."""
+def approx_entity_growth(
+    spark: SparkSession, data_dir: str, out_dir: str = "", delivery: int = 0
+) -> DataFrame:
+    """Store a sketch per table key and month, and estimate from those alone how the tables grew.
+
+    To add newer enrollments, run it on just those, with the same ``out_dir`` and the next
+    ``delivery`` number.
+    """
     keys = ["student_id", "course", "professor", registrar.ENROLLMENTS.key]
     sketches = estimates.monthly_sketches(load(spark, data_dir, "enrollments"), keys, "recorded_at")
     path = f"{out_dir or new_folder(spark, 'growth')}/monthly_sketches"
     summaries = BatchTable(spark, path, sketches.schema)
-    summaries.append(sketches, batch=0)
+    summaries.append(sketches, delivery)
     return estimates.entity_growth(summaries.read())
 
 
@@ -138,19 +144,20 @@ def sample_whole_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_list_or_text(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Learn which cells with commas are lists, and score all the collected cells.
 
-    The model is stored as ``model``, and its accuracy on the held-out cells as ``accuracy.json``.
+    The model is stored as ``model``, and its accuracy on the held-out cells as ``accuracy.json``. A
+    later run with the same ``out_dir`` scores with that model instead of training.
     """
     folder = Folder(spark, out_dir or new_folder(spark, "list-model"))
     cells = spread(load(spark, data_dir, "reviewed_cells"))
-    classifier = ListClassifier.train(cells.where("NOT held_out"), "cell_text", "is_list")
-    stored, _ = together(
-        spark,
-        lambda: write_outputs(folder.path, {"scores": classifier.score(cells, "cell_text")}),
-        lambda: classifier.save(folder.child("model")),
-    )
-    held_out = accuracy(stored["scores"].where("held_out"), "is_list").first()
-    folder.publish("accuracy.json", json.dumps(held_out.asDict()) + "\n")
-    return stored["scores"].select("cell_id", "list_score", "predicted_list")
+
+    def train(path: str) -> None:
+        ListClassifier.train(cells.where("NOT held_out"), "cell_text", "is_list").save(path)
+
+    scored = ListClassifier.load(write_once(folder, "model", train)).score(cells, "cell_text")
+    if not folder.exists("accuracy.json"):
+        held_out = accuracy(scored.where("held_out"), "is_list").first()
+        folder.publish("accuracy.json", json.dumps(held_out.asDict()) + "\n")
+    return scored.select("cell_id", "list_score", "predicted_list")
 
 
 def learn_genuine_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from unwide.operators.profile import profile_types
 from unwide.operators.project import stringify
 from unwide.operators.stacking import labeled_union, union_all
 from unwide.runtime import new_folder, spread
-from unwide.sources.csv import OK, read_written_csv, write_csv
+from unwide.sources.csv import OK, STATUS, read_written_csv, write_csv
 from unwide.sources.outputs import write_outputs
 from unwide.sources.table_store import TableStore
 from unwide.workflows.normalization import normalize_csv_lines
@@ -59,8 +59,8 @@ def load_csv_typed(spark: SparkSession, data_dir: str, out_dir: str = "") -> Dat
             "quarantine": EXPORT_LAYOUT.rejected(parsed),
         },
     )
-    verdicts = union_all([stored["accepted"].withColumn("status", F.lit(OK)), stored["quarantine"]])
-    return verdicts.select("file_id", "line_no", "status", *EXPORT_LAYOUT.columns)
+    verdicts = union_all([stored["accepted"].withColumn(STATUS, F.lit(OK)), stored["quarantine"]])
+    return verdicts.selectExpr("file_id", "line_no", f"{STATUS} AS status", *EXPORT_LAYOUT.columns)
 
 
 def read_csv_files_back(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:

@@ -115,7 +115,7 @@ def report_highest_normal_form(spark: SparkSession, data_dir: str, out_dir: str
     def verdict(name: str) -> DataFrame:
         columns, declared = cases[name]
         table = load(spark, data_dir, name).select(*columns)
-        return checks.highest_normal_form(table, **vars(declared))
+        return checks.highest_normal_form(table, **vars(declared), declared_only=True)
 
     report = labeled_union("relation_name", dict(zip(cases, in_parallel(spark, verdict, cases))))
     stored = write_outputs(out_dir or new_folder(spark, "forms"), {"highest_forms": report})

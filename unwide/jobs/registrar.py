@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from unwide.model import FD, JD, MVD, Declarations
 from unwide.operators.merge import MergeTarget
+from unwide.runtime import task_slots
 from unwide.sources.csv import CsvLayout
 from unwide.streaming.table_stream import read_arriving
 
@@ -108,6 +109,9 @@ MERGE_TARGETS = {
     ),
 }
 
+# How much of a stream's backlog each core takes on between two checkpoints.
+BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the tables, from the Parquet file or folder ``<table>.parquet``."""
@@ -124,6 +128,7 @@ def core_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "enrollments").select(*CORE_COLUMNS)
 
 
-def load_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of the tables as a stream of its files."""
-    return read_arriving(spark, f"{data_dir}/{table}.parquet", SCHEMAS[table])
+def load_stream(spark: SparkSession, data_dir: str, table: str, paced: bool = True) -> DataFrame:
+    """One of the tables as a stream of its files. If ``paced``, a backlog takes several batches."""
+    max_bytes = task_slots(spark) * BATCH_BYTES_PER_CORE if paced else None
+    return read_arriving(spark, f"{data_dir}/{table}.parquet", SCHEMAS[table], max_bytes)

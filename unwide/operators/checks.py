@@ -174,11 +174,13 @@ def highest_normal_form(
     mvds: Sequence[MVD] = (),
     jds: Sequence[JD] = (),
     multivalued: ColumnNames = (),
+    declared_only: bool = False,
 ) -> DataFrame:
     """One row: the distinct ``n_rows``, the ``highest_form``, and what the table is ``blocked_by``.
 
     The form is the one before the lowest that a column or a declared dependency violates, and
-    ``blocked_by`` lists the culprits at that level.
+    ``blocked_by`` lists the culprits at that level. Unless ``declared_only`` is set, a table keyed
+    by all its columns needs no ``jds``, as ``check_5nf`` can settle it without.
     """
     require_columns(df, names(key), *[d.columns for d in (*fds, *mvds, *jds)])
     fds = one_per_dependent(fds)
@@ -200,7 +202,7 @@ def highest_normal_form(
         parts.append(report.where(_causes_redundancy()).select("level", _written_as(FD)))
     if mvds:
         parts.append(_blockers(check_4nf(df, mvds), NormalForm.FOURTH, _written_as(MVD)))
-    if jds:
+    if jds or (len(keys[0]) == len(df.columns) > 1 and not declared_only):
         parts.append(_blockers(check_5nf(df, keys, jds), NormalForm.FIFTH, F.col("components")))
 
     summary = union_all(parts).agg(

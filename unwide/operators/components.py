@@ -43,7 +43,7 @@ def _component_labels(edges: DataFrame) -> DataFrame | None:
     while not (edges := staged(_simple(edges))).isEmpty():
         leaders = staged(_leaders(edges, seed=len(passes)))
         passes.append(leaders)
-        edges = _relabel(_relabel(edges, "a", leaders), "b", leaders, keys_like=edges)
+        edges = _relabel(_relabel(edges, "a", leaders), "b", leaders, keys_from=edges)
     labels = None
     for leaders in reversed(passes):
         labels = leaders if labels is None else staged(_relabel(leaders, "leader", labels))
@@ -69,8 +69,8 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _relabel(
-    rows: DataFrame, column: str, leaders: DataFrame, keys_like: DataFrame | None = None
+    rows: DataFrame, column: str, leaders: DataFrame, keys_from: DataFrame | None = None
 ) -> DataFrame:
     """Replace each value of ``column`` by its leader, if it has one."""
-    found = lookup(rows, leaders.toDF(column, "__leader"), column, keys_like=keys_like)
+    found = lookup(rows, leaders.toDF(column, "__leader"), column, keys_from=keys_from)
     return found.withColumn(column, F.coalesce("__leader", col(column))).drop("__leader")

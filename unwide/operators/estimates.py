@@ -13,7 +13,7 @@ from unwide.functions.digests import cell_hashes
 from unwide.functions.text import exact_text
 from unwide.model import ColumnNames, Columns, label, names
 from unwide.operators.stacking import RULE, per_rule, union_all
-from unwide.runtime import checkpointed, spread
+from unwide.runtime import checkpointed, spread, task_slots
 
 # A sketch of 2**14 buckets takes about 16 kB and has a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -121,7 +121,8 @@ def heavy_values(df: DataFrame, cols: ColumnNames, min_share: float = 0.01) -> D
     C.require_columns(df, chosen)
     texts = [exact_text(C.col(name), df.schema[name].dataType) for name in chosen]
     hashed = df.select(*[F.xxhash64(text).alias(f"hash{i}") for i, text in enumerate(texts)])
-    frequent = hashed.stat.freqItems(hashed.columns, min_share / 2)
+    # One task merges the counters of all others, so their number must not grow with the table.
+    frequent = hashed.coalesce(task_slots(df.sparkSession)).freqItems(hashed.columns, min_share / 2)
     # At most 2 / min_share hashes per column.
     candidates = frequent.select(
         F.posexplode(F.array(*frequent.columns)).alias(RULE, "hashes")

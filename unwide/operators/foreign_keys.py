@@ -93,7 +93,7 @@ def mark_broken_links(df: DataFrame, links: Mapping[str, Link], name: str) -> Da
         on, found = names(link.columns), f"__found{i}"
         require_columns(df, on)
         known = link.parent_values.distinct().withColumn(found, F.lit(True))
-        marked = lookup(marked, known, on, keys_like=df)
+        marked = lookup(marked, known, on, keys_from=df)
         failures.append(F.when(F.col(found).isNull() & ~has_null(on), link_name))
     broken = F.array_compact(F.array(*failures)).cast("array<string>")
     return marked.select(*cols(df.columns), broken.alias(name))

@@ -45,7 +45,7 @@ def natural_join(parts: Sequence[DataFrame]) -> DataFrame:
             if without(link, hot_key_source.columns) and not fits_broadcast(nearest):
                 hot_key_source = rows = checkpointed(rows)
             rivals = [nearest]
-            rows = many_to_many(rows, nearest, link, keys_like=hot_key_source)
+            rows = many_to_many(rows, nearest, link, keys_from=hot_key_source)
         pending = [part for part in pending if not any(part is rival for rival in rivals)]
     return rows.select(*cols(names(name for part in parts for name in part.columns)))
 
@@ -68,7 +68,7 @@ def _close_cycle(rows: DataFrame, rivals: Sequence[DataFrame]) -> DataFrame:
     sized, partner_counts = rows, [f"__partners{i}" for i in range(len(rivals))]
     for rival, link, name in zip(rivals, links, partner_counts):
         partners = rival.groupBy(*cols(link)).agg(F.count("*").alias(name))
-        sized = lookup(sized, partners, link, "inner", keys_like=rows)
+        sized = lookup(sized, partners, link, "inner", keys_from=rows)
     narrowest = F.array_position(F.array(*partner_counts), F.least(*partner_counts)) - 1
     routed = checkpointed(sized.select(*cols(rows.columns), narrowest.alias("__narrowest")))
 
@@ -77,7 +77,7 @@ def _close_cycle(rows: DataFrame, rivals: Sequence[DataFrame]) -> DataFrame:
         start = routed.where(F.col("__narrowest") == i).drop("__narrowest")
         checked = extended = many_to_many(start, rival, link)
         for other in [*rivals[:i], *rivals[i + 1 :]]:
-            checked = lookup(checked, other, other.columns, "left_semi", keys_like=extended)
+            checked = lookup(checked, other, other.columns, "left_semi", keys_from=extended)
         branches.append(checked)
     return union_all(branches)
 
@@ -120,9 +120,9 @@ def _summed(part: DataFrame, onto: Columns, name: str) -> DataFrame:
 
 
 def _weighted_by(
-    host: DataFrame, part: DataFrame, link: Columns, keys_like: DataFrame | None = None
+    host: DataFrame, part: DataFrame, link: Columns, keys_from: DataFrame | None = None
 ) -> DataFrame:
-    matched = lookup(host, _summed(part, link, "__factor"), link, "inner", keys_like)
+    matched = lookup(host, _summed(part, link, "__factor"), link, "inner", keys_from)
     return matched.withColumn(_WEIGHT, _weight(host) * F.col("__factor")).drop("__factor")
 
 
@@ -162,7 +162,7 @@ def _weighted_cycle(parts: Sequence[DataFrame], links: Sequence[Columns]) -> Dat
         skeletons.append(part)
     rows = cycle = natural_join(skeletons)
     for part, link in weighty:
-        rows = _weighted_by(rows, part, link, keys_like=cycle)
+        rows = _weighted_by(rows, part, link, keys_from=cycle)
     return rows.withColumn(_WEIGHT, _weight(rows).cast(BIG_COUNT))
 
 
@@ -189,7 +189,7 @@ def check_lossless(df: DataFrame, parts: Sequence[ColumnNames | DataFrame]) -> D
     flags = [f"__found{i}" for i in range(len(tables))]
     for table, flag in zip(tables, flags):
         present = table.distinct().withColumn(flag, F.lit(True))
-        rows = lookup(rows, present, table.columns, keys_like=df)
+        rows = lookup(rows, present, table.columns, keys_from=df)
     missing = F.count_if(has_null(flags))
     counts = rows.agg(F.count("*").alias("n_rows"), missing.alias("missing_rows"))
     spurious = (F.col("joined_rows") - (F.col("n_rows") - F.col("missing_rows"))).cast(BIG_COUNT)

@@ -45,48 +45,48 @@ def fill_nulls(df: DataFrame, fds: Sequence[FD]) -> DataFrame:
 
     A rule fills the nulls among the rows of a non-null determinant value if those rows show exactly
     one dependent value. The rules take turns, each seeing earlier fills, until none fills anything.
+
     Rows that agree on the rules' columns fare alike, so the turns run over the distinct
-    combinations of those columns, and the table itself is joined only once, at the end.
+    combinations of those columns and rewrite only the ones with gaps. The table itself is joined
+    once, at the end.
     """
     require_columns(df, *[fd.columns for fd in fds])
     rules = one_per_dependent(fds)
     if not rules:
         return df.withColumn("n_filled", F.lit(0))
     involved = among(df.columns, [name for fd in rules for name in fd.columns])
-    current = {name: f"__now{i}" for i, name in enumerate(involved)}
-    unfilled = {current[name]: col(name) for name in involved}
-    state = staged(project_distinct(df, involved).withColumns(unfilled))
+    combinations = staged(project_distinct(df, involved))
+    has_gap = has_null(name for fd in rules for name in fd.rhs)
+    gaps = combinations.where(has_gap).withColumn("__original", F.struct(*cols(involved)))
 
     settled = 0
     for fd in cycle(rules):
-        lhs, dependent = [current[name] for name in fd.lhs], current[fd.rhs[0]]
-        forced = staged(_forced_values(state, lhs, dependent))
+        forced = staged(_forced_values(gaps, combinations.where(~has_gap), fd))
         if not forced.isEmpty():
-            offered = lookup(state, forced, lhs)
-            filled = offered.withColumn(dependent, F.coalesce(dependent, "__forced"))
-            state, settled = staged(filled.drop("__forced")), 0
+            value = F.coalesce(col(fd.rhs[0]), "__forced")
+            filled = lookup(gaps, forced, fd.lhs).withColumn(fd.rhs[0], value).drop("__forced")
+            gaps, settled = staged(filled), 0
         # A rule has nothing more to fill until another rule has filled something.
         settled += 1
         if settled == len(rules):
             break
 
-    was_filled = [col(n).isNull() & F.col(current[n]).isNotNull() for n in involved]
-    fills = state.withColumn("n_filled", sum(flag.cast("int") for flag in was_filled))
-    return (
-        lookup(df, fills.where(F.col("n_filled") > 0), involved)
-        .withColumns({name: F.coalesce(col(name), current[name]) for name in involved})
-        .select(*cols(df.columns), F.zeroifnull("n_filled").alias("n_filled"))
-    )
+    fills = gaps.select("__original.*", F.struct(*cols(involved)).alias("__final"))
+    final = {name: F.coalesce(col(name), F.col("__final")[name]) for name in involved}
+    was_filled = [col(name).isNull() & value.isNotNull() for name, value in final.items()]
+    n_filled = sum(flag.cast("int") for flag in was_filled)
+    return lookup(df, fills, involved).withColumns({**final, "n_filled": n_filled}).drop("__final")
 
 
-def _forced_values(state: DataFrame, lhs: Sequence[str], dependent: str) -> DataFrame:
+def _forced_values(gaps: DataFrame, complete: DataFrame, fd: FD) -> DataFrame:
     """The determinant values that have a null dependent and exactly one other value."""
-    unanimous = F.min(dependent) == F.max(dependent)
-    fillable = unanimous & F.bool_or(F.col(dependent).isNull())
+    value = col(fd.rhs[0])
+    fillable = (F.min(value) == F.max(value)) & F.bool_or(value.isNull())
     return (
-        state.where(~has_null(lhs))
-        .groupBy(*lhs)
-        .agg(F.when(fillable, F.min(dependent)).alias("__forced"))
+        complete.unionByName(gaps.drop("__original"))
+        .where(~has_null(fd.lhs))
+        .groupBy(*cols(fd.lhs))
+        .agg(F.when(fillable, F.min(value)).alias("__forced"))
         .where(F.col("__forced").isNotNull())
     )
 

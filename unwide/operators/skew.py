@@ -35,30 +35,34 @@ def lookup(
     table: DataFrame,
     on: ColumnNames,
     how: str = "left",
-    keys_like: DataFrame | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` with a ``table`` that has at most one row per key.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. In a chain of lookups, pass the
-    rows that the chain started from as ``keys_like``, so that finding the hot keys doesn't repeat
-    the earlier joins.
+    rows that the chain started from as ``keys_from``, so that looking at the keys doesn't repeat
+    the earlier joins. It must have every key that ``rows`` has.
     """
     on = names(on)
+    counted = rows if keys_from is None else keys_from
     if fits_broadcast(table):
         return null_safe_join(rows, table, on, how)
-    counted = rows if keys_like is None else keys_like
+    if fits_broadcast(counted):
+        # A small batch picks its keys out of a large table as that is scanned, with no big shuffle.
+        wanted = null_safe_join(table, counted.select(*cols(on)).distinct(), on, "left_semi")
+        return null_safe_join(rows, wanted, on, how)
     rows, table = _salted(rows, table, on, counted, LOOKUP_SLICE_ROWS, "__salt")
     return null_safe_join(rows, table, [*on, "__salt"], how).drop("__salt")
 
 
 def many_to_many(
-    left: DataFrame, right: DataFrame, on: ColumnNames, keys_like: DataFrame | None = None
+    left: DataFrame, right: DataFrame, on: ColumnNames, keys_from: DataFrame | None = None
 ) -> DataFrame:
     """Inner join where a key may be hot on either side. One hot on both becomes a grid of tasks."""
     on = names(on)
     if fits_broadcast(right):
         return null_safe_join(left, F.broadcast(right), on, "inner")
-    left_keys, right_keys = left if keys_like is None else keys_like, right
+    left_keys, right_keys = left if keys_from is None else keys_from, right
     left, right = _salted(left, right, on, left_keys, PRODUCT_SLICE_ROWS, "__row")
     right, left = _salted(right, left, on, right_keys, PRODUCT_SLICE_ROWS, "__column")
     cell = ("__row", "__column")

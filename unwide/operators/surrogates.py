@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from unwide.functions.columns import col, cols, has_null, largest, require_columns
 from unwide.model import ColumnNames, ForeignKey, Relation, names
 from unwide.operators.project import project_distinct
-from unwide.operators.skew import lookup, null_safe_join
+from unwide.operators.skew import lookup
 from unwide.plans.design import table_names
 from unwide.runtime import checkpointed
 
@@ -68,7 +68,7 @@ def rekey(df: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
     """Replace each named column by its number in that column's ``key_lookup``. Null stays null."""
     rekeyed = df
     for column, table in lookups.items():
-        rekeyed = lookup(rekeyed, table, column, keys_like=df)
+        rekeyed = lookup(rekeyed, table, column, keys_from=df)
     return rekeyed.select(*cols(lookups[c].columns[0] if c in lookups else c for c in df.columns))
 
 
@@ -84,6 +84,6 @@ def new_surrogate_keys(stored: DataFrame, arrivals: DataFrame, order_by: ColumnN
         .groupBy(*cols(natural_key))
         .agg(F.min(F.struct(*cols(names(order_by)))).alias("__arrival"))
     )
-    unseen = null_safe_join(first_seen, stored, natural_key, "left_anti")
+    unseen = lookup(first_seen, stored, natural_key, "left_anti")
     last_key = stored.agg(largest(col(name))).first()[0]
     return add_surrogate_key(unseen, "__arrival", name, start=last_key + 1).drop("__arrival")

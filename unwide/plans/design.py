@@ -74,10 +74,13 @@ def third_form(table: Shape, fds: Sequence[FD]) -> list[Shape]:
 
 
 def boyce_codd_form(table: Shape, fds: Sequence[FD], evidence: Evidence) -> list[Shape]:
-    """Split on the first repeating determinant, with all it implies, until none is left."""
+    """Split on the first repeating determinant, with all it implies, until none is left.
+
+    The declared determinants go first, then those that only arise once a column has moved away.
+    """
 
     def first_split(current: Shape) -> list[Shape] | None:
-        for fd in fds:
+        for fd in (*fds, *inference.projected(fds, current.columns)):
             implied = without(among(current.columns, inference.closure(fd.lhs, fds)), fd.lhs)
             if current.has(fd.lhs) and implied and evidence.repeats(fd.lhs, current.columns):
                 return split_by_fd(current, FD(fd.lhs, implied))
@@ -119,8 +122,7 @@ def fifth_form(
         candidates = [cut for jd in jds if (cut := _cut_to(jd, current.columns))]
         if len(current.key) == len(current.columns) > 2 and evidence.count(current.columns) > 1:
             candidates.append(JD.omitting_each(current.columns))
-        inside = [fd for fd in fds if current.has(fd.columns)]
-        keys = inference.candidate_keys(*current, inside)
+        keys = inference.candidate_keys(*current, inference.projected(fds, current.columns))
         for jd in candidates:
             if not inference.implied_by_keys(jd, keys) and evidence.test_jd(jd).holds:
                 return split_by_jd(current, jd)

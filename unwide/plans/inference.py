@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from itertools import combinations
+from itertools import combinations, product
 
 from unwide.model import FD, JD, Columns, among, names, one_per_dependent, without
 
@@ -37,6 +37,23 @@ def minimal_cover(fds: Sequence[FD]) -> list[FD]:
     return cover
 
 
+def projected(fds: Sequence[FD], columns: Sequence[str]) -> list[FD]:
+    """What ``fds`` imply among ``columns`` alone, found by bridging each other column in turn.
+
+    Without ``b``, for instance, ``a -> b`` and ``b, c -> d`` leave ``a, c -> d`` (Gottlob, 1987).
+    """
+    rules = one_per_dependent(fds)
+    for gone in without(names(name for fd in fds for name in fd.columns), columns):
+        bridges = [
+            FD(before.lhs + without(after.lhs, [gone]), after.rhs)
+            for before, after in product(rules, rules)
+            if gone in before.rhs and gone in after.lhs
+        ]
+        rules = one_per_dependent([fd for fd in rules if gone not in fd.columns] + bridges)
+        rules = minimal_cover(rules) if bridges else rules
+    return rules
+
+
 def by_determinant(fds: Iterable[FD]) -> list[FD]:
     """One dependency per determinant, with all of its dependents."""
     merged: dict[frozenset[str], FD] = {}

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from unwide.model import Columns
+from unwide.operators.skew import null_safe_join
+from unwide.runtime import fits_broadcast
 from unwide.sources.files import Folder
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -15,17 +19,28 @@ _COMMITS = "_commits"
 _DIGITS = 12
 
 
+@dataclass(frozen=True)
+class Keyed:
+    """How the batches of a table update each other. Each batch must have one row per ``key``.
+
+    ``combine`` reduces the rows that several batches have for a key to one.
+    """
+
+    key: Columns
+    combine: Transform
+
+
 class BatchTable:
     """Batches go to folders of their own, and count once an empty marker file names the folder.
 
     So a batch that is offered again is skipped, and one that was cut short is never read. A batch
     costs in proportion to its own size: batches are combined when read, and are written out as a
-    new snapshot once they outweigh the last one, which keeps the total writing linear.
+    new snapshot once they outweigh the last one, which keeps the total writing linear. A table has
+    one writer at a time.
 
     Args:
         schema: The schema of the stored rows.
-        combine: Reduces the rows of several batches to one per key. Each batch must already have
-            one row per key. Without it the table only grows.
+        keyed: How later batches update earlier ones. Without it the table only grows.
         view: Turns the combined rows into what readers see, such as by hiding deleted keys.
     """
 
@@ -34,13 +49,13 @@ class BatchTable:
         spark: SparkSession,
         path: str,
         schema: StructType,
-        combine: Transform | None = None,
+        keyed: Keyed | None = None,
         view: Transform | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
-        self.combine = combine
+        self.keyed = keyed
         self.view = view
         self._committed: list[str] = []
 
@@ -63,7 +78,7 @@ class BatchTable:
         if batch is not None and batch < expected:
             return False
         self._commit(rows, expected if batch is None else batch, "batch")
-        if self.combine and expected:
+        if self.keyed and expected:
             base, *later = map(self.folder.size, self._live_folders())
             if sum(later) >= base:
                 self.compact()
@@ -80,10 +95,20 @@ class BatchTable:
         self.folder.publish(f"{_COMMITS}/{name}", "")
         self._committed.append(name)
 
+    def _load(self, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*map(self.folder.child, folders))
+
     def _current_rows(self) -> DataFrame:
         live = self._live_folders()
-        rows = self.spark.read.schema(self.schema).parquet(*map(self.folder.child, live))
-        return self.combine(rows) if self.combine and len(live) > 1 else rows
+        if not self.keyed or len(live) < 2:
+            return self._load(live)
+        base, updates = self._load(live[:1]), self._load(live[1:])
+        if not fits_broadcast(updates):
+            return self.keyed.combine(self._load(live))
+        # With few updates, the rows that they don't touch need no shuffle.
+        touched = null_safe_join(base, updates, self.keyed.key, "left_semi")
+        untouched = null_safe_join(base, updates, self.keyed.key, "left_anti")
+        return untouched.unionByName(self.keyed.combine(touched.unionByName(updates)))
 
     def read(self) -> DataFrame:
         """The table as of its last committed batch."""

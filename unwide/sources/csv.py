@@ -16,6 +16,7 @@ from unwide.functions.text import EXACT_TIME_FORMATS
 from unwide.functions.values import is_identifier, month_day_year
 from unwide.model import Columns, without
 
+STATUS = "line_status"
 OK = "ok"
 
 # RFC 4180 doubles quotes. By default Spark uses a backslash, and drops a NUL before a quote.
@@ -81,7 +82,7 @@ class CsvLayout:
     dates: Columns = ()
 
     def parse(self, lines: DataFrame, typed: bool = False) -> DataFrame:
-        """Give every line after the header a ``status``, followed by its fields if that is ``ok``.
+        """Give every line after the header a ``line_status``, and its fields if that is ``ok``.
 
         The status is the first that applies of ``malformed``, ``bad_id``, ``bad_date`` and ``ok``.
         Fields stay text, and dates go unchecked, unless ``typed`` is set.
@@ -105,17 +106,17 @@ class CsvLayout:
         values = {name: col(name) for name in self.columns}
         values |= {name: col(name).try_cast("bigint") for name in self.identifiers if typed}
         values |= {name: month_day_year(col(name)) for name in dates}
-        return fields.withColumn("status", status).select(
+        return fields.withColumn(STATUS, status).select(
             *cols(lines.columns),
-            "status",
-            *[F.when(F.col("status") == OK, value).alias(name) for name, value in values.items()],
+            STATUS,
+            *[F.when(F.col(STATUS) == OK, value).alias(name) for name, value in values.items()],
         )
 
     def accepted(self, parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The fields of the good lines, after any ``keep`` columns."""
-        return parsed.where(F.col("status") == OK).select(*cols([*keep, *self.columns]))
+        return parsed.where(F.col(STATUS) == OK).select(*cols([*keep, *self.columns]))
 
     def rejected(self, parsed: DataFrame) -> DataFrame:
         """The other lines, with their text and status."""
-        bad_lines = parsed.where(F.col("status") != OK)
+        bad_lines = parsed.where(F.col(STATUS) != OK)
         return bad_lines.select(*cols(without(parsed.columns, self.columns)))

@@ -1,8 +1,9 @@
-"""Results without a key, such as logs and quarantines, written once per run."""
+"""Results without a key, such as logs, quarantines and models, written once per run."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,23 +13,29 @@ from unwide.sources.files import Folder
 _FINISHED = "_finished"
 
 
+def write_once(folder: Folder, name: str, write: Callable[[str], None]) -> str:
+    """Have ``write`` fill a new subfolder, unless an earlier run did, and return its path.
+
+    A file in ``_finished`` names the subfolder once it is whole. If a stopped run left one half
+    written, the next run writes beside it.
+    """
+    marker = f"{_FINISHED}/{name}"
+    if not folder.exists(marker):
+        target = folder.unused_name(name)
+        write(folder.child(target))
+        folder.publish(marker, target)
+    return folder.child(folder.read_text(marker))
+
+
 def write_outputs(
     path: str, outputs: Mapping[str, DataFrame], partition_by: str | None = None
 ) -> dict[str, DataFrame]:
-    """Write each output to a Parquet folder of its name under ``path``, and read it back.
-
-    A file in ``_finished`` then names that folder. A run that is started again skips the outputs
-    that have such a file, and writes beside a folder that was left half written.
-    """
+    """``write_once`` each output as a Parquet folder under ``path``, and read it back."""
     folder = Folder(next(iter(outputs.values())).sparkSession, path)
 
-    def write(name: str) -> DataFrame:
-        marker = f"{_FINISHED}/{name}"
-        if not folder.exists(marker):
-            target = folder.unused_name(name)
-            outputs[name].write.parquet(folder.child(target), partitionBy=partition_by)
-            folder.publish(marker, target)
-        reader = folder.spark.read.schema(outputs[name].schema)
-        return reader.parquet(folder.child(folder.read_text(marker)))
+    def store(name: str) -> DataFrame:
+        df = outputs[name]
+        stored = write_once(folder, name, partial(df.write.parquet, partitionBy=partition_by))
+        return folder.spark.read.schema(df.schema).parquet(stored)
 
-    return dict(zip(outputs, in_parallel(folder.spark, write, outputs)))
+    return dict(zip(outputs, in_parallel(folder.spark, store, outputs)))

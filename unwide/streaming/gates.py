@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from unwide.functions.columns import col, cols, has_null, require_columns
 from unwide.model import FD, ColumnNames, names
 from unwide.operators.foreign_keys import Link, mark_broken_links
-from unwide.operators.skew import lookup, null_safe_join
+from unwide.operators.skew import lookup
 from unwide.streaming.arrivals import first_deliveries
 from unwide.streaming.table_stream import TableStream
 
@@ -47,7 +47,7 @@ def enforce_fd(stream: DataFrame, fd: FD, order_by: ColumnNames, path: str) -> T
     def newly_fixed(batch: DataFrame) -> DataFrame:
         earliest = F.min(F.struct(*cols(names(order_by)), value.alias("__value")))["__value"]
         claims = batch.where(checkable).groupBy(*cols(fd.lhs)).agg(earliest.alias("expected"))
-        return null_safe_join(claims, gate.read("fixed_values"), fd.lhs, "left_anti")
+        return lookup(claims, gate.read("fixed_values"), fd.lhs, "left_anti")
 
     def judge(batch: DataFrame) -> DataFrame:
         differs = checkable & (value != F.col("expected"))

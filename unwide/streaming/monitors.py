@@ -15,6 +15,7 @@ from unwide.functions.columns import col, cols, has_null, require_columns
 from unwide.model import FD, MVD, ColumnNames, names, one_per_dependent
 from unwide.operators.fds import group_labels, stack_fds
 from unwide.operators.stacking import RULE, stack_digests, union_all
+from unwide.sources.batch_table import Keyed
 from unwide.streaming.arrivals import (
     IS_NEW,
     NEWLY_REPEATED,
@@ -35,7 +36,7 @@ def monitor_fds(stream: DataFrame, fds: Sequence[FD], time_column: str, path: st
     rows, lhs, (value,) = stack_fds(stream, fds, keep=[time_column])
     values = track_keys(rows, [RULE, *lhs, value], F.min(col(time_column)).alias("since"))
     sighting = F.struct("since", F.col(value).alias("value")).alias("sighting")
-    group = ["dependency", "determinant_value"]
+    group = ("dependency", "determinant_value")
 
     def combine(updates: DataFrame) -> DataFrame:
         first = F.get("sightings", 0)
@@ -66,7 +67,7 @@ def monitor_fds(stream: DataFrame, fds: Sequence[FD], time_column: str, path: st
         return groups.where(F.col("n_values") > 1).drop("earliest")
 
     touched = values.select(*group_labels(fds, lhs), sighting, IS_NEW)
-    return TableStream(touched, path).feed("violations", update, combine, violating)
+    return TableStream(touched, path).feed("violations", update, Keyed(group, combine), violating)
 
 
 def monitor_mvd(stream: DataFrame, mvd: MVD, path: str) -> TableStream:
@@ -90,7 +91,7 @@ def monitor_mvd(stream: DataFrame, mvd: MVD, path: str) -> TableStream:
         return combine(new_facts.withColumns(ones))
 
     new_facts = first_deliveries(facts).select(RULE, *cols(mvd.lhs))
-    return TableStream(new_facts, path).feed("verdicts", update, combine)
+    return TableStream(new_facts, path).feed("verdicts", update, Keyed(mvd.lhs, combine))
 
 
 def monitor_daily_key(
@@ -127,4 +128,5 @@ def monitor_daily_key(
             F.max("null_key_rows").alias("null_key_rows"),
         )
 
-    return TableStream(tracked.drop(*slots), path).feed("daily_report", update, combine)
+    monitor = TableStream(tracked.drop(*slots), path)
+    return monitor.feed("daily_report", update, Keyed(("day",), combine))

@@ -10,16 +10,19 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from unwide.runtime import cached, together
-from unwide.sources.batch_table import BatchTable, Transform
+from unwide.sources.batch_table import BatchTable, Keyed, Transform
 
 
 def read_arriving(
-    spark: SparkSession, path: str, schema: StructType | str, max_files: int | None = None
+    spark: SparkSession, path: str, schema: StructType | str, max_bytes: int | None = None
 ) -> DataFrame:
-    """The Parquet files at ``path`` as a stream, oldest first and at most ``max_files`` a batch."""
+    """The Parquet files at ``path`` as a stream, oldest first.
+
+    A batch takes all the files that have arrived, or as many as fit in ``max_bytes``, at least one.
+    """
     reader = spark.readStream.schema(schema)
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    if max_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     # Spark streams from a single file only if it is named by a pattern.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")
@@ -44,7 +47,7 @@ class TableStream:
         self,
         name: str,
         rows: Transform,
-        combine: Transform | None = None,
+        keyed: Keyed | None = None,
         view: Transform | None = None,
         schema: StructType | None = None,
     ) -> TableStream:
@@ -53,7 +56,7 @@ class TableStream:
         ``schema`` is needed only if ``rows`` reads the table that it feeds.
         """
         schema = schema or rows(self._specimen).schema
-        table = BatchTable(self.stream.sparkSession, f"{self.path}/{name}", schema, combine, view)
+        table = BatchTable(self.stream.sparkSession, f"{self.path}/{name}", schema, keyed, view)
         self.tables[name] = table
         _, feeds = self._steps[-1]
         feeds.append((table, rows))

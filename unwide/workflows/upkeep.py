@@ -14,7 +14,7 @@ from unwide.operators.merge import ChangeFeed, MergeTarget
 from unwide.operators.stacking import labeled_union
 from unwide.operators.surrogates import key_lookup, new_surrogate_keys, rekey
 from unwide.runtime import in_parallel
-from unwide.sources.batch_table import BatchTable
+from unwide.sources.batch_table import BatchTable, Keyed
 from unwide.sources.outputs import write_outputs
 from unwide.sources.table_store import TableStore
 
@@ -40,7 +40,8 @@ def merge_changes(
     def bring_up_to_date(name: str) -> BatchTable:
         target = targets[name]
         first = target.from_snapshot(snapshot, time_column)
-        table = BatchTable(spark, f"{path}/{name}", first.schema, target.winners, target.live_rows)
+        keyed = Keyed(target.key, target.winners)
+        table = BatchTable(spark, f"{path}/{name}", first.schema, keyed, target.live_rows)
         table.append(first, 0)
         for number, batch in enumerate(batches, start=1):
             table.append(target.from_changes(batch, feed), number)
