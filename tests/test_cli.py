@@ -21,9 +21,10 @@ def export(spark, tmp_path):
 
 def test_normalize_prints_definitions_and_what_it_left_out(export, tmp_path, capsys):
     options = ["--key", "Id, Course", "--target", "B", "--output", str(tmp_path / "out")]
-    assert main(["normalize", *export, *options, "--highest-form"]) == 0
+    assert main(["normalize", *export, *options, "--highest-form", "--infer-types"]) == 0
     printed, warned = capsys.readouterr()
     assert printed.count("CREATE TABLE") == 4
+    assert '"Id" INT' in printed and '"Start" DATE' in printed
     assert 'FOREIGN KEY ("Teacher") REFERENCES "Teacher_table" ("Teacher")' in printed
     assert "Highest normal form of the input: 1NF" in printed
     assert "1 damaged line" in warned

@@ -95,6 +95,12 @@ def test_typed_columns_keep_their_type_and_more_date_formats_can_be_named(table)
     assert [row.sql_type for row in report.collect()] == ["BIGINT", "DATE"]
 
 
+def test_casting_to_profiled_types_keeps_every_value(table):
+    rows = [("7", "007", "1/2/2024", "1.5"), (None, "8", "2024-03-04", "2")]
+    typed = unwide.cast_to_profiled_types(table("n string, zip string, day string, x string", rows))
+    assert bag(typed) == bag([(7, "007", date(2024, 1, 2), 1.5), (None, "8", date(2024, 3, 4), 2)])
+
+
 def test_dates_are_read_strictly(table):
     dates = {"02/9/2024": date(2024, 2, 9), "10/10/1582": date(1582, 10, 10)}
     no_dates = ["2/30/2024", "13/1/2024", "1/1/24", " 1/1/2024", "1/1/0000", "1/1/2024x"]

@@ -7,9 +7,10 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tests.brute_force import subsets
-from unwide import FD, JD, MVD, Declarations, NormalForm
-from unwide.plans import design, inference
-from unwide.plans.inference import closure
+from unwide import FD, JD, MVD, Declarations, NormalForm, inference
+from unwide.inference import closure
+from unwide.model import table_names
+from unwide.plans import design
 
 COLUMNS = tuple("abcde")
 sides = st.lists(st.sampled_from(COLUMNS), min_size=1, max_size=3, unique=True)
@@ -102,7 +103,7 @@ def test_keys_imply_a_join_dependency_only_if_they_chain_its_components():
 
 
 def test_tables_with_the_same_key_name_get_different_names():
-    named = design.table_names([("a", "b"), ("a_b",), ("a", "c")])
+    named = table_names([("a", "b"), ("a_b",), ("a", "c")])
     assert named == ["a_b_table", "a_b_table_2", "a_c_table"]
 
 

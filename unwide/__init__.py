@@ -18,7 +18,6 @@ from unwide.model import (
     Relation,
     VerificationFailed,
 )
-from unwide.operators.audit import audit_dependency_lines
 from unwide.operators.checks import (
     check_1nf,
     check_2nf,
@@ -28,6 +27,12 @@ from unwide.operators.checks import (
     check_bcnf,
     highest_normal_form,
 )
+from unwide.operators.compare import (
+    check_independence,
+    check_lossless,
+    compare_relations,
+    spurious_rows,
+)
 from unwide.operators.estimates import (
     entity_growth,
     estimate_fd_errors,
@@ -58,31 +63,31 @@ from unwide.operators.foreign_keys import (
     discover_foreign_keys,
 )
 from unwide.operators.history import value_history
-from unwide.operators.joins import (
-    check_independence,
-    check_lossless,
-    compare_relations,
-    join_size,
-    natural_join,
-    spurious_rows,
-)
+from unwide.operators.join_counts import join_size
+from unwide.operators.joins import natural_join
 from unwide.operators.keys import check_superkey, check_superkeys, latest_per_key
 from unwide.operators.mvds import complete_under_mvds, mvd_missing_rows, validate_mvds
-from unwide.operators.normalize import normalize, to_2nf, to_3nf, to_4nf, to_5nf, to_bcnf
-from unwide.operators.profile import classify_relationships, measure_redundancy, profile_types
+from unwide.operators.profile import (
+    cast_to_profiled_types,
+    classify_relationships,
+    measure_redundancy,
+    profile_types,
+)
 from unwide.operators.project import project_distinct, sample_whole_groups, stringify, value_sets
 from unwide.operators.repair import fill_nulls, repair_by_majority, unify_aliases
-from unwide.operators.split import (
+from unwide.operators.surrogates import add_surrogate_key, junction_table
+from unwide.plans.normalize import normalize, to_2nf, to_3nf, to_4nf, to_5nf, to_bcnf
+from unwide.plans.split import (
     extract_entities,
     split_on_fd,
     split_on_jd,
     split_on_mvd,
     split_with_exceptions,
 )
-from unwide.operators.surrogates import add_surrogate_key, junction_table
 from unwide.sources.csv import CsvLayout, read_csv, read_written_csv, write_csv
 from unwide.sources.lines import read_lines
 from unwide.sources.table_store import TableStore, write_tables
+from unwide.workflows.audit import audit_dependency_lines
 from unwide.workflows.normalization import normalize_and_store, normalize_csv_lines, read_report
 
 __all__ = [
@@ -101,6 +106,7 @@ __all__ = [
     "VerificationFailed",
     "add_surrogate_key",
     "audit_dependency_lines",
+    "cast_to_profiled_types",
     "check_1nf",
     "check_2nf",
     "check_3nf",

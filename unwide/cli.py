@@ -10,17 +10,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from unwide.discovery.functional import discover_fds
+from unwide.inference import by_determinant
 from unwide.jobs import all_jobs
 from unwide.model import JD, Columns, Declarations, NormalForm
-from unwide.operators.audit import audit_dependency_lines
 from unwide.operators.checks import highest_normal_form
 from unwide.operators.flatten import multivalued_columns, to_1nf
-from unwide.plans.inference import by_determinant
+from unwide.operators.profile import cast_to_profiled_types
 from unwide.session import build_session
 from unwide.sources import dependency_files
 from unwide.sources.csv import CsvLayout, read_csv
 from unwide.sources.lines import read_lines
 from unwide.sources.outputs import write_outputs
+from unwide.workflows.audit import audit_dependency_lines
 from unwide.workflows.normalization import SCHEMA_FILE, normalize_and_store, read_report
 
 _FORMATS = ("csv", "parquet", "orc", "json")
@@ -48,6 +49,9 @@ def _parser() -> argparse.ArgumentParser:
     table.add_argument(
         "--identifiers", type=_column_list, default=(), help="--columns that must be digits"
     )
+    table.add_argument(
+        "--infer-types", action="store_true", help="convert text that is all numbers or all dates"
+    )
 
     files = argparse.ArgumentParser(add_help=False)
     files.add_argument(
@@ -94,6 +98,11 @@ def _warn(message: str) -> None:
 
 
 def _read_table(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    df = _read_input(spark, args)
+    return cast_to_profiled_types(df) if args.infer_types else df
+
+
+def _read_input(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.input_format != "csv":
         return spark.read.load(args.input, args.input_format)
     if not args.columns:

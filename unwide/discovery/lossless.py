@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from unwide.discovery import screening_fraction
 from unwide.discovery.functional import column_subsets, discover_fds
 from unwide.functions.columns import cols, require_columns
+from unwide.inference import closure
 from unwide.model import JD, Columns, Split, among, label, without
 from unwide.operators.mvds import spurious_counts
 from unwide.operators.project import sample_whole_groups
 from unwide.plans.evidence import Evidence
-from unwide.plans.inference import closure
 from unwide.runtime import in_parallel, report_frame, together
 
 SCREENING_ROWS = 3_000

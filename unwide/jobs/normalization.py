@@ -9,10 +9,10 @@ from unwide.jobs import registrar
 from unwide.jobs.registrar import ENROLLMENTS, TUTORING, core_enrollments, load, load_all
 from unwide.learning.genuine import infer_declarations
 from unwide.model import FD, MVD, Declarations, Decomposition, Relation, label
-from unwide.operators import split
 from unwide.operators.keys import check_superkey
 from unwide.operators.project import long_form
 from unwide.operators.stacking import labeled_union
+from unwide.plans import split
 from unwide.plans.design import Shape, build_tables
 from unwide.plans.evidence import Evidence
 from unwide.runtime import in_parallel, new_folder
@@ -75,7 +75,7 @@ def normalize_lists_to_4nf(spark: SparkSession, data_dir: str, out_dir: str = ""
 
 
 def normalize_by_dependency_files(
-    spark: SparkSession, data_dir: str, out_dir: str = ""
+    spark: SparkSession, data_dir: str, out_dir: str = "", report_highest_form: bool = False
 ) -> DataFrame:
     """Take three tables to Boyce-Codd form by their dependency files, and list the pieces."""
     out_dir = out_dir or new_folder(spark, "by-files")
@@ -93,7 +93,10 @@ def normalize_by_dependency_files(
 
     def pieces(name: str) -> DataFrame:
         declared = Declarations(keys[name]).plus(claims.get(name, ()))
-        store = normalize_and_store(tables[name], declared, "BCNF", f"{out_dir}/{name}")
+        path = f"{out_dir}/{name}"
+        store = normalize_and_store(
+            tables[name], declared, "BCNF", path, report_highest_form=report_highest_form
+        )
         return store.manifest().select("column_list", "n_rows")
 
     return labeled_union("relation_name", dict(zip(tables, in_parallel(spark, pieces, tables))))

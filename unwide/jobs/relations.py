@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from unwide.jobs import registrar
 from unwide.jobs.registrar import CORE_COLUMNS, TEACHING_COLUMNS, load, load_all
 from unwide.model import JD, without
-from unwide.operators import joins, project
+from unwide.operators import compare, joins, project
 from unwide.operators.stacking import labeled_union
 
 
@@ -42,7 +42,7 @@ def check_lossless_splits(spark: SparkSession, data_dir: str) -> DataFrame:
         "by_faculty": [addresses, without(CORE_COLUMNS, ["professor_email"])],
     }
     return labeled_union(
-        "split_name", {name: joins.check_lossless(enrollments, p) for name, p in splits.items()}
+        "split_name", {name: compare.check_lossless(enrollments, p) for name, p in splits.items()}
     )
 
 
@@ -50,7 +50,7 @@ def check_independence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether plans, rights, or majors with grades are just every pairing of two parts."""
     tables = load_all(spark, data_dir, "teaching_plans", "teaching_rights")
     tables["enrollments"] = load(spark, data_dir, "enrollments").select("major", "grade")
-    reports = {name: joins.check_independence(df) for name, df in tables.items()}
+    reports = {name: compare.check_independence(df) for name, df in tables.items()}
     return labeled_union("relation_name", reports)
 
 
@@ -58,10 +58,10 @@ def compare_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the teaching that took place unplanned, and the plans that never took place."""
     sides = ("enrollments", "teaching_plans")
     observed, planned = (load(spark, data_dir, name).select(*TEACHING_COLUMNS) for name in sides)
-    return joins.compare_relations(observed, planned, sides)
+    return compare.compare_relations(observed, planned, sides)
 
 
 def list_jd_spurious_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the enrollments that splitting student, course and professor into pairs would invent."""
     triples = load(spark, data_dir, "enrollments").select("student_id", "course", "professor")
-    return joins.spurious_rows(triples, JD.omitting_each(triples.columns).components)
+    return compare.spurious_rows(triples, JD.omitting_each(triples.columns).components)

@@ -9,9 +9,9 @@ from unwide.jobs import registrar
 from unwide.jobs.registrar import ONE_BUILDING, ONE_MAJOR, ONE_PROFESSOR, load, load_all
 from unwide.model import FD, MVD
 from unwide.operators import fds, keys, mvds, project
-from unwide.operators.audit import audit_dependency_lines
 from unwide.operators.foreign_keys import Link, count_orphans
 from unwide.operators.stacking import labeled_union, union_all
+from unwide.workflows.audit import audit_dependency_lines
 
 
 def check_superkeys(spark: SparkSession, data_dir: str) -> DataFrame:

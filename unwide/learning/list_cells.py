@@ -13,7 +13,7 @@ from unwide.functions.text import list_items
 from unwide.runtime import report_frame
 
 _N_FEATURES = 1 << 13
-_SCORE_DIGITS = 6
+_SCORE_DIGITS = 4
 
 
 def _shape(text: Column) -> Column:
@@ -70,6 +70,8 @@ class ListClassifier:
         # One blank example of each class keeps the fit defined when labels are few or all alike.
         prior = report_frame(cells.sparkSession, [("", 0), ("", 1)], "text string, label double")
         examples = prior.union(labeled).groupBy("text", "label").count()
+        # A fixed order makes the floating-point sums, and so the model, repeatable.
+        examples = examples.sortWithinPartitions("text", "label")
         regression = LogisticRegression(
             featuresCol="__features",
             weightCol="count",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from enum import IntEnum
@@ -35,6 +36,17 @@ def label(columns: Iterable[str]) -> str:
     return ",".join(columns)
 
 
+def table_names(keys: Iterable[Columns]) -> list[str]:
+    """Name each table ``<key columns>_table``, numbering those that would share a name."""
+    seen: Counter[str] = Counter()
+    named = []
+    for key in keys:
+        name = "_".join(key) + "_table"
+        seen[name] += 1
+        named.append(name if seen[name] == 1 else f"{name}_{seen[name]}")
+    return named
+
+
 @dataclass(frozen=True, init=False)
 class _Arrow:
     lhs: Columns
@@ -228,10 +240,15 @@ class VerificationFailed(RuntimeError):
     """Tables that were read back after writing aren't what they should be."""
 
 
-def apply_policy(findings: Iterable[Finding], on_violation: str) -> None:
-    """Raise if a finding is broken, unless the policy is to ``skip`` such dependencies."""
+def require_policy(on_violation: str) -> None:
+    """Reject an unknown way of dealing with broken dependencies."""
     if on_violation not in ("raise", "skip"):
         raise ValueError("on_violation must be 'raise' or 'skip'")
+
+
+def apply_policy(findings: Iterable[Finding], on_violation: str) -> None:
+    """Raise if a finding is broken, unless the policy is to ``skip`` such dependencies."""
+    require_policy(on_violation)
     broken = [finding for finding in findings if not finding.holds]
     if broken and on_violation == "raise":
         raise DependencyViolation(broken)

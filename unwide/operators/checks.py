@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from unwide import inference
 from unwide.functions.columns import NESTED_TYPES, col, columns_of_type, pick, require_columns
 from unwide.functions.digests import digest
 from unwide.functions.values import JSON_KINDS, json_kind
@@ -27,10 +28,9 @@ from unwide.model import (
     one_per_dependent,
     without,
 )
-from unwide.operators.joins import check_lossless
+from unwide.operators.compare import check_lossless
 from unwide.operators.mvds import split_counts
 from unwide.operators.stacking import RULE, distinct_counts, per_rule, union_all
-from unwide.plans import inference
 from unwide.runtime import in_parallel
 
 

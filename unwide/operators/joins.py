@@ -1,59 +1,57 @@
-"""Natural joins: building them, counting them without building them, and comparing the outcome."""
+"""The natural join of any number of tables."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from itertools import combinations, permutations
-from operator import mul
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unwide.functions.columns import BIG_COUNT, cols, has_null, pick, require_columns, total
-from unwide.functions.digests import digest
-from unwide.model import ColumnNames, Columns, among, label, names, without
-from unwide.operators.project import project_distinct
-from unwide.operators.skew import lookup, many_to_many, null_safe_join
-from unwide.operators.stacking import RULE, distinct_counts, side_by_side, union_all
-from unwide.runtime import checkpointed, fits_broadcast, spread
+from unwide.functions.columns import cols
+from unwide.model import Columns, among, names, without
+from unwide.operators.skew import lookup, many_to_many
+from unwide.operators.stacking import union_all
+from unwide.runtime import checkpointed, fits_broadcast, staged
 
-_WEIGHT = "__weight"
 
+def shared_columns(part: DataFrame, *others: DataFrame) -> Columns:
+    """The columns that ``part`` shares with any of the others."""
+    return among(part.columns, [name for other in others for name in other.columns])
 
-def natural_join(parts: Sequence[DataFrame]) -> DataFrame:
-    """Join ``parts`` on all columns of the same name, keeping one copy of each.
 
-    The parts are relations, that is, tables without repeated rows.
+def natural_join(parts: Sequence[DataFrame]) -> DataFrame:
+    """Join tables without repeated rows on all columns of the same name, keeping one copy of each.
 
     It starts from the first part, which should be the largest, and always continues with the part
     that shares the most columns. Parts that nothing connects are refused, since their join is every
     pairing of their rows; ``join_size`` can still count it.
     """
     rows, *pending = parts
-    hot_key_source = rows
+    # Hot keys are counted on these rows, so that counting doesn't repeat the joins made since.
+    counted = rows
     while pending:
-        nearest = max(pending, key=lambda part: len(_link(part, rows)))
-        link, added = _link(nearest, rows), set(without(nearest.columns, rows.columns))
-        if not link:
-            raise ValueError(f"no column connects {nearest.columns} with {rows.columns}")
-        rivals = [part for part in pending if set(without(part.columns, rows.columns)) == added]
-        if added and any(without(_link(rival, rows), link) for rival in rivals):
-            rivals = [rival for rival in rivals if _link(rival, rows)]
-            rows = _close_cycle(rows, rivals)
-        else:
-            if without(link, hot_key_source.columns) and not fits_broadcast(nearest):
-                hot_key_source = rows = checkpointed(rows)
-            rivals = [nearest]
-            rows = many_to_many(rows, nearest, link, keys_from=hot_key_source)
-        pending = [part for part in pending if not any(part is rival for rival in rivals)]
+        step = _next_parts(rows, pending)
+        pending = [part for part in pending if all(part is not taken for taken in step)]
+        if len(step) > 1:
+            rows = _close_cycle(rows, step)
+            continue
+        link = shared_columns(step[0], rows)
+        if without(link, counted.columns) and not fits_broadcast(step[0]):
+            counted = rows = staged(rows)
+        rows = many_to_many(rows, step[0], link, keys_from=counted)
     return rows.select(*cols(names(name for part in parts for name in part.columns)))
 
 
-def _link(part: DataFrame, *others: DataFrame) -> Columns:
-    """The columns that ``part`` shares with any of the others."""
-    shared = among(part.columns, [name for other in others for name in other.columns])
-    return without(shared, [_WEIGHT])
+def _next_parts(rows: DataFrame, pending: Sequence[DataFrame]) -> list[DataFrame]:
+    """The part that shares most with ``rows``, and any that reach its new columns another way."""
+    linked = [part for part in pending if shared_columns(part, rows)]
+    if not linked:
+        raise ValueError(f"no column connects {pending[0].columns} with {rows.columns}")
+    nearest = max(linked, key=lambda part: len(shared_columns(part, rows)))
+    added = set(nearest.columns) - set(rows.columns)
+    rivals = [part for part in linked if set(part.columns) - set(rows.columns) == added]
+    closes_cycle = added and any(without(rival.columns, nearest.columns) for rival in rivals)
+    return rivals if closes_cycle else [nearest]
 
 
 def _close_cycle(rows: DataFrame, rivals: Sequence[DataFrame]) -> DataFrame:
@@ -61,10 +59,9 @@ def _close_cycle(rows: DataFrame, rivals: Sequence[DataFrame]) -> DataFrame:
 
     Joining with one and filtering by the others can explode on a popular value, even when the
     result is small. So each row is extended by whichever part offers it the fewest partners, and
-    checked against the rest. For three pairs this is a worst-case optimal join (Ngo, Ré and Rudra,
-    2013).
+    checked against the rest. For three pairs that is worst-case optimal (Ngo, Ré and Rudra, 2013).
     """
-    links = [_link(rival, rows) for rival in rivals]
+    links = [shared_columns(rival, rows) for rival in rivals]
     sized, partner_counts = rows, [f"__partners{i}" for i in range(len(rivals))]
     for rival, link, name in zip(rivals, links, partner_counts):
         partners = rival.groupBy(*cols(link)).agg(F.count("*").alias(name))
@@ -75,181 +72,11 @@ def _close_cycle(rows: DataFrame, rivals: Sequence[DataFrame]) -> DataFrame:
     branches = []
     for i, (rival, link) in enumerate(zip(rivals, links)):
         start = routed.where(F.col("__narrowest") == i).drop("__narrowest")
-        checked = extended = many_to_many(start, rival, link)
-        for other in [*rivals[:i], *rivals[i + 1 :]]:
+        extended, others = many_to_many(start, rival, link), [*rivals[:i], *rivals[i + 1 :]]
+        if not all(map(fits_broadcast, others)):
+            extended = staged(extended)
+        checked = extended
+        for other in others:
             checked = lookup(checked, other, other.columns, "left_semi", keys_from=extended)
         branches.append(checked)
     return union_all(branches)
-
-
-def join_size(parts: Sequence[DataFrame]) -> DataFrame:
-    """One row with ``joined_rows``, the size of the natural join of the distinct rows of ``parts``.
-
-    Counts are passed from part to part and multiplied (Yannakakis, 1981), so the work is linear in
-    the parts however large the join. Only parts that form a cycle are really joined.
-    """
-    slim = []
-    for i, part in enumerate(parts):
-        link = _link(part, *parts[:i], *parts[i + 1 :])
-        own = without(part.columns, link)
-        identity = digest(part, own, f"__own{i}_") if len(own) > 1 else cols(own)
-        slim.append(part.select(*cols(link), *identity).distinct())
-    sizes = [
-        _absorb_all(group).agg(total(_WEIGHT).alias(f"size{i}"))
-        for i, group in enumerate(_connected_groups(slim))
-    ]
-    row = sizes[0] if len(sizes) == 1 else side_by_side(sizes)
-    return row.select(reduce(mul, cols(row.columns)).cast(BIG_COUNT).alias("joined_rows"))
-
-
-def _connected_groups(parts: Sequence[DataFrame]) -> list[list[DataFrame]]:
-    groups: list[list[DataFrame]] = []
-    for part in parts:
-        touched = [member for group in groups if _link(part, *group) for member in group]
-        groups = [group for group in groups if not _link(part, *group)] + [[*touched, part]]
-    return groups
-
-
-def _weight(part: DataFrame) -> Column:
-    """How many rows of the join each row stands for so far."""
-    return F.col(_WEIGHT) if _WEIGHT in part.columns else F.lit(1)
-
-
-def _summed(part: DataFrame, onto: Columns, name: str) -> DataFrame:
-    return part.groupBy(*cols(onto)).agg(F.sum(_weight(part)).cast(BIG_COUNT).alias(name))
-
-
-def _weighted_by(
-    host: DataFrame, part: DataFrame, link: Columns, keys_from: DataFrame | None = None
-) -> DataFrame:
-    matched = lookup(host, _summed(part, link, "__factor"), link, "inner", keys_from)
-    return matched.withColumn(_WEIGHT, _weight(host) * F.col("__factor")).drop("__factor")
-
-
-def _absorb_all(parts: list[DataFrame]) -> DataFrame:
-    """Reduce connected parts to one table whose weights add up to the size of their join."""
-    while len(parts) > 1:
-        links = [_link(part, *parts[:i], *parts[i + 1 :]) for i, part in enumerate(parts)]
-        for leaf, host in permutations(range(len(parts)), 2):
-            if not without(links[leaf], links[host]):
-                break
-        else:
-            return _weighted_cycle(parts, links)
-        if set(links[leaf]) == set(links[host]):
-            merged = _product_per_value(parts[leaf], parts[host], links[leaf])
-        else:
-            merged = _weighted_by(parts[host], parts[leaf], links[leaf])
-        parts = [merged, *[part for i, part in enumerate(parts) if i not in (leaf, host)]]
-    return parts[0].withColumn(_WEIGHT, _weight(parts[0]).cast(BIG_COUNT))
-
-
-def _product_per_value(left: DataFrame, right: DataFrame, link: Columns) -> DataFrame:
-    both = union_all(
-        part.select(*cols(link), _weight(part).alias(side))
-        for part, side in ((left, "__left"), (right, "__right"))
-    )
-    product = total("__left").cast(BIG_COUNT) * total("__right")
-    return both.groupBy(*cols(link)).agg(product.alias(_WEIGHT))
-
-
-def _weighted_cycle(parts: Sequence[DataFrame], links: Sequence[Columns]) -> DataFrame:
-    """Join the parts' shared columns, then weight each row by what else the parts hold for it."""
-    skeletons, weighty = [], []
-    for part, link in zip(parts, links):
-        if without(part.columns, link):
-            weighty.append((part, link))
-            part = project_distinct(part, link)
-        skeletons.append(part)
-    rows = cycle = natural_join(skeletons)
-    for part, link in weighty:
-        rows = _weighted_by(rows, part, link, keys_from=cycle)
-    return rows.withColumn(_WEIGHT, _weight(rows).cast(BIG_COUNT))
-
-
-def _require_cover(df: DataFrame, components: Sequence[Sequence[str]]) -> None:
-    require_columns(df, *components)
-    lost = without(df.columns, [name for component in components for name in component])
-    if lost:
-        raise ValueError(f"the parts leave out the columns {list(lost)}")
-
-
-def check_lossless(df: DataFrame, parts: Sequence[ColumnNames | DataFrame]) -> DataFrame:
-    """One row that tells whether the natural join of ``parts`` gives the rows of ``df`` back.
-
-    A part is a list of columns, standing for that projection of ``df``, or a table of its own.
-    Parts that no column connects are never ``lossless``, though their join is counted.
-    """
-    tables = [part for part in parts if isinstance(part, DataFrame)]
-    projections = [names(part) for part in parts if not isinstance(part, DataFrame)]
-    _require_cover(df, [*projections, *[table.columns for table in tables]])
-    pieces = [*[df.select(*cols(columns)) for columns in projections], *tables]
-
-    # A row is in the join if every part has its share of it, which projections always do.
-    rows = df.select(*cols(_link(df, *tables)), *digest(df, df.columns)).distinct()
-    flags = [f"__found{i}" for i in range(len(tables))]
-    for table, flag in zip(tables, flags):
-        present = table.distinct().withColumn(flag, F.lit(True))
-        rows = lookup(rows, present, table.columns, keys_from=df)
-    missing = F.count_if(has_null(flags))
-    counts = rows.agg(F.count("*").alias("n_rows"), missing.alias("missing_rows"))
-    spurious = (F.col("joined_rows") - (F.col("n_rows") - F.col("missing_rows"))).cast(BIG_COUNT)
-    connected = F.lit(len(_connected_groups(pieces)) == 1)
-    return side_by_side([counts, join_size(pieces)]).select(
-        "n_rows",
-        "joined_rows",
-        "missing_rows",
-        spurious.alias("spurious_rows"),
-        (connected & (F.col("missing_rows") == 0) & (spurious == 0)).alias("lossless"),
-    )
-
-
-def spurious_rows(df: DataFrame, components: Sequence[ColumnNames]) -> DataFrame:
-    """The rows that splitting ``df`` into ``components`` and joining them again would invent."""
-    first, *others = [project_distinct(df, component) for component in components]
-    _require_cover(df, [part.columns for part in (first, *others)])
-    joined = natural_join([spread(first), *others])
-    return null_safe_join(joined, df.distinct(), df.columns, "left_anti").select(*cols(df.columns))
-
-
-def check_independence(df: DataFrame, subsets: Sequence[ColumnNames] | None = None) -> DataFrame:
-    """Per subset of columns, whether the table is every pairing of its values with the rest's.
-
-    Three distinct counts decide it, so no pairing is built. By default every way to divide the
-    columns in two is tested, named by the side that has the first column.
-    """
-    if subsets is None:
-        first, *rest = df.columns
-        subsets = [(first, *more) for n in range(len(rest)) for more in combinations(rest, n)]
-    subsets = [names(subset) for subset in subsets]
-    counts = distinct_counts(
-        df,
-        n_left=subsets,
-        n_right=[without(df.columns, subset) for subset in subsets],
-        n_rows=[df.columns] * len(subsets),
-    )
-    pairings = F.col("n_left").cast(BIG_COUNT) * F.col("n_right")
-    return counts.select(
-        pick([label(subset) for subset in subsets], RULE).alias("column_list"),
-        "n_left",
-        "n_right",
-        "n_rows",
-        (pairings == F.col("n_rows")).alias("independent"),
-    )
-
-
-def compare_relations(
-    a: DataFrame, b: DataFrame, sides: tuple[str, str] = ("left", "right")
-) -> DataFrame:
-    """The distinct rows that only one table has, with its name as ``side``. One shuffle, no join.
-
-    Columns are matched by name. The result is empty exactly if the tables are equal as sets.
-    """
-    if set(a.columns) != set(b.columns):
-        raise ValueError(f"the tables have different columns: {a.columns} and {b.columns}")
-    both = a.withColumn("__side", F.lit(1)).unionByName(b.withColumn("__side", F.lit(2)))
-    return (
-        both.groupBy(*cols(a.columns))
-        .agg(F.bit_or("__side").alias("__side"))
-        .where(F.col("__side") != 3)
-        .select(pick(sides, F.col("__side") - 1).alias("side"), *cols(a.columns))
-    )

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from unwide.functions.columns import BIG_COUNT, cols, has_null, require_columns
 from unwide.model import MVD, Split, among, label, names, without
+from unwide.operators.compare import spurious_rows
 from unwide.operators.components import linked_groups
-from unwide.operators.joins import spurious_rows
 from unwide.operators.project import project_distinct
 from unwide.operators.skew import many_to_many, null_safe_join
 from unwide.operators.stacking import RULE, per_rule, stack_digests

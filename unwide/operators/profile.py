@@ -12,9 +12,17 @@ from pyspark.sql import types as T
 from unwide.functions import columns as C
 from unwide.functions import values as V
 from unwide.functions.sql_types import VARCHAR_LENGTH, byte_size, sql_type
+from unwide.inference import by_determinant
 from unwide.model import FD, ColumnNames, label, names
 from unwide.operators.stacking import RULE, labeled_union, per_rule, stack_values
-from unwide.plans.inference import by_determinant
+
+_SPARK_TYPES = {
+    "INT": "int",
+    "BIGINT": "bigint",
+    "FLOAT": "double",
+    "DATE": "date",
+    "DATETIME": "timestamp_ntz",
+}
 
 
 def profile_types(df: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
@@ -51,6 +59,20 @@ def profile_types(df: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     return report.select("column_name", chosen.alias("sql_type"), "max_length", "n_nulls")
 
 
+def cast_to_profiled_types(df: DataFrame) -> DataFrame:
+    """Convert the text columns to the types that ``profile_types`` finds. FLOAT becomes double."""
+    text = C.columns_of_type(df, T.StringType)
+    profiled = profile_types(df.select(*C.cols(text))).collect() if text else []
+
+    def converted(value: Column, kind: str) -> Column:
+        as_written = value.try_cast(_SPARK_TYPES[kind])
+        return F.coalesce(V.month_day_year(value), as_written) if kind == "DATE" else as_written
+
+    return df.withColumns(
+        {name: converted(C.col(name), kind) for name, kind, *_ in profiled if kind in _SPARK_TYPES}
+    )
+
+
 def measure_redundancy(df: DataFrame, fds: Sequence[FD]) -> DataFrame:
     """Per dependency, the bytes that moving its dependents to their own table would save.
 

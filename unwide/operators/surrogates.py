@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unwide.functions.columns import col, cols, has_null, largest, require_columns
-from unwide.model import ColumnNames, ForeignKey, Relation, names
+from unwide.model import ColumnNames, ForeignKey, Relation, names, table_names
 from unwide.operators.project import project_distinct
 from unwide.operators.skew import lookup
-from unwide.plans.design import table_names
 from unwide.runtime import checkpointed
 
 # monotonically_increasing_id() keeps a row's place in its partition in this many low bits.

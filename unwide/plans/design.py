@@ -6,12 +6,11 @@ key names and keys the remaining table, but no split relies on it: a broken key
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
-from unwide.model import FD, JD, MVD, Columns, ForeignKey, Relation, among, without
-from unwide.plans import inference
+from unwide import inference
+from unwide.model import FD, JD, MVD, Columns, ForeignKey, Relation, among, table_names, without
 from unwide.plans.evidence import Evidence
 
 
@@ -160,17 +159,6 @@ def without_contained(tables: Sequence[Shape]) -> list[Shape]:
     return [t for t in distinct if not any(o is not t and o.has(t.columns) for o in distinct)]
 
 
-def table_names(keys: Iterable[Columns]) -> list[str]:
-    """Name each table ``<key columns>_table``, numbering those that would share a name."""
-    seen: Counter[str] = Counter()
-    named = []
-    for key in keys:
-        name = "_".join(key) + "_table"
-        seen[name] += 1
-        named.append(name if seen[name] == 1 else f"{name}_{seen[name]}")
-    return named
-
-
 def build_tables(source: Evidence, shapes: Sequence[Shape]) -> dict[str, Relation]:
     """The distinct rows of each shape. A table that has another's whole key points at it."""
     named = list(zip(table_names(shape.key for shape in shapes), shapes))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unwide.functions.columns import BIG_COUNT, cols, require_columns
+from unwide.inference import by_determinant
 from unwide.model import (
     FD,
     JD,
@@ -24,12 +25,12 @@ from unwide.model import (
     among,
     apply_policy,
     names,
+    table_names,
 )
 from unwide.operators.project import project_distinct
 from unwide.operators.skew import lookup
 from unwide.plans import design
 from unwide.plans.evidence import Evidence
-from unwide.plans.inference import by_determinant
 from unwide.runtime import staged
 
 EXCEPTIONS_TABLE = "exceptions_table"
@@ -114,7 +115,7 @@ def extract_entities(df: DataFrame, fds: Sequence[FD], fk_suffix: str = "_fk") -
     A dependent that is itself a determinant gets ``fk_suffix`` and a foreign key to that table.
     """
     entities = by_determinant(fds)
-    table_of = dict(zip([fd.lhs for fd in entities], design.table_names(fd.lhs for fd in entities)))
+    table_of = dict(zip([fd.lhs for fd in entities], table_names(fd.lhs for fd in entities)))
     tables = {}
     for fd in entities:
         renamed = {name: name + fk_suffix for name in fd.dependents if (name,) in table_of}

@@ -1 +1 @@
-"""Runs that combine operators with storage, and can be started again after a stop."""
+"""Whole runs that combine operators with files. Those that store can be resumed after a stop."""

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from unwide.functions.digests import digest
 from unwide.model import Declarations, Decomposition, NormalForm, VerificationFailed
 from unwide.operators.checks import highest_normal_form
+from unwide.operators.compare import compare_relations
 from unwide.operators.flatten import multivalued_columns
 from unwide.operators.foreign_keys import check_foreign_keys
-from unwide.operators.joins import compare_relations, join_size, natural_join
-from unwide.operators.normalize import normalize
+from unwide.operators.join_counts import join_size
+from unwide.operators.joins import natural_join
 from unwide.operators.stacking import union_all
+from unwide.plans.normalize import normalize
 from unwide.runtime import spread, staged, together
 from unwide.sources.csv import CsvLayout
 from unwide.sources.ddl import create_schema

@@ -98,8 +98,9 @@ class KeyRegister:
 
     def extend(self, arrivals: DataFrame, order_by: ColumnNames) -> None:
         """Give the next numbers to the values in ``arrivals`` that have none yet."""
-        stored = self.read().drop("is_new")
-        self._append(new_surrogate_keys(stored, arrivals, order_by), is_new=True)
+        added = new_surrogate_keys(self.read().drop("is_new"), arrivals, order_by)
+        if not added.isEmpty():
+            self._append(added, is_new=True)
 
     def read(self) -> DataFrame:
         """All the keys given so far."""
