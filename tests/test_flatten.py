@@ -61,11 +61,10 @@ def test_stringify_leaves_other_columns_and_nulls_alone_by_default(table):
     assert bag(unwide.stringify(df, "a")) == bag([("-1", 2), (None, 3)])
 
 
-def test_a_large_value_set_can_be_dealt_over_several_rows(table):
-    df = table("k int, v int", [(1, v or None) for v in range(200)] * 2 + [(2, 5)])
-    parts = unwide.value_sets(df, "k", "v", values_per_row=20).collect()
-    assert max(row.n_values for row in parts) <= 40
-    assert bag([(row.k, v) for row in parts for v in row.value_set]) == bag(df.distinct())
+def test_a_large_value_set_can_be_cut_into_ordered_parts(table, as_if_large):
+    df = table("k int, v int", [(1, v or None) for v in range(7)] * 2 + [(None, 5)])
+    parts = [(1, 1, [None, 1, 2], 3), (1, 2, [3, 4, 5], 3), (1, 3, [6], 1), (None, 1, [5], 1)]
+    assert bag(unwide.value_sets(df, "k", "v", values_per_row=3)) == bag(parts)
 
 
 def test_types_must_fit_every_value_in_full(table):

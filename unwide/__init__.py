@@ -66,14 +66,14 @@ from unwide.operators.history import value_history
 from unwide.operators.join_counts import join_size
 from unwide.operators.joins import natural_join
 from unwide.operators.keys import check_superkey, check_superkeys, latest_per_key
-from unwide.operators.mvds import complete_under_mvds, mvd_missing_rows, validate_mvds
+from unwide.operators.mvds import complete_under_mvds, mvd_missing_rows, validate_mvds, value_sets
 from unwide.operators.profile import (
     cast_to_profiled_types,
     classify_relationships,
     measure_redundancy,
     profile_types,
 )
-from unwide.operators.project import project_distinct, sample_whole_groups, stringify, value_sets
+from unwide.operators.project import project_distinct, sample_whole_groups, stringify
 from unwide.operators.repair import fill_nulls, repair_by_majority, unify_aliases
 from unwide.operators.surrogates import add_surrogate_key, junction_table
 from unwide.plans.normalize import normalize, to_2nf, to_3nf, to_4nf, to_5nf, to_bcnf

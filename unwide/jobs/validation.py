@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from unwide.jobs import registrar
 from unwide.jobs.registrar import ONE_BUILDING, ONE_MAJOR, ONE_PROFESSOR, load, load_all
 from unwide.model import FD, MVD
-from unwide.operators import fds, keys, mvds, project
+from unwide.operators import fds, keys, mvds
 from unwide.operators.foreign_keys import Link, count_orphans
 from unwide.operators.stacking import labeled_union, union_all
 from unwide.workflows.audit import audit_dependency_lines
@@ -103,7 +103,7 @@ def collect_value_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     enrollments = load(spark, data_dir, "enrollments")
 
     def sets(determinant: str, dependent: str) -> DataFrame:
-        return project.value_sets(enrollments, determinant, dependent).select(
+        return mvds.value_sets(enrollments, determinant, dependent).select(
             F.lit(determinant).alias("determinant"),
             F.lit(dependent).alias("dependent"),
             F.col(determinant).cast("string").alias("determinant_value"),
@@ -114,6 +114,12 @@ def collect_value_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(sets(*mvd.columns) for mvd in registrar.ENROLLMENT_MVDS)
 
 
+def collect_value_sets_in_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List all students of each course, in rows of a hundred, however large the course."""
+    enrollments = load(spark, data_dir, "enrollments")
+    return mvds.value_sets(enrollments, "course", "student_id", values_per_row=100)
+
+
 def list_mvd_missing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the enrollments missing for every professor of a course to teach all its students."""
     attendance = load(spark, data_dir, "enrollments").select(*registrar.ATTENDANCE_COLUMNS)

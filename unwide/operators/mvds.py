@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unwide.functions.columns import BIG_COUNT, cols, has_null, require_columns
-from unwide.model import MVD, Split, among, label, names, without
+from unwide.functions.columns import BIG_COUNT, col, cols, has_null, require_columns
+from unwide.model import MVD, ColumnNames, Split, among, label, names, without
 from unwide.operators.compare import spurious_rows
 from unwide.operators.components import linked_groups
 from unwide.operators.project import project_distinct
-from unwide.operators.skew import many_to_many, null_safe_join
+from unwide.operators.skew import lookup, many_to_many, null_safe_join
 from unwide.operators.stacking import RULE, per_rule, stack_digests
+from unwide.operators.surrogates import add_surrogate_key
 from unwide.runtime import spread, staged
 
 _SIDES = ("n_left", "n_right", "n_rows")
@@ -64,6 +65,30 @@ def validate_mvds(df: DataFrame, mvds: Sequence[MVD]) -> DataFrame:
     ).withColumn("holds", F.col("violating_groups") == 0)
 
 
+def value_sets(
+    df: DataFrame, lhs: ColumnNames, column: str, values_per_row: int | None = None
+) -> DataFrame:
+    """Per ``lhs`` value, the sorted ``value_set`` of ``column``, null first, and its ``n_values``.
+
+    Repeats are removed across the cluster before anything is gathered, so a task holds no more than
+    the row it returns. Where even that is too much, ``values_per_row`` cuts each set into rows of
+    at most that many values, in order, with ``part`` numbering them from 1.
+    """
+    group, value = names(lhs), col(column)
+    pairs = project_distinct(df, [*group, column])
+    if values_per_row is not None:
+        flagged = pairs.withColumn("__known", value.isNotNull())
+        numbered = add_surrogate_key(flagged, [*group, "__known"], "__place")
+        firsts = numbered.groupBy(*cols(group)).agg(F.min("__place").alias("__first"))
+        part = F.expr(f"1 + (__place - __first) div {values_per_row:d}")
+        pairs, group = lookup(numbered, firsts, group).withColumn("part", part), (*group, "part")
+    # Spark drops null elements when it collects, but not structs that hold one.
+    values = F.sort_array(F.collect_list(F.struct(value.alias("value"))))["value"]
+    return pairs.groupBy(*cols(group)).agg(
+        values.alias("value_set"), F.count("*").alias("n_values")
+    )
+
+
 def mvd_missing_rows(df: DataFrame, mvd: MVD) -> DataFrame:
     """The rows that ``df`` lacks for ``mvd`` to hold. ``validate_mvds`` counts them."""
     require_columns(df, mvd.columns)

@@ -1,4 +1,4 @@
-"""Projections: distinct rows, text columns, value sets and samples of whole groups."""
+"""Projections: distinct rows, text columns and samples of whole groups."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from unwide.functions import columns as C
 from unwide.model import ColumnNames, names
-from unwide.operators.skew import lookup
 from unwide.operators.stacking import labeled_union
 
 
@@ -31,29 +30,6 @@ def stringify(
     )
 
 
-def value_sets(
-    df: DataFrame, lhs: ColumnNames, col: str, values_per_row: int | None = None
-) -> DataFrame:
-    """Per ``lhs`` value, the sorted ``value_set`` of ``col``, null first, and its ``n_values``.
-
-    Repeats are removed across the cluster before anything is gathered, so a task holds no more than
-    the row it returns. Where even that is too much, ``values_per_row`` deals a large set over
-    several rows of about that many values, numbered by ``part``.
-    """
-    group = names(lhs)
-    pairs = project_distinct(df, [*group, col])
-    if values_per_row is not None:
-        n_parts = F.ceil(F.count("*") / values_per_row).alias("__parts")
-        pairs = lookup(pairs, pairs.groupBy(*C.cols(group)).agg(n_parts), group)
-        pairs = pairs.withColumn("part", F.pmod(F.xxhash64(C.col(col)), "__parts"))
-        group += ("part",)
-    # Spark drops null elements when it collects, but not structs that hold one.
-    values = F.sort_array(F.collect_list(F.struct(C.col(col).alias("value"))))["value"]
-    return pairs.groupBy(*C.cols(group)).agg(
-        values.alias("value_set"), F.count("*").alias("n_values")
-    )
-
-
 def sample_whole_groups(
     df: DataFrame, by: ColumnNames, fraction: float, seed: int = 0
 ) -> DataFrame:

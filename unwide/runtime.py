@@ -74,7 +74,8 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
     df.persist()
     try:
         df.count()
-        yield df
+        # A new plan sees the cache's measured size, whatever was estimated for the old one.
+        yield df.select("*")
     finally:
         df.unpersist()
 

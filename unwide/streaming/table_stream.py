@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from unwide.runtime import cached, together
+from unwide.runtime import cached, estimated_bytes, shuffle_width, together
 from unwide.sources.batch_table import BatchTable, Keyed, Transform
 
+# Spark doesn't merge small partitions in a stateful stream, so each would become a file of its own.
+_BYTES_PER_FILE = 4 * 1024 * 1024
+
 
 def read_arriving(
     spark: SparkSession, path: str, schema: StructType | str, max_bytes: int | None = None
@@ -73,7 +76,11 @@ class TableStream:
             for transform, feeds in self._steps:
                 # Caching updates Spark's state exactly once, even if every table skips the batch.
                 batch = caches.enter_context(cached(transform(batch)))
-                appends = [partial(table.append, rows(batch), number) for table, rows in feeds]
+                n_files = _files_for(batch)
+                appends = [
+                    partial(table.append, rows(batch.coalesce(n_files)).coalesce(n_files), number)
+                    for table, rows in feeds
+                ]
                 together(batch.sparkSession, *appends)
 
     def start(self, **trigger) -> StreamingQuery:
@@ -92,5 +99,9 @@ class TableStream:
         return self.tables[name].read()
 
 
+def _files_for(batch: DataFrame) -> int:
+    return min(1 + estimated_bytes(batch) // _BYTES_PER_FILE, shuffle_width(batch.sparkSession))
+
+
 def _unchanged(batch: DataFrame) -> DataFrame:
     return batch
