@@ -1,5 +1,6 @@
 """Each stream, fed in pieces and crashed on the way, must end as if it had seen all at once."""
 
+import os
 import random
 
 import duckdb
@@ -68,6 +69,8 @@ def test_batches_redelivery_and_crashes_change_no_result(spark, small_tables, tm
     for i, (rows, crash) in enumerate(zip(deliveries(name, whole.to_pylist()), crashes)):
         delivery = pyarrow.Table.from_pylist(rows, whole.schema)
         pyarrow.parquet.write_table(delivery, inbox / f"{i}.parquet")
+        a_year_older_than_the_last = 1_700_000_000 - i * 365 * 24 * 3600
+        os.utime(inbox / f"{i}.parquet", (a_year_older_than_the_last,) * 2)
         if crash:
             with pytest.MonkeyPatch.context() as patch:
                 crash(patch)

@@ -23,7 +23,8 @@ def read_arriving(
 
     A batch takes all the files that have arrived, or as many as fit in ``max_bytes``, at least one.
     """
-    reader = spark.readStream.schema(schema)
+    # By default Spark silently skips a file that is a week older than the newest it has seen.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_bytes)
     # Spark streams from a single file only if it is named by a pattern.
