@@ -37,5 +37,8 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def plain_sql(job_name: str) -> str:
-    """The DuckDB statement of what a job returns, over views named like the tables."""
+    """The DuckDB statement of what a job returns, over views named like the tables.
+
+    The statements write ``count(DISTINCT [x])`` where null must count as a value.
+    """
     return (files(__package__) / "sql" / f"{job_name}.sql").read_text(encoding="utf-8")

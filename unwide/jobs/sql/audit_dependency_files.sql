@@ -1,8 +1,12 @@
+-- Give every line of the owners' dependency files a verdict.
+-- A row is held as a list of cells, so that one statement can try many sets of columns.
 WITH headers(relation_name, header) AS (VALUES
-    ('enrollments', ['student_id', 'first_name', 'last_name', 'course', 'professor', 'professor_email',
+    ('enrollments',
+        ['student_id', 'first_name', 'last_name', 'course', 'professor', 'professor_email',
         'course_start', 'course_end', 'classroom', 'building', 'major', 'grade',
         'remarks', 'recorded_at']),
-    ('faculty', ['staff_id', 'professor', 'professor_email', 'dept', 'college', 'dean', 'hired_on']),
+    ('faculty',
+        ['staff_id', 'professor', 'professor_email', 'dept', 'college', 'dean', 'hired_on']),
     ('tutoring', ['student_id', 'subject', 'tutor', 'weekly_minutes', 'tutor_office', 'division']),
     ('teaching_plans', ['course', 'professor', 'classroom', 'textbook']),
     ('teaching_rights', ['professor', 'course', 'campus'])
@@ -33,7 +37,8 @@ WITH headers(relation_name, header) AS (VALUES
 ), sides AS (
     SELECT line_id, relation_name, line_text, header,
         [[regexp_replace(x, '^[\s\v\x{85}\p{Z}]+|[\s\v\x{85}\p{Z}]+$', '', 'g')
-            FOR x IN string_split(side, ',')] FOR side IN string_split_regex(line_text, '->>?')] AS s
+            FOR x IN string_split(side, ',')] FOR side IN string_split_regex(line_text,
+                '->>?')] AS s
     FROM dependency_lines LEFT JOIN headers USING (relation_name)
 ), claims AS (
     SELECT line_id, relation_name, header,

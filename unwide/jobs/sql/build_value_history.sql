@@ -1,3 +1,4 @@
+-- Turn the major recorded with each enrollment into periods per student.
 WITH instants AS (
     SELECT student_id, recorded_at, max(major) AS major FROM enrollments
     WHERE student_id IS NOT NULL AND major IS NOT NULL AND recorded_at IS NOT NULL

@@ -1,6 +1,8 @@
+-- Find the nested, listed and mixed-type columns of the profiles and the catalog.
 WITH kinds AS (
     SELECT CASE WHEN json_valid(aid_json)
-        THEN regexp_replace(nullif(json_type(aid_json), 'NULL'), 'U?BIGINT|DOUBLE', 'NUMBER') END AS kind
+        THEN regexp_replace(nullif(json_type(aid_json), 'NULL'), 'U?BIGINT|DOUBLE', 'NUMBER')
+            END AS kind
     FROM student_profiles
 ), profiles AS (
     SELECT 0::BIGINT AS student_id, count(address) AS address, count(clubs) AS clubs,

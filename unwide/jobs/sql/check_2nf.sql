@@ -1,5 +1,8 @@
+-- Find the columns of enrollments and tutoring that depend on only a piece of a key.
+-- A row is held as a list of cells, so that one statement can try many sets of columns.
 WITH headers(relation_name, header) AS (VALUES
-    ('enrollments', ['student_id', 'first_name', 'last_name', 'course', 'professor', 'professor_email',
+    ('enrollments',
+        ['student_id', 'first_name', 'last_name', 'course', 'professor', 'professor_email',
         'course_start', 'course_end', 'classroom']),
     ('tutoring', ['student_id', 'subject', 'tutor', 'weekly_minutes', 'tutor_office', 'division'])
 ), judged(relation_name, cells) AS (
@@ -24,7 +27,8 @@ WITH headers(relation_name, header) AS (VALUES
     ('tutoring', 'tutor', 'division')
 ), projected AS (
     SELECT rules.*,
-        list_select(cells, [list_position(header, x) FOR x IN string_split(determinant, ',')]) AS lhs,
+        list_select(cells, [list_position(header, x) FOR x IN string_split(determinant,
+            ',')]) AS lhs,
         cells[list_position(header, dependent)] AS rhs
     FROM rules JOIN headers USING (relation_name) JOIN judged USING (relation_name)
 )

@@ -1,3 +1,4 @@
+-- Test planned and observed teaching for facts that vary independently.
 WITH judged(table_name, cells) AS (
     SELECT 'planned', [course, professor, classroom, textbook] FROM teaching_plans
     UNION SELECT 'staffing', [course, professor] FROM teaching_plans

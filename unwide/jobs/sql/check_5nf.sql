@@ -1,3 +1,4 @@
+-- Test one three-way split of each of four tables.
 WITH rights AS (
     SELECT DISTINCT * FROM teaching_rights
 ), teaching AS (

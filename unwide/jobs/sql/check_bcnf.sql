@@ -1,3 +1,5 @@
+-- Test tutoring and three proposed pieces of it for Boyce-Codd form.
+-- A row is held as a list of cells, so that one statement can try many sets of columns.
 WITH headers(relation_name, header) AS (VALUES
     ('tutoring', ['student_id', 'subject', 'tutor', 'weekly_minutes', 'tutor_office', 'division'])
 ), judged(relation_name, cells) AS (

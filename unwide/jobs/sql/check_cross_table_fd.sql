@@ -1,3 +1,4 @@
+-- List the courses whose professors belong to more than one department.
 SELECT course, count(DISTINCT [e.professor]) AS n_professors,
     list(DISTINCT dept ORDER BY dept NULLS FIRST) AS depts
 FROM (SELECT DISTINCT course, professor FROM enrollments) e

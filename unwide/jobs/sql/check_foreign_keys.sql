@@ -1,3 +1,4 @@
+-- Count the orphans of the five declared links between the registrar's tables.
 WITH children(link, v) AS (
     SELECT 'student', [student_id::VARCHAR] FROM enrollments
     UNION ALL SELECT 'course', [course] FROM enrollments

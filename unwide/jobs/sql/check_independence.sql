@@ -1,3 +1,5 @@
+-- Test whether plans, rights, or majors with grades are just every pairing of two parts.
+-- A row is held as a list of cells, so that one statement can try many sets of columns.
 WITH headers(relation_name, header) AS (VALUES
     ('teaching_plans', ['course', 'professor', 'classroom', 'textbook']),
     ('teaching_rights', ['professor', 'course', 'campus']),

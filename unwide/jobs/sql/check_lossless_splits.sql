@@ -1,3 +1,5 @@
+-- Count the rows that five proposed splits of enrollments would lose or invent.
+-- A row is held as a list of cells, so that one statement can try many sets of columns.
 WITH judged AS (
     SELECT DISTINCT [student_id::VARCHAR, first_name, last_name, course, professor, professor_email,
         course_start::VARCHAR, course_end::VARCHAR, classroom] AS cells

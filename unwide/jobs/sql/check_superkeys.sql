@@ -1,3 +1,4 @@
+-- Test whether proposed column sets identify the rows of three tables.
 WITH sizes(relation_name, column_list, n) AS (
     SELECT 'enrollments', 'student_id', count(*)
     FROM enrollments GROUP BY student_id

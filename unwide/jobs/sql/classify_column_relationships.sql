@@ -1,5 +1,7 @@
+-- Classify every pair of enrollment columns as one-to-one, one-to-many or many-to-many.
 WITH headers(relation_name, header) AS (VALUES
-    ('enrollments', ['student_id', 'first_name', 'last_name', 'course', 'professor', 'professor_email',
+    ('enrollments',
+        ['student_id', 'first_name', 'last_name', 'course', 'professor', 'professor_email',
         'course_start', 'course_end', 'classroom', 'building', 'major', 'grade'])
 ), judged(relation_name, cells) AS (
     SELECT DISTINCT 'enrollments',

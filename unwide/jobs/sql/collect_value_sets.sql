@@ -1,3 +1,4 @@
+-- List each course's professors and rooms, and each student's courses and professors.
 WITH pairs(determinant, dependent, determinant_value, v) AS (
     SELECT 'course', 'professor', course, professor FROM enrollments
     UNION SELECT 'course', 'classroom', course, classroom FROM enrollments

@@ -1,3 +1,4 @@
+-- List all students of each course, in rows of a hundred, however large the course.
 WITH numbered AS (
     SELECT *, row_number() OVER (PARTITION BY course ORDER BY student_id NULLS FIRST) - 1 AS place
     FROM (SELECT DISTINCT course, student_id FROM enrollments)

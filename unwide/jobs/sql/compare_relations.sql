@@ -1,3 +1,4 @@
+-- List the teaching that took place unplanned, and the plans that never took place.
 SELECT 'enrollments' AS side, * FROM (
     SELECT course, professor, classroom FROM enrollments
     EXCEPT SELECT course, professor, classroom FROM teaching_plans)

@@ -1,3 +1,4 @@
+-- Add the teaching rows implied if both courses and professors choose their rooms freely.
 WITH RECURSIVE known AS (
     SELECT DISTINCT course, professor, classroom FROM enrollments
     WHERE course IS NOT NULL AND professor IS NOT NULL AND classroom IS NOT NULL

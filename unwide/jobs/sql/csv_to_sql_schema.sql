@@ -1,3 +1,5 @@
+-- Take the raw exports to a stored third-normal-form schema and return its catalog.
+-- A row is held as a list of cells, so that one statement can try many sets of columns.
 WITH lines AS (
     SELECT file_id, line_no, ',' || regexp_replace(line_text, '\r$', '') AS line
     FROM export_lines WHERE line_no <> 1
@@ -35,7 +37,8 @@ WITH lines AS (
     SELECT column_name || '_table' AS table_name, [h.i] AS keyed, [h.i] || list(m.i) AS members
     FROM moved m JOIN header h ON h.i = m.determinant GROUP BY h.i, column_name
     UNION ALL
-    SELECT 'student_id_course_classroom_table', [1, 4, 9], list(i) FROM header ANTI JOIN moved USING (i)
+    SELECT 'student_id_course_classroom_table', [1, 4, 9], list(i)
+        FROM header ANTI JOIN moved USING (i)
 )
 SELECT d.table_name, column_name, list_contains(d.keyed, i) AS in_key, p.table_name AS refers_to,
     (SELECT count(DISTINCT list_select(cells, d.members)) FROM judged) AS n_rows,

@@ -1,3 +1,4 @@
+-- Count the cells with commas in each text column of the catalog and of enrollments.
 WITH cells AS (
     SELECT 'course_listings' AS relation_name, column_name, v
     FROM course_listings UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*)))

@@ -1,6 +1,8 @@
+-- Propose foreign keys between five tables from the values of their text and id columns.
 WITH text_cells AS (
     SELECT 'enrollments' AS owner, * FROM (
-        UNPIVOT (SELECT * EXCLUDE (student_id, course_start, course_end, recorded_at) FROM enrollments)
+        UNPIVOT (SELECT * EXCLUDE (student_id, course_start, course_end, recorded_at)
+            FROM enrollments)
         ON COLUMNS(*) INTO NAME column_name VALUE v)
     UNION ALL
     SELECT 'tutoring' AS owner, * FROM (

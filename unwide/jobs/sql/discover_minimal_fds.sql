@@ -1,3 +1,5 @@
+-- Find the dependencies that hold in enrollments, and write them as a dependency file.
+-- A row is held as a list of cells, so that one statement can try many sets of columns.
 WITH headers AS (
     SELECT ['student_id', 'first_name', 'last_name', 'course', 'professor', 'professor_email',
         'course_start', 'course_end', 'classroom', 'building', 'major', 'grade'] AS header
@@ -32,7 +34,8 @@ WITH headers AS (
         + if(min(c10) = max(c10), 512, 0)
         + if(min(c11) = max(c11), 1024, 0)
         + if(min(c12) = max(c12), 2048, 0) AS constant
-    FROM subsets, (SELECT *, [c1, c2, c3, c4, c5, c6, c7, c8, c9, c10, c11, c12] AS cells FROM coded)
+    FROM subsets, (SELECT *, [c1, c2, c3, c4, c5, c6, c7, c8, c9, c10, c11, c12] AS cells
+        FROM coded)
     GROUP BY mask, cells[positions[1]], cells[positions[2]], cells[positions[3]]
 ), holding AS (
     SELECT mask, i, n_groups

@@ -1,3 +1,5 @@
+-- Find the dependencies that at most one in twenty enrollments breaks.
+-- A row is held as a list of cells, so that one statement can try many sets of columns.
 WITH headers(relation_name, header) AS (VALUES
     ('enrollments', ['student_id', 'course', 'professor', 'course_start', 'classroom', 'building',
         'major', 'grade'])
@@ -18,7 +20,8 @@ WITH headers(relation_name, header) AS (VALUES
     GROUP BY mask, column_list, i, lhs, cells[i]
 ), nearly AS (
     SELECT mask, column_list, i, sum(n - commonest)::BIGINT AS rows_to_remove, sum(n) AS n_rows
-    FROM (SELECT mask, column_list, i, lhs, sum(n) AS n, max(n) AS commonest FROM pairs GROUP BY ALL)
+    FROM (SELECT mask, column_list, i, lhs, sum(n) AS n, max(n) AS commonest FROM pairs
+        GROUP BY ALL)
     GROUP BY ALL HAVING 20 * rows_to_remove <= n_rows
 )
 SELECT column_list AS determinant, header[i] AS dependent, rows_to_remove,

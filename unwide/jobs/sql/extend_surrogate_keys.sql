@@ -1,3 +1,4 @@
+-- Number the links in enrollments once, then give the next numbers to those in the feed.
 WITH sightings AS (
     SELECT student_id, course, false AS is_new, NULL AS arrived_at, NULL AS change_id
     FROM enrollments

@@ -1,3 +1,4 @@
+-- Fill the professors and addresses that the change feed leaves out, where they are forced.
 WITH RECURSIVE passes AS (
     SELECT DISTINCT 0 AS pass, change_id, course, professor, professor_email,
         list_count([professor, professor_email]) AS known_at_first, known_at_first AS known

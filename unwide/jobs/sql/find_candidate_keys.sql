@@ -1,8 +1,12 @@
+-- Find the minimal keys of up to three columns in four tables.
+-- A row is held as a list of cells, so that one statement can try many sets of columns.
 WITH headers(relation_name, header) AS (VALUES
-    ('enrollments', ['student_id', 'first_name', 'last_name', 'course', 'professor', 'professor_email',
+    ('enrollments',
+        ['student_id', 'first_name', 'last_name', 'course', 'professor', 'professor_email',
         'course_start', 'course_end', 'classroom']),
     ('tutoring', ['student_id', 'subject', 'tutor', 'weekly_minutes', 'tutor_office', 'division']),
-    ('faculty', ['staff_id', 'professor', 'professor_email', 'dept', 'college', 'dean', 'hired_on']),
+    ('faculty',
+        ['staff_id', 'professor', 'professor_email', 'dept', 'college', 'dean', 'hired_on']),
     ('teaching_rights', ['professor', 'course', 'campus'])
 ), judged(relation_name, cells) AS (
     SELECT DISTINCT 'enrollments',

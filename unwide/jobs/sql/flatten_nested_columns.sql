@@ -1,3 +1,4 @@
+-- Expand each student profile to one row per combination of club, guardian and exam.
 SELECT student_id, address.street, address.city, address.postal_code, club,
     guardian.surname, guardian.kinship, score.key AS exam, score.value AS mark
 FROM student_profiles,

@@ -1,3 +1,4 @@
+-- Show how many flat rows the catalog and the profiles would give, by each row's fanout.
 WITH fanouts AS (
     SELECT 'course_listings' AS relation_name,
         coalesce(len(string_split(professors, ',')), 1)

@@ -1,3 +1,4 @@
+-- List the enrollments of courses with several professors and of rooms in several buildings.
 SELECT 'course -> professor' AS dependency, student_id, course, professor, classroom, building,
     count(*) OVER (PARTITION BY course) AS group_rows,
     count(*) OVER (PARTITION BY course, professor) AS agreeing_rows

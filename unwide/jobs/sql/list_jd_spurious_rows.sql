@@ -1,3 +1,4 @@
+-- List the enrollments that splitting student, course and professor into pairs would invent.
 WITH judged AS (
     SELECT DISTINCT student_id, course, professor FROM enrollments
 ), rejoined AS (

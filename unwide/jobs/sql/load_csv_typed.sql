@@ -1,3 +1,4 @@
+-- Load the good export lines as a typed table, quarantine the rest, and give each a verdict.
 WITH lines AS (
     SELECT file_id, line_no, ',' || regexp_replace(line_text, '\r$', '') AS line
     FROM export_lines WHERE line_no <> 1

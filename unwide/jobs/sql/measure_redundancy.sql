@@ -1,3 +1,4 @@
+-- Measure what moving students, courses, professors and rooms out of enrollments would save.
 WITH entities(determinant, lhs, key_bytes, other_bytes, copies) AS (
     SELECT 'student_id', [student_id::VARCHAR], if(student_id IS NULL, 0, 8),
         strlen(concat(first_name, last_name)), count(*)

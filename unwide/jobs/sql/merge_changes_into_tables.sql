@@ -1,3 +1,4 @@
+-- Load four narrow tables from enrollments, merge the change feed into them and return them.
 WITH records AS (
     SELECT *, 'upsert' AS op FROM enrollments UNION ALL BY NAME SELECT * FROM enrollment_changes
 )

@@ -1,3 +1,4 @@
+-- Join the enrollments that match a plan with their course's title and credits.
 SELECT e.*, title, credits
 FROM (SELECT DISTINCT student_id, course, professor, classroom FROM enrollments) e
 JOIN (SELECT DISTINCT course, professor, classroom FROM teaching_plans) p

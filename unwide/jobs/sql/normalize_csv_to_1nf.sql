@@ -1,3 +1,4 @@
+-- Find the list columns of the raw exports, expand them and return the stored flat table.
 WITH lines AS (
     SELECT file_id, line_no, ',' || regexp_replace(line_text, '\r$', '') AS line
     FROM export_lines WHERE line_no <> 1

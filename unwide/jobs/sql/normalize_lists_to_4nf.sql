@@ -1,3 +1,4 @@
+-- Take the course catalog, with its three comma lists, to fourth normal form in one run.
 WITH flat AS (
     SELECT DISTINCT course, title,
         regexp_replace(p, '^[\s\v\x{85}\p{Z}]+|[\s\v\x{85}\p{Z}]+$', '', 'g') AS professor,
@@ -17,7 +18,8 @@ WITH flat AS (
     SELECT coalesce(bool_and(holds) AND bool_or(repeats), false) AS professors
     FROM (
         SELECT count(*) > 1 AS repeats,
-            count(DISTINCT [professor]) * count(DISTINCT [title, classroom, textbook]) = count(*) AS holds
+            count(DISTINCT [professor]) * count(DISTINCT [title, classroom, textbook])
+                = count(*) AS holds
         FROM judged GROUP BY course)
 ), remainder AS (
     SELECT DISTINCT judged.* REPLACE (if(professors, NULL, professor) AS professor)
@@ -26,7 +28,8 @@ WITH flat AS (
     SELECT coalesce(bool_and(holds) AND bool_or(repeats), false) AS classrooms
     FROM (
         SELECT count(*) > 1 AS repeats,
-            count(DISTINCT [classroom]) * count(DISTINCT [title, professor, textbook]) = count(*) AS holds
+            count(DISTINCT [classroom]) * count(DISTINCT [title, professor, textbook])
+                = count(*) AS holds
         FROM remainder GROUP BY course)
 )
 SELECT concat('course_', if(professors, '', 'professor_'), if(classrooms, '', 'classroom_'),

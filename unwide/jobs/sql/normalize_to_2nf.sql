@@ -1,3 +1,4 @@
+-- Move out of enrollments what depends on only the student or only the course.
 WITH judged AS (
     SELECT DISTINCT student_id, first_name, last_name, course, professor, professor_email,
         course_start, course_end, classroom

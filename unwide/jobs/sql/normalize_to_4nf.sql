@@ -1,3 +1,4 @@
+-- Separate the professors, rooms and textbooks that a course's plans combine freely.
 WITH judged AS (
     SELECT DISTINCT * FROM teaching_plans
 ), by_professor AS (

@@ -1,3 +1,4 @@
+-- Split teaching rights two ways if that is lossless, else three ways if that is.
 WITH judged AS (
     SELECT DISTINCT * FROM teaching_rights
 ), rejoined AS (

@@ -1,3 +1,4 @@
+-- Split tutoring, whose keys overlap, until every determinant identifies a row.
 WITH judged AS (
     SELECT DISTINCT * FROM tutoring
 ), by_subject AS (

@@ -1,3 +1,4 @@
+-- Choose an SQL type for each column of the all-text course catalog.
 WITH tested AS (
     SELECT column_name, v,
         regexp_full_match(v, '-?(0|[1-9][0-9]*)') AS whole,

@@ -1,3 +1,4 @@
+-- Set aside orphaned plans, then the enrollments and the tutoring that this leaves orphaned.
 WITH plans AS (
     SELECT course, professor, CASE
         WHEN course IS NOT NULL
@@ -12,7 +13,8 @@ WITH plans AS (
             AND NOT EXISTS (FROM student_profiles s WHERE s.student_id = e.student_id)
             THEN 'no_student'
         WHEN course IS NOT NULL AND professor IS NOT NULL AND NOT EXISTS (
-            FROM plans p WHERE p.outcome = 'kept' AND p.course = e.course AND p.professor = e.professor)
+            FROM plans p
+                WHERE p.outcome = 'kept' AND p.course = e.course AND p.professor = e.professor)
             THEN 'no_plan'
         ELSE 'kept' END AS outcome
     FROM enrollments e
@@ -21,7 +23,8 @@ WITH plans AS (
         WHEN tutor IS NOT NULL
             AND NOT EXISTS (FROM faculty f WHERE f.professor = t.tutor) THEN 'no_professor'
         WHEN student_id IS NOT NULL
-            AND NOT EXISTS (FROM enrolled e WHERE e.outcome = 'kept' AND e.student_id = t.student_id)
+            AND NOT EXISTS (FROM enrolled e
+                WHERE e.outcome = 'kept' AND e.student_id = t.student_id)
             THEN 'no_enrollment'
         ELSE 'kept' END AS outcome
     FROM tutoring t

@@ -1,3 +1,4 @@
+-- Put each room in its commonest building, storing the repaired table and a log of changes.
 WITH chosen AS (
     SELECT classroom, building FROM enrollments WHERE building IS NOT NULL
     GROUP BY classroom, building

@@ -1,3 +1,4 @@
+-- Report the highest form of six tables. The stored report also says what blocks the next.
 WITH rights AS (
     SELECT DISTINCT * FROM teaching_rights
 ), rights_rejoined AS (

@@ -1,4 +1,6 @@
-SELECT * EXCLUDE (copies), (sum(copies) OVER pair)::BIGINT AS n_rows, count(*) OVER pair AS n_versions
+-- Keep the latest recording of each student and course, and set the other rows aside.
+SELECT * EXCLUDE (copies), (sum(copies) OVER pair)::BIGINT AS n_rows,
+    count(*) OVER pair AS n_versions
 FROM (SELECT *, count(*) AS copies FROM enrollments GROUP BY ALL)
 WHERE student_id IS NOT NULL AND course IS NOT NULL
 WINDOW pair AS (PARTITION BY student_id, course)

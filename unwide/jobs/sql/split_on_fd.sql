@@ -1,3 +1,4 @@
+-- Move each tutor's office out of tutoring, unless some tutor has two.
 WITH tested AS (
     SELECT count(DISTINCT [tutor]) = count(DISTINCT (tutor, tutor_office)) AS holds FROM tutoring
 )

@@ -1,3 +1,4 @@
+-- Split teaching rights into their three column pairs, unless that would invent rights.
 WITH judged AS (
     SELECT DISTINCT * FROM teaching_rights
 ), rejoined AS (
@@ -13,6 +14,8 @@ WITH judged AS (
 )
 SELECT 'professor_course_campus_table' AS table_name, professor, course, campus
 FROM judged, by_three WHERE NOT three_ways
-UNION SELECT 'professor_course_table', professor, course, NULL FROM judged, by_three WHERE three_ways
+UNION SELECT 'professor_course_table', professor, course, NULL FROM judged, by_three
+    WHERE three_ways
 UNION SELECT 'course_campus_table', NULL, course, campus FROM judged, by_three WHERE three_ways
-UNION SELECT 'professor_campus_table', professor, NULL, campus FROM judged, by_three WHERE three_ways
+UNION SELECT 'professor_campus_table', professor, NULL, campus FROM judged, by_three
+    WHERE three_ways

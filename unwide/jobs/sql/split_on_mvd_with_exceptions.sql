@@ -1,3 +1,4 @@
+-- Part professors from rooms for the courses in which every professor uses every room.
 WITH judged AS (
     SELECT *, count(DISTINCT [professor]) OVER w * count(DISTINCT [classroom]) OVER w
         = count(*) OVER w AS regular

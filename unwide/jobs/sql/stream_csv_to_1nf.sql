@@ -1,3 +1,4 @@
+-- Flatten the CSV exports into a first-normal-form table as they arrive.
 WITH lines AS (
     SELECT file_id, line_no, ',' || regexp_replace(line_text, '\r$', '') AS line
     FROM export_lines WHERE line_no <> 1

@@ -1,3 +1,4 @@
+-- Refuse the upserts that give a professor another address than the first one stored.
 WITH upserts AS (
     SELECT DISTINCT * FROM enrollment_changes WHERE op = 'upsert'
 ), fixed AS (

@@ -1,3 +1,4 @@
+-- Report the surnames, end dates and addresses on which the change feed contradicts itself.
 WITH upserts AS (
     SELECT DISTINCT * FROM enrollment_changes WHERE op = 'upsert'
 ), pairs(dependency, lhs, rhs, changed_at) AS (

@@ -1,3 +1,4 @@
+-- Set aside the upserts with an unknown student, course or professor, and list those values.
 WITH upserts AS (
     SELECT DISTINCT * FROM enrollment_changes WHERE op = 'upsert'
 )

@@ -1,3 +1,4 @@
+-- Keep four narrow tables current from wide changes that come late, twice or out of order.
 SELECT table_name, student_id, first_name, last_name, course, professor, professor_email,
     course_start, course_end, classroom
 FROM (

@@ -1,3 +1,4 @@
+-- Show month by month how many students, courses and rooms came to break their rule.
 WITH pairs(dependency, lhs, rhs, recorded_at) AS (
     SELECT 'classroom -> building', classroom, building, recorded_at FROM enrollments
     UNION ALL
@@ -9,10 +10,12 @@ WITH pairs(dependency, lhs, rhs, recorded_at) AS (
     FROM pairs WHERE recorded_at IS NOT NULL
 ), breaks AS (
     SELECT dependency, list(debut ORDER BY debut)[2] AS broken_in
-    FROM (SELECT dependency, lhs, min(month_start) AS debut FROM dated GROUP BY dependency, lhs, rhs)
+    FROM (SELECT dependency, lhs, min(month_start) AS debut FROM dated
+        GROUP BY dependency, lhs, rhs)
     GROUP BY dependency, lhs
 ), months AS (
-    SELECT dependency, month_start, count(*) AS n_groups, count(*) FILTER (n > 1) AS violating_groups
+    SELECT dependency, month_start, count(*) AS n_groups,
+        count(*) FILTER (n > 1) AS violating_groups
     FROM (SELECT dependency, month_start, lhs, count(*) AS n FROM dated GROUP BY ALL)
     GROUP BY ALL
 )

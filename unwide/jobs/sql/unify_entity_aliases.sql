@@ -1,3 +1,4 @@
+-- Group the spellings of a professor's name that share addresses, across three tables.
 WITH RECURSIVE pairs AS (
     SELECT * FROM (
         SELECT professor, professor_email FROM enrollments
@@ -14,7 +15,8 @@ WITH RECURSIVE pairs AS (
 ), grouped AS (
     SELECT professor, min(other) AS smallest FROM reachable GROUP BY professor
 ), entities AS (
-    SELECT smallest, count(DISTINCT professor) AS n_names, count(DISTINCT professor_email) AS n_emails
+    SELECT smallest, count(DISTINCT professor) AS n_names,
+        count(DISTINCT professor_email) AS n_emails
     FROM pairs JOIN grouped USING (professor) GROUP BY smallest
 )
 SELECT professor, smallest AS canonical_professor, n_names, n_emails

@@ -1,3 +1,4 @@
+-- Measure how badly enrollments breaks each of its declared functional dependencies.
 WITH pairs(determinant, dependent, lhs, n) AS (
     SELECT 'student_id', 'first_name', [student_id::VARCHAR], count(*)
     FROM enrollments GROUP BY student_id, first_name

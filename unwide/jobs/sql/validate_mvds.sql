@@ -1,5 +1,8 @@
+-- Count the rows that a split on each declared multivalued dependency would invent.
+-- A row is held as a list of cells, so that one statement can try many sets of columns.
 WITH headers(relation_name, header) AS (VALUES
-    ('enrollments', ['student_id', 'first_name', 'last_name', 'course', 'professor', 'professor_email',
+    ('enrollments',
+        ['student_id', 'first_name', 'last_name', 'course', 'professor', 'professor_email',
         'course_start', 'course_end', 'classroom']),
     ('teaching_plans', ['course', 'professor', 'classroom', 'textbook'])
 ), judged(relation_name, cells) AS (
