@@ -93,13 +93,3 @@ def hash_between(hashed: Column, low: float, high: float) -> Column:
     """Whether a hash, read as a number from 0 to 1, is at least ``low`` and below ``high``."""
     place = F.shiftrightunsigned(hashed, 64 - _PLACE_BITS)
     return place.between(int(low * 2**_PLACE_BITS), int(high * 2**_PLACE_BITS) - 1)
-
-
-def scatter(df: DataFrame) -> Column:
-    """A hash that deals the rows of ``df`` evenly, whatever their keys.
-
-    The partition number parts copies of one row. Nothing depends on the order of rows, so a task
-    that is run again after an executor is lost deals them the same way.
-    """
-    nested = columns_of_type(df, *NESTED_TYPES, T.VariantType)
-    return F.xxhash64(F.spark_partition_id(), *cols(n for n in df.columns if n not in nested))

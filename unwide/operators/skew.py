@@ -7,10 +7,11 @@ keys count as hot affects the balance of the work, never the result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
-from unwide.functions.columns import all_of, col, cols, fingerprint, scatter
+from unwide.functions.columns import NESTED_TYPES, all_of, col, cols, columns_of_type, fingerprint
 from unwide.model import ColumnNames, Columns, names
 from unwide.runtime import fits_broadcast, shuffle_width
 
@@ -22,6 +23,9 @@ MAX_HOT_KEYS = 10_000
 LOOKUP_SLICE_ROWS = 20_000
 PRODUCT_SLICE_ROWS = 2_000
 
+# Slices reach tasks by hashing, so it takes a few per task to even out, and more would gain little.
+_SLICES_PER_TASK = 4
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: ColumnNames, how: str) -> DataFrame:
     """Join on columns of the same name, matching null with null, and keep the left copy of each."""
@@ -76,27 +80,38 @@ def _salted(
     # Equal values hash alike only in the same type, so both sides use the one they compare in.
     common = dealt.select(*cols(on)).union(copied.select(*cols(on))).schema
     key = fingerprint(col(field.name).cast(field.dataType) for field in common)
-    most_slices = 4 * shuffle_width(dealt.sparkSession)
-    hot = F.broadcast(
-        counted.groupBy(key.alias("__hot"))
-        .agg(F.count("*").alias("__rows"))
-        .where(F.col("__rows") > slice_rows)
-        .orderBy(F.desc("__rows"), "__hot")
-        .limit(MAX_HOT_KEYS)
-        .select(
-            "__hot",
-            F.least(F.ceil(F.col("__rows") / slice_rows), F.lit(most_slices))
-            .cast("int")
-            .alias("__slices"),
-        )
-    )
+    hot = F.broadcast(_hot_keys(counted, key, slice_rows))
     slices = F.coalesce("__slices", F.lit(1))
 
-    def with_salt(side: DataFrame, value) -> DataFrame:
+    def with_salt(side: DataFrame, value: Column) -> DataFrame:
         marked = side.join(hot, key == F.col("__hot"), "left")
         return marked.withColumn(salt, value).drop("__hot", "__slices")
 
     return (
-        with_salt(dealt, F.pmod(scatter(dealt), slices).cast("int")),
+        with_salt(dealt, F.pmod(_scatter(dealt), slices).cast("int")),
         with_salt(copied, F.explode(F.sequence(F.lit(0), slices - 1))),
     )
+
+
+def _hot_keys(df: DataFrame, key: Column, slice_rows: int) -> DataFrame:
+    """The largest keys of more than ``slice_rows`` rows, and into how many slices to deal each."""
+    most_slices = _SLICES_PER_TASK * shuffle_width(df.sparkSession)
+    slices = F.least(F.ceil(F.col("count") / slice_rows), F.lit(most_slices))
+    return (
+        df.groupBy(key.alias("__hot"))
+        .count()
+        .where(F.col("count") > slice_rows)
+        .orderBy(F.desc("count"), "__hot")
+        .limit(MAX_HOT_KEYS)
+        .select("__hot", slices.cast("int").alias("__slices"))
+    )
+
+
+def _scatter(df: DataFrame) -> Column:
+    """A hash that deals the rows of ``df`` evenly, whatever their keys.
+
+    The partition number parts copies of one row. Nothing depends on the order of rows, so a task
+    that is run again after an executor is lost deals them the same way.
+    """
+    nested = columns_of_type(df, *NESTED_TYPES, VariantType)
+    return F.xxhash64(F.spark_partition_id(), *cols(n for n in df.columns if n not in nested))

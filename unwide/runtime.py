@@ -16,8 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from unwide.functions.columns import scatter
-
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 
@@ -109,7 +107,7 @@ def spread(df: DataFrame) -> DataFrame:
     slots = task_slots(df.sparkSession)
     if not SPREAD_FROM_BYTES < estimated_bytes(df) < slots * SPLIT_BYTES:
         return df
-    return df if len(df._jdf.inputFiles()) >= slots else df.repartition(slots, scatter(df))
+    return df if len(df._jdf.inputFiles()) >= slots else df.repartition(slots)
 
 
 def in_parallel(
