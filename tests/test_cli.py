@@ -4,6 +4,7 @@ import pytest
 
 from tests.samples import ENROLLMENT_ROWS
 from unwide.cli import main
+from unwide.sources.dependency_files import read_dependency_files
 
 COLUMNS = "Id,First,Last,Course,Teacher,Email,Start,End,Room"
 
@@ -44,15 +45,24 @@ def test_audit_shows_a_verdict_per_line(export, capsys):
 
 
 def test_highest_form_and_discover_read_plain_csv(spark, tmp_path, capsys):
-    (tmp_path / "in.csv").write_text('id,tags\n1,"a,b"\n2,"a,b"\n')
+    (tmp_path / "in.csv").write_text('id,tags,code\n1,"a,b",7\n2,"a,b",007\n')
     assert main(["highest-form", str(tmp_path), "--key", "id", "--detect-lists"]) == 0
     assert main(["discover", str(tmp_path)]) == 0
     assert capsys.readouterr().out.splitlines() == [
         "Highest normal form of the input: UNF (blocked by: tags)",
-        "id -> tags",
+        "id -> tags, code",
+        "code -> id, tags",
     ]
 
 
+def test_dependency_files_apply_in_the_order_given(spark, tmp_path):
+    paths = [tmp_path / "z.txt", tmp_path / "a.txt"]
+    for path in paths:
+        path.write_text(f"\N{BOM}{path.stem} -> x\n{path.stem} -> y", encoding="utf-8")
+    lines = read_dependency_files(spark, list(map(str, paths)), "t").orderBy("line_id").collect()
+    assert [line.line_text for line in lines] == ["z -> x", "z -> y", "a -> x", "a -> y"]
+
+
 def test_a_job_can_store_its_result(spark, small_tables, tmp_path):
     assert main(["job", "check_superkeys", small_tables, "--output", str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 7

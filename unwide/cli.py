@@ -106,7 +106,7 @@ def _read_input(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.input_format != "csv":
         return spark.read.load(args.input, args.input_format)
     if not args.columns:
-        return read_csv(spark, args.input)
+        return read_csv(spark, args.input, as_text=True)
     layout = CsvLayout(args.columns, args.identifiers)
     parsed = layout.parse(read_lines(spark, args.input))
     rejected = layout.rejected(parsed)

@@ -153,7 +153,7 @@ def check_5nf(df: DataFrame, keys: Sequence[ColumnNames], jds: Sequence[JD] = ()
     require_columns(df, *keys)
     weakest = JD.omitting_each(df.columns) if len(df.columns) > 1 else JD([df.columns] * 2)
 
-    def judge(jd: JD) -> DataFrame:
+    def verdict(jd: JD) -> DataFrame:
         holds, implied = F.col("spurious_rows") == 0, F.lit(inference.implied_by_keys(jd, keys))
         return check_lossless(df, jd.components).select(
             F.lit(str(jd)).alias("components"),
@@ -164,7 +164,7 @@ def check_5nf(df: DataFrame, keys: Sequence[ColumnNames], jds: Sequence[JD] = ()
             (holds & ~implied & (F.col("n_rows") > 1)).alias("violates"),
         )
 
-    return union_all(in_parallel(df.sparkSession, judge, jds or [weakest]))
+    return union_all(in_parallel(df.sparkSession, verdict, jds or [weakest]))
 
 
 def highest_normal_form(

@@ -77,6 +77,7 @@ def to_1nf(df: DataFrame, multivalued: ColumnNames = (), sep: str = ",") -> Data
 
 def flat_key(df: DataFrame, key: ColumnNames, multivalued: ColumnNames = ()) -> Columns:
     """What becomes of ``key`` in ``to_1nf``: it gains every column that comes from a collection."""
+    seeds = names(key) + names(multivalued)
 
     def leaves(name: str, data_type: T.DataType, in_key: bool) -> list[str]:
         if isinstance(data_type, T.ArrayType):
@@ -86,9 +87,8 @@ def flat_key(df: DataFrame, key: ColumnNames, multivalued: ColumnNames = ()) ->
             return leaves(name, entry, True)
         if isinstance(data_type, T.StructType):
             return [n for f in data_type for n in leaves(f"{name}_{f.name}", f.dataType, in_key)]
-        return [name] if in_key else []
+        return [name] if in_key or name in seeds else []
 
-    seeds = names(key) + names(multivalued)
     return tuple(n for f in df.schema for n in leaves(f.name, f.dataType, f.name in seeds))
 
 

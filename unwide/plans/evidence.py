@@ -39,7 +39,8 @@ class Evidence:
 
     def measure(self, column_sets: Iterable[Iterable[str]]) -> None:
         """Count the distinct values of those sets that aren't known yet, all in one job."""
-        if new := [s for s in dict.fromkeys(map(frozenset, column_sets)) if s not in self._counts]:
+        wanted = dict.fromkeys(map(frozenset, column_sets))
+        if new := [columns for columns in wanted if self._known_count(columns) is None]:
             self._counts.update(zip(new, self._count([among(self.columns, s) for s in new])))
 
     def measure_splits(self, splits: Iterable[Split]) -> None:
@@ -47,6 +48,12 @@ class Evidence:
         if new := [split for split in dict.fromkeys(splits) if self._known_excess(split) is None]:
             self._split_excess.update(self._count_spurious(new))
 
+    def _known_count(self, columns: frozenset[str]) -> int | None:
+        # Counts only grow with the columns, so between two sets with equal counts all are equal.
+        known = self._counts.copy().items()
+        inside = {n for other, n in known if other <= columns}
+        return next((n for other, n in known if other >= columns and n in inside), None)
+
     def _known_excess(self, split: Split) -> int | None:
         # A lossless split stays lossless when columns are taken from either side.
         inherited = any(
@@ -61,7 +68,7 @@ class Evidence:
     def count(self, columns: Sequence[str]) -> int:
         """The number of distinct value combinations of ``columns``."""
         self.measure([columns])
-        return self._counts[frozenset(columns)]
+        return self._known_count(frozenset(columns))
 
     def repeats(self, determinant: Columns, table: Columns) -> bool:
         """Whether some ``determinant`` value has several rows in the projection on ``table``."""

@@ -29,15 +29,19 @@ _PADDING = StructField("__padding", StringType())
 
 
 def read_csv(
-    spark: SparkSession, path: str | list[str], schema: StructType | str | None = None
+    spark: SparkSession,
+    path: str | list[str],
+    schema: StructType | str | None = None,
+    as_text: bool = False,
 ) -> DataFrame:
     """Read headed CSV files from any source. Empty fields are null.
 
-    Without ``schema`` the types are inferred, at the cost of a second scan. With it, a file whose
-    header doesn't match fails the job, as does a value that doesn't fit its type.
+    With ``schema``, a file whose header doesn't match fails the job, as does a value that doesn't
+    fit its type. Without it, Spark infers the types in a second scan, and reads ``007`` as 7,
+    unless ``as_text`` keeps every value as it is written.
     """
     reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+    return reader.csv(path, schema=schema, inferSchema=schema is None and not as_text)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

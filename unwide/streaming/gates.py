@@ -49,7 +49,7 @@ def enforce_fd(stream: DataFrame, fd: FD, order_by: ColumnNames, path: str) -> T
         claims = batch.where(checkable).groupBy(*cols(fd.lhs)).agg(earliest.alias("expected"))
         return lookup(claims, gate.read("fixed_values"), fd.lhs, "left_anti")
 
-    def judge(batch: DataFrame) -> DataFrame:
+    def with_verdicts(batch: DataFrame) -> DataFrame:
         differs = checkable & (value != F.col("expected"))
         verdict = F.when(~checkable, "unchecked").when(differs, "rejected").otherwise("accepted")
         return lookup(batch, gate.read("fixed_values"), fd.lhs).select(
@@ -62,7 +62,7 @@ def enforce_fd(stream: DataFrame, fd: FD, order_by: ColumnNames, path: str) -> T
     rejected = F.col("verdict") == "rejected"
     return (
         gate.feed("fixed_values", newly_fixed, schema=fixed_schema)
-        .then(judge)
+        .then(with_verdicts)
         .feed("accepted", lambda judged: judged.where(~rejected).drop("expected"))
         .feed("quarantine", lambda judged: judged.where(rejected))
     )
