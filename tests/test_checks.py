@@ -78,6 +78,13 @@ def test_dependency_counts_match_the_definitions(table, seed):
     assert spurious == [len(wide.rejoined(split).rows) - wide.count("abcde") for split in splits]
 
 
+def test_a_table_may_have_more_columns_than_grouping_sets_allow(spark):
+    details = [f"d{i}" for i in range(80)]
+    df = spark.range(20).selectExpr("id", "id % 5 AS g", *[f"id % 5 AS {name}" for name in details])
+    verdict = unwide.highest_normal_form(df, "id", [FD("g", details)]).first()
+    assert (verdict.n_rows, verdict.highest_form, len(verdict.blocked_by)) == (20, "2NF", 80)
+
+
 def test_detail_lists_the_offending_rows_with_their_copies(table, as_if_large):
     df = table(ABC, [(None, 1, 0)] * 7 + [(None, None, 0), (2, 2, 0)])
     expected = [("a -> b", None, 1, 0, 8, 7)] * 7 + [("a -> b", None, None, 0, 8, 1)]

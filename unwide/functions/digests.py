@@ -2,7 +2,8 @@
 
 Shuffling 16 bytes instead of the values makes counting a wide column set as cheap as a narrow one.
 Among a trillion distinct combinations, the chance that any two share a digest is below 1e-14.
-Rows that are stored or returned are always compared by their values.
+The hash is not cryptographic, so that doesn't cover values crafted to clash. Rows that are stored
+or returned are always compared by their values.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
-from unwide.functions.columns import NESTED_TYPES, col
+from unwide.functions.columns import NESTED_TYPES, col, quoted
 from unwide.functions.text import exact_text
 
 # A digest is two independently seeded 64-bit hashes.
@@ -22,12 +23,13 @@ HALVES = (0, 1)
 
 def cell_hashes(df: DataFrame, columns: Iterable[str], half: int) -> list[Column]:
     """One half of the digest of each single cell. A null has a digest like any other value."""
-    seed = F.lit(half)
 
     def cell_hash(name: str) -> Column:
         data_type = df.schema[name].dataType
-        nested = isinstance(data_type, (*NESTED_TYPES, VariantType))
-        return F.xxhash64(seed, exact_text(col(name), data_type) if nested else col(name))
+        if isinstance(data_type, (*NESTED_TYPES, VariantType)):
+            # Spark's hashes refuse maps, and pass over the nulls inside other nested values.
+            return F.xxhash64(F.lit(half), exact_text(col(name), data_type))
+        return F.expr(f"xxhash64({half}, {quoted(name)})")
 
     return [cell_hash(name) for name in columns]
 

@@ -32,9 +32,9 @@ def is_identifier(text: Column) -> Column:
     return F.coalesce(matches(text, "[0-9]{1,18}"), F.lit(False))
 
 
-def is_whole_number(text: Column, spark_type: str) -> Column:
-    """Whether ``text`` is an integer without leading zeros that fits ``spark_type``."""
-    return matches(text, _WHOLE_NUMBER) & text.try_cast(spark_type).isNotNull()
+def whole_number(text: Column) -> Column:
+    """The bigint that ``text`` writes without leading zeros, or null if it is no such number."""
+    return F.when(matches(text, _WHOLE_NUMBER), text.try_cast("bigint"))
 
 
 def is_decimal_number(text: Column) -> Column:

@@ -36,8 +36,8 @@ def profile_types(df: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     value = F.col(slot)
     other_dates = [F.try_to_timestamp(value, F.lit(f)).isNotNull() for f in date_formats]
     tests = {
-        "INT": V.is_whole_number(value, "int"),
-        "BIGINT": V.is_whole_number(value, "bigint"),
+        "INT": F.coalesce(V.whole_number(value).between(-(2**31), 2**31 - 1), F.lit(False)),
+        "BIGINT": V.whole_number(value).isNotNull(),
         "FLOAT": V.is_decimal_number(value),
         "DATE": C.any_of([V.is_date(value), *other_dates]),
         "DATETIME": V.is_date_time(value),

@@ -24,6 +24,7 @@ from unwide.runtime import spread
 RULE = "__rule"
 
 _SPREAD_FROM_RULES = 8
+_MAX_OUTLIERS = 8
 
 
 class Stacked(NamedTuple):
@@ -46,13 +47,35 @@ def stack_digests(
     through.
     """
     source, used = _needed_columns(df, lhs_sets, rhs_sets, keep)
-    arrays = {f"__half{h}": F.array(*cell_hashes(df, used, h)) for h in HALVES}
+    wide = _outliers([*lhs_sets, *rhs_sets])
+    arrays = [f"__half{half}" for half in HALVES]
+    for half, array in zip(HALVES, arrays):
+        source = source.withColumn(array, F.array(*cell_hashes(df, used, half)))
+        if wide:
+            hashes = [_hash_sql(f"{array}[{used.index(name)}]" for name in each) for each in wide]
+            source = source.withColumn(array, F.expr(f"{array} || array({', '.join(hashes)})"))
 
     def halves(sets: Sequence[Columns]) -> list[str]:
-        return [f"xxhash64({', '.join(['0', *_cells_of_rule(a, used, sets)])})" for a in arrays]
+        narrowed = [[each] if each in wide else each for each in sets]
+        return [_hash_sql(_cells_of_rule(array, [*used, *wide], narrowed)) for array in arrays]
 
     rhs = halves(rhs_sets) if rhs_sets else []
-    return _stack(source, arrays, len(lhs_sets), halves(lhs_sets), rhs, keep)
+    return _stack(source, len(lhs_sets), halves(lhs_sets), rhs, keep)
+
+
+def _outliers(sets: Sequence[Columns]) -> list[Columns]:
+    """The few sets that are wider than all others.
+
+    Every rule looks up as many cells as the widest has. So these are hashed beforehand, once per
+    row, and then looked up like single cells.
+    """
+    widest = sorted(dict.fromkeys(sets), key=len, reverse=True)
+    usual_width = max([2, *map(len, widest[_MAX_OUTLIERS:])])
+    return [columns for columns in widest if len(columns) > usual_width]
+
+
+def _hash_sql(cells: Iterable[str]) -> str:
+    return f"xxhash64({', '.join(['0', *cells])})"
 
 
 def stack_values(
@@ -68,7 +91,7 @@ def stack_values(
     source, used = _needed_columns(df, lhs_sets, rhs_sets, keep)
     texts = F.array(*[exact_text(col(name), df.schema[name].dataType) for name in used])
     lhs, rhs = (_cells_of_rule("__texts", used, sets) for sets in (lhs_sets, rhs_sets))
-    return _stack(source, {"__texts": texts}, len(lhs_sets), lhs, rhs, keep)
+    return _stack(source.withColumn("__texts", texts), len(lhs_sets), lhs, rhs, keep)
 
 
 def _needed_columns(
@@ -81,7 +104,7 @@ def _needed_columns(
     return spread(source) if multiplies else source, used
 
 
-def _cells_of_rule(array: str, used: Columns, sets: Sequence[Columns]) -> list[str]:
+def _cells_of_rule(array: str, used: Sequence, sets: Sequence[Sequence]) -> list[str]:
     """SQL for the first, second, ... cell of the current rule, or null past its last.
 
     The cells are looked up through constant arrays, so the generated code doesn't grow with the
@@ -96,7 +119,6 @@ def _cells_of_rule(array: str, used: Columns, sets: Sequence[Columns]) -> list[s
 
 def _stack(
     source: DataFrame,
-    arrays: Mapping[str, Column],
     n_rules: int,
     lhs_sql: Sequence[str],
     rhs_sql: Sequence[str],
@@ -104,11 +126,8 @@ def _stack(
 ) -> Stacked:
     lhs = {f"__lhs{i}": sql for i, sql in enumerate(lhs_sql)}
     rhs = {f"__rhs{i}": sql for i, sql in enumerate(rhs_sql)}
-    rows = (
-        source.withColumns(dict(arrays))
-        .withColumn(RULE, _each_rule(n_rules))
-        .selectExpr(RULE, *[f"{sql} AS {n}" for n, sql in (lhs | rhs).items()], *map(quoted, keep))
-    )
+    sides = [f"{sql} AS {name}" for name, sql in (lhs | rhs).items()]
+    rows = source.withColumn(RULE, _each_rule(n_rules)).selectExpr(RULE, *sides, *map(quoted, keep))
     return Stacked(rows, list(lhs), list(rhs))
 
 
