@@ -1,5 +1,6 @@
 """What the jobs leave in their output folders, beside the rows that they return."""
 
+import inspect
 import json
 
 import pytest
@@ -8,6 +9,7 @@ from tests.brute_force import bag
 from unwide import TableStore
 from unwide.jobs import all_jobs, registrar
 from unwide.learning.list_cells import ListClassifier
+from unwide.runtime import in_parallel
 from unwide.sources import dependency_files
 
 
@@ -26,6 +28,16 @@ def given(spark, small_tables):
     return lambda name: registrar.load(spark, small_tables, name)
 
 
+def test_running_a_job_again_returns_the_same_and_rewrites_nothing(spark, small_tables, tmp_path):
+    def outcome(name):
+        rows = bag(all_jobs()[name](spark, small_tables, str(tmp_path / name)))
+        return rows, {file: file.stat().st_mtime_ns for file in (tmp_path / name).rglob("part-*")}
+
+    storing = [n for n, job in all_jobs().items() if "out_dir" in inspect.signature(job).parameters]
+    same = in_parallel(spark, lambda name: outcome(name) == outcome(name), storing)
+    assert dict(zip(storing, same)) == dict.fromkeys(storing, True)
+
+
 def test_rejected_lines_are_quarantined_with_their_text(run, stored, given):
     rejected = run("load_csv_typed").where("status != 'ok'").select("file_id", "line_no", "status")
     expected = given("export_lines").join(rejected, ["file_id", "line_no"])

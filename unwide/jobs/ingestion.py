@@ -15,7 +15,8 @@ from unwide.operators.project import stringify
 from unwide.operators.stacking import labeled_union, union_all
 from unwide.runtime import new_folder, spread
 from unwide.sources.csv import OK, STATUS, read_written_csv, write_csv
-from unwide.sources.outputs import write_outputs
+from unwide.sources.files import Folder
+from unwide.sources.outputs import write_once, write_outputs
 from unwide.sources.table_store import TableStore
 from unwide.workflows.normalization import normalize_csv_lines
 
@@ -66,9 +67,9 @@ def load_csv_typed(spark: SparkSession, data_dir: str, out_dir: str = "") -> Dat
 def read_csv_files_back(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Export enrollments as headed CSV files and read them back, which must lose nothing."""
     enrollments = load(spark, data_dir, "enrollments")
-    folder = f"{out_dir or new_folder(spark, 'csv-export')}/enrollments"
-    write_csv(spread(enrollments), folder)
-    return read_written_csv(spark, folder, enrollments.schema)
+    folder = Folder(spark, out_dir or new_folder(spark, "csv-export"))
+    files = write_once(folder, "enrollments", lambda path: write_csv(spread(enrollments), path))
+    return read_written_csv(spark, files, enrollments.schema)
 
 
 def profile_column_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -224,7 +224,7 @@ class Finding:
 
     def __str__(self) -> str:
         unit = "extra value combinations" if self.kind in ("key", "fd") else "spurious rows"
-        verdict = "holds" if self.holds else f"is broken ({self.excess} {unit})"
+        verdict = "holds" if self.holds else f"is broken ({unit}: {self.excess})"
         return f"{self.kind} {self.claim} {verdict}"
 
 
