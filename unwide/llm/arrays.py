@@ -47,6 +47,19 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str, budget: int = SLICE_B
             yield batch[rows]
 
 
+def gathered(batches: Batches, rows: int) -> Iterator[pa.Table]:
+    """Small batches joined into tables of about ``rows`` rows."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= rows:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if size:
+        yield pa.Table.from_batches(held)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the offsets of their starts and of the last end."""
     texts = texts.cast(pa.large_binary())

@@ -9,11 +9,19 @@ from unwide.llm import packing
 from unwide.llm.exact_dedup import exact_duplicates
 from unwide.llm.line_dedup import remove_repeated_chunks
 from unwide.llm.mixing import mix_sources
+from unwide.llm.neighbors import nearest_neighbors
+from unwide.llm.quality import QualityClassifier
 from unwide.llm.simhash import near_duplicates
+from unwide.llm.style_tree import extract_main_text
+from unwide.llm.suffix_dedup import remove_repeated_substrings
+from unwide.llm.tables import keep_documents
 
 # Dealt to the sources in the order of their names, again and again.
 SOURCE_WEIGHTS = (1, 2, 3)
 
+# The embeddings whose id is a multiple of this are the queries of the neighbor search.
+QUERY_STEP = 50
+
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the tables, from the Parquet file or folder ``<table>.parquet``."""
@@ -51,3 +59,36 @@ def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document goes into a reweighted mix as large as the corpus."""
     return mix_sources(load(spark, data_dir, "documents"), SOURCE_WEIGHTS).drop("budget")
+
+
+def find_nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings to each query."""
+    embeddings = load(spark, data_dir, "embeddings")
+    return nearest_neighbors(embeddings, embeddings.where(F.col("vec_id") % QUERY_STEP == 0), k=5)
+
+
+def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of the trusted ones, and whether it passes."""
+    return trusted_classifier(spark, data_dir).classify(load(spark, data_dir, "documents"))
+
+
+def trusted_classifier(spark: SparkSession, data_dir: str) -> QualityClassifier:
+    """A classifier trained on the documents that are labeled as good and not as toxic."""
+    good = load(spark, data_dir, "labels").where("quality = 1 AND toxic IS DISTINCT FROM 1")
+    return QualityClassifier.train(keep_documents(load(spark, data_dir, "documents"), good))
+
+
+def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_main_text(load(spark, data_dir, "pages"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to earlier strings of 100 bytes, and a digest of what is left."""
+    return remove_repeated_substrings(load(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("remaining", 256).alias("kept_sha256"),
+    )

@@ -94,17 +94,23 @@ def total(df: DataFrame, value: Column) -> int:
 
 
 def attach(
-    rows: DataFrame, table: DataFrame, on: str | list[str], how: str, hot_keys: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | list[str],
+    how: str,
+    hot_keys: bool = False,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` with a stored ``table`` that has one row per key, on keys that aren't null.
 
     The table is broadcast if it measures at most ``MAX_BROADCAST_BYTES``. Otherwise both sides are
-    shuffled, and with ``hot_keys`` the keys that many rows share are salted.
+    shuffled, and with ``hot_keys`` the keys that many rows share are salted. Those are counted in
+    ``keys_from``, if there is a table with the same keys that is cheaper to read than ``rows``.
     """
     if total(table, _row_bytes(F.struct("*"), table.schema)) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), on, how)
     if hot_keys:
-        return lookup(rows, table, on, how)
+        return lookup(rows, table, on, how, keys_from)
     # Hashing the table's partitions spares the long rows a sort.
     return rows.join(table.hint("shuffle_hash"), on, how)
 
@@ -123,25 +129,27 @@ def _row_bytes(value: Column, kind: DataType) -> Column:
     return F.coalesce(inner, F.lit(0)) + 8
 
 
-def keep_documents(docs: DataFrame, chosen: DataFrame, once: bool = False) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose ``doc_id`` is in ``chosen``.
-
-    With ``once``, only one of the rows that share an id stays: the one with the greatest text.
-    """
+def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``doc_id`` is in ``chosen``."""
     ids = stored(chosen.select("doc_id").distinct())
-    kept = attach(docs, ids, "doc_id", "left_semi")
-    if once:
-        repeated = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
-        if not repeated.isEmpty():
-            place = _unused_name(docs)
-            by_text = Window.partitionBy("doc_id").orderBy(F.desc("text"))
-            firsts = (
-                attach(kept, repeated, "doc_id", "left_semi")
-                .withColumn(place, F.row_number().over(by_text))
-                .where(F.col(place) == 1)
-            )
-            kept = attach(kept, repeated, "doc_id", "left_anti").union(firsts.drop(place))
-    return kept.select(*map(col, docs.columns))
+    return attach(docs, ids, "doc_id", "left_semi").select(*map(col, docs.columns))
+
+
+def one_per_id(docs: DataFrame) -> DataFrame:
+    """Of rows that share a ``doc_id``, one with the greatest text. No other row is shuffled."""
+    repeated = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return docs
+    place = _unused_name(docs)
+    by_text = Window.partitionBy("doc_id").orderBy(F.desc("text"))
+    firsts = (
+        attach(docs, repeated, "doc_id", "left_semi")
+        .withColumn(place, F.row_number().over(by_text))
+        .where(F.col(place) == 1)
+        .drop(place)
+    )
+    others = attach(docs, repeated, "doc_id", "left_anti")
+    return others.union(firsts).select(*map(col, docs.columns))
 
 
 def repeat_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
