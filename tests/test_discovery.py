@@ -7,6 +7,7 @@ from tests.brute_force import Table, bag, int_schema, random_rows, subsets
 from tests.samples import ENROLLMENT_ROWS, ENROLLMENT_SCHEMA, TRIANGLE_ROWS
 from unwide import FD
 from unwide.discovery import functional, lossless
+from unwide.discovery.repeats import RepeatEvidence
 
 
 @pytest.fixture(params=[1, 10_000], ids=["thin screening", "full screening"])
@@ -33,17 +34,25 @@ def test_minimal_dependencies_and_keys_match_an_exhaustive_search(table, screeni
     expected = [
         FD(lhs, y)
         for y in wide.columns
-        for lhs in wide.minimal(lambda s: y not in s and wide.determines(s, [y]), 3)
+        for lhs in wide.minimal(lambda s: y not in s and wide.determines(s, [y]), 5)
     ]
     search = functional.FunctionalSearch(frame(table, wide))
     assert bag(search.fds()) == bag(expected)
-    assert search.keys() == wide.minimal(lambda s: wide.determines(s, wide.columns), 3) != []
+    assert search.keys() == wide.minimal(lambda s: wide.determines(s, wide.columns), 6) != []
 
 
-def test_a_key_of_any_size_is_minimal(table, screening):
-    wide = planted()
-    key = functional.FunctionalSearch(frame(table, wide), max_size=1).key_within(wide.columns[::-1])
-    assert set(key) in map(set, wide.minimal(lambda s: wide.determines(s, wide.columns), 6))
+def test_keys_of_every_size_are_found(table, screening):
+    wide = Table("abcdefg", random_rows(2, 60, [3, 3, 4, 4, 5, 5, 30]))
+    expected = wide.minimal(lambda s: wide.determines(s, wide.columns), 7)
+    assert max(map(len, expected)) > 3
+    assert functional.FunctionalSearch(frame(table, wide)).keys() == expected
+
+
+def test_counts_among_repeating_rows_equal_those_among_all(table, as_if_large):
+    wide = Table("abcdef", random_rows(3, 200, [40, 9, 3, 3, 3, 3]) + [(1,) * 6] * 100)
+    evidence = RepeatEvidence(frame(table, wide), len(wide.rows), {("a", "b"): 0.1, ("c",): 0.2})
+    evidence.measure(subsets(wide.columns, 1, 6))
+    assert all(evidence.count(s) == wide.count(s) for s in subsets(wide.columns, 1, 6))
 
 
 def test_accidental_keys_are_found_too(table):
@@ -97,7 +106,15 @@ def test_two_way_splits_match_an_exhaustive_search(table, screening):
 def test_three_way_splits_match_an_exhaustive_search(table, monkeypatch, rows):
     monkeypatch.setattr(lossless, "SCREENING_ROWS", 3)
     wide = Table("abcd", rows)
-    assert bag(unwide.discover_jds(frame(table, wide))) == bag(wide.three_way_splits())
+    found = unwide.discover_jds(frame(table, wide), keep_determined=True)
+    assert bag(found) == bag(wide.three_way_splits())
+
+
+def test_a_wide_table_is_searched_without_its_determined_columns(table):
+    core = Table("abc", TRIANGLE_ROWS)
+    wide = Table("abcdefghi", [row * 3 for row in TRIANGLE_ROWS])
+    assert bag(unwide.discover_jds(frame(table, wide))) == bag(core.three_way_splits()) != bag([])
+    assert unwide.discover_jds(table(ENROLLMENT_SCHEMA, ENROLLMENT_ROWS)).isEmpty()
 
 
 def test_foreign_keys_need_equal_types_and_nine_values_in_ten(table):

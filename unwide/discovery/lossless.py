@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from unwide.discovery import screening_fraction
 from unwide.discovery.functional import column_subsets, discover_fds
 from unwide.functions.columns import cols, require_columns
-from unwide.inference import closure
+from unwide.inference import closure, reduced
 from unwide.model import JD, Columns, Split, among, label, without
 from unwide.operators.mvds import spurious_counts
 from unwide.operators.project import sample_whole_groups
@@ -20,9 +20,6 @@ from unwide.runtime import in_parallel, report_frame, together
 
 SCREENING_ROWS = 3_000
 
-# The number of three-way splits grows eightfold with each column.
-MAX_JD_COLUMNS = 7
-
 
 def _screening_sample(df: DataFrame) -> DataFrame:
     """All rows of some values of the most varied column, or ``df`` itself if it is small.
@@ -95,18 +92,22 @@ def discover_mvds(df: DataFrame, max_size: int = 2) -> DataFrame:
     return report_frame(df.sparkSession, rows, schema)
 
 
-def discover_jds(df: DataFrame) -> DataFrame:
+def discover_jds(df: DataFrame, keep_determined: bool = False) -> DataFrame:
     """The lossless splits into three tables of two or more columns in which every table is needed.
 
     Three tables are lossless exactly if each is lossless against the other two taken together, and
     their *core*, the columns that several of them share, rejoins without loss too. The first tests
     are two-way splits, which one job counts for all candidates. The last needs a join, and only if
     the core is a cycle.
+
+    The number of splits grows sevenfold with each column. Columns that others determine belong in
+    tables of their own anyway, so they are left out first, unless ``keep_determined`` is set.
     """
     require_columns(df)
-    columns = df.columns
-    if len(columns) > MAX_JD_COLUMNS:
-        raise ValueError(f"over {MAX_JD_COLUMNS} columns; take the table to fourth form first")
+    columns = tuple(df.columns)
+    if not keep_determined:
+        columns = reduced(columns, columns, discover_fds(df))
+        df = df.select(*cols(columns))
 
     pieces = [piece for piece in column_subsets(columns, len(columns) - 1) if len(piece) > 1]
     two_way = [_two_way(a, b) for a, b in combinations(pieces, 2) if not without(columns, a + b)]

@@ -70,6 +70,11 @@ def pick(values: Sequence, position: Column | str) -> Column:
     return F.get(F.lit(list(values)), position)
 
 
+def pick_numbers(lists: Sequence[Sequence[int]], position: Column | str) -> Column:
+    """``pick`` for lists of integers, which may be many or empty."""
+    return F.get(F.from_json(F.lit(str([*map(list, lists)])), "array<array<int>>"), position)
+
+
 def total(column: Column | str) -> Column:
     """A sum that is 0, not null, over no rows."""
     return F.coalesce(F.sum(column), F.lit(0))

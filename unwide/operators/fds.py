@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from unwide.functions.columns import col, cols, hash_between, pick, require_columns
+from unwide.functions.columns import col, cols, hash_between, pick, pick_numbers, require_columns
+from unwide.functions.digests import digest
 from unwide.functions.text import fold_spelling
 from unwide.model import FD, ColumnNames, among, label, names, one_per_dependent
 from unwide.operators.joins import natural_join
@@ -57,19 +58,10 @@ def _determinant_groups(stacked: Stacked) -> DataFrame:
     )
 
 
-def fd_counts(
-    df: DataFrame, fds: Sequence[FD], portion: tuple[float, float] = (0.0, 1.0)
-) -> DataFrame:
-    """Per ``RULE``, the groups, violating groups and rows to remove of that dependency as a whole.
-
-    Each determinant value has a fixed place between 0 and 1, and ``portion`` is the range to count.
-    The counts of adjoining portions add up.
-    """
-    rows, lhs, rhs = stack_digests(df, [fd.lhs for fd in fds], [fd.rhs for fd in fds])
-    if portion != (0.0, 1.0):
-        rows = rows.where(hash_between(F.col(lhs[0]), *portion))
+def fd_counts(df: DataFrame, fds: Sequence[FD]) -> DataFrame:
+    """Per ``RULE``, the groups, violating groups and rows to remove of that whole dependency."""
     return (
-        _determinant_groups(Stacked(rows, lhs, rhs))
+        _determinant_groups(stack_digests(df, [fd.lhs for fd in fds], [fd.rhs for fd in fds]))
         .groupBy(RULE)
         .agg(
             F.count("*").alias("n_groups"),
@@ -79,6 +71,36 @@ def fd_counts(
     )
 
 
+def rows_to_remove(
+    df: DataFrame, fds: Sequence[FD], portion: tuple[float, float] = (0.0, 1.0)
+) -> dict[FD, int]:
+    """The fewest rows whose removal makes each dependency hold, for many that share determinants.
+
+    Each determinant is grouped once, and only its values that repeat go on to meet the dependents.
+    Each value has a fixed place between 0 and 1, and ``portion`` is the range to count. The counts
+    of adjoining portions add up.
+    """
+    if not fds:
+        return {}
+    determinants = list(dict.fromkeys(fd.lhs for fd in fds))
+    rows, lhs, _ = stack_digests(df, determinants, keep=names(n for fd in fds for n in fd.rhs))
+    rows = rows.where(hash_between(F.col(lhs[0]), *portion))
+    repeated = staged(rows.groupBy(RULE, *lhs).count().where("count > 1").drop("count"))
+    rules = [[i for i, fd in enumerate(fds) if fd.lhs == own] for own in determinants]
+    dependents = list(dict.fromkeys(fd.rhs for fd in fds))
+    values = F.array(*[F.struct(*digest(df, columns, "__rhs")) for columns in dependents])
+    pairs = (
+        lookup(rows, repeated, [RULE, *lhs], "left_semi")
+        .select(*lhs, values.alias("values"), pick_numbers(rules, RULE).alias("rules"))
+        .withColumn(RULE, F.explode("rules"))
+        .withColumn("value", F.get("values", pick([dependents.index(fd.rhs) for fd in fds], RULE)))
+        .select(RULE, *lhs, "value.*")
+    )
+    groups = _determinant_groups(Stacked(pairs, lhs, pairs.columns[1 + len(lhs) :]))
+    counts = dict(groups.groupBy(RULE).agg(F.sum(F.col("n_rows") - F.col("commonest"))).collect())
+    return {fd: counts.get(rule, 0) for rule, fd in enumerate(fds)}
+
+
 def validate_fds(df: DataFrame, fds: Sequence[FD], detail: bool = False) -> DataFrame:
     """Measure how far the data is from each dependency, one dependent column at a time.
 

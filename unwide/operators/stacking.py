@@ -40,13 +40,14 @@ def stack_digests(
     lhs_sets: Sequence[Columns],
     rhs_sets: Sequence[Columns] = (),
     keep: Sequence[str] = (),
+    rules: str | None = None,
 ) -> Stacked:
     """One row per input row and rule, where rule ``i`` is ``lhs_sets[i]`` with ``rhs_sets[i]``.
 
     ``RULE`` numbers the rules from 0, each side becomes a digest, and ``keep`` columns pass
-    through.
+    through. ``rules`` may name a column that lists the only rules which concern each row.
     """
-    source, used = _needed_columns(df, lhs_sets, rhs_sets, keep)
+    source, used = _needed_columns(df, lhs_sets, rhs_sets, [*keep, rules] if rules else keep)
     wide = _outliers([*lhs_sets, *rhs_sets])
     arrays = [f"__half{half}" for half in HALVES]
     for half, array in zip(HALVES, arrays):
@@ -60,7 +61,8 @@ def stack_digests(
         return [_hash_sql(_cells_of_rule(array, [*used, *wide], narrowed)) for array in arrays]
 
     rhs = halves(rhs_sets) if rhs_sets else []
-    return _stack(source, len(lhs_sets), halves(lhs_sets), rhs, keep)
+    rule = F.explode(col(rules)) if rules else _each_rule(len(lhs_sets))
+    return _stack(source, rule, halves(lhs_sets), rhs, keep)
 
 
 def _outliers(sets: Sequence[Columns]) -> list[Columns]:
@@ -91,7 +93,7 @@ def stack_values(
     source, used = _needed_columns(df, lhs_sets, rhs_sets, keep)
     texts = F.array(*[exact_text(col(name), df.schema[name].dataType) for name in used])
     lhs, rhs = (_cells_of_rule("__texts", used, sets) for sets in (lhs_sets, rhs_sets))
-    return _stack(source.withColumn("__texts", texts), len(lhs_sets), lhs, rhs, keep)
+    return _stack(source.withColumn("__texts", texts), _each_rule(len(lhs_sets)), lhs, rhs, keep)
 
 
 def _needed_columns(
@@ -119,7 +121,7 @@ def _cells_of_rule(array: str, used: Sequence, sets: Sequence[Sequence]) -> list
 
 def _stack(
     source: DataFrame,
-    n_rules: int,
+    rule: Column,
     lhs_sql: Sequence[str],
     rhs_sql: Sequence[str],
     keep: Sequence[str],
@@ -127,7 +129,7 @@ def _stack(
     lhs = {f"__lhs{i}": sql for i, sql in enumerate(lhs_sql)}
     rhs = {f"__rhs{i}": sql for i, sql in enumerate(rhs_sql)}
     sides = [f"{sql} AS {name}" for name, sql in (lhs | rhs).items()]
-    rows = source.withColumn(RULE, _each_rule(n_rules)).selectExpr(RULE, *sides, *map(quoted, keep))
+    rows = source.withColumn(RULE, rule).selectExpr(RULE, *sides, *map(quoted, keep))
     return Stacked(rows, list(lhs), list(rhs))
 
 

@@ -27,6 +27,13 @@ class Evidence:
         self._split_excess: dict[Split, int] = {}
         self._join_sizes: dict[frozenset[frozenset[str]], int] = {}
 
+    def numbered(self, df: DataFrame, key: str) -> Evidence:
+        """The same facts about ``df``, which has this table's distinct rows and a new ``key``."""
+        wider = Evidence(df)
+        n_rows = self.count(self.columns)
+        wider._counts = self._counts | {frozenset([key]): n_rows, frozenset(df.columns): n_rows}
+        return wider
+
     def rows_of(self, columns: Sequence[str]) -> DataFrame:
         """The table cut to ``columns``. Rows may repeat."""
         return self.df.select(*cols(columns))
