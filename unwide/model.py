@@ -149,6 +149,7 @@ class Declarations:
     mvds: Sequence[MVD] = ()
     jds: Sequence[JD] = ()
     multivalued: ColumnNames = ()
+    other_keys: Sequence[ColumnNames] = ()
 
     def plus(self, more: Sequence[FD | MVD | JD]) -> Declarations:
         """These declarations followed by further dependencies of any kind."""
@@ -198,11 +199,12 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class Relation:
-    """A table with its declared key and foreign keys."""
+    """A table with its declared key, its foreign keys, and further ``unique`` column sets."""
 
     df: DataFrame
     key: Columns
     foreign_keys: tuple[ForeignKey, ...] = ()
+    unique: tuple[Columns, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -222,6 +224,10 @@ class Finding:
         """Whether the data bears the claim out."""
         return self.excess == 0
 
+    def as_dict(self) -> dict:
+        """The finding as reports list it."""
+        return {**vars(self), "holds": self.holds}
+
     def __str__(self) -> str:
         unit = "extra value combinations" if self.kind in ("key", "fd") else "spurious rows"
         verdict = "holds" if self.holds else f"is broken ({unit}: {self.excess})"
@@ -263,8 +269,7 @@ class Decomposition(Mapping[str, Relation]):
         findings: The verdict on each declaration.
         unpreserved: The dependencies that can only be enforced across tables.
         already_met: Whether the input was in the target form to begin with.
-        unbuilt_rows: The distinct rows of ``source``, given if it is a product of lists that was
-            too large to be worth building.
+        source_rows: The distinct rows of ``source``, if they were counted.
     """
 
     tables: dict[str, Relation]
@@ -272,7 +277,7 @@ class Decomposition(Mapping[str, Relation]):
     findings: tuple[Finding, ...] = ()
     unpreserved: tuple[FD, ...] = ()
     already_met: bool = False
-    unbuilt_rows: int | None = None
+    source_rows: int | None = None
 
     def __getitem__(self, name: str) -> Relation:
         return self.tables[name]

@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from unwide import inference
 from unwide.functions.columns import NESTED_TYPES, col, columns_of_type, pick, require_columns
-from unwide.functions.digests import digest
 from unwide.functions.values import JSON_KINDS, json_kind
 from unwide.model import (
     FD,
@@ -31,7 +30,7 @@ from unwide.model import (
 from unwide.operators.compare import check_lossless
 from unwide.operators.mvds import split_counts
 from unwide.operators.stacking import RULE, distinct_counts, per_rule, union_all
-from unwide.runtime import in_parallel
+from unwide.runtime import in_parallel, report_frame
 
 
 def check_1nf(
@@ -175,33 +174,41 @@ def highest_normal_form(
     jds: Sequence[JD] = (),
     multivalued: ColumnNames = (),
     declared_only: bool = False,
+    other_keys: Sequence[ColumnNames] = (),
 ) -> DataFrame:
     """One row: the distinct ``n_rows``, the ``highest_form``, and what the table is ``blocked_by``.
 
     The form is the one before the lowest that a column or a declared dependency violates, and
     ``blocked_by`` lists the culprits at that level. Unless ``declared_only`` is set, a table keyed
     by all its columns needs no ``jds``, as ``check_5nf`` can settle it without.
+
+    Prime columns follow from the keys and from those of ``fds`` that hold. If several keys are
+    declared, only those that hold count, or the first if none does.
     """
-    require_columns(df, names(key), *[d.columns for d in (*fds, *mvds, *jds)])
+    declared_keys = [names(columns) for columns in (key, *other_keys)]
+    require_columns(df, *declared_keys, *[d.columns for d in (*fds, *mvds, *jds)])
+    key_rules = [FD(columns, df.columns) for columns in declared_keys if other_keys]
     fds = one_per_dependent(fds)
-    keys = inference.candidate_keys(df.columns, names(key), fds)
-
+    claims = [*fds, *key_rules, FD(df.columns, df.columns)]
+    counts = distinct_counts(
+        df, n_groups=[fd.lhs for fd in claims], n_pairs=[fd.columns for fd in claims]
+    )
+    counts = dict(zip(claims, sorted(counts.collect())))
+    n_rows = counts[claims[-1]].n_groups
+    true = [fd for fd in claims if counts[fd].n_groups == counts[fd].n_pairs]
+    first_key = next((rule.lhs for rule in key_rules if rule in true), declared_keys[0])
+    keys = inference.candidate_keys(df.columns, first_key, true)
+
+    redundant = [fd for fd in fds if fd in true and counts[fd].n_groups < n_rows]
+    blockers = [(n_rows, _form_at_stake(fd, keys).value, _as_culprit(fd)) for fd in redundant]
     # This row stands just past the last form, so that a table with no violation reaches the fifth.
-    distinct_rows = df.select(*digest(df, df.columns)).distinct()
-    parts = [
-        distinct_rows.agg(
-            F.count("*").alias("n_rows"),
-            F.lit(len(NormalForm)).alias("level"),
-            F.lit(None).cast("string").alias("culprit"),
-        )
-    ]
+    blockers.append((n_rows, len(NormalForm), None))
+    parts = [report_frame(df.sparkSession, blockers, "n_rows bigint, level int, culprit string")]
     if names(multivalued) or columns_of_type(df, *NESTED_TYPES, T.VariantType):
         parts.append(_blockers(check_1nf(df, multivalued), NormalForm.FIRST, F.col("column_name")))
-    if fds:
-        report = _redundancy(df, fds, level=[_form_at_stake(fd, keys).value for fd in fds])
-        parts.append(report.where(_causes_redundancy()).select("level", _written_as(FD)))
     if mvds:
-        parts.append(_blockers(check_4nf(df, mvds), NormalForm.FOURTH, _written_as(MVD)))
+        written = F.concat_ws(f" {MVD.symbol} ", "determinant", "dependent")
+        parts.append(_blockers(check_4nf(df, mvds), NormalForm.FOURTH, written))
     if jds or (len(keys[0]) == len(df.columns) > 1 and not declared_only):
         parts.append(_blockers(check_5nf(df, keys, jds), NormalForm.FIFTH, F.col("components")))
 
@@ -223,8 +230,8 @@ def _blockers(report: DataFrame, form: NormalForm, culprit: Column) -> DataFrame
     return violations.select(F.lit(form.value).alias("level"), culprit.alias("culprit"))
 
 
-def _written_as(kind: type[FD] | type[MVD]) -> Column:
-    return F.concat_ws(f" {kind.symbol} ", "determinant", "dependent").alias("culprit")
+def _as_culprit(fd: FD) -> str:
+    return f"{label(fd.lhs)} {FD.symbol} {label(fd.rhs)}"
 
 
 def _form_at_stake(fd: FD, keys: Sequence[Sequence[str]]) -> NormalForm:

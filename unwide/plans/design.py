@@ -9,6 +9,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
 from unwide import inference
 from unwide.model import FD, JD, MVD, Columns, ForeignKey, Relation, among, table_names, without
 from unwide.plans.evidence import Evidence
@@ -72,14 +74,18 @@ def third_form(table: Shape, fds: Sequence[FD]) -> list[Shape]:
     return without_contained([Shape(rest, table.key), *entities])
 
 
-def boyce_codd_form(table: Shape, fds: Sequence[FD], evidence: Evidence) -> list[Shape]:
+def boyce_codd_form(
+    table: Shape, fds: Sequence[FD], evidence: Evidence, declared_only: bool = False
+) -> list[Shape]:
     """Split on the first repeating determinant, with all it implies, until none is left.
 
-    The declared determinants go first, then those that only arise once a column has moved away.
+    The declared determinants go first. Those that only arise once a column has moved away follow,
+    unless ``declared_only`` is set.
     """
 
     def first_split(current: Shape) -> list[Shape] | None:
-        for fd in (*fds, *inference.projected(fds, current.columns)):
+        derived = () if declared_only else inference.projected(fds, current.columns)
+        for fd in (*fds, *derived):
             implied = without(among(current.columns, inference.closure(fd.lhs, fds)), fd.lhs)
             if current.has(fd.lhs) and implied and evidence.repeats(fd.lhs, current.columns):
                 return split_by_fd(current, FD(fd.lhs, implied))
@@ -159,8 +165,13 @@ def without_contained(tables: Sequence[Shape]) -> list[Shape]:
     return [t for t in distinct if not any(o is not t and o.has(t.columns) for o in distinct)]
 
 
-def build_tables(source: Evidence, shapes: Sequence[Shape]) -> dict[str, Relation]:
-    """The distinct rows of each shape. A table that has another's whole key points at it."""
+def build_tables(
+    rows_of: Callable[[Columns], DataFrame], shapes: Sequence[Shape], keys: Sequence[Columns] = ()
+) -> dict[str, Relation]:
+    """The distinct rows of each shape. A table that has another's whole key points at it.
+
+    ``keys`` identify the wide table's rows, and so those of every table that has them.
+    """
     named = list(zip(table_names(shape.key for shape in shapes), shapes))
     tables = {}
     for i, (name, shape) in enumerate(named):
@@ -170,5 +181,6 @@ def build_tables(source: Evidence, shapes: Sequence[Shape]) -> dict[str, Relatio
             for j, (parent_name, parent) in enumerate(named)
             if shape.has(parent.key) and (j < i or not parent.has(shape.key))
         )
-        tables[name] = Relation(source.rows_of(shape.columns).distinct(), shape.key, foreign_keys)
+        unique = tuple(key for key in keys if shape.has(key) and key != shape.key)
+        tables[name] = Relation(rows_of(shape.columns).distinct(), shape.key, foreign_keys, unique)
     return tables

@@ -25,6 +25,7 @@ from unwide.model import (
     among,
     apply_policy,
     names,
+    one_per_dependent,
     table_names,
 )
 from unwide.operators.project import project_distinct
@@ -47,7 +48,7 @@ def _guarded(
 ) -> Decomposition:
     apply_policy([finding], policy)
     shapes = design.without_contained(pieces) if finding.holds else [whole]
-    return Decomposition(design.build_tables(Evidence(df), shapes), df, (finding,))
+    return Decomposition(design.build_tables(Evidence(df).rows_of, shapes), df, (finding,))
 
 
 def split_on_fd(
@@ -104,7 +105,7 @@ def split_with_exceptions(
     verdicts = df.groupBy(*cols(dependency.lhs)).agg(breaks.alias("__breaks"))
     irregular = staged(verdicts.where("__breaks").drop("__breaks"))
     regular = lookup(df, irregular, dependency.lhs, "left_anti")
-    tables = design.build_tables(Evidence(regular), shapes)
+    tables = design.build_tables(Evidence(regular).rows_of, shapes)
     exceptions = lookup(df, irregular, dependency.lhs, "left_semi").distinct()
     return Decomposition({**tables, EXCEPTIONS_TABLE: Relation(exceptions, whole.columns)})
 
@@ -125,3 +126,14 @@ def extract_entities(df: DataFrame, fds: Sequence[FD], fk_suffix: str = "_fk") -
             tuple(ForeignKey((new,), table_of[(old,)], (old,)) for old, new in renamed.items()),
         )
     return Decomposition(tables)
+
+
+def tested_entities(df: DataFrame, fds: Sequence[FD], fk_suffix: str = "_fk") -> Decomposition:
+    """``extract_entities`` with only the dependents that the data bears out, so every key holds."""
+    require_columns(df, *[fd.columns for fd in fds])
+    evidence, claims = Evidence(df), one_per_dependent(fds)
+    evidence.measure(side for fd in claims for side in (fd.lhs, fd.columns))
+    findings = tuple(map(evidence.test_fd, claims))
+    true = [fd for fd, finding in zip(claims, findings) if finding.holds]
+    entities = extract_entities(df, [*(FD(fd.lhs, fd.lhs) for fd in fds), *true], fk_suffix)
+    return Decomposition(entities.tables, findings=findings)

@@ -4,21 +4,21 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unwide.functions.digests import digest
-from unwide.model import Declarations, Decomposition, NormalForm, VerificationFailed
+from unwide.model import Declarations, Decomposition, Finding, NormalForm, VerificationFailed
 from unwide.operators.checks import highest_normal_form
 from unwide.operators.compare import compare_relations
 from unwide.operators.flatten import multivalued_columns
 from unwide.operators.foreign_keys import check_foreign_keys
 from unwide.operators.join_counts import join_size
-from unwide.operators.joins import natural_join
 from unwide.operators.stacking import union_all
+from unwide.plans.evidence import Evidence
 from unwide.plans.normalize import normalize
 from unwide.runtime import spread, staged, together
 from unwide.sources.csv import CsvLayout
@@ -39,67 +39,82 @@ def normalize_and_store(
     path: str,
     format: str = "parquet",
     on_violation: str = "skip",
-    split_unique: bool = False,
     report_highest_form: bool = False,
+    **options,
 ) -> TableStore:
     """Normalize ``df`` and leave under ``path`` its tables, ``schema.sql`` and ``report.json``.
 
     The report says which declarations the data breaks, which dependencies no single table
     preserves, whether the input already met the form, and how the stored tables fared when they
     were read back and checked. It is written last, so it also marks the run as complete. A run that
-    stopped earlier is finished by calling this again with the same arguments.
+    stopped earlier is finished by calling this again with the same arguments. Further ``options``
+    are those of ``normalize``.
     """
     target = NormalForm.parse(target)
-    result = normalize(
-        df, target, **vars(declared), on_violation=on_violation, split_unique=split_unique
-    )
-    for finding in result.broken:
-        log.warning("%s", finding)
-
+    result = normalize(df, target, **vars(declared), on_violation=on_violation, **options)
     store = TableStore(df.sparkSession, path)
     store.write(result, format)
     report = {
         "target": target.label,
         "already_met": result.already_met,
-        "declarations": [{**vars(finding), "holds": finding.holds} for finding in result.findings],
         "unpreserved": [str(fd) for fd in result.unpreserved],
         **verify_store(store, result),
     }
     if report_highest_form:
         report["input"] = highest_normal_form(df, **vars(declared)).first().asDict()
+    return publish_schema(store, result.findings, report)
+
+
+def publish_schema(store: TableStore, findings: Iterable[Finding], report: dict) -> TableStore:
+    """Finish a run: log the broken declarations, and write ``schema.sql`` and ``report.json``."""
+    declarations = []
+    for finding in findings:
+        declarations.append(finding.as_dict())
+        if not finding.holds:
+            log.warning("%s", finding)
     store.folder.publish(SCHEMA_FILE, create_schema(store.entries()))
-    store.folder.publish(REPORT_FILE, json.dumps(report, indent=2) + "\n")
+    text = json.dumps({"declarations": declarations, **report}, indent=2)
+    store.folder.publish(REPORT_FILE, text + "\n")
     return store
 
 
-def verify_store(store: TableStore, planned: Decomposition) -> dict:
-    """Check the stored tables' keys and foreign keys, and that their join is exactly the input.
-
-    Broken keys are the data's own, and only reported. A wrong join raises ``VerificationFailed``.
-    """
-    entries, stored = store.entries(), store.read()
-    largest_first = sorted(entries, key=lambda name: -entries[name].n_rows)
-    compare = _compare_rejoined if planned.unbuilt_rows is None else _compare_counted
-    rejoin, links = together(
-        store.spark,
-        lambda: compare({name: stored[name].df for name in largest_first}, planned),
-        lambda: check_foreign_keys(stored).collect(),
-    )
-    if any(rejoin.values()):
-        raise VerificationFailed(f"the tables in {store.folder.path} don't rejoin: {rejoin}")
+def check_stored_keys(store: TableStore) -> dict:
+    """How the stored rows fare under each table's key and each foreign key."""
+    links = check_foreign_keys(store.read()).collect()
     return {
-        "rejoin": rejoin,
         "tables": {
             name: {"n_rows": e.n_rows, "n_keys": e.n_keys, "null_key_rows": e.null_key_rows}
-            for name, e in entries.items()
+            for name, e in store.entries().items()
         },
         "foreign_keys": [row.asDict() for row in sorted(links)],
     }
 
 
+def verify_store(store: TableStore, planned: Decomposition) -> dict:
+    """``check_stored_keys``, and prove without building it that the tables' join is the input.
+
+    If every table has exactly its share of the input, their join has all of the input. If the join
+    also has as many rows as the input, it has nothing else. Broken keys are the data's own, and
+    only reported. A wrong join raises ``VerificationFailed``.
+    """
+    entries, stored = store.entries(), store.read().frames
+    largest_first = [stored[name] for name in sorted(entries, key=lambda n: -entries[n].n_rows)]
+    shares, joined_rows, input_rows, keys = together(
+        store.spark,
+        lambda: _differences((planned[name].df, df) for name, df in stored.items()),
+        lambda: int(join_size(largest_first).first().joined_rows),
+        lambda: planned.source_rows or Evidence(planned.source).count(planned.source.columns),
+        lambda: check_stored_keys(store),
+    )
+    rejoin = {**shares, "input_rows": input_rows, "joined_rows": joined_rows}
+    if any(shares.values()) or joined_rows != input_rows:
+        raise VerificationFailed(f"the tables in {store.folder.path} don't rejoin: {rejoin}")
+    return {"rejoin": rejoin, **keys}
+
+
 def _differences(pairs: Iterable[tuple[DataFrame, DataFrame]]) -> dict[str, int]:
     """Over pairs of an expected and an actual table, the rows that only one of the two has."""
-    sides = ("missing_rows", "spurious_rows")
+    sides = ("missing_table_rows", "extra_table_rows")
     differing = union_all(
         compare_relations(*[df.select(*digest(df, pair[0].columns)) for df in pair], sides)
         for pair in pairs
@@ -107,24 +122,6 @@ def _differences(pairs: Iterable[tuple[DataFrame, DataFrame]]) -> dict[str, int]
     return differing.agg(*[F.count_if(F.col("side") == s).alias(s) for s in sides]).first().asDict()
 
 
-def _compare_rejoined(stored: Mapping[str, DataFrame], planned: Decomposition) -> dict[str, int]:
-    return _differences([(planned.source, natural_join(list(stored.values())))])
-
-
-def _compare_counted(stored: Mapping[str, DataFrame], planned: Decomposition) -> dict[str, int]:
-    """Prove the rejoin without building it.
-
-    If every table has all of its share of the input, their join has all of the input. If the join
-    is also no larger than the input, it has nothing else.
-    """
-    shares, size = together(
-        planned.source.sparkSession,
-        lambda: _differences((planned[name].df, df) for name, df in stored.items()),
-        lambda: join_size(list(stored.values())).first(),
-    )
-    return {**shares, "spurious_rows": max(0, int(size.joined_rows) - planned.unbuilt_rows)}
-
-
 def read_report(store: TableStore) -> dict:
     """The report that ``normalize_and_store`` left."""
     return json.loads(store.folder.read_text(REPORT_FILE))
