@@ -3,6 +3,7 @@
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import duckdb
 import pytest
@@ -15,7 +16,8 @@ from tests.samples import ABC
 from unwide import Link, TableStore, runtime
 from unwide.model import Declarations, Decomposition, Relation, VerificationFailed
 from unwide.operators.merge import MergeTarget
-from unwide.sources.batch_table import BatchTable, Keyed
+from unwide.sources import batch_table
+from unwide.sources.batch_table import BatchTable, Keyed, MergedTable
 from unwide.sources.outputs import write_outputs
 from unwide.workflows.normalization import verify_store
 from unwide.workflows.upkeep import OrphanCascade, merge_changes
@@ -41,7 +43,12 @@ def test_a_whole_run_leaves_tables_that_load_under_their_definitions(enrollment,
     report = unwide.read_report(store)
     assert [d["claim"] for d in report["declarations"] if not d["holds"]] == ["course -> professor"]
     assert (report["already_met"], report["input"]["highest_form"]) == (False, "1NF")
-    assert report["rejoin"] == {"missing_rows": 0, "spurious_rows": 0}
+    assert report["rejoin"] == {
+        "missing_table_rows": 0,
+        "extra_table_rows": 0,
+        "input_rows": 7,
+        "joined_rows": 7,
+    }
     assert [link["holds"] for link in report["foreign_keys"]] == [True] * 3
 
     database = duckdb.connect()
@@ -66,18 +73,22 @@ def test_definitions_warn_of_keys_that_the_rows_break(table, tmp_path):
     duckdb.connect().execute(statement)
 
 
-@pytest.mark.parametrize("unbuilt_rows", [None, 2], ids=["rejoined", "counted"])
-def test_verification_notices_invented_and_lost_rows(spark, table, tmp_path, unbuilt_rows):
+def test_verification_notices_invented_and_lost_rows(spark, table, tmp_path):
     df = table(ABC, [(1, 1, 1), (1, 2, 2)])
 
     def pieces(rows):
         return {name: Relation(rows.select(*name), tuple(name)) for name in ("ab", "ac")}
 
-    planned = Decomposition(pieces(df), df, unbuilt_rows=unbuilt_rows)
-    for fault, written in {"spurious": df, "missing": df.where("b = 1")}.items():
-        store = TableStore(spark, tmp_path / fault)
+    planned = Decomposition(pieces(df), df)
+    faults = {
+        "'input_rows': 2, 'joined_rows': 4": df,
+        "'missing_table_rows': 2": df.where("b = 1"),
+        "'extra_table_rows': 2, 'input_rows': 2, 'joined_rows': 2": df.withColumn("a", df.b),
+    }
+    for number, (fault, written) in enumerate(faults.items()):
+        store = TableStore(spark, tmp_path / str(number))
         store.write(pieces(written))
-        with pytest.raises(VerificationFailed, match=f"'{fault}_rows': [12]"):
+        with pytest.raises(VerificationFailed, match=fault):
             verify_store(store, planned)
 
 
@@ -127,6 +138,46 @@ def test_batches_apply_once_and_compaction_changes_no_row(spark, table, as_if_la
     assert bag(counts.read()) == bag([(1, 4)])
 
 
+def test_many_small_batches_are_compacted(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_table, "MAX_LIVE_FOLDERS", 2)
+    base = spark.range(3, 5_000).toDF("k")
+    keys = BatchTable(spark, tmp_path, base.schema, Keyed(("k",)))
+    for rows in (base, table("k bigint", [(1,)]), table("k bigint", [(2,)])):
+        keys.append(rows)
+    assert all("-snapshot/" in file for file in keys.read().inputFiles())
+    assert keys.read().count() == 4_999
+
+
+def test_a_merge_rewrites_only_touched_buckets_and_reads_without_a_shuffle(
+    spark, as_if_large, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(batch_table, "BUCKET_BYTES", 4_000)
+
+    def ones(n):
+        return spark.range(n).selectExpr("id AS k", "1L AS n").coalesce(1)
+
+    keyed = Keyed(("k",), lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")))
+    counts = MergedTable(spark, tmp_path, ones(0).schema, keyed)
+    assert counts.read().isEmpty()
+    assert [counts.append(ones(n), f"of{n}") for n in (0, 2, 3_000, 2)] == [True] * 3 + [False]
+    monkeypatch.undo()
+    before = set(counts.read().inputFiles())
+    counts.append(ones(1))
+    assert len(before - set(counts.read().inputFiles())) == 1 < len(before)
+    assert "Exchange" not in counts.read()._jdf.queryExecution().executedPlan().toString()
+    assert bag(counts.export()) == bag([(0, 3), (1, 2), *((k, 1) for k in range(2, 3_000))])
+
+
+def test_tables_are_not_resumed_with_other_rows(table, tmp_path):
+    def write(rows):
+        tables = Decomposition({"t": Relation(table(ABC, rows), ("a",))})
+        return unwide.write_tables(tables, tmp_path)
+
+    assert bag(write([(1, 2, 3), (4, 5, 6)])) == bag(write([(4, 5, 6), (1, 2, 3)]))
+    with pytest.raises(FileExistsError, match="other input"):
+        write([(1, 2, 6), (4, 5, 3)])
+
+
 def test_a_merge_that_stopped_midway_ends_like_one_that_did_not(spark, table, tmp_path):
     day = [datetime(2026, 1, n) for n in range(1, 5)]
     snapshot = table("k int, v int, at timestamp_ntz", [(1, 1, day[3]), (2, 2, None), (3, 3, None)])
@@ -137,10 +188,10 @@ def test_a_merge_that_stopped_midway_ends_like_one_that_did_not(spark, table, tm
 
     with pytest.raises(Exception, match="stopped"):
         merge_changes(failing(snapshot), "at", [first], targets, tmp_path)
-    for batches in ([first], [first, late], [first, late, late]):
+    for batches in ([first], [late], [first, late, late]):
         merged = merge_changes(snapshot, "at", batches, targets, tmp_path)
     assert bag(merged["kv"].read()) == bag([(1, None), (3, 3)])
-    assert spark.read.parquet(f"{tmp_path}/quarantine/*-batch").count() == 1
+    assert spark.read.parquet(f"{tmp_path}/quarantine/*-batch-*").count() == 1
 
 
 def test_orphans_cascade_and_every_row_is_stored_somewhere(table, as_if_large, tmp_path):
@@ -163,6 +214,14 @@ def test_scratch_data_goes_to_the_configured_folder(spark):
     assert folder in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_scratch_space_deletes_what_was_staged_in_it_and_nothing_else(spark):
+    earlier = runtime.staged(spark.range(3))
+    with runtime.scratch_space(spark):
+        files = runtime.staged(spark.range(3)).inputFiles()
+    assert files and not any(Path(urlparse(file).path).exists() for file in files)
+    assert earlier.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

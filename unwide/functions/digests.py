@@ -8,13 +8,14 @@ or returned are always compared by their values.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
-from unwide.functions.columns import NESTED_TYPES, col, quoted
+from unwide.functions.columns import BIG_COUNT, NESTED_TYPES, col, quoted
 from unwide.functions.text import exact_text
 
 # A digest is two independently seeded 64-bit hashes.
@@ -41,3 +42,10 @@ def digest(df: DataFrame, columns: Iterable[str], prefix: str = "__digest") -> l
         F.xxhash64(F.lit(half), *cell_hashes(df, columns, half)).alias(f"{prefix}{half}")
         for half in HALVES
     ]
+
+
+def table_digest(df: DataFrame) -> str:
+    """Identifies a table by its columns and rows, in whatever order or files. It takes one scan."""
+    row = F.xxhash64(*cell_hashes(df, df.columns, 0)).cast(BIG_COUNT)
+    summary = df.schema.simpleString(), *df.agg(F.count("*"), F.sum(row)).first()
+    return hashlib.sha256(" ".join(map(str, summary)).encode()).hexdigest()[:32]

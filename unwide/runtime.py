@@ -27,6 +27,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _checkpoint_lock = threading.Lock()
+_scratch_spaces: list[str] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,7 +47,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path inside the shared folder that nothing has used."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    parent = _scratch_spaces[-1] if _scratch_spaces else shared_folder(spark)
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Put every ``new_folder`` of this process in one more, and delete that when the block ends.
+
+    Results are lazy and may read staged tables, so store them elsewhere within the block.
+    """
+    _scratch_spaces.append(new_folder(spark, "scratch"))
+    try:
+        yield
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_scratch_spaces.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

@@ -1,21 +1,32 @@
-"""A Parquet table that is kept current by numbered batches, each applied exactly once."""
+"""Parquet tables that are kept current by batches, each applied exactly once."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from unwide.functions.columns import cols, fingerprint
 from unwide.model import Columns
 from unwide.operators.skew import null_safe_join
-from unwide.runtime import fits_broadcast
+from unwide.runtime import estimated_bytes, fits_broadcast, staged
 from unwide.sources.files import Folder
+from unwide.sources.outputs import write_once
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# A keyed table is compacted before a read would have to combine more folders than this.
+MAX_LIVE_FOLDERS = 16
+
+# A merged table gets more buckets when they would otherwise grow larger than this.
+BUCKET_BYTES = 128 * 1024 * 1024
+
 _COMMITS = "_commits"
+_BUCKET = "__bucket"
 _DIGITS = 12
 
 
@@ -23,20 +34,31 @@ _DIGITS = 12
 class Keyed:
     """How the batches of a table update each other. Each batch must have one row per ``key``.
 
-    ``combine`` reduces the rows that several batches have for a key to one.
+    ``combine`` reduces the rows that several batches have for a key to one. It may be left out if
+    no key ever comes twice.
     """
 
     key: Columns
-    combine: Transform
+    combine: Transform | None = None
+
+    def updated(self, base: DataFrame, updates: DataFrame) -> DataFrame:
+        """The rows of ``base`` after ``updates``."""
+        if not self.combine:
+            return base.unionByName(updates)
+        if not fits_broadcast(updates):
+            return self.combine(base.unionByName(updates))
+        # With few updates, the rows that they don't touch need no shuffle.
+        touched = null_safe_join(base, updates, self.key, "left_semi")
+        untouched = null_safe_join(base, updates, self.key, "left_anti")
+        return untouched.unionByName(self.combine(touched.unionByName(updates)))
 
 
 class BatchTable:
-    """Batches go to folders of their own, and count once an empty marker file names the folder.
+    """Batches go to folders of their own, and count once a marker file names the folder.
 
     So a batch that is offered again is skipped, and one that was cut short is never read. A batch
     costs in proportion to its own size: batches are combined when read, and are written out as a
-    new snapshot once they outweigh the last one, which keeps the total writing linear. A table has
-    one writer at a time.
+    new snapshot once they are many or outweigh the last one. A table has one writer at a time.
 
     Args:
         schema: The schema of the stored rows.
@@ -59,40 +81,52 @@ class BatchTable:
         self.view = view
         self._committed: list[str] = []
 
-    def _live_folders(self) -> list[str]:
-        """The latest snapshot, or else the first batch, and the batches after it."""
+    def _commits(self) -> list[str]:
         # Markers are only ever added, so their number tells whether any is unknown here.
         if self.folder.count_entries(_COMMITS) != len(self._committed):
             self._committed = self.folder.entries(_COMMITS)
-        snapshots = [i for i, name in enumerate(self._committed) if "-snapshot" in name]
-        return self._committed[max(snapshots, default=0) :]
+        return self._committed
+
+    def _live_folders(self) -> list[str]:
+        """The latest snapshot, or else the first batch, and the batches after it."""
+        commits = self._commits()
+        snapshots = [i for i, name in enumerate(commits) if "-snapshot" in name]
+        return commits[max(snapshots, default=0) :]
 
     def next_batch(self) -> int:
         """The lowest batch number that hasn't been passed yet."""
-        live = self._live_folders()
-        return int(live[-1][:_DIGITS]) + 1 if live else 0
-
-    def append(self, rows: DataFrame, batch: int | None = None) -> bool:
-        """Apply a batch, by default the next. Returns False if that number was applied before."""
-        expected = self.next_batch()
-        if batch is not None and batch < expected:
-            return False
-        self._commit(rows, expected if batch is None else batch, "batch")
-        if self.keyed and expected:
-            base, *later = map(self.folder.size, self._live_folders())
-            if sum(later) >= base:
-                self.compact()
+        commits = self._commits()
+        return int(commits[-1][:_DIGITS]) + 1 if commits else 0
+
+    def append(self, rows: DataFrame, batch: int | str | None = None) -> bool:
+        """Apply a batch, unless it was applied before, and tell whether it is new.
+
+        ``batch`` identifies it, by a rising number or by a name of letters and digits.
+        """
+        number, kind = self.next_batch(), "batch"
+        if isinstance(batch, str):
+            kind = f"batch-{batch}"
+            if any(name.partition(".")[0][_DIGITS + 1 :] == kind for name in self._commits()):
+                return False
+        elif batch is not None:
+            if batch < number:
+                return False
+            number = batch
+        self._store(rows, self.folder.unused_name(f"{number:0{_DIGITS}d}-{kind}"))
         return True
 
-    def compact(self) -> None:
-        """Write the current rows as one snapshot. Older folders are no longer read, but stay."""
-        if len(self._live_folders()) > 1:
-            self._commit(self._current_rows(), self.next_batch() - 1, "snapshot")
-
-    def _commit(self, rows: DataFrame, batch: int, kind: str) -> None:
-        name = self.folder.unused_name(f"{batch:0{_DIGITS}d}-{kind}")
+    def _store(self, rows: DataFrame, name: str) -> None:
         rows.write.parquet(self.folder.child(name))
-        self.folder.publish(f"{_COMMITS}/{name}", "")
+        self._commit(name)
+        if self.keyed and len(live := self._live_folders()) > 1:
+            base, *later = map(self.folder.size, live)
+            if sum(later) >= base or len(live) > MAX_LIVE_FOLDERS:
+                snapshot = self.folder.unused_name(f"{name[:_DIGITS]}-snapshot")
+                self._current_rows().write.parquet(self.folder.child(snapshot))
+                self._commit(snapshot)
+
+    def _commit(self, name: str, note: str = "") -> None:
+        self.folder.publish(f"{_COMMITS}/{name}", note)
         self._committed.append(name)
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
@@ -102,14 +136,51 @@ class BatchTable:
         live = self._live_folders()
         if not self.keyed or len(live) < 2:
             return self._load(live)
-        base, updates = self._load(live[:1]), self._load(live[1:])
-        if not fits_broadcast(updates):
-            return self.keyed.combine(self._load(live))
-        # With few updates, the rows that they don't touch need no shuffle.
-        touched = null_safe_join(base, updates, self.keyed.key, "left_semi")
-        untouched = null_safe_join(base, updates, self.keyed.key, "left_anti")
-        return untouched.unionByName(self.keyed.combine(touched.unionByName(updates)))
+        return self.keyed.updated(self._load(live[:1]), self._load(live[1:]))
 
     def read(self) -> DataFrame:
         """The table as of its last committed batch."""
         return self.view(self._current_rows()) if self.view else self._current_rows()
+
+    def export(self) -> DataFrame:
+        """Write what readers see to ``<last batch>-plain``, for any Parquet reader, and read it."""
+        rows, name = self.read(), f"{self.next_batch() - 1:0{_DIGITS}d}-plain"
+        path = write_once(self.folder, name, rows.write.parquet)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+
+class MergedTable(BatchTable):
+    """A keyed table that merges each batch as it comes, so that reading it is a plain scan.
+
+    Rows lie in buckets by the hash of their key. A batch rewrites only the buckets that it touches,
+    and its marker lists the current folder of every bucket.
+    """
+
+    def _buckets(self) -> list[str | None]:
+        commits = self._commits()
+        return json.loads(self.folder.read_text(f"{_COMMITS}/{commits[-1]}")) if commits else []
+
+    def _current_rows(self) -> DataFrame:
+        return self._load([folder for folder in self._buckets() if folder])
+
+    def _bucket_of(self, n_buckets: int) -> Column:
+        return F.pmod(fingerprint(cols(self.keyed.key)), F.lit(n_buckets))
+
+    def _store(self, rows: DataFrame, name: str) -> None:
+        rows, buckets, base = staged(rows), self._buckets(), self._current_rows()
+        needed = 1 + (estimated_bytes(base) + estimated_bytes(rows)) // BUCKET_BYTES
+        if needed > len(buckets):
+            buckets = [None] * (1 << (needed - 1).bit_length())
+        else:
+            touched = set(rows.agg(F.collect_set(self._bucket_of(len(buckets)))).first()[0])
+            base = self._load([buckets[i] for i in touched if buckets[i]])
+            buckets = [None if i in touched else folder for i, folder in enumerate(buckets)]
+        merged = self.keyed.updated(base, rows) if self._commits() else rows
+        merged = merged.withColumn(_BUCKET, self._bucket_of(len(buckets)))
+        if len(buckets) > 1:
+            merged = merged.repartition(_BUCKET)
+        merged.write.parquet(self.folder.child(name), partitionBy=_BUCKET)
+        for entry in self.folder.entries(name):
+            if entry.startswith(_BUCKET):
+                buckets[int(entry.partition("=")[2])] = f"{name}/{entry}"
+        self._commit(name, json.dumps(buckets))

@@ -1,4 +1,4 @@
-"""Results without a key, such as logs, quarantines and models, written once per run."""
+"""Output folders that belong to one input, and keyless results that are written there once."""
 
 from __future__ import annotations
 
@@ -7,10 +7,33 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from unwide.runtime import in_parallel
+from unwide.functions.digests import table_digest
+from unwide.runtime import in_parallel, new_folder
 from unwide.sources.files import Folder
 
 _FINISHED = "_finished"
+_INPUTS = "_inputs"
+
+
+def claim_folder(path: str, *inputs: DataFrame) -> str:
+    """Tie a folder to the rows that its results are made from, and return its path.
+
+    A resumed run skips whatever is finished, which is only right for the same input. So a folder
+    that was claimed for other rows raises ``FileExistsError``.
+    """
+    folder = Folder(inputs[0].sparkSession, path)
+    identity = "".join(f"{each}\n" for each in in_parallel(folder.spark, table_digest, inputs))
+    if folder.exists(_INPUTS) and folder.read_text(_INPUTS) != identity:
+        raise FileExistsError(f"{folder.path} holds the results of other input; use a new folder")
+    folder.publish(_INPUTS, identity)
+    return folder.path
+
+
+def run_folder(out_dir: str, purpose: str, *inputs: DataFrame) -> str:
+    """``out_dir``, claimed for ``inputs``, or without one a new folder that no run will resume."""
+    if out_dir:
+        return claim_folder(out_dir, *inputs)
+    return new_folder(inputs[0].sparkSession, purpose)
 
 
 def write_once(folder: Folder, name: str, write: Callable[[str], None]) -> str:

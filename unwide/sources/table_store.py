@@ -22,6 +22,7 @@ from unwide.model import Columns, Decomposition, ForeignKey, Relation, label
 from unwide.runtime import in_parallel, report_frame
 from unwide.sources.csv import read_written_csv, write_csv
 from unwide.sources.files import Folder
+from unwide.sources.outputs import claim_folder
 
 _MANIFEST = "_manifest"
 
@@ -40,6 +41,7 @@ class TableEntry:
     n_rows: int
     n_keys: int
     null_key_rows: int
+    unique: tuple[Columns, ...] = ()
 
     def to_json(self) -> str:
         """The text of the entry's file."""
@@ -53,12 +55,13 @@ class TableEntry:
             ForeignKey(tuple(key["columns"]), key["parent"], tuple(key["parent_columns"]))
             for key in entry.foreign_keys
         )
-        return replace(entry, key=tuple(entry.key), foreign_keys=foreign_keys)
+        unique = tuple(map(tuple, entry.unique))
+        return replace(entry, key=tuple(entry.key), foreign_keys=foreign_keys, unique=unique)
 
     def describes(self, relation: Relation) -> bool:
         """Whether the stored table has the columns and keys of ``relation``."""
-        stored = list(self.sql_types), self.key, self.foreign_keys
-        return stored == (relation.df.columns, relation.key, relation.foreign_keys)
+        stored = list(self.sql_types), self.key, self.foreign_keys, self.unique
+        return stored == (relation.df.columns, relation.key, relation.foreign_keys, relation.unique)
 
 
 class TableStore:
@@ -96,7 +99,7 @@ class TableStore:
         schema = relation.df.schema.toNullable().toDDL()
         measured = _measure(self._load(folder, format, schema), relation.key)
         keys = relation.key, relation.foreign_keys
-        entry = TableEntry(name, folder, format, schema, *keys, **measured)
+        entry = TableEntry(name, folder, format, schema, *keys, **measured, unique=relation.unique)
         self.folder.publish(f"{_MANIFEST}/{file_name}.json", entry.to_json())
 
     def _load(self, folder: str, format: str, schema: StructType | str) -> DataFrame:
@@ -175,7 +178,11 @@ def _measure(df: DataFrame, key: Columns) -> dict:
 
 
 def write_tables(decomposition: Decomposition, path: str, format: str = "parquet") -> DataFrame:
-    """Store each table in its own folder, or finish doing so, and return the manifest."""
+    """Store each table in its own folder, or finish doing so, and return the manifest.
+
+    A folder that was begun with other rows is refused.
+    """
+    claim_folder(path, *decomposition.frames.values())
     store = TableStore(next(iter(decomposition.values())).df.sparkSession, path)
     store.write(decomposition, format)
     return store.manifest()

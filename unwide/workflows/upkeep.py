@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unwide.functions.columns import cols
+from unwide.functions.digests import table_digest
 from unwide.model import ColumnNames, ForeignKey, Relation, VerificationFailed, names
 from unwide.operators.foreign_keys import Link, check_foreign_keys, mark_broken_links
 from unwide.operators.merge import ChangeFeed, MergeTarget
 from unwide.operators.stacking import labeled_union
 from unwide.operators.surrogates import key_lookup, new_surrogate_keys, rekey
-from unwide.runtime import in_parallel
-from unwide.sources.batch_table import BatchTable, Keyed
-from unwide.sources.outputs import write_outputs
+from unwide.runtime import in_parallel, together
+from unwide.sources.batch_table import BatchTable, Keyed, MergedTable
+from unwide.sources.outputs import claim_folder, write_outputs
 from unwide.sources.table_store import TableStore
 
 REKEYED_TABLE = "rekeyed_table"
@@ -28,29 +30,37 @@ def merge_changes(
     targets: Mapping[str, MergeTarget],
     path: str,
     feed: ChangeFeed = ChangeFeed(),
-) -> dict[str, BatchTable]:
+) -> dict[str, MergedTable]:
     """Load the ``targets`` from a wide ``snapshot``, then merge each batch of changes into them.
 
-    Changes with an unknown operation go to ``quarantine``. Whatever an earlier run has stored is
-    skipped without being read, so the same call finishes a stopped run, and a longer list of
-    batches applies only the new ones.
+    Changes with an unknown operation go to ``quarantine``. A batch is known by its rows, so the
+    same call finishes a stopped run, and a later call applies whichever of its batches are new. The
+    snapshot must stay the same.
     """
     spark = snapshot.sparkSession
+    _, *identities = together(
+        spark,
+        lambda: claim_folder(path, snapshot),
+        *(partial(table_digest, batch) for batch in batches),
+    )
 
-    def bring_up_to_date(name: str) -> BatchTable:
+    def bring_up_to_date(name: str) -> MergedTable:
         target = targets[name]
         first = target.from_snapshot(snapshot, time_column)
         keyed = Keyed(target.key, target.winners)
-        table = BatchTable(spark, f"{path}/{name}", first.schema, keyed, target.live_rows)
+        table = MergedTable(spark, f"{path}/{name}", first.schema, keyed, target.live_rows)
         table.append(first, 0)
-        for number, batch in enumerate(batches, start=1):
-            table.append(target.from_changes(batch, feed), number)
+        for identity, batch in zip(identities, batches):
+            table.append(target.from_changes(batch, feed), identity)
         return table
 
-    for number, batch in enumerate(batches, start=1):
-        quarantine = BatchTable(spark, f"{path}/quarantine", batch.schema)
-        quarantine.append(feed.rejects(batch).distinct(), number)
-    return dict(zip(targets, in_parallel(spark, bring_up_to_date, targets)))
+    def set_rejects_aside() -> None:
+        for identity, batch in zip(identities, batches):
+            quarantine = BatchTable(spark, f"{path}/quarantine", batch.schema)
+            quarantine.append(feed.rejects(batch).subtract(quarantine.read()), identity)
+
+    merges = (partial(bring_up_to_date, name) for name in targets)
+    return dict(zip(targets, together(spark, *merges, set_rejects_aside)))
 
 
 def rekey_and_store(df: DataFrame, key_names: Mapping[str, str], path: str) -> TableStore:
