@@ -13,6 +13,7 @@ from tests.brute_force import bag
 from unwide import FD
 from unwide.jobs import all_jobs, plain_sql, registrar
 from unwide.sources.files import Folder
+from unwide.streaming.gates import enforce_fd
 from unwide.streaming.monitors import monitor_daily_key, monitor_fds
 from unwide.streaming.table_stream import TableStream, read_arriving
 
@@ -101,3 +102,12 @@ def test_a_key_counts_as_repeated_once_whenever_its_copies_come(spark, table, tm
     stream = one_batch_per_file(spark, table, tmp_path / "in", "k int, at string", batches)
     monitor = monitor_daily_key(stream, "k", "at", str(tmp_path / "out")).drain()
     assert bag(monitor.read("daily_report").drop("day")) == bag([(13, 5, 4, 2)])
+
+
+def test_a_gate_remembers_only_the_identity_of_its_rows(spark, table, tmp_path):
+    batches = [[(1, 7, "x"), (1, 7, "x"), (2, 7, "y")], [(2, 7, "y"), (3, 7, "x"), (4, 7, "z")]]
+    stream = one_batch_per_file(spark, table, tmp_path / "in", "id int, a int, b string", batches)
+    gate = enforce_fd(stream, "id", FD("a", "b"), "id", str(tmp_path / "out")).drain()
+    assert bag(gate.read("quarantine").select("id", "expected")) == bag([(2, "x"), (4, "x")])
+    state = spark.read.load(str(tmp_path / "out" / "_checkpoint"), "statestore")
+    assert state.select("key.*", "value.*").columns == ["id", "count"]

@@ -19,8 +19,8 @@ from unwide.runtime import new_folder
 from unwide.streaming import gates, loaders, monitors
 
 
-def _upserts(spark: SparkSession, data_dir: str, paced: bool = True) -> DataFrame:
-    return ChangeFeed().upserts(load_stream(spark, data_dir, "enrollment_changes", paced))
+def _upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ChangeFeed().upserts(load_stream(spark, data_dir, "enrollment_changes"))
 
 
 def stream_csv_to_1nf(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
@@ -80,7 +80,7 @@ def stream_orphan_check(spark: SparkSession, data_dir: str, out_dir: str = "") -
         "professor": Link("professor", load(spark, data_dir, "faculty")),
     }
     out_dir = out_dir or new_folder(spark, "orphan-gate")
-    stream = gates.gate_orphans(_upserts(spark, data_dir), links, out_dir)
+    stream = gates.gate_orphans(_upserts(spark, data_dir), "change_id", links, out_dir)
     orphans = stream.drain().read("quarantine").withColumn("column_name", F.explode("broken_links"))
     values = [F.when(F.col("column_name") == name, F.col(name).cast("string")) for name in links]
     return orphans.select("change_id", "column_name", F.coalesce(*values).alias("missing_value"))
@@ -88,9 +88,9 @@ def stream_orphan_check(spark: SparkSession, data_dir: str, out_dir: str = "") -
 
 def stream_enforce_fd(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Refuse the upserts that give a professor another address than the first one stored."""
-    # The files of a backlog need not be in order of arrival, so they are judged as one batch.
     stream = gates.enforce_fd(
-        _upserts(spark, data_dir, paced=False),
+        _upserts(spark, data_dir),
+        "change_id",
         registrar.ONE_ADDRESS,
         order_by=["arrived_at", "change_id"],
         path=out_dir or new_folder(spark, "fd-gate"),

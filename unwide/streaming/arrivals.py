@@ -1,7 +1,7 @@
 """Telling what a micro-batch adds from what Spark's state store has seen before.
 
-No row is too late for these jobs, so there is no watermark and the state keeps one record per key
-for good. Use the RocksDB state store, as ``build_session`` does.
+No row is too late for these jobs, so there is no watermark and the state keeps a count per key for
+good. Use the RocksDB state store, as ``build_session`` does.
 """
 
 from __future__ import annotations
@@ -11,38 +11,47 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from unwide.functions.columns import BIG_COUNT, cols
+from unwide.functions.columns import col, cols, require_columns
+from unwide.model import ColumnNames, names, without
+from unwide.operators.stacking import union_all
+from unwide.streaming.table_stream import TableStream
 
 ROWS_SO_FAR = "__rows_so_far"
 IS_NEW = "__is_new"
 NEWLY_REPEATED = "__newly_repeated"
 
 
-def track_keys(stream: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
-    """For each key that a micro-batch touches, its running ``aggregates`` and three more columns.
+def track_keys(
+    stream: DataFrame, key: Sequence[str], path: str, carry: Sequence[str] = (), **running: Column
+) -> TableStream:
+    """A stream whose batches have a row for each key that they touch, with ``running`` aggregates.
 
-    ``ROWS_SO_FAR`` counts its rows, ``IS_NEW`` tells whether it first came in this batch, and
+    ``ROWS_SO_FAR`` counts the key's rows, ``IS_NEW`` tells whether it first came in this batch, and
     ``NEWLY_REPEATED`` whether its second row did. Reports can then be updated by adding, without
-    reading any history.
+    reading any history. The key must determine the ``carry`` columns, which the state doesn't keep.
 
-    Rows are stamped with their batch's time, which Spark logs and reuses when it replays the batch,
-    and the stamps' minimum, maximum and sum show how many rows came earlier. An aggregation, unlike
-    ``dropDuplicates``, combines rows before the shuffle, so a flood of copies overloads no task.
+    Each batch brings both its own rows and their keys' totals, and the difference is what came
+    earlier. An aggregation, unlike ``dropDuplicates``, combines rows before the shuffle, so a flood
+    of copies overloads no task.
     """
-    first, latest, n_rows = F.min("__stamp"), F.max("__stamp"), F.count("*")
-    at_most_one_earlier = F.sum("__stamp") == first + (n_rows - 1) * latest
-    return (
-        stream.withColumn("__stamp", F.unix_millis(F.current_timestamp()).cast(BIG_COUNT))
-        .groupBy(*cols(key))
-        .agg(
-            n_rows.alias(ROWS_SO_FAR),
-            (first == latest).alias(IS_NEW),
-            ((n_rows > 1) & at_most_one_earlier).alias(NEWLY_REPEATED),
-            *aggregates,
+    running = {ROWS_SO_FAR: F.count("*"), **running}
+    totals = stream.groupBy(*cols(key)).agg(*[value.alias(name) for name, value in running.items()])
+
+    def one_row_per_key(batch: DataFrame) -> DataFrame:
+        earlier = F.max(ROWS_SO_FAR) - F.count_if(F.isnull(ROWS_SO_FAR))
+        return batch.groupBy(*cols(key)).agg(
+            *[F.any_value(col(name), True).alias(name) for name in (*carry, *running)],
+            (earlier == 0).alias(IS_NEW),
+            ((earlier <= 1) & (F.max(ROWS_SO_FAR) > 1)).alias(NEWLY_REPEATED),
         )
-    )
 
+    both = union_all([totals, stream.select(*cols([*key, *carry]))])
+    return TableStream(both, path).then(one_row_per_key)
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row of the stream once, in the batch that first brings it."""
-    return track_keys(stream, stream.columns).where(F.col(IS_NEW)).select(*cols(stream.columns))
+
+def first_deliveries(stream: DataFrame, identity: ColumnNames, path: str) -> TableStream:
+    """Each row once, in the batch that first brings it. Rows of equal ``identity`` are copies."""
+    key = names(identity)
+    require_columns(stream, key)
+    tracked = track_keys(stream, key, path, carry=without(stream.columns, key))
+    return tracked.then(lambda batch: batch.where(IS_NEW).select(*cols(stream.columns)))

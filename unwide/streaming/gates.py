@@ -1,4 +1,8 @@
-"""Streams that let sound rows in and set the others aside. A redelivered row is judged once."""
+"""Streams that let sound rows in and set the others aside.
+
+A redelivered row is judged once. It is known by its ``identity`` columns, which are all that the
+stream's state keeps of it.
+"""
 
 from __future__ import annotations
 
@@ -11,25 +15,30 @@ from unwide.functions.columns import col, cols, has_null, require_columns
 from unwide.model import FD, ColumnNames, names
 from unwide.operators.foreign_keys import Link, mark_broken_links
 from unwide.operators.skew import lookup
+from unwide.sources.batch_table import BatchTable, Keyed
 from unwide.streaming.arrivals import first_deliveries
 from unwide.streaming.table_stream import TableStream
 
 
-def gate_orphans(stream: DataFrame, links: Mapping[str, Link], path: str) -> TableStream:
+def gate_orphans(
+    stream: DataFrame, identity: ColumnNames, links: Mapping[str, Link], path: str
+) -> TableStream:
     """Append rows whose ``links`` all hold to ``accepted``, and the others to ``quarantine``.
 
     Quarantined rows list the links that they break in ``broken_links``.
     """
     sound = F.size("broken_links") == 0
     return (
-        TableStream(first_deliveries(stream), path)
+        first_deliveries(stream, identity, path)
         .then(lambda batch: mark_broken_links(batch, links, "broken_links"))
         .feed("accepted", lambda marked: marked.where(sound).drop("broken_links"))
         .feed("quarantine", lambda marked: marked.where(~sound))
     )
 
 
-def enforce_fd(stream: DataFrame, fd: FD, order_by: ColumnNames, path: str) -> TableStream:
+def enforce_fd(
+    stream: DataFrame, identity: ColumnNames, fd: FD, order_by: ColumnNames, path: str
+) -> TableStream:
     """Let the first dependent value of each determinant value stand, and refuse rows that differ.
 
     Batches must come in the order of ``order_by``; within a batch any order will do. Each row gets
@@ -42,27 +51,32 @@ def enforce_fd(stream: DataFrame, fd: FD, order_by: ColumnNames, path: str) -> T
         raise ValueError("enforce one dependent at a time")
     value = col(fd.dependents[0])
     checkable = ~has_null(fd.columns)
-    gate = TableStream(first_deliveries(stream), path)
+    schema = stream.select(*cols(fd.lhs), value.alias("expected")).schema
+    fixed = BatchTable(stream.sparkSession, f"{path}/fixed_values", schema)
+
+    def with_stored_values(batch: DataFrame) -> DataFrame:
+        return lookup(batch, fixed.read().withColumnRenamed("expected", "__stored"), fd.lhs)
 
     def newly_fixed(batch: DataFrame) -> DataFrame:
         earliest = F.min(F.struct(*cols(names(order_by)), value.alias("__value")))["__value"]
-        claims = batch.where(checkable).groupBy(*cols(fd.lhs)).agg(earliest.alias("expected"))
-        return lookup(claims, gate.read("fixed_values"), fd.lhs, "left_anti")
+        claims = batch.where(checkable & F.isnull("__stored"))
+        return claims.groupBy(*cols(fd.lhs)).agg(earliest.alias("expected"))
 
-    def with_verdicts(batch: DataFrame) -> DataFrame:
-        differs = checkable & (value != F.col("expected"))
+    def judged(batch: DataFrame) -> DataFrame:
+        expected = F.coalesce("__stored", "expected")
+        differs = checkable & (value != expected)
         verdict = F.when(~checkable, "unchecked").when(differs, "rejected").otherwise("accepted")
-        return lookup(batch, gate.read("fixed_values"), fd.lhs).select(
+        return lookup(batch, newly_fixed(batch), fd.lhs).select(
             *cols(stream.columns),
             verdict.alias("verdict"),
-            F.when(differs, F.col("expected")).alias("expected"),
+            F.when(differs, expected).alias("expected"),
         )
 
-    fixed_schema = stream.select(*cols(fd.lhs), value.alias("expected")).schema
     rejected = F.col("verdict") == "rejected"
     return (
-        gate.feed("fixed_values", newly_fixed, schema=fixed_schema)
-        .then(with_verdicts)
-        .feed("accepted", lambda judged: judged.where(~rejected).drop("expected"))
-        .feed("quarantine", lambda judged: judged.where(rejected))
+        first_deliveries(stream, identity, path)
+        .then(with_stored_values)
+        .feed("fixed_values", newly_fixed, Keyed(fd.lhs))
+        .feed("accepted", lambda batch: judged(batch).where(~rejected).drop("expected"))
+        .feed("quarantine", lambda batch: judged(batch).where(rejected))
     )

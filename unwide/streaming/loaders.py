@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from unwide.model import ColumnNames, without
 from unwide.operators.flatten import number_items
 from unwide.operators.merge import ChangeFeed, MergeTarget
-from unwide.sources.batch_table import Keyed
+from unwide.sources.batch_table import Keyed, MergedTable
 from unwide.sources.csv import CsvLayout
 from unwide.streaming.table_stream import TableStream
 
@@ -40,5 +40,5 @@ def upsert_stream(
     stream = TableStream(changes, path)
     for name, target in targets.items():
         records = partial(target.from_changes, feed=feed)
-        stream.feed(name, records, Keyed(target.key, target.winners), target.live_rows)
+        stream.feed(name, records, Keyed(target.key, target.winners), target.live_rows, MergedTable)
     return stream.feed("quarantine", feed.rejects, view=lambda rejects: rejects.distinct())

@@ -34,7 +34,6 @@ def monitor_fds(stream: DataFrame, fds: Sequence[FD], time_column: str, path: st
     """
     fds = one_per_dependent(fds)
     rows, lhs, (value,) = stack_fds(stream, fds, keep=[time_column])
-    values = track_keys(rows, [RULE, *lhs, value], F.min(col(time_column)).alias("since"))
     sighting = F.struct("since", F.col(value).alias("value")).alias("sighting")
     group = ("dependency", "determinant_value")
 
@@ -66,8 +65,11 @@ def monitor_fds(stream: DataFrame, fds: Sequence[FD], time_column: str, path: st
     def violating(groups: DataFrame) -> DataFrame:
         return groups.where(F.col("n_values") > 1).drop("earliest")
 
-    touched = values.select(*group_labels(fds, lhs), sighting, IS_NEW)
-    return TableStream(touched, path).feed("violations", update, Keyed(group, combine), violating)
+    return (
+        track_keys(rows, [RULE, *lhs, value], path, since=F.min(col(time_column)))
+        .then(lambda values: values.select(*group_labels(fds, lhs), sighting, IS_NEW))
+        .feed("violations", update, Keyed(group, combine), violating)
+    )
 
 
 def monitor_mvd(stream: DataFrame, mvd: MVD, path: str) -> TableStream:
@@ -90,8 +92,11 @@ def monitor_mvd(stream: DataFrame, mvd: MVD, path: str) -> TableStream:
         ones = {name: (F.col(RULE) == rule).cast("int") for rule, name in enumerate(counted)}
         return combine(new_facts.withColumns(ones))
 
-    new_facts = first_deliveries(facts).select(RULE, *cols(mvd.lhs))
-    return TableStream(new_facts, path).feed("verdicts", update, Keyed(mvd.lhs, combine))
+    return (
+        first_deliveries(facts, facts.columns, path)
+        .then(lambda new_facts: new_facts.select(RULE, *cols(mvd.lhs)))
+        .feed("verdicts", update, Keyed(mvd.lhs, combine))
+    )
 
 
 def monitor_daily_key(
@@ -108,7 +113,6 @@ def monitor_daily_key(
     )
     # Rule 0 follows each key within its day, and rule 1 the day as a whole.
     rows, slots, _ = stack_digests(dated, [key, ()], keep=["__day", "__null_key"])
-    tracked = track_keys(rows, [RULE, "__day", *slots], F.count_if("__null_key").alias("null_keys"))
     is_key = F.col(RULE) == 0
 
     def update(batch: DataFrame) -> DataFrame:
@@ -128,5 +132,8 @@ def monitor_daily_key(
             F.max("null_key_rows").alias("null_key_rows"),
         )
 
-    monitor = TableStream(tracked.drop(*slots), path)
-    return monitor.feed("daily_report", update, Keyed(("day",), combine))
+    return (
+        track_keys(rows, [RULE, "__day", *slots], path, null_keys=F.count_if("__null_key"))
+        .then(lambda keys: keys.drop(*slots))
+        .feed("daily_report", update, Keyed(("day",), combine))
+    )

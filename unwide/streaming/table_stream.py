@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,46 +42,42 @@ class TableStream:
         self.stream = stream
         self.path = path
         self.tables: dict[str, BatchTable] = {}
-        self._steps: list[tuple[Transform, list[tuple[BatchTable, Transform]]]] = [(_unchanged, [])]
+        self._steps: list[Transform] = []
+        self._feeds: dict[str, Transform] = {}
         # An empty batch, run through the steps to learn the schemas of the tables.
         self._specimen = stream.sparkSession.read.schema(stream.schema).parquet()
 
+    def then(self, transform: Transform) -> TableStream:
+        """Apply ``transform`` to each micro-batch. Such steps come before any ``feed``."""
+        self._steps.append(transform)
+        self._specimen = transform(self._specimen)
+        return self
+
     def feed(
         self,
         name: str,
         rows: Transform,
         keyed: Keyed | None = None,
         view: Transform | None = None,
-        schema: StructType | None = None,
+        kind: type[BatchTable] = BatchTable,
     ) -> TableStream:
-        """Keep the table ``name`` current with ``rows`` of each micro-batch.
-
-        ``schema`` is needed only if ``rows`` reads the table that it feeds.
-        """
-        schema = schema or rows(self._specimen).schema
-        table = BatchTable(self.stream.sparkSession, f"{self.path}/{name}", schema, keyed, view)
-        self.tables[name] = table
-        _, feeds = self._steps[-1]
-        feeds.append((table, rows))
-        return self
-
-    def then(self, transform: Transform) -> TableStream:
-        """Once the tables fed so far have a batch, apply ``transform`` to it for those to come."""
-        self._steps.append((transform, []))
-        self._specimen = transform(self._specimen)
+        """Keep the table ``name`` current with ``rows`` of each micro-batch."""
+        spark, schema = self.stream.sparkSession, rows(self._specimen).schema
+        self.tables[name] = kind(spark, f"{self.path}/{name}", schema, keyed, view)
+        self._feeds[name] = rows
         return self
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        with ExitStack() as caches:
-            for transform, feeds in self._steps:
-                # Caching updates Spark's state exactly once, even if every table skips the batch.
-                batch = caches.enter_context(cached(transform(batch)))
-                n_files = _files_for(batch)
-                appends = [
-                    partial(table.append, rows(batch.coalesce(n_files)).coalesce(n_files), number)
-                    for table, rows in feeds
-                ]
-                together(batch.sparkSession, *appends)
+        for transform in self._steps:
+            batch = transform(batch)
+        # Caching updates Spark's state even if every table skips the batch.
+        with cached(batch) as batch:
+            n_files = _files_for(batch)
+            appends = [
+                partial(table.append, rows(batch.coalesce(n_files)).coalesce(n_files), number)
+                for table, rows in zip(self.tables.values(), self._feeds.values())
+            ]
+            together(batch.sparkSession, *appends)
 
     def start(self, **trigger) -> StreamingQuery:
         """Start the stream in the background, with the arguments of Spark's ``trigger``."""
@@ -102,7 +97,3 @@ class TableStream:
 
 def _files_for(batch: DataFrame) -> int:
     return min(1 + estimated_bytes(batch) // _BYTES_PER_FILE, shuffle_width(batch.sparkSession))
-
-
-def _unchanged(batch: DataFrame) -> DataFrame:
-    return batch
