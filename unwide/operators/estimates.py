@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import permutations
 
@@ -13,7 +14,7 @@ from unwide.functions.digests import cell_hashes
 from unwide.functions.text import exact_text
 from unwide.model import ColumnNames, Columns, label, names
 from unwide.operators.stacking import RULE, per_rule, union_all
-from unwide.runtime import checkpointed, spread, task_slots
+from unwide.runtime import checkpointed, spread
 
 # A sketch of 2**14 buckets takes about 16 kB and has a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -120,17 +121,22 @@ def heavy_values(df: DataFrame, cols: ColumnNames, min_share: float = 0.01) -> D
     chosen = names(cols)
     C.require_columns(df, chosen)
     texts = [exact_text(C.col(name), df.schema[name].dataType) for name in chosen]
-    hashed = df.select(*[F.xxhash64(text).alias(f"hash{i}") for i, text in enumerate(texts)])
-    # One task merges the counters of all others, so their number must not grow with the table.
-    frequent = hashed.coalesce(task_slots(df.sparkSession)).freqItems(hashed.columns, min_share / 2)
-    # At most 2 / min_share hashes per column.
-    candidates = frequent.select(
-        F.posexplode(F.array(*frequent.columns)).alias(RULE, "hashes")
-    ).select(RULE, F.explode("hashes").alias("hash"), F.lit(True).alias("candidate"))
     cells = df.select(F.posexplode(F.array(*texts)).alias(RULE, "value"))
+    cells = cells.withColumn("hash", F.xxhash64("value"))
+    counters = math.ceil(8 / min_share)
+    merged = F.expr(f"approx_top_k_combine(counters, {counters})").alias("counters")
+    # The tasks' counters are merged in two levels, so that no task gets those of all the others.
+    candidates = (
+        cells.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        .groupBy(RULE, "lane")
+        .agg(F.expr(f"approx_top_k_accumulate(hash, {counters})").alias("counters"))
+        .groupBy(RULE)
+        .agg(merged)
+        .select(RULE, F.inline(F.expr(f"approx_top_k_estimate(counters, {counters})")))
+        .select(RULE, F.col("item").alias("hash"), F.lit(True).alias("candidate"))
+    )
     return (
-        cells.withColumn("hash", F.xxhash64("value"))
-        .join(F.broadcast(candidates), [RULE, "hash"], "left")
+        cells.join(F.broadcast(candidates), [RULE, "hash"], "left")
         .groupBy(RULE, "candidate", F.when(F.col("candidate"), F.col("value")).alias("value"))
         .agg(F.count("*").alias("n_rows"))
         .withColumn("share", F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy(RULE)))

@@ -11,10 +11,13 @@ from pyspark.sql import types as T
 
 from unwide.functions import columns as C
 from unwide.functions import values as V
+from unwide.functions.digests import digest
 from unwide.functions.sql_types import VARCHAR_LENGTH, byte_size, sql_type
 from unwide.inference import by_determinant
-from unwide.model import FD, ColumnNames, label, names
+from unwide.model import FD, ColumnNames, Columns, label, names, without
+from unwide.operators import skew
 from unwide.operators.stacking import RULE, labeled_union, per_rule, stack_values
+from unwide.runtime import spread, staged
 
 _SPARK_TYPES = {
     "INT": "int",
@@ -23,6 +26,13 @@ _SPARK_TYPES = {
     "DATE": "date",
     "DATETIME": "timestamp_ntz",
 }
+_VALUE_COLUMNS = {
+    "int": "bigint",
+    "double": "double",
+    "date": "date",
+    "timestamp": "timestamp_ntz",
+    "string": "string",
+}
 
 
 def profile_types(df: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
@@ -73,6 +83,24 @@ def cast_to_profiled_types(df: DataFrame) -> DataFrame:
     )
 
 
+def typed_value_counts(df: DataFrame) -> DataFrame:
+    """The ``n_rows`` of each value, null included, in each column of a table with profiled types.
+
+    A row has the ``column_name``, its ``inferred_type``, and the value in that type's own column.
+    """
+
+    def cell(field: T.StructField) -> Column:
+        own = field.dataType.simpleString()
+        parts = {"column_name": F.lit(field.name), "inferred_type": F.lit(own.removesuffix("_ntz"))}
+        for name, kind in _VALUE_COLUMNS.items():
+            value = C.col(field.name) if own in (name, kind) else F.lit(None)
+            parts[f"{name}_value"] = value.cast(kind)
+        return F.struct(*[value.alias(name) for name, value in parts.items()])
+
+    cells = df.select(F.inline(F.array(*map(cell, df.schema))))
+    return cells.groupBy(*cells.columns).agg(F.count("*").alias("n_rows"))
+
+
 def measure_redundancy(df: DataFrame, fds: Sequence[FD]) -> DataFrame:
     """Per dependency, the bytes that moving its dependents to their own table would save.
 
@@ -104,14 +132,15 @@ def classify_relationships(df: DataFrame, cols: ColumnNames | None = None) -> Da
 
     A pair's distinct combinations are found once and then read in both directions.
     """
-    pairs = list(combinations(names(df.columns if cols is None else cols), 2))
+    chosen = names(df.columns if cols is None else cols)
+    C.require_columns(df, chosen)
+    pairs = list(combinations(chosen, 2))
     if not pairs:
         raise ValueError("at least two columns are needed")
-    rows, slots, _ = stack_values(df, pairs)
     partners_of_a, partners_of_b = (F.when(F.col("side") == i, F.col("count")) for i in (0, 1))
     counts = (
-        rows.distinct()
-        .select(RULE, F.posexplode(F.array(*slots)).alias("side", "value"))
+        _distinct_pairs(df, chosen, pairs)
+        .select(RULE, F.posexplode("sides").alias("side", "value"))
         .groupBy(RULE, "side", "value")
         .count()
         .groupBy(RULE)
@@ -125,3 +154,42 @@ def classify_relationships(df: DataFrame, cols: ColumnNames | None = None) -> Da
     kind = F.when(many_a & many_b, "M:N").when(many_b, "1:N").when(many_a, "N:1").otherwise("1:1")
     report = per_rule(counts, column_a=[a for a, _ in pairs], column_b=[b for _, b in pairs])
     return report.withColumn("relationship", kind)
+
+
+def _distinct_pairs(df: DataFrame, chosen: Columns, pairs: Sequence[Columns]) -> DataFrame:
+    """Per ``RULE``, the distinct digests of the two ``sides`` of that pair.
+
+    A row is shuffled once per column and not once per pair: it goes to where its value of that
+    column goes, along with all less varied columns. Rows of a hot value are instead taken apart
+    first, and each pair goes its own way.
+    """
+    codes = df.select(F.array(*[F.struct(*digest(df, [name])) for name in chosen]).alias("codes"))
+    code = {name: F.col("codes")[i] for i, name in enumerate(chosen)}
+    variety = codes.agg(*[F.approx_count_distinct(each, 0.2) for each in code.values()]).first()
+    ranked = sorted(chosen, key=dict(zip(chosen, variety)).get, reverse=True)
+    leader = [min(pair, key=ranked.index) for pair in pairs]
+
+    def led_by(name: str) -> Column:
+        partners = [
+            F.struct(F.lit(rule).alias(RULE), code[without(pair, [name])[0]].alias("partner"))
+            for rule, pair in enumerate(pairs)
+            if leader[rule] == name
+        ]
+        place = F.xxhash64(F.lit(name), code[name]).alias("place")
+        return F.struct(place, code[name].alias("own"), F.array(*partners).alias("partners"))
+
+    rows = spread(codes).select(F.inline(F.array(*map(led_by, ranked[:-1]))))
+    hot = staged(skew.hot_keys(rows, F.col("place"), skew.LOOKUP_SLICE_ROWS))
+    rows = rows.join(F.broadcast(hot), F.col("place") == F.col("__hot"), "left")
+    apart = rows.where(F.isnotnull("__hot")).select("own", F.explode("partners").alias("one"))
+    sides = F.array("own", "partner")
+    first_leads = C.pick([own == pair[0] for own, pair in zip(leader, pairs)], RULE)
+    return (
+        rows.where(F.isnull("__hot"))
+        .select("place", "own", "partners")
+        .union(apart.distinct().select(F.xxhash64("own", "one"), "own", F.array("one")))
+        .repartition("place")
+        .select("place", "own", F.inline("partners"))
+        .distinct()
+        .select(RULE, F.when(first_leads, sides).otherwise(F.reverse(sides)).alias("sides"))
+    )

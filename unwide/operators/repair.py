@@ -12,8 +12,8 @@ from unwide.functions.columns import col, cols, has_null, require_columns
 from unwide.model import FD, among, one_per_dependent
 from unwide.operators.components import linked_groups
 from unwide.operators.project import project_distinct
-from unwide.operators.skew import lookup
-from unwide.runtime import staged
+from unwide.operators.skew import lookup, null_safe_join
+from unwide.runtime import in_parallel, staged
 
 
 def repair_by_majority(df: DataFrame, fd: FD) -> DataFrame:
@@ -47,8 +47,9 @@ def fill_nulls(df: DataFrame, fds: Sequence[FD]) -> DataFrame:
     one dependent value. The rules take turns, each seeing earlier fills, until none fills anything.
 
     Rows that agree on the rules' columns fare alike, so the turns run over the distinct
-    combinations of those columns and rewrite only the ones with gaps. The table itself is joined
-    once, at the end.
+    combinations of those columns and rewrite only the ones with gaps. The complete ones are summed
+    up once per rule, and a rule revisits only what has changed since its last turn. The table
+    itself is joined once, at the end.
     """
     require_columns(df, *[fd.columns for fd in fds])
     rules = one_per_dependent(fds)
@@ -58,13 +59,21 @@ def fill_nulls(df: DataFrame, fds: Sequence[FD]) -> DataFrame:
     combinations = staged(project_distinct(df, involved))
     has_gap = has_null(name for fd in rules for name in fd.rhs)
     gaps = combinations.where(has_gap).withColumn("__original", F.struct(*cols(involved)))
+    gaps = gaps.withColumn("__changed_in", F.lit(0))
+    complete = combinations.where(~has_gap)
+    shown = in_parallel(df.sparkSession, lambda fd: staged(_value_ranges(complete, fd)), rules)
 
     settled = 0
-    for fd in cycle(rules):
-        forced = staged(_forced_values(gaps, combinations.where(~has_gap), fd))
+    for turn, (fd, known) in enumerate(cycle(zip(rules, shown))):
+        changed = gaps.where(F.col("__changed_in") > turn - len(rules))
+        forced = staged(_forced_values(gaps, changed, known, fd))
         if not forced.isEmpty():
-            value = F.coalesce(col(fd.rhs[0]), "__forced")
-            filled = lookup(gaps, forced, fd.lhs).withColumn(fd.rhs[0], value).drop("__forced")
+            fills = col(fd.rhs[0]).isNull() & F.isnotnull("__forced")
+            updates = {
+                fd.rhs[0]: F.coalesce(col(fd.rhs[0]), "__forced"),
+                "__changed_in": F.when(fills, turn).otherwise(F.col("__changed_in")),
+            }
+            filled = lookup(gaps, forced, fd.lhs).withColumns(updates).drop("__forced")
             gaps, settled = staged(filled), 0
         # A rule has nothing more to fill until another rule has filled something.
         settled += 1
@@ -78,19 +87,29 @@ def fill_nulls(df: DataFrame, fds: Sequence[FD]) -> DataFrame:
     return lookup(df, fills, involved).withColumns({**final, "n_filled": n_filled}).drop("__final")
 
 
-def _forced_values(gaps: DataFrame, complete: DataFrame, fd: FD) -> DataFrame:
-    """The determinant values that have a null dependent and exactly one other value."""
+def _value_ranges(rows: DataFrame, fd: FD) -> DataFrame:
+    """Per determinant value, its least and greatest dependent value and whether one is missing."""
     value = col(fd.rhs[0])
-    fillable = (F.min(value) == F.max(value)) & F.bool_or(value.isNull())
     return (
-        complete.unionByName(gaps.drop("__original"))
-        .where(~has_null(fd.lhs))
+        rows.where(~has_null(fd.lhs))
         .groupBy(*cols(fd.lhs))
-        .agg(F.when(fillable, F.min(value)).alias("__forced"))
-        .where(F.col("__forced").isNotNull())
+        .agg(
+            F.min(value).alias("__least"),
+            F.max(value).alias("__greatest"),
+            F.bool_or(value.isNull()).alias("__missing"),
+        )
     )
 
 
+def _forced_values(gaps: DataFrame, changed: DataFrame, known: DataFrame, fd: FD) -> DataFrame:
+    """The determinant values of ``changed`` rows that have a null and exactly one other value."""
+    revisited = changed.select(*cols(fd.lhs)).distinct()
+    ranges = null_safe_join(_value_ranges(gaps, fd).union(known), revisited, fd.lhs, "left_semi")
+    fillable = (F.min("__least") == F.max("__greatest")) & F.bool_or("__missing")
+    forced = ranges.groupBy(*cols(fd.lhs)).agg(F.when(fillable, F.min("__least")).alias("__forced"))
+    return forced.where(F.isnotnull("__forced"))
+
+
 def unify_aliases(df: DataFrame, name: str, identifier: str) -> DataFrame:
     """Group the values of ``name`` that chains of shared ``identifier`` values tie together.
 

@@ -80,7 +80,7 @@ def _salted(
     # Equal values hash alike only in the same type, so both sides use the one they compare in.
     common = dealt.select(*cols(on)).union(copied.select(*cols(on))).schema
     key = fingerprint(col(field.name).cast(field.dataType) for field in common)
-    hot = F.broadcast(_hot_keys(counted, key, slice_rows))
+    hot = F.broadcast(hot_keys(counted, key, slice_rows))
     slices = F.coalesce("__slices", F.lit(1))
 
     def with_salt(side: DataFrame, value: Column) -> DataFrame:
@@ -93,7 +93,7 @@ def _salted(
     )
 
 
-def _hot_keys(df: DataFrame, key: Column, slice_rows: int) -> DataFrame:
+def hot_keys(df: DataFrame, key: Column, slice_rows: int) -> DataFrame:
     """The largest keys of more than ``slice_rows`` rows, and into how many slices to deal each."""
     most_slices = _SLICES_PER_TASK * shuffle_width(df.sparkSession)
     slices = F.least(F.ceil(F.col("count") / slice_rows), F.lit(most_slices))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from unwide.functions.columns import col, cols, has_null, largest, require_columns
 from unwide.model import ColumnNames, ForeignKey, Relation, names, table_names
 from unwide.operators.project import project_distinct
-from unwide.operators.skew import lookup
+from unwide.operators.skew import lookup, null_safe_join
 from unwide.runtime import checkpointed
 
 # monotonically_increasing_id() keeps a row's place in its partition in this many low bits.
@@ -41,15 +41,21 @@ def add_surrogate_key(df: DataFrame, order_by: ColumnNames, name: str, start: in
 
 
 def junction_table(
-    df: DataFrame, entity_keys: Sequence[ColumnNames], name: str, fk_suffix: str = "_fk"
+    df: DataFrame,
+    entity_keys: Sequence[ColumnNames],
+    name: str,
+    fk_suffix: str = "_fk",
+    attributes: ColumnNames = (),
 ) -> Relation:
     """The distinct combinations of the entities' keys, numbered by the new key ``name``.
 
-    Each column gets ``fk_suffix`` and a foreign key to the table that ``extract_entities`` makes.
+    Each key gets ``fk_suffix`` and a foreign key to the table that ``extract_entities`` makes.
+    ``attributes`` are further columns, which belong to the link and to no single entity.
     """
     keys = [names(key) for key in entity_keys]
     renamed = {column: column + fk_suffix for key in keys for column in key}
-    links = project_distinct(df, renamed).toDF(*renamed.values())
+    own = names(attributes)
+    links = project_distinct(df, [*renamed, *own]).toDF(*renamed.values(), *own)
     foreign_keys = tuple(
         ForeignKey(tuple(renamed[column] for column in key), parent, key)
         for key, parent in zip(keys, table_names(keys))
@@ -83,6 +89,6 @@ def new_surrogate_keys(stored: DataFrame, arrivals: DataFrame, order_by: ColumnN
         .groupBy(*cols(natural_key))
         .agg(F.min(F.struct(*cols(names(order_by)))).alias("__arrival"))
     )
-    unseen = lookup(first_seen, stored, natural_key, "left_anti")
+    unseen = null_safe_join(first_seen, stored, natural_key, "left_anti")
     last_key = stored.agg(largest(col(name))).first()[0]
     return add_surrogate_key(unseen, "__arrival", name, start=last_key + 1).drop("__arrival")

@@ -32,9 +32,8 @@ def audit_dependency_lines(lines: DataFrame, tables: Mapping[str, DataFrame]) ->
             verdicts.append(_named(counts, relation, "mvd", mvds))
 
     if verdicts:
-        # There is one verdict per distinct claim, whatever the size of the tables.
         judged = parsed.withColumns({side: F.array_distinct(side) for side in ("lhs", "rhs")}).join(
-            F.broadcast(union_all(verdicts)), ["relation_name", "kind", "lhs", "rhs"], "left"
+            union_all(verdicts), ["relation_name", "kind", "lhs", "rhs"], "left"
         )
     else:
         judged = parsed.withColumn("violating_groups", F.lit(None).cast("bigint"))
