@@ -39,9 +39,24 @@ def test_strict_mode_fails_on_a_broken_dependency(export, tmp_path, capsys):
 
 
 def test_audit_shows_a_verdict_per_line(export, capsys):
-    assert main(["audit", *export]) == 0
+    assert main(["audit", *export]) == 1
     printed = capsys.readouterr().out
-    assert (printed.count("|holds"), printed.count("|broken")) == (2, 2)
+    assert (printed.count(",holds,"), printed.count(",broken,")) == (2, 2)
+
+
+def test_long_dependency_files_are_reported_whole(export, tmp_path, capsys):
+    (tmp_path / "rules.txt").write_text("Id -> Age\n" * 250 + "Course -> Teacher\n")
+    assert main(["audit", *export]) == 1
+    verdicts = capsys.readouterr().out.splitlines()[1:]
+    assert (len(verdicts), verdicts[-1]) == (251, "251,Course -> Teacher,fd,broken,1")
+    assert main(["highest-form", *export, "--key", "Id,Course", "--key", "Id,Room"]) == 0
+    assert capsys.readouterr().err.count("ignored (unknown_column)") == 250
+
+
+def test_a_header_in_another_order_is_refused(spark, tmp_path, capsys):
+    (tmp_path / "in.csv").write_text("b,a\r\n1,2\r\n")
+    assert main(["discover", str(tmp_path), "--columns", "a,b"]) == 1
+    assert "['b', 'a']" in capsys.readouterr().err
 
 
 def test_highest_form_and_discover_read_plain_csv(spark, tmp_path, capsys):
@@ -66,3 +81,9 @@ def test_dependency_files_apply_in_the_order_given(spark, tmp_path):
 def test_a_job_can_store_its_result(spark, small_tables, tmp_path):
     assert main(["job", "check_superkeys", small_tables, "--output", str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 7
+
+
+def test_a_job_that_stores_tables_stores_its_result_beside_them(spark, small_tables, tmp_path):
+    assert main(["job", "extract_entities", small_tables, "--output", str(tmp_path)]) == 0
+    n_stored = spark.read.parquet(f"{tmp_path}/*_table").count()
+    assert spark.read.parquet(str(tmp_path / "result")).count() == n_stored > 200

@@ -47,6 +47,25 @@ def test_foreign_files_get_their_types_inferred(spark, tmp_path):
     assert bag(unwide.read_csv(spark, str(tmp_path))) == bag([(1, 'say "hi", C:\\'), (2, None)])
 
 
+def test_one_large_file_is_shared_out_and_parsed_once(spark, tmp_path):
+    file = tmp_path / "in.csv"
+    file.write_text("id,code,day\n" + "".join(f'{i},"0{i}",1/2/2024\n' for i in range(900)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        loaded = unwide.read_csv(spark, str(file))
+    assert len(loaded.inputFiles()) > 3 and str(file) not in str(loaded.inputFiles())
+    assert bag(loaded) == bag([(i, f"0{i}", date(2024, 1, 2)) for i in range(900)])
+
+
+@pytest.mark.parametrize("breaks", ["\r\n", ""], ids=["without line breaks", "with line breaks"])
+def test_text_survives_a_load_without_a_schema(spark, table, tmp_path, breaks):
+    draw = random.Random(2)
+    texts = [text for _ in range(2000) if not set(text := awkward_text(draw) or "") & set(breaks)]
+    rows = [*zip(texts, reversed(texts)), ("a", "b"), (None, None)]
+    unwide.write_csv(table("a string, b string", rows), str(tmp_path / "csv"))
+    loaded = unwide.load_csv(spark, str(tmp_path / "csv"), str(tmp_path / "out"))
+    assert bag(loaded) == bag([(a or None, b or None) for a, b in rows])
+
+
 def test_lines_from_a_standard_writer_parse_to_their_fields(table):
     draw = random.Random(1)
     records = [[awkward_text(draw) for _ in "abc"] for _ in range(1000)] + [['"' * 50_000, "", "x"]]

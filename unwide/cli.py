@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import csv
 import inspect
 import sys
 from collections.abc import Sequence
@@ -16,17 +17,18 @@ from unwide.model import JD, Columns, Declarations, NormalForm
 from unwide.operators.checks import highest_normal_form
 from unwide.operators.flatten import multivalued_columns, to_1nf
 from unwide.operators.profile import cast_to_profiled_types
+from unwide.runtime import scratch_space, staged
 from unwide.session import build_session
 from unwide.sources import dependency_files
 from unwide.sources.csv import CsvLayout, read_csv
+from unwide.sources.files import Folder
 from unwide.sources.lines import read_lines
-from unwide.sources.outputs import write_outputs
+from unwide.sources.outputs import claim_folder, write_outputs
 from unwide.workflows.audit import audit_dependency_lines
 from unwide.workflows.normalization import SCHEMA_FILE, normalize_and_store, read_report
 
 _FORMATS = ("csv", "parquet", "orc", "json")
 _RELATION = "input"
-_SHOWN_ROWS = 200
 
 
 def _column_list(text: str) -> Columns:
@@ -59,7 +61,9 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     claims = argparse.ArgumentParser(add_help=False, parents=[files])
-    claims.add_argument("--key", type=_column_list, required=True)
+    claims.add_argument(
+        "--key", type=_column_list, action="append", required=True, help="once per candidate key"
+    )
     claims.add_argument(
         "--jd", type=_join_dependency, action="append", default=[], help="such as 'a,b;b,c;a,c'"
     )
@@ -84,12 +88,12 @@ def _parser() -> argparse.ArgumentParser:
 
     command("highest-form", _highest_form, table, claims)
     command("audit", _audit, table, files)
-    command("discover", _discover, table).add_argument("--max-size", type=int, default=3)
+    command("discover", _discover, table).add_argument("--max-size", type=int)
 
     job = command("job", _job)
     job.add_argument("name", choices=sorted(all_jobs()), metavar="name", help="%(choices)s")
     job.add_argument("data_dir", help="folder with the registrar's tables")
-    job.add_argument("--output", help="folder for what the job stores")
+    job.add_argument("--output", help="folder for what the job stores, and for its result")
     return parser
 
 
@@ -97,6 +101,13 @@ def _warn(message: str) -> None:
     print(message, file=sys.stderr)
 
 
+def _print_rows(df: DataFrame) -> None:
+    """Write all rows to standard output as CSV, fetching a partition at a time."""
+    out = csv.writer(sys.stdout, lineterminator="\n")
+    out.writerow(df.columns)
+    out.writerows(df.toLocalIterator())
+
+
 def _read_table(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     df = _read_input(spark, args)
     return cast_to_profiled_types(df) if args.infer_types else df
@@ -104,13 +115,24 @@ def _read_table(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _read_input(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.input_format != "csv":
-        return spark.read.load(args.input, args.input_format)
-    if not args.columns:
-        return read_csv(spark, args.input, as_text=True)
+        df = spark.read.load(args.input, args.input_format)
+    elif args.columns:
+        return _read_damaged_csv(spark, args)
+    else:
+        df = read_csv(spark, args.input, as_text=True)
+    if "output" in args:
+        claim_folder(args.output, df)
+    return df
+
+
+def _read_damaged_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     layout = CsvLayout(args.columns, args.identifiers)
-    parsed = layout.parse(read_lines(spark, args.input))
+    lines = read_lines(spark, args.input)
+    layout.require_header_order(lines)
+    parsed = layout.parse(lines)
     rejected = layout.rejected(parsed)
     if "output" in args:
+        claim_folder(args.output, lines.drop("file_name"))
         rejected = write_outputs(args.output, {"quarantine": rejected})["quarantine"]
     if n_rejected := rejected.count():
         _warn(f"left out {n_rejected} damaged line(s)")
@@ -119,12 +141,15 @@ def _read_input(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _read_declarations(df: DataFrame, args: argparse.Namespace) -> Declarations:
     lists = multivalued_columns(df) if args.detect_lists else args.lists
-    declared = Declarations(args.key, jds=args.jd, multivalued=lists)
+    declared = Declarations(args.key[0], jds=args.jd, multivalued=lists, other_keys=args.key[1:])
     if not args.dependencies:
         return declared
     lines = dependency_files.read_dependency_files(df.sparkSession, args.dependencies, _RELATION)
     parsed = dependency_files.parse_dependency_lines(lines, {_RELATION: to_1nf(df).columns})
-    for line in dependency_files.ignored_lines(parsed).where("status != 'blank'").take(_SHOWN_ROWS):
+    ignored = dependency_files.ignored_lines(parsed).where("status != 'blank'")
+    if "output" in args:
+        write_outputs(args.output, {"ignored_lines": ignored})
+    for line in ignored.orderBy("line_id").toLocalIterator():
         _warn(f"ignored ({line.status}): {line.line_text.strip()}")
     return declared.plus(dependency_files.declared_dependencies(parsed).get(_RELATION, ()))
 
@@ -162,13 +187,15 @@ def _highest_form(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Check each line of the dependency files against the table."""
+    """Check each line of the dependency files against the table, and fail if one is broken."""
     if not args.dependencies:
         raise ValueError("name the files to audit with --dependencies")
     lines = dependency_files.read_dependency_files(spark, args.dependencies, _RELATION)
     verdicts = audit_dependency_lines(lines, {_RELATION: _read_table(spark, args)})
-    report = lines.drop("relation_name").join(verdicts, "line_id").orderBy("line_id")
-    report.show(_SHOWN_ROWS, truncate=False)
+    report = staged(lines.drop("relation_name").join(verdicts, "line_id"))
+    _print_rows(report.orderBy("line_id"))
+    if n_broken := report.where("status = 'broken'").count():
+        raise ValueError(f"the data breaks {n_broken} line(s)")
 
 
 def _discover(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -178,21 +205,25 @@ def _discover(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run one of the registrar's jobs and show the start of its result."""
+    """Run one of the registrar's jobs, and store or print its whole result."""
     job = all_jobs()[args.name]
-    if args.output and "out_dir" not in inspect.signature(job).parameters:
-        job(spark, args.data_dir).write.parquet(args.output)
-        result = spark.read.parquet(args.output)
-    else:
-        result = job(spark, args.data_dir, *filter(None, [args.output]))
-    result.show(_SHOWN_ROWS, truncate=60)
+    stores = args.output and "out_dir" in inspect.signature(job).parameters
+    result = job(spark, args.data_dir, args.output) if stores else job(spark, args.data_dir)
+    if not args.output:
+        _print_rows(result)
+        return
+    folder = Folder(spark, args.output)
+    path = folder.child(folder.unused_name("result")) if stores else args.output
+    result.write.parquet(path)
+    print(f"The result is in {path}")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
     try:
-        args.run(build_session(), args)
+        with scratch_space(spark := build_session()):
+            args.run(spark, args)
     except (ValueError, FileExistsError) as problem:
         _warn(f"error: {problem}")
         return 1

@@ -15,6 +15,8 @@ from unwide.functions.csv_records import field_value, record_fields
 from unwide.functions.text import EXACT_TIME_FORMATS
 from unwide.functions.values import is_identifier, month_day_year
 from unwide.model import Columns, without
+from unwide.operators.profile import cast_to_profiled_types
+from unwide.runtime import staged
 
 STATUS = "line_status"
 OK = "ok"
@@ -33,15 +35,23 @@ def read_csv(
     path: str | list[str],
     schema: StructType | str | None = None,
     as_text: bool = False,
+    multi_line: bool | None = None,
 ) -> DataFrame:
-    """Read headed CSV files from any source. Empty fields are null.
+    """Read headed CSV files from any source, parsing them once. Empty fields are null.
 
     With ``schema``, a file whose header doesn't match fails the job, as does a value that doesn't
-    fit its type. Without it, Spark infers the types in a second scan, and reads ``007`` as 7,
-    unless ``as_text`` keeps every value as it is written.
+    fit its type. Without it, each column gets the first type that fits all its values in full, as
+    in ``profile_types``, unless ``as_text`` keeps them as they are written.
+
+    Many tasks share a large file, unless quoted fields hold line breaks, which leaves one task per
+    file. ``multi_line`` says whether they do. By default a quick scan finds out.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
-    return reader.csv(path, schema=schema, inferSchema=schema is None and not as_text)
+    if multi_line is None:
+        odd_quotes = F.regexp_count("value", F.lit('"')) % 2 == 1
+        multi_line = not spark.read.text(path).where(odd_quotes).isEmpty()
+    reader = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False)
+    parsed = staged(reader.csv(path, schema=schema, multiLine=multi_line))
+    return parsed if as_text or schema is not None else cast_to_profiled_types(parsed)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -85,6 +95,17 @@ class CsvLayout:
     identifiers: Columns = ()
     dates: Columns = ()
 
+    def require_header_order(self, lines: DataFrame) -> None:
+        """Refuse files whose header has these columns in another order. Other headers may pass."""
+        text = F.regexp_replace("line_text", "^\ufeff", "")
+        fields = record_fields(text, len(self.columns))
+        header = F.transform(fields, lambda field: F.trim(field_value(field))).alias("header")
+        expected = F.lit(list(self.columns))
+        same_names = F.sort_array("header") == F.sort_array(expected)
+        reordered = same_names & (F.col("header") != expected)
+        if found := lines.where(F.col("line_no") == 1).select(header).where(reordered).first():
+            raise ValueError(f"a header lists the columns as {found.header}, not as {self.columns}")
+
     def parse(self, lines: DataFrame, typed: bool = False) -> DataFrame:
         """Give every line after the header a ``line_status``, and its fields if that is ``ok``.
 
