@@ -72,7 +72,7 @@ def test_a_long_conversation_is_split_and_still_reads_back_whole(table):
 def test_odd_rows(table):
     rows = [(1, None, "assistant", "last"), (1, 0, "user", "b"), (1, 0, "user", "a")]
     rows += [(1, 1, "assistant", "twice \U0001f600")] * 2 + [(1, 2, None, None)]
-    rows += [(2, 2**63 - 1, "assistant", LONG_TEXT), (3, 0, "assistant", ""), (None, 0, "user", "x")]
+    rows += [(2, 2**63 - 1, "assistant", LONG_TEXT), (3, 0, "assistant", ""), (None, 0, "user", "")]
     odd = table(f"{SCHEMA}, parts int, segment int", [(*row, 0, 0) for row in rows])
     first = [("user", "a"), ("user", "b"), *[("assistant", "twice \U0001f600")] * 2, ("", "")]
     assert read_back(format_conversations(odd)) == {

@@ -57,7 +57,7 @@ class CuckooFilter:
         return not len(tags)
 
     def delete(self, keys: np.ndarray) -> None:
-        """Remove keys that are in the set. Keys that look alike each give up a slot of their own."""
+        """Remove keys that are in the set. Keys that look alike each free a slot of their own."""
         tags, buckets = self._place(keys)
         for _ in range(2 * SLOTS_PER_BUCKET):
             matches = self.slots[buckets] == tags[:, None]
