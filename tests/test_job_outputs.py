@@ -6,7 +6,7 @@ import json
 import pytest
 
 from tests.brute_force import bag
-from unwide import TableStore
+from unwide import TableStore, check_foreign_keys
 from unwide.jobs import all_jobs, registrar
 from unwide.learning.list_cells import ListClassifier
 from unwide.runtime import in_parallel
@@ -69,11 +69,44 @@ def test_the_repair_log_has_exactly_the_changed_cells(run, stored):
     assert bag(stored("changed_cells").drop("recorded_at")) == bag(changed) != bag([])
 
 
-def test_the_junction_records_a_foreign_key_per_entity(spark, run, tmp_path):
-    run("build_junction_table")
-    assert TableStore(spark, tmp_path).manifest().first().foreign_keys == [
+@pytest.mark.parametrize("job", ["build_junction_table", "build_entity_junction_schema"])
+def test_the_junction_points_at_stored_entities(spark, run, tmp_path, job):
+    run(job)
+    tables = TableStore(spark, tmp_path).read()
+    assert list(map(str, tables["junction_id_table"].foreign_keys)) == [
         f"({name}_fk) -> {name}_table({name})" for name in ("student_id", "course", "professor")
     ]
+    assert {link.orphan_rows for link in check_foreign_keys(tables).collect()} == {0}
+    assert (tmp_path / "schema.sql").read_text().count("CREATE TABLE") == 4
+
+
+@pytest.fixture
+def half_of(given, tmp_path_factory):
+    """Writes enrollments and their changes to a new folder, with half of one of the two."""
+
+    def write(halved):
+        folder = tmp_path_factory.mktemp("half")
+        for name in ("enrollments", "enrollment_changes"):
+            rows = given(name).where("hash(student_id) > 0" if name == halved else "true")
+            rows.write.parquet(f"{folder}/{name}.parquet")
+        return str(folder)
+
+    return write
+
+
+def test_a_second_feed_into_the_same_folder_equals_a_fresh_run(
+    spark, run, half_of, small_tables, tmp_path
+):
+    merge = all_jobs()["merge_changes_into_tables"]
+    halfway = bag(merge(spark, half_of("enrollment_changes"), str(tmp_path)))
+    assert bag(run("merge_changes_into_tables")) == bag(merge(spark, small_tables)) != halfway
+
+
+@pytest.mark.parametrize("job", ["repair_fd_by_majority", "extract_entities"])
+def test_a_folder_is_not_reused_for_other_input(spark, run, half_of, tmp_path, job):
+    all_jobs()[job](spark, half_of("enrollments"), str(tmp_path))
+    with pytest.raises(FileExistsError, match="other input"):
+        run(job)
 
 
 def test_the_parent_table_has_everything_but_the_lists(run, stored, given):

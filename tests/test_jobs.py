@@ -3,6 +3,7 @@
 import json
 import math
 import re
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -11,11 +12,16 @@ import pytest
 
 from tests import datasets
 from tests.brute_force import Table, bag, rejoins, subsets
-from unwide import TableStore
+from tests.executed_plans import event_log, plan_nodes
+from unwide import FD, TableStore, check_3nf
 from unwide.jobs import all_jobs, plain_sql, registrar
 
 JOBS = all_jobs()
 
+# The columns and types that users of each job can rely on.
+_LISTING = Path(__file__).with_name("result_columns.txt").read_text()
+RESULT_COLUMNS = dict(line.split(": ") for line in _LISTING.splitlines())
+
 TESTED_WITHOUT_SQL = {
     "approx_entity_growth",
     "approx_fd_error",
@@ -42,17 +48,28 @@ def data_dir(request, small_tables, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def runs(request, spark, data_dir):
-    """The selected jobs, run side by side to save time. Each gives its DataFrame and its rows."""
+def runs(request, spark, data_dir, tmp_path_factory):
+    """The selected jobs, run side by side to save time.
+
+    Each gives its DataFrame, its rows, and the kinds of node in all the plans that it executed.
+    """
+    nodes, log_folder = defaultdict(set), tmp_path_factory.mktemp("events")
 
     def run(name):
+        spark.sparkContext.setJobDescription(name)
         result = JOBS[name](spark, data_dir)
-        return result, result.collect()
+        return result, result.collect(), nodes[name]
 
     tests = [test for test in request.session.items if "runs" in test.fixturenames]
     selected = {test.callspec.params["name"] for test in tests}
-    with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(run, name) for name in sorted(selected)}
+    with event_log(spark, log_folder), ThreadPoolExecutor(4) as pool:
+        futures = {name: pool.submit(run, name) for name in sorted(selected)}
+    # Spark describes micro-batches in its own words, so their plans count for every stream.
+    streams = [name for name in selected if name.startswith("stream_")]
+    for description, node in plan_nodes(log_folder):
+        for name in [description] if description in JOBS else streams:
+            nodes[name].add(node)
+    return futures
 
 
 @pytest.fixture(scope="module")
@@ -68,17 +85,29 @@ def rows_of(duck, name):
     return Table(duck.table(name).columns, duck.table(name).fetchall())
 
 
+def has_published_columns(name, result):
+    found = ", ".join(map(" ".join, result.dtypes))
+    return found == RESULT_COLUMNS.get(name, found)
+
+
+def rows_from(name, *arguments):
+    result = JOBS[name](*arguments)
+    assert has_published_columns(name, result)
+    return result.collect()
+
+
 def close(estimate, exact):
     return abs(estimate - exact) <= max(2, 0.05 * exact)
 
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - TESTED_WITHOUT_SQL))
 def test_job_matches_its_sql_with_a_plan_that_scales(runs, duck, name):
-    (result, rows), expected = runs[name].result(), duck.sql(plain_sql(name))
+    (result, rows, nodes), expected = runs[name].result(), duck.sql(plain_sql(name))
     assert result.columns == expected.columns
+    assert has_published_columns(name, result)
     assert bag(rows) == bag(expected.fetchall())
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|CollectLimit", plan)
+    assert any(node.startswith("Scan parquet") for node in nodes)
+    assert not re.search("Cartesian|NestedLoopJoin|Python|Pandas|Arrow", " ".join(nodes))
 
 
 def test_dependency_files_drive_a_boyce_codd_design(spark, data_dir, duck, tmp_path):
@@ -103,7 +132,7 @@ def test_dependency_files_drive_a_boyce_codd_design(spark, data_dir, duck, tmp_p
                 rules += [(sides[0], y) for y in sides[1] if wide.determines(sides[0], [y])]
         expected += [(name, *piece) for piece in pieces(wide, wide.columns, rules)]
 
-    result = JOBS["normalize_by_dependency_files"](spark, data_dir, str(tmp_path))
+    result = rows_from("normalize_by_dependency_files", spark, data_dir, str(tmp_path))
     assert bag(result) == bag(expected)
     ignored = spark.read.parquet(str(tmp_path / "ignored_lines"))
     assert {"blank", "malformed", "unknown_column"} <= {row.status for row in ignored.collect()}
@@ -115,7 +144,7 @@ def test_three_way_splits_match_an_exhaustive_search(spark, data_dir, duck):
         for name in ("teaching_plans", "teaching_rights")
         for split in rows_of(duck, name).three_way_splits()
     ]
-    assert bag(JOBS["discover_join_dependencies"](spark, data_dir)) == bag(expected)
+    assert bag(rows_from("discover_join_dependencies", spark, data_dir)) == bag(expected)
 
 
 @pytest.mark.parametrize("dataset", ["given", "messy"])
@@ -130,9 +159,23 @@ def test_undeclared_design_finds_the_entities(spark, small_tables, tmp_path, dat
     assert "student_id -> first_name" in (tmp_path / "dependencies.txt").read_text()
 
 
+def test_undeclared_design_is_in_third_form_under_a_usable_key(spark, small_tables, tmp_path):
+    data_dir = str(Path(small_tables).with_name("sf0.01"))
+    JOBS["normalize_without_declarations"](spark, data_dir, str(tmp_path))
+    lines = (tmp_path / "dependencies.txt").read_text().splitlines()
+    believed = [FD(*(side.split(", ") for side in line.split(" -> "))) for line in lines]
+    assert FD(["student_id", "course"], "professor") in believed
+    store = TableStore(spark, tmp_path)
+    for entry, table in zip(store.entries().values(), store.read().values()):
+        inside = [fd for fd in believed if set(fd.columns) <= set(table.df.columns)]
+        assert check_3nf(table.df, table.key, inside).where("violates").isEmpty()
+        assert "remarks" not in table.key
+        assert entry.n_keys == entry.n_rows > 20 * entry.null_key_rows
+
+
 def test_key_screening_is_within_five_percent(spark, data_dir, duck):
     wide = rows_of(duck, "enrollments")
-    screened = JOBS["approx_key_screening"](spark, data_dir).collect()
+    screened = rows_from("approx_key_screening", spark, data_dir)
     report = {row.column_list: row for row in screened}
     assert len(report) == 78
     for columns in subsets(registrar.FACT_COLUMNS, 1, 2):
@@ -143,7 +186,7 @@ def test_key_screening_is_within_five_percent(spark, data_dir, duck):
 
 
 def test_dependency_errors_are_within_two_points(spark, data_dir, duck):
-    wide, report = rows_of(duck, "enrollments"), JOBS["approx_fd_error"](spark, data_dir).collect()
+    wide, report = rows_of(duck, "enrollments"), rows_from("approx_fd_error", spark, data_dir)
     assert len({(row.determinant, row.dependent) for row in report}) == len(report) == 132
     for row in report:
         exact = wide.rows_to_remove([row.determinant], row.dependent) / len(wide.rows)
@@ -161,13 +204,13 @@ def test_join_sizes_match_the_real_joins(spark, data_dir, duck):
     for name, (*sides, on) in joins.items():
         left, right = (Table([on], rows_of(duck, side).cells([on])) for side in sides)
         expected.append((name, len(left.rows), len(right.rows), len(left.join(right).rows)))
-    assert bag(JOBS["approx_join_size"](spark, data_dir)) == bag(expected)
+    assert bag(rows_from("approx_join_size", spark, data_dir)) == bag(expected)
 
 
 def test_entity_growth_is_within_five_percent(spark, data_dir, duck):
     wide = rows_of(duck, "enrollments")
     dated = [(row[-1].date().replace(day=1), row) for row in wide.rows if row[-1]]
-    report = JOBS["approx_entity_growth"](spark, data_dir).collect()
+    report = rows_from("approx_entity_growth", spark, data_dir)
     assert len(report) == 4 * len({month for month, _ in dated})
     for row in report:
         key = row.key_list.split(",")
@@ -180,7 +223,7 @@ def test_entity_growth_is_within_five_percent(spark, data_dir, duck):
 
 def test_sample_has_all_rows_of_a_tenth_of_the_students(spark, data_dir, duck):
     wide = rows_of(duck, "enrollments")
-    sample = JOBS["sample_whole_groups"](spark, data_dir).collect()
+    sample = rows_from("sample_whole_groups", spark, data_dir)
     chosen, n_students = {row.student_id for row in sample}, wide.count(["student_id"])
     assert bag(sample) == bag([row for row in wide.rows if row[0] in chosen])
     assert abs(len(chosen) - n_students / 10) <= 1.5 * math.sqrt(n_students)
@@ -190,6 +233,7 @@ def test_list_model_beats_guessing_on_held_out_cells(spark, small_tables, tmp_pa
     data_dir = str(Path(small_tables).with_name("sf0.01"))
     cells = registrar.load(spark, data_dir, "reviewed_cells")
     scores = JOBS["learn_list_or_text"](spark, data_dir, str(tmp_path))
+    assert has_published_columns("learn_list_or_text", scores)
     scored = cells.join(scores, "cell_id").collect()
     assert len(scored) == cells.count()
     assert all((row.list_score is None) == (row.cell_text is None) for row in scored)

@@ -84,11 +84,13 @@ from unwide.plans.split import (
     split_on_mvd,
     split_with_exceptions,
 )
+from unwide.runtime import scratch_space
 from unwide.sources.csv import CsvLayout, read_csv, read_written_csv, write_csv
 from unwide.sources.lines import read_lines
 from unwide.sources.table_store import TableStore, write_tables
 from unwide.workflows.audit import audit_dependency_lines
 from unwide.workflows.normalization import normalize_and_store, normalize_csv_lines, read_report
+from unwide.workflows.schemas import add_rows_to_schema, load_csv, store_entities_and_junction
 
 __all__ = [
     "CsvLayout",
@@ -104,6 +106,7 @@ __all__ = [
     "Relation",
     "TableStore",
     "VerificationFailed",
+    "add_rows_to_schema",
     "add_surrogate_key",
     "audit_dependency_lines",
     "cast_to_profiled_types",
@@ -145,6 +148,7 @@ __all__ = [
     "join_size",
     "junction_table",
     "latest_per_key",
+    "load_csv",
     "measure_redundancy",
     "monthly_sketches",
     "mvd_missing_rows",
@@ -160,6 +164,7 @@ __all__ = [
     "read_written_csv",
     "repair_by_majority",
     "sample_whole_groups",
+    "scratch_space",
     "screen_keys",
     "split_multivalued",
     "split_on_fd",
@@ -167,6 +172,7 @@ __all__ = [
     "split_on_mvd",
     "split_with_exceptions",
     "spurious_rows",
+    "store_entities_and_junction",
     "stringify",
     "to_1nf",
     "to_2nf",

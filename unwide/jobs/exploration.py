@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType
@@ -39,7 +40,7 @@ def find_candidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_minimal_fds(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Find the dependencies that hold in enrollments, and write them as a dependency file."""
-    search = functional.FunctionalSearch(load(spark, data_dir, "enrollments"), FACT_COLUMNS)
+    search = functional.FunctionalSearch(load(spark, data_dir, "enrollments"), FACT_COLUMNS, 3)
     found = search.fds()
     folder = Folder(spark, out_dir or new_folder(spark, "discovered"))
     dependency_files.write_dependency_file(folder, "dependencies.txt", found)
@@ -61,7 +62,7 @@ def discover_mvds(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_join_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the lossless three-way splits of plans and rights that need all three pieces."""
     tables = load_all(spark, data_dir, "teaching_plans", "teaching_rights")
-    return _search_each(spark, lossless.discover_jds, tables)
+    return _search_each(spark, partial(lossless.discover_jds, keep_determined=True), tables)
 
 
 def discover_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:

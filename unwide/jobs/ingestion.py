@@ -10,27 +10,29 @@ from pyspark.sql import functions as F
 from unwide.jobs import registrar
 from unwide.jobs.registrar import EXPORT_LAYOUT, load, load_all
 from unwide.operators import flatten
-from unwide.operators.profile import profile_types
+from unwide.operators.profile import profile_types, typed_value_counts
 from unwide.operators.project import stringify
 from unwide.operators.stacking import labeled_union, union_all
-from unwide.runtime import new_folder, spread
+from unwide.runtime import spread
 from unwide.sources.csv import OK, STATUS, read_written_csv, write_csv
 from unwide.sources.files import Folder
-from unwide.sources.outputs import write_once, write_outputs
+from unwide.sources.outputs import run_folder, write_once, write_outputs
 from unwide.sources.table_store import TableStore
 from unwide.workflows.normalization import normalize_csv_lines
+from unwide.workflows.schemas import load_csv
 
 _LISTING_LISTS = registrar.COURSE_LISTINGS.multivalued
 
 
 def normalize_csv_to_1nf(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Find the list columns of the raw exports, expand them and return the stored flat table."""
+    lines = load(spark, data_dir, "export_lines")
     store = normalize_csv_lines(
-        load(spark, data_dir, "export_lines"),
+        lines,
         EXPORT_LAYOUT,
         registrar.ENROLLMENTS,
         "1NF",
-        out_dir or new_folder(spark, "csv-1nf"),
+        run_folder(out_dir, "csv-1nf", lines),
         detect_lists=True,
     )
     (flat,) = store.read().frames.values()
@@ -39,12 +41,13 @@ def normalize_csv_to_1nf(spark: SparkSession, data_dir: str, out_dir: str = "")
 
 def csv_to_sql_schema(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Take the raw exports to a stored third-normal-form schema and return its catalog."""
+    lines = load(spark, data_dir, "export_lines")
     store = normalize_csv_lines(
-        load(spark, data_dir, "export_lines"),
+        lines,
         EXPORT_LAYOUT,
         replace(registrar.ENROLLMENTS, multivalued=registrar.EXPORT_LISTS),
         "3NF",
-        out_dir or new_folder(spark, "csv-3nf"),
+        run_folder(out_dir, "csv-3nf", lines),
         split_unique=True,
     )
     return store.catalog()
@@ -52,9 +55,10 @@ def csv_to_sql_schema(spark: SparkSession, data_dir: str, out_dir: str = "") ->
 
 def load_csv_typed(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Load the good export lines as a typed table, quarantine the rest, and give each a verdict."""
-    parsed = EXPORT_LAYOUT.parse(spread(load(spark, data_dir, "export_lines")), typed=True)
+    lines = load(spark, data_dir, "export_lines")
+    parsed = EXPORT_LAYOUT.parse(spread(lines), typed=True)
     stored = write_outputs(
-        out_dir or new_folder(spark, "csv-typed"),
+        run_folder(out_dir, "csv-typed", lines),
         {
             "accepted": EXPORT_LAYOUT.accepted(parsed, keep=["file_id", "line_no"]),
             "quarantine": EXPORT_LAYOUT.rejected(parsed),
@@ -67,11 +71,19 @@ def load_csv_typed(spark: SparkSession, data_dir: str, out_dir: str = "") -> Dat
 def read_csv_files_back(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Export enrollments as headed CSV files and read them back, which must lose nothing."""
     enrollments = load(spark, data_dir, "enrollments")
-    folder = Folder(spark, out_dir or new_folder(spark, "csv-export"))
+    folder = Folder(spark, run_folder(out_dir, "csv-export", enrollments))
     files = write_once(folder, "enrollments", lambda path: write_csv(spread(enrollments), path))
     return read_written_csv(spark, files, enrollments.schema)
 
 
+def load_csv_inferred(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
+    """Export the catalog as CSV, load that without a schema, and count the typed values."""
+    listings = load(spark, data_dir, "course_listings")
+    folder = Folder(spark, run_folder(out_dir, "csv-inferred", listings))
+    files = write_once(folder, "export", lambda path: write_csv(spread(listings), path))
+    return typed_value_counts(load_csv(spark, files, folder.child("loaded")))
+
+
 def profile_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose an SQL type for each column of the all-text course catalog."""
     return profile_types(load(spark, data_dir, "course_listings"))
@@ -115,7 +127,7 @@ def forecast_flatten_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def lists_to_child_tables(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Store the catalog as a parent table and a child table per list, and return the children."""
     listings = load(spark, data_dir, "course_listings")
-    store = TableStore(spark, out_dir or new_folder(spark, "child-tables"))
+    store = TableStore(spark, run_folder(out_dir, "child-tables", listings))
     store.write(flatten.to_child_tables(listings, "course", _LISTING_LISTS))
     stored = store.read().frames
     return labeled_union("list_column", {name: stored[f"{name}_table"] for name in _LISTING_LISTS})

@@ -15,10 +15,11 @@ from unwide.operators.history import value_history
 from unwide.operators.merge import ChangeFeed
 from unwide.operators.project import long_form
 from unwide.operators.stacking import union_all
-from unwide.runtime import new_folder
-from unwide.sources.outputs import write_outputs
-from unwide.sources.table_store import TableStore
+from unwide.runtime import in_parallel, new_folder
+from unwide.sources.outputs import run_folder, write_outputs
 from unwide.workflows import upkeep
+from unwide.workflows.normalization import normalize_and_store
+from unwide.workflows.schemas import add_rows_to_schema, store_entities_and_junction
 
 
 def add_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,13 +33,11 @@ def add_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_junction_table(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
-    """Store the numbered links of students, courses and professors, with their foreign keys."""
-    junction = surrogates.junction_table(
-        load(spark, data_dir, "enrollments"), [fd.lhs for fd in ENROLLMENTS.fds], "junction_id"
-    )
-    store = TableStore(spark, out_dir or new_folder(spark, "junction"))
-    store.write({"junction_table": junction})
-    return store.read()["junction_table"].df
+    """Store the numbered links of students, courses and professors, beside those three tables."""
+    enrollments = registrar.core_enrollments(spark, data_dir)
+    out_dir = run_folder(out_dir, "junction", enrollments)
+    store = store_entities_and_junction(enrollments, ENROLLMENTS.fds, out_dir, links_only=True)
+    return store.read()["junction_id_table"].df
 
 
 def rekey_with_surrogates(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
@@ -50,18 +49,15 @@ def rekey_with_surrogates(spark: SparkSession, data_dir: str, out_dir: str = "")
         "classroom": "classroom_key",
     }
     graded = load(spark, data_dir, "enrollments").select(*key_names, "grade")
-    store = upkeep.rekey_and_store(graded, key_names, out_dir or new_folder(spark, "rekeyed"))
+    store = upkeep.rekey_and_store(graded, key_names, run_folder(out_dir, "rekeyed", graded))
     return store.read()[upkeep.REKEYED_TABLE].df
 
 
 def extend_surrogate_keys(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Number the links in enrollments once, then give the next numbers to those in the feed."""
-    register = upkeep.KeyRegister(
-        load(spark, data_dir, "enrollments"),
-        ENROLLMENTS.key,
-        "link_key",
-        f"{out_dir or new_folder(spark, 'link-keys')}/link_keys",
-    )
+    enrollments = load(spark, data_dir, "enrollments")
+    out_dir = run_folder(out_dir, "link-keys", enrollments)
+    register = upkeep.KeyRegister(enrollments, ENROLLMENTS.key, "link_key", f"{out_dir}/link_keys")
     upserts = ChangeFeed().upserts(load(spark, data_dir, "enrollment_changes"))
     register.extend(upserts, order_by=["arrived_at", "change_id"])
     return register.read()
@@ -78,13 +74,24 @@ def merge_changes_into_tables(spark: SparkSession, data_dir: str, out_dir: str =
         out_dir or new_folder(spark, "merged"),
     )
     layout = enrollments.select(*registrar.CORE_COLUMNS).schema
-    return long_form({name: table.read() for name, table in tables.items()}, layout)
+    plain = in_parallel(spark, lambda table: table.export(), tables.values())
+    return long_form(dict(zip(tables, plain)), layout)
+
+
+def migrate_schema_for_new_rows(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
+    """Store enrollments normalized, then add the feed's upserts, undoing the splits they break."""
+    enrollments = registrar.core_enrollments(spark, data_dir)
+    upserts = ChangeFeed().upserts(load(spark, data_dir, "enrollment_changes"))
+    out_dir = run_folder(out_dir, "migrated", enrollments, upserts)
+    first = normalize_and_store(enrollments, ENROLLMENTS, 3, f"{out_dir}/first", split_unique=True)
+    migrated = add_rows_to_schema(first, upserts, f"{out_dir}/migrated")
+    return long_form(migrated.read().frames, enrollments.schema)
 
 
 def resolve_key_conflicts(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Keep the latest recording of each student and course, and set the other rows aside."""
-    out_dir = out_dir or new_folder(spark, "resolved")
     enrollments, keyless = load(spark, data_dir, "enrollments"), has_null(ENROLLMENTS.key)
+    out_dir = run_folder(out_dir, "resolved", enrollments)
     latest = keys.latest_per_key(enrollments.where(~keyless), ENROLLMENTS.key, "recorded_at")
     stored = write_outputs(out_dir, {"resolved": latest, "quarantine": enrollments.where(keyless)})
     superseded = keys.superseded_rows(enrollments, stored["resolved"], ENROLLMENTS.key)
@@ -98,9 +105,8 @@ def repair_fd_by_majority(spark: SparkSession, data_dir: str, out_dir: str = "")
     repaired = repair.repair_by_majority(enrollments, registrar.ONE_BUILDING)
     cells = ["student_id", "course", "classroom", "old_building", "building"]
     changes = repaired.where("changed").select(*cells, "recorded_at")
-    stored = write_outputs(
-        out_dir or new_folder(spark, "repaired"), {"repaired": repaired, "changed_cells": changes}
-    )
+    out_dir = run_folder(out_dir, "repaired", enrollments)
+    stored = write_outputs(out_dir, {"repaired": repaired, "changed_cells": changes})
     return stored["repaired"].select(*cells, "changed")
 
 
@@ -134,23 +140,25 @@ def build_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_orphans_cascading(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Set aside orphaned plans, then the enrollments and the tutoring that this leaves orphaned."""
-    cascade = upkeep.OrphanCascade(out_dir or new_folder(spark, "orphans"))
-    faculty = load(spark, data_dir, "faculty")
+    sifted = "teaching_plans", "enrollments", "tutoring"
+    tables = load_all(spark, data_dir, *sifted, "faculty", "course_listings", "student_profiles")
+    cascade = upkeep.OrphanCascade(run_folder(out_dir, "orphans", *tables.values()))
+    faculty = tables["faculty"]
     plans = cascade.sift(
         "teaching_plans",
-        load(spark, data_dir, "teaching_plans"),
-        no_course=Link("course", load(spark, data_dir, "course_listings")),
+        tables["teaching_plans"],
+        no_course=Link("course", tables["course_listings"]),
         no_professor=Link("professor", faculty),
     )
     enrollments = cascade.sift(
         "enrollments",
-        load(spark, data_dir, "enrollments"),
-        no_student=Link("student_id", load(spark, data_dir, "student_profiles")),
+        tables["enrollments"],
+        no_student=Link("student_id", tables["student_profiles"]),
         no_plan=Link(("course", "professor"), plans),
     )
     cascade.sift(
         "tutoring",
-        load(spark, data_dir, "tutoring"),
+        tables["tutoring"],
         no_professor=Link("tutor", faculty, "professor"),
         no_enrollment=Link("student_id", enrollments),
     )

@@ -11,8 +11,8 @@ from unwide.jobs.registrar import ENROLLMENTS, FACULTY, TUTORING, core_enrollmen
 from unwide.model import FD, JD, MVD
 from unwide.operators import checks
 from unwide.operators.stacking import labeled_union
-from unwide.runtime import in_parallel, new_folder
-from unwide.sources.outputs import write_outputs
+from unwide.runtime import in_parallel
+from unwide.sources.outputs import run_folder, write_outputs
 
 
 def check_1nf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,12 +111,14 @@ def report_highest_normal_form(spark: SparkSession, data_dir: str, out_dir: str
         "teaching_plans": (["*"], registrar.TEACHING_PLANS),
         "teaching_rights": (["*"], registrar.TEACHING_RIGHTS),
     }
+    tables = registrar.load_all(spark, data_dir, *cases)
+    out_dir = run_folder(out_dir, "forms", *tables.values())
 
     def verdict(name: str) -> DataFrame:
         columns, declared = cases[name]
-        table = load(spark, data_dir, name).select(*columns)
+        table = tables[name].select(*columns)
         return checks.highest_normal_form(table, **vars(declared), declared_only=True)
 
     report = labeled_union("relation_name", dict(zip(cases, in_parallel(spark, verdict, cases))))
-    stored = write_outputs(out_dir or new_folder(spark, "forms"), {"highest_forms": report})
+    stored = write_outputs(out_dir, {"highest_forms": report})
     return stored["highest_forms"].drop("blocked_by")

@@ -15,20 +15,21 @@ from unwide.operators.stacking import labeled_union
 from unwide.plans import split
 from unwide.plans.design import Shape, build_tables
 from unwide.plans.evidence import Evidence
-from unwide.runtime import in_parallel, new_folder
+from unwide.runtime import in_parallel
 from unwide.sources import dependency_files
-from unwide.sources.outputs import write_outputs
+from unwide.sources.outputs import run_folder, write_outputs
 from unwide.sources.table_store import TableStore
 from unwide.workflows.normalization import normalize_and_store
+from unwide.workflows.schemas import store_entities_and_junction
 
 
 def _normalized_rows(df: DataFrame, declared: Declarations, target: str, out_dir: str) -> DataFrame:
-    out_dir = out_dir or new_folder(df.sparkSession, target)
+    out_dir = run_folder(out_dir, target, df)
     return long_form(normalize_and_store(df, declared, target, out_dir).read().frames, df.schema)
 
 
 def _stored_rows(layout: DataFrame, tables: Decomposition, out_dir: str) -> DataFrame:
-    store = TableStore(layout.sparkSession, out_dir or new_folder(layout.sparkSession, "split"))
+    store = TableStore(layout.sparkSession, run_folder(out_dir, "split", layout))
     store.write(tables)
     return long_form(store.read().frames, layout.schema)
 
@@ -48,6 +49,21 @@ def normalize_to_bcnf(spark: SparkSession, data_dir: str, out_dir: str = "") ->
     return _normalized_rows(load(spark, data_dir, "tutoring"), TUTORING, "BCNF", out_dir)
 
 
+def normalize_with_candidate_keys(
+    spark: SparkSession, data_dir: str, out_dir: str = "", report_highest_form: bool = False
+) -> DataFrame:
+    """Take tutoring to third normal form, keeping whole each of three keys that turns out true."""
+    tutoring = load(spark, data_dir, "tutoring")
+    store = normalize_and_store(
+        tutoring,
+        registrar.TUTORING_WITH_THREE_KEYS,
+        "3NF",
+        run_folder(out_dir, "several-keys", tutoring),
+        report_highest_form=report_highest_form,
+    )
+    return long_form(store.read().frames, tutoring.schema)
+
+
 def normalize_to_4nf(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Separate the professors, rooms and textbooks that a course's plans combine freely."""
     plans = load(spark, data_dir, "teaching_plans")
@@ -78,25 +94,23 @@ def normalize_by_dependency_files(
     spark: SparkSession, data_dir: str, out_dir: str = "", report_highest_form: bool = False
 ) -> DataFrame:
     """Take three tables to Boyce-Codd form by their dependency files, and list the pieces."""
-    out_dir = out_dir or new_folder(spark, "by-files")
     keys = {
         "enrollments": ENROLLMENTS.key,
         "faculty": registrar.FACULTY.key,
         "tutoring": TUTORING.key,
     }
     tables = load_all(spark, data_dir, *keys)
-    parsed = dependency_files.parse_dependency_lines(
-        load(spark, data_dir, "dependency_lines"), {name: df.columns for name, df in tables.items()}
-    )
+    lines = load(spark, data_dir, "dependency_lines")
+    out_dir = run_folder(out_dir, "by-files", lines, *tables.values())
+    schemas = {name: df.columns for name, df in tables.items()}
+    parsed = dependency_files.parse_dependency_lines(lines, schemas)
     write_outputs(out_dir, {"ignored_lines": dependency_files.ignored_lines(parsed)})
     claims = dependency_files.declared_dependencies(parsed)
 
     def pieces(name: str) -> DataFrame:
         declared = Declarations(keys[name]).plus(claims.get(name, ()))
-        path = f"{out_dir}/{name}"
-        store = normalize_and_store(
-            tables[name], declared, "BCNF", path, report_highest_form=report_highest_form
-        )
+        options = {"report_highest_form": report_highest_form, "declared_only": True}
+        store = normalize_and_store(tables[name], declared, "BCNF", f"{out_dir}/{name}", **options)
         return store.manifest().select("column_list", "n_rows")
 
     return labeled_union("relation_name", dict(zip(tables, in_parallel(spark, pieces, tables))))
@@ -110,10 +124,10 @@ def normalize_without_declarations(
     The dependencies that it chose to believe are written beside the tables for an owner to confirm.
     """
     enrollments = load(spark, data_dir, "enrollments")
-    key, fds = infer_declarations(enrollments)
-    out_dir = out_dir or new_folder(spark, "inferred")
-    store = normalize_and_store(enrollments, Declarations(key, fds), "3NF", out_dir)
-    dependency_files.write_dependency_file(store.folder, "dependencies.txt", fds)
+    out_dir = run_folder(out_dir, "inferred", enrollments)
+    evidence, declared = infer_declarations(enrollments)
+    store = normalize_and_store(evidence.df, declared, "3NF", out_dir, evidence=evidence)
+    dependency_files.write_dependency_file(store.folder, "dependencies.txt", declared.fds)
     return store.catalog()
 
 
@@ -126,8 +140,9 @@ def write_tables_with_restart(spark: SparkSession, data_dir: str, out_dir: str =
         Shape(("classroom", "building"), ("classroom",)),
         Shape((*registrar.ATTENDANCE_COLUMNS, "grade"), ENROLLMENTS.key),
     ]
-    tables = build_tables(Evidence(load(spark, data_dir, "enrollments")), shapes)
-    out_dir = out_dir or new_folder(spark, "restart")
+    enrollments = load(spark, data_dir, "enrollments")
+    tables = build_tables(Evidence(enrollments).rows_of, shapes)
+    out_dir = run_folder(out_dir, "restart", enrollments)
     TableStore(spark, out_dir).write(tables, max_tables=2)
     resumed = TableStore(spark, out_dir)
     resumed.write(tables)
@@ -152,6 +167,18 @@ def extract_entities(spark: SparkSession, data_dir: str, out_dir: str = "") -> D
     return _stored_rows(layout, split.extract_entities(enrollments, ENROLLMENTS.fds), out_dir)
 
 
+def build_entity_junction_schema(
+    spark: SparkSession, data_dir: str, out_dir: str = ""
+) -> DataFrame:
+    """Store students, courses, professors and their junction as one schema whose keys all hold."""
+    enrollments = core_enrollments(spark, data_dir)
+    out_dir = run_folder(out_dir, "entities", enrollments)
+    stored = store_entities_and_junction(enrollments, ENROLLMENTS.fds, out_dir).read()
+    links = [F.col(name).alias(f"{name}_fk") for fd in ENROLLMENTS.fds for name in fd.lhs]
+    layout = enrollments.select(F.lit(None).cast("bigint").alias("junction_id"), *links, "*")
+    return long_form(stored.frames, layout.schema)
+
+
 def split_on_fd_with_exceptions(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Move the professor to a course table for the courses that have just one."""
     attendance = load(spark, data_dir, "enrollments").select(*registrar.ATTENDANCE_COLUMNS)

@@ -86,6 +86,11 @@ TUTORING = Declarations(
     key=("student_id", "subject"),
     fds=(FD("subject", "division"), FD("tutor", ["subject", "tutor_office"])),
 )
+TUTORING_WITH_THREE_KEYS = Declarations(
+    key=("student_id", "tutor"),
+    other_keys=(("student_id", "subject"), ("student_id", "division")),
+    fds=(FD("tutor", ["subject", "tutor_office"]), FD("subject", "division")),
+)
 TEACHING_PLANS = Declarations(
     key=("course", "professor", "classroom", "textbook"),
     mvds=(MVD("course", "professor"), MVD("course", "classroom")),
@@ -128,7 +133,7 @@ def core_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "enrollments").select(*CORE_COLUMNS)
 
 
-def load_stream(spark: SparkSession, data_dir: str, table: str, paced: bool = True) -> DataFrame:
-    """One of the tables as a stream of its files. If ``paced``, a backlog takes several batches."""
-    max_bytes = task_slots(spark) * BATCH_BYTES_PER_CORE if paced else None
+def load_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One of the tables as a stream of its files, oldest first. A backlog takes several batches."""
+    max_bytes = task_slots(spark) * BATCH_BYTES_PER_CORE
     return read_arriving(spark, f"{data_dir}/{table}.parquet", SCHEMAS[table], max_bytes)
