@@ -22,6 +22,20 @@ SOURCE_WEIGHTS = (1, 2, 3)
 # The embeddings whose id is a multiple of this are the queries of the neighbor search.
 QUERY_STEP = 50
 
+# What find_exact_duplicates returns, in plain DuckDB SQL.
+EXACT_DUPLICATES_SQL = """
+WITH plain AS (
+    SELECT doc_id, translate(
+        coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+    ) AS t
+    FROM documents
+)
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+    doc_id = max(doc_id) OVER copies AS kept, sha256(t) AS text_sha256
+FROM plain
+WINDOW copies AS (PARTITION BY t)
+"""
+
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the tables, from the Parquet file or folder ``<table>.parquet``."""
