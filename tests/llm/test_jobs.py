@@ -81,7 +81,7 @@ def test_every_document_has_its_fingerprint(spark, small_tables, texts):
 def test_quality_verdicts_agree_with_the_labels(spark, small_tables, given):
     kept, labels = by_id(jobs.classify_quality(spark, small_tables), "kept"), given("labels")
     shares = labels.doc_id.map(kept).groupby(labels.quality).mean()
-    assert shares[1] >= 0.98 and shares[0] <= 0.5
+    assert shares[1] >= 0.98 and shares[0] <= 0.2
 
 
 def test_articles_are_extracted_whole_and_alone(spark, small_tables, given):

@@ -1,6 +1,7 @@
 """The stages of the corpus pipeline, one by one and together."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -24,7 +25,7 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, small_tables, monke
         return name, recorded
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [recording(*s) for s in corpus_pipeline.STAGES])
-    pieces = corpus_pipeline.run(spark, small_tables).collect()
+    pieces = corpus_pipeline.run(spark, str(Path(small_tables).with_name("sf0.01"))).collect()
     raw, good, distinct, dissimilar, mixed = inputs.values()
     assert set(raw) > set(good) > set(distinct) > set(dissimilar) > set(mixed)
     assert sorted(row.text.lower() for row in distinct) == sorted({r.text.lower() for r in good})

@@ -10,7 +10,7 @@ import pytest
 from tests.llm.conftest import by_id, prose
 from unwide.llm import kneser_ney
 from unwide.llm.kneser_ney import KneserNeyModel
-from unwide.llm.quality import QualityClassifier
+from unwide.llm.quality import TOKEN_NOISE, QualityClassifier
 
 
 class PlainModel:
@@ -115,7 +115,8 @@ def test_odd_rows(classifier, odd_docs, no_docs, table):
     assert len(found) == 7
     assert [found[i][2:] for i in (3, 4, 5)] == [(False, None)] * 3
     assert (found[1][0], found[2**63 - 1][0]) == (6, 40_000)
-    assert found[2][1:3] == (classifier.pooled_threshold, False)
+    assert found[2][1] == pytest.approx(classifier.pooled_threshold * math.exp(TOKEN_NOISE / 2))
+    assert not found[2][2]
     assert classifier.classify(no_docs).collect() == []
     foreign = table("doc_id long, text string, lang string", [(1, "unheard of", "xx")])
     assert by_id(classifier.classify(foreign), "threshold", "kept") == {1: (None, True)}

@@ -18,6 +18,10 @@ BINS_PER_NAT = 100
 # A language with fewer held-out documents gets at least the threshold of all languages together.
 MIN_HELD_OUT = 30
 
+# One rare word can make a short text look bad. So a text of n tokens may exceed its threshold by
+# this many nats divided by the root of n, which is a little over the standard error of its mean.
+TOKEN_NOISE = 8.0
+
 
 @dataclass(frozen=True)
 class QualityClassifier:
@@ -36,7 +40,7 @@ class QualityClassifier:
         lang_col: str = "lang",
         order: int = 2,
         quantile: float = 0.99,
-        tolerance: float = 3.0,
+        tolerance: float = 2.0,
     ) -> QualityClassifier:
         """Learn from all ``trusted`` documents, however many.
 
@@ -69,17 +73,19 @@ class QualityClassifier:
     ) -> DataFrame:
         """``doc_id``, ``lang``, ``n_words``, ``perplexity``, ``threshold`` and ``kept`` per id.
 
-        Texts of any length are scored whole, and a tie with the threshold passes. Null, empty and
-        blank texts have no perplexity and are rejected. A language without held-out trusted text
-        can't be judged, so its documents are kept; a null language then gets the pooled threshold.
-        Rows that share an id are one document, and rows with a null id are left out.
+        The threshold is the language's, with leeway for short texts, and a tie passes. Texts of any
+        length are scored whole. Null, empty and blank texts have no perplexity and are rejected. A
+        language without held-out trusted text can't be judged, so its documents are kept; a null
+        language then gets the pooled threshold. Rows that share an id are one document, and rows
+        with a null id are left out.
         """
         texts = _with_language(docs, id_col, text_col, lang_col)
         pooled = F.when(F.isnull("lang"), F.lit(self.pooled_threshold).cast("double"))
+        leeway = F.exp(TOKEN_NOISE / F.sqrt(F.col("n_words") + 1))
         passes = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.col("n_words") > 0)
         return (
             lookup(stored(_scored(self.model, texts)), self.thresholds, "lang")
-            .withColumn("threshold", F.coalesce("threshold", pooled))
+            .withColumn("threshold", F.coalesce("threshold", pooled) * leeway)
             .select("doc_id", "lang", "n_words", "perplexity", "threshold", passes.alias("kept"))
         )
 
