@@ -67,6 +67,16 @@ def test_entropy_alone_finds_each_sites_template(table, shuffled_joins):
     assert by_id(extract_main_text(table(SCHEMA, rows), use_markup=False), "text") == expected
 
 
+def test_numbered_classes_keep_optional_boxes_apart(table):
+    def page(seed):
+        notice = '<div class="c1">We have moved</div>' * (seed % 2)
+        return f'{notice}<div class="c2 {1000 + seed}">{escape(article(seed)[0])}</div>'
+
+    rows = [(seed, "//site.example", page(seed)) for seed in range(24)]
+    expected = {seed: article(seed)[0] for seed in range(24)}
+    assert by_id(extract_main_text(table(SCHEMA, rows)), "text") == expected
+
+
 def test_odd_rows(table):
     long_text = "\n".join(f"line {number}" for number in range(20_000))
     rows = [(1, "http://a.example", None), (2, None, ""), (None, "", "<p>no id")]

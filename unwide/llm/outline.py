@@ -54,7 +54,9 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 # Classes such as "has-sidebar" and "tag-social" describe an element; they don't name it.
 _DESCRIPTIVE = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+
+# Short numbers, as in "col-2", are part of a name. Long ones, as in "post-4711", differ by page.
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|(?<![0-9])[0-9]{1,2}(?![0-9])")
 
 
 class Element:
