@@ -8,6 +8,7 @@ from tests.samples import ENROLLMENT_ROWS, ENROLLMENT_SCHEMA, TRIANGLE_ROWS
 from unwide import FD
 from unwide.discovery import functional, lossless
 from unwide.discovery.repeats import RepeatEvidence
+from unwide.operators.fds import rows_to_remove
 
 
 @pytest.fixture(params=[1, 10_000], ids=["thin screening", "full screening"])
@@ -124,3 +125,17 @@ def test_foreign_keys_need_equal_types_and_nine_values_in_ten(table):
     assert bag(found) == bag(
         [("children.near", "parents.id", 10, 9, True), ("parents.id", "children.near", 9, 9, False)]
     )
+
+
+def test_hot_values_change_no_relationship_and_no_near_dependency(table, as_if_large):
+    wide = Table("abc", random_rows(4, 60, [40, 3, 12]) + [(1, 1, 1)] * 30)
+    expected = []
+    for a, b in subsets(wide.columns, 2, 2):
+        pairs = wide.project([a, b])
+        most = [max(bag(pairs.cells([side])).values()) for side in (a, b)]
+        expected.append((a, b, len(pairs.rows), *most))
+    found = unwide.classify_relationships(frame(table, wide)).drop("relationship")
+    assert bag(found) == bag(expected)
+    fds = [FD(x, y) for x in subsets(wide.columns, 1, 2) for y in wide.columns if y not in x]
+    errors = {fd: wide.rows_to_remove(fd.lhs, *fd.rhs) for fd in fds}
+    assert rows_to_remove(frame(table, wide), fds) == errors

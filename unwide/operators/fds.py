@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from unwide.functions.columns import col, cols, hash_between, pick, pick_numbers, require_columns
-from unwide.functions.digests import digest
+from unwide.functions.digests import HALVES, digest
 from unwide.functions.text import fold_spelling
 from unwide.model import FD, ColumnNames, among, label, names, one_per_dependent
 from unwide.operators.joins import natural_join
 from unwide.operators.project import project_distinct
-from unwide.operators.skew import lookup
+from unwide.operators.skew import clustered_and_hot, lookup
 from unwide.operators.stacking import (
     RULE,
     Stacked,
@@ -27,6 +27,7 @@ from unwide.operators.stacking import (
     side_text,
     stack_digests,
     stack_values,
+    union_all,
 )
 from unwide.runtime import in_parallel, staged
 
@@ -76,27 +77,30 @@ def rows_to_remove(
 ) -> dict[FD, int]:
     """The fewest rows whose removal makes each dependency hold, for many that share determinants.
 
-    Each determinant is grouped once, and only its values that repeat go on to meet the dependents.
-    Each value has a fixed place between 0 and 1, and ``portion`` is the range to count. The counts
-    of adjoining portions add up.
+    A row is shuffled once per determinant, and meets the dependents afterwards. Each determinant
+    value has a fixed place between 0 and 1, and ``portion`` is the range to count. The counts of
+    adjoining portions add up.
     """
     if not fds:
         return {}
     determinants = list(dict.fromkeys(fd.lhs for fd in fds))
     rows, lhs, _ = stack_digests(df, determinants, keep=names(n for fd in fds for n in fd.rhs))
     rows = rows.where(hash_between(F.col(lhs[0]), *portion))
-    repeated = staged(rows.groupBy(RULE, *lhs).count().where("count > 1").drop("count"))
     rules = [[i for i, fd in enumerate(fds) if fd.lhs == own] for own in determinants]
     dependents = list(dict.fromkeys(fd.rhs for fd in fds))
-    values = F.array(*[F.struct(*digest(df, columns, "__rhs")) for columns in dependents])
-    pairs = (
-        lookup(rows, repeated, [RULE, *lhs], "left_semi")
-        .select(*lhs, values.alias("values"), pick_numbers(rules, RULE).alias("rules"))
-        .withColumn(RULE, F.explode("rules"))
-        .withColumn("value", F.get("values", pick([dependents.index(fd.rhs) for fd in fds], RULE)))
-        .select(RULE, *lhs, "value.*")
-    )
-    groups = _determinant_groups(Stacked(pairs, lhs, pairs.columns[1 + len(lhs) :]))
+    digests = [digest(df, columns) for columns in dependents]
+    halves = {f"__rhs{half}": F.array(*[each[half] for each in digests]) for half in HALVES}
+    dependent = pick([dependents.index(fd.rhs) for fd in fds], RULE)
+
+    def grouped(part: DataFrame) -> DataFrame:
+        pairs = (
+            part.withColumns(halves)
+            .select(F.explode(pick_numbers(rules, RULE)).alias(RULE), *lhs, *halves)
+            .withColumns({name: F.get(name, dependent) for name in halves})
+        )
+        return _determinant_groups(Stacked(pairs, lhs, list(halves)))
+
+    groups = union_all(map(grouped, clustered_and_hot(rows, lhs[0])))
     counts = dict(groups.groupBy(RULE).agg(F.sum(F.col("n_rows") - F.col("commonest"))).collect())
     return {fd: counts.get(rule, 0) for rule, fd in enumerate(fds)}
 

@@ -11,13 +11,13 @@ from pyspark.sql import types as T
 
 from unwide.functions import columns as C
 from unwide.functions import values as V
-from unwide.functions.digests import digest
+from unwide.functions.digests import HALVES, cell_hashes
 from unwide.functions.sql_types import VARCHAR_LENGTH, byte_size, sql_type
 from unwide.inference import by_determinant
-from unwide.model import FD, ColumnNames, Columns, label, names, without
-from unwide.operators import skew
-from unwide.operators.stacking import RULE, labeled_union, per_rule, stack_values
-from unwide.runtime import spread, staged
+from unwide.model import FD, ColumnNames, Columns, label, names
+from unwide.operators.skew import clustered_and_hot
+from unwide.operators.stacking import RULE, labeled_union, per_rule, stack_values, union_all
+from unwide.runtime import spread
 
 _SPARK_TYPES = {
     "INT": "int",
@@ -139,10 +139,7 @@ def classify_relationships(df: DataFrame, cols: ColumnNames | None = None) -> Da
         raise ValueError("at least two columns are needed")
     partners_of_a, partners_of_b = (F.when(F.col("side") == i, F.col("count")) for i in (0, 1))
     counts = (
-        _distinct_pairs(df, chosen, pairs)
-        .select(RULE, F.posexplode("sides").alias("side", "value"))
-        .groupBy(RULE, "side", "value")
-        .count()
+        _partner_counts(df, chosen, pairs)
         .groupBy(RULE)
         .agg(
             F.sum(partners_of_a).alias("n_pairs"),
@@ -156,40 +153,39 @@ def classify_relationships(df: DataFrame, cols: ColumnNames | None = None) -> Da
     return report.withColumn("relationship", kind)
 
 
-def _distinct_pairs(df: DataFrame, chosen: Columns, pairs: Sequence[Columns]) -> DataFrame:
-    """Per ``RULE``, the distinct digests of the two ``sides`` of that pair.
+def _partner_counts(df: DataFrame, chosen: Columns, pairs: list[Columns]) -> DataFrame:
+    """Per ``RULE``, ``side`` of that pair and value there, the ``count`` of its distinct partners.
 
     A row is shuffled once per column and not once per pair: it goes to where its value of that
-    column goes, along with all less varied columns. Rows of a hot value are instead taken apart
-    first, and each pair goes its own way.
+    column goes, with the digests of all less varied columns.
     """
-    codes = df.select(F.array(*[F.struct(*digest(df, [name])) for name in chosen]).alias("codes"))
-    code = {name: F.col("codes")[i] for i, name in enumerate(chosen)}
-    variety = codes.agg(*[F.approx_count_distinct(each, 0.2) for each in code.values()]).first()
+    variety = df.agg(*[F.approx_count_distinct(h, 0.2) for h in cell_hashes(df, chosen, 0)]).first()
     ranked = sorted(chosen, key=dict(zip(chosen, variety)).get, reverse=True)
-    leader = [min(pair, key=ranked.index) for pair in pairs]
-
-    def led_by(name: str) -> Column:
-        partners = [
-            F.struct(F.lit(rule).alias(RULE), code[without(pair, [name])[0]].alias("partner"))
-            for rule, pair in enumerate(pairs)
-            if leader[rule] == name
-        ]
-        place = F.xxhash64(F.lit(name), code[name]).alias("place")
-        return F.struct(place, code[name].alias("own"), F.array(*partners).alias("partners"))
-
-    rows = spread(codes).select(F.inline(F.array(*map(led_by, ranked[:-1]))))
-    hot = staged(skew.hot_keys(rows, F.col("place"), skew.LOOKUP_SLICE_ROWS))
-    rows = rows.join(F.broadcast(hot), F.col("place") == F.col("__hot"), "left")
-    apart = rows.where(F.isnotnull("__hot")).select("own", F.explode("partners").alias("one"))
-    sides = F.array("own", "partner")
-    first_leads = C.pick([own == pair[0] for own, pair in zip(leader, pairs)], RULE)
+    rows = spread(df.select(*C.cols(ranked))).select(
+        *[F.array(*cell_hashes(df, ranked, half)).alias(f"all{half}") for half in HALVES]
+    )
+    rows = rows.withColumn("leader", F.explode(F.lit(list(range(len(ranked) - 1))))).selectExpr(
+        "leader",
+        *[f"xxhash64(leader, all{half}[leader]) AS own{half}" for half in HALVES],
+        *[f"slice(all{half}, leader + 2, {len(ranked)}) AS rest{half}" for half in HALVES],
+    )
+
+    def both_ends(part: DataFrame) -> DataFrame:
+        return (
+            part.selectExpr("leader", "own0", "own1", "rest1", "posexplode(rest0) AS (at, other0)")
+            .selectExpr("leader", "own0", "own1", "at", "other0", "rest1[at] AS other1")
+            .distinct()
+            .selectExpr("*", "leader + 1 + at AS other")
+            .selectExpr("stack(2, leader, other, own0, own1, other, leader, other0, other1)")
+            .toDF("column", "partner", "value0", "value1")
+        )
+
+    # For a column and its partner: twice the number of their pair, plus the column's side in it.
+    ends = {pair[::step]: 2 * i + (step < 0) for i, pair in enumerate(pairs) for step in (1, -1)}
+    table = [[ends.get((column, partner), -1) for partner in ranked] for column in ranked]
+    end = F.get(C.pick_numbers(table, "column"), "partner")
     return (
-        rows.where(F.isnull("__hot"))
-        .select("place", "own", "partners")
-        .union(apart.distinct().select(F.xxhash64("own", "one"), "own", F.array("one")))
-        .repartition("place")
-        .select("place", "own", F.inline("partners"))
-        .distinct()
-        .select(RULE, F.when(first_leads, sides).otherwise(F.reverse(sides)).alias("sides"))
+        union_all(map(both_ends, clustered_and_hot(rows, "own0")))
+        .groupBy(F.shiftright(end, 1).alias(RULE), (end % 2).alias("side"), "value0", "value1")
+        .count()
     )

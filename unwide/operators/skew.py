@@ -26,6 +26,9 @@ PRODUCT_SLICE_ROWS = 2_000
 # Slices reach tasks by hashing, so it takes a few per task to even out, and more would gain little.
 _SLICES_PER_TASK = 4
 
+# This many rows of a sample tell a key's size to within a tenth.
+_SAMPLED_ROWS_PER_SLICE = 200
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: ColumnNames, how: str) -> DataFrame:
     """Join on columns of the same name, matching null with null, and keep the left copy of each."""
@@ -73,6 +76,18 @@ def many_to_many(
     return null_safe_join(left, right, on + cell, "inner").drop(*cell)
 
 
+def clustered_and_hot(df: DataFrame, hashed_key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, partitioned by key, and the rows of hot keys, as they were.
+
+    Aggregations that include the key then need no further shuffle on the first, however they
+    multiply its rows, and combine before they shuffle on the second. A sample finds the hot keys.
+    """
+    fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / LOOKUP_SLICE_ROWS)
+    hot = _hot_keys(df.sample(fraction, 0), col(hashed_key), round(fraction * LOOKUP_SLICE_ROWS))
+    is_hot = col(hashed_key).isin([row[0] for row in hot.collect()])
+    return df.where(~is_hot).repartition(col(hashed_key)), df.where(is_hot)
+
+
 def _salted(
     dealt: DataFrame, copied: DataFrame, on: Columns, counted: DataFrame, slice_rows: int, salt: str
 ) -> tuple[DataFrame, DataFrame]:
@@ -80,7 +95,7 @@ def _salted(
     # Equal values hash alike only in the same type, so both sides use the one they compare in.
     common = dealt.select(*cols(on)).union(copied.select(*cols(on))).schema
     key = fingerprint(col(field.name).cast(field.dataType) for field in common)
-    hot = F.broadcast(hot_keys(counted, key, slice_rows))
+    hot = F.broadcast(_hot_keys(counted, key, slice_rows))
     slices = F.coalesce("__slices", F.lit(1))
 
     def with_salt(side: DataFrame, value: Column) -> DataFrame:
@@ -93,7 +108,7 @@ def _salted(
     )
 
 
-def hot_keys(df: DataFrame, key: Column, slice_rows: int) -> DataFrame:
+def _hot_keys(df: DataFrame, key: Column, slice_rows: int) -> DataFrame:
     """The largest keys of more than ``slice_rows`` rows, and into how many slices to deal each."""
     most_slices = _SLICES_PER_TASK * shuffle_width(df.sparkSession)
     slices = F.least(F.ceil(F.col("count") / slice_rows), F.lit(most_slices))
