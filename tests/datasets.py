@@ -77,6 +77,10 @@ def write_odd(source_dir, folder):
                 kept = UNTOUCHED_COLUMNS | ({"student_id"} if name == "tutoring" else set())
                 changed = [field for field in schema if field.name not in kept]
                 row.update({f.name: draw.choice(ODD_VALUES[str(f.type)]) for f in changed})
+        if name == "enrollment_changes":
+            # A change that is delivered again is the same change.
+            deliveries = {row["change_id"]: row for row in rows}
+            return [deliveries[row["change_id"]] for row in rows]
         return rows
 
     return _rewrite(source_dir, folder, change)

@@ -36,16 +36,18 @@ def track_keys(
     """
     running = {ROWS_SO_FAR: F.count("*"), **running}
     totals = stream.groupBy(*cols(key)).agg(*[value.alias(name) for name, value in running.items()])
+    carried = [F.struct(*cols(carry)).alias("__row")] if carry else []
+    both = union_all([totals, stream.select(*cols(key), *carried)])
 
     def one_row_per_key(batch: DataFrame) -> DataFrame:
         earlier = F.max(ROWS_SO_FAR) - F.count_if(F.isnull(ROWS_SO_FAR))
-        return batch.groupBy(*cols(key)).agg(
-            *[F.any_value(col(name), True).alias(name) for name in (*carry, *running)],
+        keys = batch.groupBy(*cols(key)).agg(
+            *[F.max(col(name)).alias(name) for name in without(both.columns, key)],
             (earlier == 0).alias(IS_NEW),
             ((earlier <= 1) & (F.max(ROWS_SO_FAR) > 1)).alias(NEWLY_REPEATED),
         )
+        return keys.select("*", "__row.*").drop("__row") if carry else keys
 
-    both = union_all([totals, stream.select(*cols([*key, *carry]))])
     return TableStream(both, path).then(one_row_per_key)
 
 
