@@ -45,7 +45,8 @@ NGRAMS_PER_SHARD = 4_000_000
 _START, _END = xxh64_intdigest(b" start"), xxh64_intdigest(b" end")
 _ROTATION = 23
 _WEIGHTS, _LOOKUPS, _TALLIES = range(3)
-_HITS_AT_ONCE = 2_000_000
+_TALLY = ["doc_id", "weight", "words", "tokens"]
+_RECORDS_AT_ONCE = 500_000
 
 
 @dataclass(frozen=True)
@@ -99,7 +100,7 @@ class KneserNeyModel:
         shards = shard_count(spark, n_rare, NGRAMS_PER_SHARD)
 
         def weights(batches: Batches) -> Batches:
-            for some in gathered(batches, _HITS_AT_ONCE):
+            for some in gathered(batches, _RECORDS_AT_ONCE):
                 yield pack(_WEIGHTS, shards, some["key"].to_numpy(), some["weight"].to_numpy())
 
         def lookups(batches: Batches) -> Batches:
@@ -108,12 +109,18 @@ class KneserNeyModel:
             for batch in sliced(batches, "text", 4 * 1024 * 1024):
                 yield from _ask(batch, order, shards, index, common_weights)
 
+        def answers(batches: Batches) -> Batches:
+            for batch in _tallies(batches):
+                ids, *sums = (column.to_numpy() for column in batch.columns)
+                yield pack(_TALLIES, shards, _home(ids), ids, *sums)
+
         rare = self.ngrams.where(~is_common).select("key", "weight").mapInArrow(weights, PACKETS)
         asked = spread(texts_of(docs, id_col, text_col)).mapInArrow(lookups, PACKETS)
         mean = F.try_divide(F.sum("weight"), F.sum("tokens")) / WEIGHT_SCALE
+        answered = deliver(rare.union(asked), shards).mapInArrow(answers, PACKETS)
         return (
-            deliver(rare.union(asked), shards)
-            .mapInArrow(_answer, "doc_id long, weight long, words long, tokens long")
+            deliver(answered, shards)
+            .mapInArrow(_tallies, ", ".join(f"{name} long" for name in _TALLY))
             .groupBy("doc_id")
             .agg(
                 F.sum("words").alias("n_words"),
@@ -254,30 +261,42 @@ def _ask(
         rare_rows.append(rows[~known])
     yield pack(_LOOKUPS, shards, np.concatenate(rare_keys), ids[np.concatenate(rare_rows)])
     n_tokens = n_words + (n_words > 0)
-    yield pack(_TALLIES, shards, key_of(scrambled(ids)), ids, sums, n_words, n_tokens)
-
-
-def _answer(batches: Batches) -> Batches:
-    """Join one shard's lookups with its weights, and sum the result by document."""
-    names = ["doc_id", "weight", "words", "tokens"]
-
-    def joined() -> Batches:
-        parts, keys, weights = [np.empty((2, 0), np.int64)], None, None
-        for kind, records in unpack(batches):
-            if kind == _WEIGHTS:
-                parts.append(records)
-                continue
-            if keys is None:
-                table, parts = np.concatenate(parts, axis=1), None
-                keys, weights = table[:, np.argsort(table[0])].copy()
-            if kind == _TALLIES:
-                yield pa.record_batch(list(records[1:]), names=names)
-            elif len(keys):
-                at = np.minimum(np.searchsorted(keys, records[0]), len(keys) - 1)
-                hit = keys[at] == records[0]
-                none = np.zeros(np.count_nonzero(hit), np.int64)
-                yield pa.record_batch([records[1][hit], weights[at[hit]], none, none], names=names)
-
-    for hits in gathered(joined(), _HITS_AT_ONCE // 2):
-        sums = hits.group_by("doc_id", use_threads=False).aggregate([(n, "sum") for n in names[1:]])
-        yield from sums.rename_columns(names).to_batches()
+    yield pack(_TALLIES, shards, _home(ids), ids, sums, n_words, n_tokens)
+
+
+def _home(ids: np.ndarray) -> np.ndarray:
+    """A key that leads a document's tallies to one shard. Close ids share it, and so pack well."""
+    return key_of(scrambled(ids >> 8))
+
+
+def _join(batches: Batches) -> Batches:
+    """Join one shard's lookups with its weights, giving rows of ``_TALLY``."""
+    parts, keys, weights = [np.empty((2, 0), np.int64)], None, None
+    for kind, records in unpack(batches):
+        if kind == _WEIGHTS:
+            parts.append(records)
+            continue
+        if keys is None:
+            (keys, weights), parts = _by_key(parts), None
+        if kind == _TALLIES:
+            yield pa.record_batch(list(records[1:]), names=_TALLY)
+        elif len(keys):
+            at = np.minimum(np.searchsorted(keys, records[0]), len(keys) - 1)
+            hit = keys[at] == records[0]
+            none = np.zeros(np.count_nonzero(hit), np.int64)
+            yield pa.record_batch([records[1][hit], weights[at[hit]], none, none], names=_TALLY)
+
+
+def _by_key(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of some packets in order, and their weights."""
+    keys, weights = np.concatenate(parts, axis=1)
+    keys, first = np.unique(keys, return_index=True)
+    return keys, weights[first]
+
+
+def _tallies(batches: Batches) -> Batches:
+    """``_join``, summed by document."""
+    for rows in gathered(_join(batches), _RECORDS_AT_ONCE):
+        documents = rows.group_by("doc_id", use_threads=False)
+        sums = documents.aggregate([(name, "sum") for name in _TALLY[1:]])
+        yield from sums.rename_columns(_TALLY).combine_chunks().to_batches()
