@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -35,12 +36,16 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Weights are whole multiples of 1 / WEIGHT_SCALE, so their sums don't depend on the order.
 WEIGHT_SCALE = 4096
 
-# The commonest n-grams would be hot keys. Up to this many are broadcast, at 12 bytes each.
+# The commonest n-grams would be hot keys. Up to this many are broadcast, at 6 bytes each.
 MAX_COMMON_NGRAMS = 1_500_000
 
 # A task holds one shard of the other n-grams in memory.
 NGRAMS_PER_SHARD = 4_000_000
 
+# Their keys have this many bits more than it takes to number them, so that an unknown n-gram is
+# mistaken for a known one less than once in 65,000 times.
+SPARE_KEY_BITS = 16
+
 # No word holds a space, so none equals these.
 _START, _END = xxh64_intdigest(b" start"), xxh64_intdigest(b" end")
 _ROTATION = 23
@@ -51,7 +56,7 @@ _RECORDS_AT_ONCE = 500_000
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """``ngrams`` has a hashed ``key``, a ``weight`` and a ``count`` for each known n-gram.
+    """A hashed key and a weight for each known n-gram, as packets: ``common`` and ``rare`` ones.
 
     Words are split at ASCII white space and keep their case and punctuation. A word that directly
     repeats the one before counts as a word of its own for each length of the run, since an n-gram
@@ -60,7 +65,10 @@ class KneserNeyModel:
 
     order: int
     unknown_log_probability: float
-    ngrams: DataFrame
+    common: Broadcast
+    rare: DataFrame
+    shards: int
+    rare_key_mask: int
 
     @classmethod
     def train(cls, docs: DataFrame, order: int, text_col: str = "text") -> KneserNeyModel:
@@ -82,7 +90,20 @@ class KneserNeyModel:
                 lower = level
             ngrams = reduce(DataFrame.union, terms, _terms(lower, _words(order)))
             weight = F.rint(F.col("weight") * WEIGHT_SCALE).cast("int")
-            return cls(order, math.log(unknown), stored(ngrams.withColumn("weight", weight)))
+            ngrams = scratch.store(ngrams.withColumn("weight", weight))
+            scratch.release(*counts)
+            return cls._packed(order, math.log(unknown), ngrams)
+
+    @classmethod
+    def _packed(cls, order: int, unknown: float, ngrams: DataFrame) -> KneserNeyModel:
+        is_common, n_rare = _common_ngrams(ngrams)
+        shards = shard_count(ngrams.sparkSession, n_rare, NGRAMS_PER_SHARD)
+        key_bits = max(n_rare.bit_length() + SPARE_KEY_BITS, 40)
+        mask = KEY_MASK & (-1 << max(64 - key_bits, 0))
+        common = _weight_packets(ngrams.where(is_common), 1, KEY_MASK).toArrow().to_batches()
+        rare = stored(_weight_packets(ngrams.where(~is_common), shards, mask))
+        common = ngrams.sparkSession.sparkContext.broadcast(common)
+        return cls(order, unknown, common, rare, shards, mask)
 
     def perplexities(
         self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
@@ -93,31 +114,24 @@ class KneserNeyModel:
         the model that has their key. Rows that share an id are scored together. A text without
         words has no perplexity.
         """
-        spark, order = docs.sparkSession, self.order
-        is_common, n_rare = self._common_ngrams()
-        common = self.ngrams.where(is_common).select("key", "weight").toArrow()
-        common = spark.sparkContext.broadcast([column.to_numpy() for column in common.columns])
-        shards = shard_count(spark, n_rare, NGRAMS_PER_SHARD)
-
-        def weights(batches: Batches) -> Batches:
-            for some in gathered(batches, _RECORDS_AT_ONCE):
-                yield pack(_WEIGHTS, shards, some["key"].to_numpy(), some["weight"].to_numpy())
+        order, common, shards, mask = self.order, self.common, self.shards, self.rare_key_mask
 
         def lookups(batches: Batches) -> Batches:
-            common_keys, common_weights = common.value
-            index = pd.Index(common_keys)
-            for batch in sliced(batches, "text", 4 * 1024 * 1024):
-                yield from _ask(batch, order, shards, index, common_weights)
+            index = None
+            for batch in sliced(batches, "text"):
+                if index is None:
+                    keys, weights = _by_key([records for _, records in unpack(common.value)])
+                    index = pd.Index(keys)
+                yield from _ask(batch, order, shards, mask, index, weights)
 
         def answers(batches: Batches) -> Batches:
             for batch in _tallies(batches):
                 ids, *sums = (column.to_numpy() for column in batch.columns)
                 yield pack(_TALLIES, shards, _home(ids), ids, *sums)
 
-        rare = self.ngrams.where(~is_common).select("key", "weight").mapInArrow(weights, PACKETS)
         asked = spread(texts_of(docs, id_col, text_col)).mapInArrow(lookups, PACKETS)
         mean = F.try_divide(F.sum("weight"), F.sum("tokens")) / WEIGHT_SCALE
-        answered = deliver(rare.union(asked), shards).mapInArrow(answers, PACKETS)
+        answered = deliver(self.rare.union(asked), shards).mapInArrow(answers, PACKETS)
         return (
             deliver(answered, shards)
             .mapInArrow(_tallies, ", ".join(f"{name} long" for name in _TALLY))
@@ -128,15 +142,24 @@ class KneserNeyModel:
             )
         )
 
-    def _common_ngrams(self) -> tuple[Column, int]:
-        """A test that at most ``MAX_COMMON_NGRAMS`` n-grams pass, and how many fail it."""
-        band = F.floor(8 * F.log2("count"))
-        sizes = sorted(self.ngrams.groupBy(band).agg(F.count("*")).collect())
-        above, rare, last_rare = sum(size for _, size in sizes), 0, -1
-        for number, size in sizes:
-            if above > MAX_COMMON_NGRAMS:
-                above, rare, last_rare = above - size, rare + size, number
-        return band > last_rare, rare
+
+def _common_ngrams(ngrams: DataFrame) -> tuple[Column, int]:
+    """A test that at most ``MAX_COMMON_NGRAMS`` n-grams pass, and how many fail it."""
+    band = F.floor(8 * F.log2("count"))
+    sizes = sorted(ngrams.groupBy(band).agg(F.count("*")).collect())
+    above, rare, last_rare = sum(size for _, size in sizes), 0, -1
+    for number, size in sizes:
+        if above > MAX_COMMON_NGRAMS:
+            above, rare, last_rare = above - size, rare + size, number
+    return band > last_rare, rare
+
+
+def _weight_packets(ngrams: DataFrame, shards: int, mask: int) -> DataFrame:
+    def packets(batches: Batches) -> Batches:
+        for some in gathered(batches, _RECORDS_AT_ONCE):
+            yield pack(_WEIGHTS, shards, some["key"].to_numpy() & mask, some["weight"].to_numpy())
+
+    return ngrams.select("key", "weight").mapInArrow(packets, PACKETS)
 
 
 def _words(length: int) -> list[str]:
@@ -242,7 +265,7 @@ def _tokenize(texts: pa.Array, order: int) -> tuple[np.ndarray, ...]:
 
 
 def _ask(
-    batch: pa.RecordBatch, order: int, shards: int, common: pd.Index, weights: np.ndarray
+    batch: pa.RecordBatch, order: int, shards: int, mask: int, common: pd.Index, weights: np.ndarray
 ) -> Batches:
     """Packets that ask for the rarer n-grams of some texts, and that tally the common ones."""
     ids = batch["doc_id"].to_numpy()
@@ -257,7 +280,7 @@ def _ask(
         found = common.get_indexer(keys)
         known = found >= 0
         sums += np.bincount(rows[known], weights[found[known]], len(ids))
-        rare_keys.append(keys[~known])
+        rare_keys.append(keys[~known] & mask)
         rare_rows.append(rows[~known])
     yield pack(_LOOKUPS, shards, np.concatenate(rare_keys), ids[np.concatenate(rare_rows)])
     n_tokens = n_words + (n_words > 0)
@@ -271,7 +294,7 @@ def _home(ids: np.ndarray) -> np.ndarray:
 
 def _join(batches: Batches) -> Batches:
     """Join one shard's lookups with its weights, giving rows of ``_TALLY``."""
-    parts, keys, weights = [np.empty((2, 0), np.int64)], None, None
+    parts, keys, weights = [], None, None
     for kind, records in unpack(batches):
         if kind == _WEIGHTS:
             parts.append(records)
@@ -289,7 +312,7 @@ def _join(batches: Batches) -> Batches:
 
 def _by_key(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys of some packets in order, and their weights."""
-    keys, weights = np.concatenate(parts, axis=1)
+    keys, weights = np.concatenate([np.empty((2, 0), np.int64), *parts], axis=1)
     keys, first = np.unique(keys, return_index=True)
     return keys, weights[first]
 
