@@ -43,7 +43,9 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str, budget: int = SLICE_B
     """The same rows in batches with about ``budget`` bytes of ``column``. No row is cut."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).to_numpy()
-        for rows in budgeted(sizes, budget):
+        # A batch that is only a little over the budget isn't worth a tiny second slice.
+        whole = sizes.sum() < 1.5 * budget
+        for rows in budgeted(sizes, 2 * budget if whole else budget):
             yield batch[rows]
 
 

@@ -14,7 +14,7 @@ from unwide.llm.quality import QualityClassifier
 from unwide.llm.simhash import near_duplicates
 from unwide.llm.style_tree import extract_main_text
 from unwide.llm.suffix_dedup import remove_repeated_substrings
-from unwide.llm.tables import keep_documents
+from unwide.llm.tables import keep_documents, stored
 
 # Dealt to the sources in the order of their names, again and again.
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -62,7 +62,7 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     pieces = packing.cut_pieces(docs).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
     )
-    return packing.place_pieces(pieces, packing.pools_for(docs))
+    return packing.place_pieces(stored(pieces), packing.pools_for(docs))
 
 
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,13 @@ from unwide.runtime import new_folder, shuffle_width
 # A table is broadcast only if its rows, measured uncompressed, take no more than this.
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
-# Once a table is stored, nothing reads the shuffles that led to it.
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    # Once a table is stored, nothing reads the shuffles that led to it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Spark's usual batches suit short rows. Of texts, each copy of a batch takes tens of megabytes.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
 
 
 def texts_of(docs: DataFrame, id_col: str, text_col: str, *others: Column) -> DataFrame:
@@ -61,7 +66,7 @@ class Scratch:
         """Compute ``df`` once into a new folder, and read it from there."""
         spark = df.sparkSession
         folder = new_folder(spark, "stage")
-        with session_settings(spark, _DROP_SHUFFLE_FILES):
+        with session_settings(spark, _WHILE_STORING):
             df.write.parquet(folder, compression="zstd")
         table = spark.read.schema(df.schema).parquet(folder)
         self._made.append((table, folder))
