@@ -1,9 +1,9 @@
 """The stages of the corpus pipeline, one by one and together."""
 
 from collections import Counter
-from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.conftest import ODD_ROWS
@@ -14,7 +14,18 @@ from unwide.runtime import together
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
 
 
-def test_each_stage_works_on_what_the_one_before_kept(spark, small_tables, monkeypatch):
+@pytest.fixture
+def with_near_copies(spark, small_tables, tmp_path):
+    """The small tables, plus made-up near copies: the longest texts with one more word."""
+    docs = jobs.load(spark, small_tables, "documents")
+    changes = {"doc_id": -1 - docs.doc_id, "text": F.concat("text", F.lit(" the"))}
+    copies = docs.orderBy(F.desc("n_chars")).limit(5).withColumns(changes)
+    docs.union(copies).write.parquet(f"{tmp_path}/documents.parquet")
+    jobs.load(spark, small_tables, "labels").write.parquet(f"{tmp_path}/labels.parquet")
+    return str(tmp_path)
+
+
+def test_each_stage_works_on_what_the_one_before_kept(spark, with_near_copies, monkeypatch):
     inputs = {}
 
     def recording(name, stage):
@@ -25,7 +36,7 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, small_tables, monke
         return name, recorded
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [recording(*s) for s in corpus_pipeline.STAGES])
-    pieces = corpus_pipeline.run(spark, str(Path(small_tables).with_name("sf0.01"))).collect()
+    pieces = corpus_pipeline.run(spark, with_near_copies).collect()
     raw, good, distinct, dissimilar, mixed = inputs.values()
     assert set(raw) > set(good) > set(distinct) > set(dissimilar) > set(mixed)
     assert sorted(row.text.lower() for row in distinct) == sorted({r.text.lower() for r in good})
