@@ -115,7 +115,8 @@ def _anchors(batches: Batches, length: int, anchor: int) -> Batches:
             lowest = _widened(ranked, 1, choices, np.minimum)
             first = run_starts(lowest)
             place = (lowest[first] & (2**place_bits - 1)).astype(np.int64)
-            keys, place = key_of(hashes[place]), place + offset
+            # Anchors are chosen for their low hashes, which would all go to the same few shards.
+            keys, place = key_of(scrambled(hashes[place])), place + offset
 
             row = np.searchsorted(bounds, place, side="right") - 1
             begin = bounds[row]
