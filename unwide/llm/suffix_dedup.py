@@ -124,7 +124,11 @@ def _interval_tree(
         raise ValueError("a repeat has at least one byte, and a section at least one start")
     spark = texts.sparkSession
     starts = repeat_starts(texts, min_length, scratch)
-    suffixes = _suffixes(attach(texts, starts, "doc_id", "inner"), min_length, section_starts)
+    # Near copies have a start at almost every word, so the lists are shuffled. Texts without any
+    # start are left out first.
+    wanted = attach(texts, starts.select("doc_id"), "doc_id", "left_semi")
+    marked = wanted.join(starts.hint("shuffle_hash"), "doc_id")
+    suffixes = _suffixes(marked, min_length, section_starts)
     # Only suffixes with the same first window need to be neighbors, and its hash compares faster.
     window = F.xxhash64(F.substring("prefix", 1, min_length))
     order = ["window", "prefix", "doc_id"]
