@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
+from tests.conftest import settings
 from tests.llm.conftest import LONG_TEXT, by_id, prose
 from unwide.llm import components, simhash
 from unwide.llm.simhash import fingerprint, near_duplicates, near_links
@@ -58,17 +59,27 @@ def test_anchors_lose_no_link_and_invent_none(table, monkeypatch, max_distance):
     assert smallest_reachable(prints, links) == smallest_reachable(prints, expected)
 
 
-def test_graphs_too_large_for_a_task_are_contracted(table, monkeypatch):
-    monkeypatch.setattr(components, "MAX_LINKS_PER_TASK", 150)
+def test_links_do_not_depend_on_the_order_of_rows(table, monkeypatch):
+    monkeypatch.setattr(simhash, "STRIPE_ROWS", 10**6)
+    # These share their upper half, so one cell has more pairs than are compared at once.
+    prints = random.Random(0).sample(range(2**18), 1_000)
+    with Scratch() as scratch:
+        forth, back = (
+            sorted(near_links(table("bits long", zip(order)), 3, scratch).collect())
+            for order in (prints, prints[::-1])
+        )
+    assert forth == back != []
+
+
+def test_components_are_joined_across_tasks(spark, table):
     chance = random.Random(0)
     links = [(i, i + 1) for i in range(200)] + [(300, 301 + i) for i in range(100)]
     links += [(chance.randrange(500, 900), chance.randrange(500, 900)) for _ in range(200)]
-    with Scratch() as scratch:
+    apart = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, apart), Scratch() as scratch:
         labels = components.component_labels(table("a long, b long", links), scratch).collect()
     label = {vertex: vertex for vertex in range(900)} | dict(labels)
-    expected = smallest_reachable(label, links)
-    assert all(label[vertex] == label[first] for vertex, first in expected.items())
-    assert len(set(label.values())) == len(set(expected.values()))
+    assert label == smallest_reachable(label, links)
 
 
 def test_groups_equal_brute_force(corpus, shuffled_joins):

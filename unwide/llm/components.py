@@ -7,35 +7,34 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unwide.llm.arrays import Batches
+from unwide.llm.arrays import Batches, gathered
 from unwide.llm.tables import Scratch, attach
 
-# The most links that one task resolves in memory, at about 100 bytes each.
-MAX_LINKS_PER_TASK = 500_000
+# A task reduces its links this many at a time, at about 100 bytes each.
+LINKS_AT_ONCE = 500_000
 
 LINKS = "a long, b long"
 
 
 def component_labels(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """Map each ``vertex`` of the links (``a``, ``b``) to a ``label``, one vertex of its component.
+    """Map each ``vertex`` that is linked to another to a ``label``, the smallest in its component.
 
-    A vertex that labels its own component may be missing. Each pass merges every vertex into the
-    neighbor with the lowest hash, which shrinks a graph of any shape by a constant factor
-    (Bögeholz, Brand and Todor, 2020). Once no more than ``MAX_LINKS_PER_TASK`` are left, a task
-    resolves the rest.
+    In each pass, the tasks reduce their shares of the links (``a``, ``b``) to stars, every vertex
+    joins its smallest center, and the trees thus formed are contracted to their roots. Two passes
+    at least halve the linked vertices, whatever the shape of the graph (Liu and Tarjan, 2019).
+    Links are shared out by both ends, so no task has to hold a component or a hub's links.
     """
     passes = []
-    links = scratch.store(_simple(links))
-    while links.count() > MAX_LINKS_PER_TASK:
-        leaders = scratch.store(_leaders(links, seed=len(passes)))
-        passes.append(leaders)
-        half = scratch.store(relabel(links, "a", leaders))
-        contracted = scratch.store(_simple(relabel(half, "b", leaders)))
-        scratch.release(links, half)
-        links = contracted
-    labels = scratch.store(links.coalesce(1).mapInArrow(_resolve, LINKS).toDF("vertex", "label"))
-    for leaders in reversed(passes):
-        labels = scratch.store(relabel(leaders, "label", labels))
+    stars = scratch.store(_stars(links))
+    while not (parents := scratch.store(_parents(stars))).where("unsettled").isEmpty():
+        passes.append(roots := _roots(parents, scratch))
+        half = scratch.store(relabel(stars, "a", roots))
+        contracted = scratch.store(_stars(relabel(half, "b", roots)))
+        scratch.release(stars, half)
+        stars = contracted
+    labels = parents.drop("unsettled")
+    for roots in reversed(passes):
+        labels = scratch.store(relabel(roots, "label", labels))
     return labels
 
 
@@ -61,22 +60,30 @@ def star_links(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"a": vertices[members], "b": vertices[root[members]]})
 
 
-def _resolve(batches: Batches) -> Batches:
-    if batches := list(batches):
-        links = pa.Table.from_batches(batches)
-        yield star_links(links["a"].to_numpy(), links["b"].to_numpy())
+def _stars(links: DataFrame) -> DataFrame:
+    """Which stars a task makes depends on its order of rows, so store them before any shuffle."""
 
+    def reduced(batches: Batches) -> Batches:
+        for some in gathered(batches, LINKS_AT_ONCE):
+            yield star_links(some["a"].to_numpy(), some["b"].to_numpy())
 
-def _simple(links: DataFrame) -> DataFrame:
-    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    return links.where("a != b").select(*ends).distinct()
+    return links.where("a != b").distinct().mapInArrow(reduced, LINKS)
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    rank_a, rank_b = (F.xxhash64(F.lit(seed), end) for end in "ab")
-    lower_end = F.when(rank_a < rank_b, F.col("a")).otherwise(F.col("b"))
+def _parents(stars: DataFrame) -> DataFrame:
+    """Each ``vertex`` with its smallest center. It is ``unsettled`` if it lies in several stars."""
     return (
-        links.withColumn("vertex", F.explode(F.array("a", "b")))
+        stars.select(F.explode(F.array("a", "b")).alias("vertex"), "b")
         .groupBy("vertex")
-        .agg(F.min_by(lower_end, F.least(rank_a, rank_b)).alias("label"))
+        .agg(F.min("b").alias("label"), (F.min("b") < F.max("b")).alias("unsettled"))
     )
+
+
+def _roots(parents: DataFrame, scratch: Scratch) -> DataFrame:
+    """Label each vertex of a forest with its root, halving the depth in each step."""
+    while True:
+        before = parents.selectExpr("vertex", "label", "label AS parent")
+        higher = scratch.store(relabel(before, "label", parents))
+        scratch.release(parents)
+        if (parents := higher).where("label != parent").isEmpty():
+            return parents.drop("parent")

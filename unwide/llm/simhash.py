@@ -106,7 +106,8 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
 def near_links(prints: DataFrame, max_distance: int, scratch: Scratch) -> DataFrame:
     """Links (``a``, ``b``) between distinct ``bits`` that connect exactly what near pairs connect.
 
-    Each task reduces the pairs that it finds to stars, so a crowd yields no quadratic output.
+    Each task reduces the pairs that it finds to stars, so a crowd yields no quadratic output. Its
+    rows are fully sorted, so that it makes the same stars if it has to run again.
     """
     sample = prints.where(F.pmod(F.xxhash64("bits"), F.lit(CROWD_SAMPLING)) == 0)
     crowded = scratch.store(
@@ -128,7 +129,7 @@ def near_links(prints: DataFrame, max_distance: int, scratch: Scratch) -> DataFr
         visits.withColumn("other", F.explode(F.sequence(F.lit(0), stripes - 1)))
         .select(cell.alias("cell"), "bits", "at_home")
         .repartition("cell")
-        .sortWithinPartitions("cell")
+        .sortWithinPartitions("cell", "bits", "at_home")
         .mapInArrow(compare, LINKS)
     )
 
