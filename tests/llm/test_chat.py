@@ -69,6 +69,17 @@ def test_a_long_conversation_is_split_and_still_reads_back_whole(table):
     assert read_back(formatted) == {7: digests(turns)}
 
 
+def test_only_a_conversation_in_one_row_is_whole(table):
+    rows = [(1, 0, "user", "a"), (1, 1, "assistant", "b")]
+    rows += [(2, 3, "user", "a"), (2, 4, "assistant", "b")]
+    rows += [(3, 0, "user", "a" * 90), (3, 1, "assistant", "b")]
+    formatted = format_conversations(table(SCHEMA, rows), segment_turns=4, piece_chars=100)
+    flags = sorted((row.conv_id, row.whole) for row in formatted.collect())
+    assert flags == [(1, True), (2, False), (2, False), (3, False), (3, False)]
+    expected = {i: digests([row[2:] for row in rows if row[0] == i]) for i in (1, 2, 3)}
+    assert read_back(formatted.repartition(3)) == expected
+
+
 def test_odd_rows(table):
     rows = [(1, None, "assistant", "last"), (1, 0, "user", "b"), (1, 0, "user", "a")]
     rows += [(1, 1, "assistant", "twice \U0001f600")] * 2 + [(1, 2, None, None)]

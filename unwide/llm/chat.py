@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
+from itertools import chain, groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType
 from unwide.functions.columns import col
 from unwide.llm.arrays import SLICE_BYTES, Batches, arrow_schema, batch_of_rows, sliced
 from unwide.llm.chat_template import Expansion, TurnFlattener, read_turns, unescape
+from unwide.llm.tables import attach, stored
 from unwide.llm.tokens import Encoder, shared_tokenizer
 
 PARTS = (
@@ -24,8 +25,8 @@ PARTS = (
 )
 
 _FORMATTED = (
-    "conv_id long, segment long, piece int, text string, n_turns long, n_tokens long, "
-    "loss_spans array<struct<start long, end long>>, "
+    "conv_id long, segment long, piece int, whole boolean, text string, n_turns long, "
+    "n_tokens long, loss_spans array<struct<start long, end long>>, "
     "attachments array<struct<kind string, uri string, offset long, tokens long>>"
 )
 _DIGESTS = (
@@ -51,11 +52,12 @@ def format_conversations(
 ) -> DataFrame:
     """Write each conversation in the chat template. Contents are strings or arrays of ``PARTS``.
 
-    Returns ``conv_id``, ``segment``, ``piece``, ``text``, ``n_turns``, ``n_tokens`` (with
-    attachments expanded, and one per marker), ``loss_spans`` (the code points of ``text`` that the
-    ``loss_roles`` wrote) and ``attachments``. A conversation is usually one row. So that no task or
-    row holds a huge one, a new segment starts every ``segment_turns`` turn numbers, and a new piece
-    after ``piece_chars``. The texts in that order are the whole conversation, and no turn is cut.
+    Returns ``conv_id``, ``segment``, ``piece``, ``whole``, ``text``, ``n_turns``, ``n_tokens``
+    (with attachments expanded, and one per marker), ``loss_spans`` (the code points of ``text``
+    that the ``loss_roles`` wrote) and ``attachments``. A conversation is usually one row, which is
+    then ``whole``. So that no task or row holds a huge one, a new segment starts every
+    ``segment_turns`` turn numbers, and a new piece after ``piece_chars``. The texts in that order
+    make up the conversation, and no turn is cut.
 
     Turns go by number with null last, and ties by role and content. A repeated row is a repeated
     turn. A null role or content is empty. Rows without a conversation id are left out.
@@ -68,8 +70,11 @@ def format_conversations(
     def write(batches: Batches) -> Batches:
         rows, chars = [], 0
         for key, group in groupby(_flattened(batches, expansion, definition), itemgetter(0)):
-            for number, piece in enumerate(_pieces(group, loss_roles, piece_chars)):
-                rows.append((*key, number, *piece))
+            conv_id, segment, split = key
+            pieces = chain(_pieces(group, loss_roles, piece_chars), [None])
+            for number, (piece, following) in enumerate(pairwise(pieces)):
+                whole = not split and number == 0 and following is None
+                rows.append((conv_id, segment, number, whole, *piece))
                 chars += len(piece[0])
                 if chars > SLICE_BYTES:
                     yield batch_of_rows(rows, schema)
@@ -83,9 +88,10 @@ def format_conversations(
         _as_parts(turns, content_col).alias("parts"),
     )
     segment = F.coalesce(F.expr(f"turn div {segment_turns:d}"), F.lit(_LAST_SEGMENT))
+    placed = named.where(F.col("conv_id").isNotNull()).withColumn("segment", segment)
+    extents = placed.groupBy("conv_id").agg((F.min("segment") < F.max("segment")).alias("split"))
     return (
-        named.where(F.col("conv_id").isNotNull())
-        .withColumn("segment", segment)
+        attach(placed, stored(extents.where("split")), "conv_id", "left", hot_keys=True)
         .repartition("conv_id", "segment")
         .sortWithinPartitions("conv_id", "segment", F.asc_nulls_last("turn"), "role", "parts")
         .mapInArrow(write, _FORMATTED)
@@ -97,19 +103,32 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
 
     Returns per conversation ``n_turns``; ``turns_sha256`` of each role and text, each followed by a
     line feed; ``loss_chars`` and ``loss_sha256`` of the unescaped text under the loss mask; and
-    ``formatted_chars``, ``n_tokens`` and ``n_attachments``. SHA-256 can only be taken in order, so
-    the pieces of a conversation stream through one task, which holds a few of them at a time.
+    ``formatted_chars``, ``n_tokens`` and ``n_attachments``. A whole conversation is read where it
+    lies. SHA-256 can only be taken in order, so the pieces of any other stream through one task,
+    which holds a few of them at a time.
     """
-    schema = arrow_schema(_DIGESTS)
-
-    def read(batches: Batches) -> Batches:
+    halfway_columns = f"{_FORMATTED}, digest struct<{_DIGESTS}>"
+    schema, halfway_schema = arrow_schema(_DIGESTS), arrow_schema(halfway_columns)
+
+    def read_whole(batches: Batches) -> Batches:
+        for batch in sliced(batches, "text"):
+            rows = [
+                {"digest": _digest(row["conv_id"], [row])} if row["whole"] else row
+                for row in batch.to_pylist()
+            ]
+            yield pa.RecordBatch.from_pylist(rows, halfway_schema)
+
+    def read_split(batches: Batches) -> Batches:
         pieces = (row for batch in sliced(batches, "text") for row in batch.to_pylist())
         digests = (_digest(*group) for group in groupby(pieces, itemgetter("conv_id")))
         while rows := list(islice(digests, _ROWS_AT_ONCE)):
             yield batch_of_rows(rows, schema)
 
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "segment", "piece")
-    return in_order.mapInArrow(read, _DIGESTS)
+    halfway = stored(formatted.mapInArrow(read_whole, halfway_columns))
+    done = halfway.where(F.isnotnull("digest")).select("digest.*")
+    split = halfway.where(F.isnull("digest")).drop("digest").repartition("conv_id")
+    in_order = split.sortWithinPartitions("conv_id", "segment", "piece")
+    return done.union(in_order.mapInArrow(read_split, _DIGESTS))
 
 
 def _as_parts(turns: DataFrame, content_col: str) -> Column:
@@ -121,7 +140,7 @@ def _as_parts(turns: DataFrame, content_col: str) -> Column:
 
 
 def _flattened(batches: Batches, expansion: Expansion, definition) -> Iterator[tuple]:
-    """For each row: its conversation and segment, its role, the flat turn, and its tokens."""
+    """For each row: its place in the conversations, its role, the flat turn, and its tokens."""
     encoder = None
     for batch in batches:
         encoder = encoder or Encoder(definition.value)
@@ -133,7 +152,7 @@ def _flattened(batches: Batches, expansion: Expansion, definition) -> Iterator[t
             counts = np.diff(bounds[np.cumsum([0, *(1 + len(turn.runs) for turn in turns)])])
             for row, turn, count in zip(rows, turns, counts.tolist()):
                 tokens = count + _MARKERS_PER_TURN + sum(entry[-1] for entry in turn.attachments)
-                yield (row["conv_id"], row["segment"]), row["role"], turn, tokens
+                yield (row["conv_id"], row["segment"], row["split"]), row["role"], turn, tokens
 
 
 def _pieces(segment: Iterable[tuple], loss_roles: frozenset, piece_chars: int) -> Iterator[tuple]:
