@@ -56,6 +56,16 @@ def test_counts_among_repeating_rows_equal_those_among_all(table, as_if_large):
     assert all(evidence.count(s) == wide.count(s) for s in subsets(wide.columns, 1, 6))
 
 
+def test_only_the_groups_that_break_a_dependency_are_its_counterexamples(table, as_if_large):
+    wide = planted()
+    evidence = RepeatEvidence(frame(table, wide), len(wide.rows), {("a", "b"): 0.1})
+    true, broken = FD(("a", "b"), "e"), FD("a", "d")
+    groups = evidence.counterexamples([true, broken])
+    assert bag(groups.rows.select(*wide.columns)) == bag(row for row in wide.rows if row[0] == 1)
+    assert evidence.counterexamples([true]) is None
+    assert all(evidence.count(s) == wide.count(s) for s in (true.columns, broken.lhs))
+
+
 def test_accidental_keys_are_found_too(table):
     keys = unwide.find_candidate_keys(table(ENROLLMENT_SCHEMA, ENROLLMENT_ROWS * 2)).collect()
     assert {row.column_list for row in keys} == {
