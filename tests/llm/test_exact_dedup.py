@@ -73,3 +73,15 @@ def test_odd_rows(odd_docs, no_docs):
     assert [groups[i] for i in (1, 2, 3, 4, 5)] == [(2, 3), (2, 3), (4, 2), (4, 2), (5, 1)]
     assert by_id(result, "text_sha256")[2**63 - 1] == hashlib.sha256(LONG_TEXT.encode()).hexdigest()
     assert exact_duplicates(no_docs).collect() == []
+
+
+def test_an_index_that_outgrows_its_shards_gets_more(spark, corpus, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "DOCUMENTS_PER_SHARD", 4)
+    empty = DigestIndex.empty(spark)
+    half = 5 * empty.shards
+    docs = corpus([f"text {i % half}" for i in range(2 * half)])
+    small = empty.insert(docs.where(docs.doc_id < half))
+    grown = small.insert(docs.where(docs.doc_id >= half))
+    assert empty.shards == small.shards < grown.shards
+    assert by_id(grown.duplicates(), "keep_id") == {i: half + i % half for i in range(2 * half)}
+    assert by_id(grown.matches(corpus(["TEXT 1", "other"])), "keep_id") == {0: half + 1}

@@ -57,7 +57,7 @@ class DigestIndex:
 
     @classmethod
     def empty(cls, spark: SparkSession, expected_documents: int = 0) -> DigestIndex:
-        """An index with enough shards for ``expected_documents``. Its filters grow as needed."""
+        """An index with enough shards for ``expected_documents``. It grows as needed."""
         shards = shard_count(spark, expected_documents, DOCUMENTS_PER_SHARD)
         return cls(shards, *(report_frame(spark, [], s) for s in (_FILTERS, _KEYS, _CONTENT)))
 
@@ -78,13 +78,20 @@ class DigestIndex:
     def insert(
         self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ) -> DigestIndex:
-        """Add documents. A filter that overflows is rebuilt larger from its shard's digests."""
+        """Add documents. A filter that overflows is rebuilt larger from its shard's digests.
+
+        An index that outgrows its shards twice over is rebuilt with more of them, from its stored
+        keys, so what a task holds stays bounded however far the corpus grows.
+        """
         texts = texts_of(docs, id_col, text_col)
         keys = stored(_digested(texts).drop("text"))
+        index, live = self, self.keys.union(keys)
+        if (size := live.count()) > 2 * self.shards * DOCUMENTS_PER_SHARD:
+            index, keys = self.empty(docs.sparkSession, size), live
         wave = F.pmod(F.xxhash64("doc_id"), F.lit(WAVES)).alias("wave")
-        changes = keys.groupBy("digest", wave).count().union(_marked(self.keys, _STORED))
-        filters = stored(self._per_shard(changes, _apply_changes, _FILTERS))
-        return DigestIndex(self.shards, filters, self.keys.union(keys), self.content.union(texts))
+        changes = keys.groupBy("digest", wave).count().union(_marked(index.keys, _STORED))
+        filters = stored(index._per_shard(changes, _apply_changes, _FILTERS))
+        return DigestIndex(index.shards, filters, live, self.content.union(texts))
 
     def delete(self, ids: DataFrame, id_col: str = "doc_id") -> DigestIndex:
         """Remove documents. A digest leaves its filter with the last document that has it."""
