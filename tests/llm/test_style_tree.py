@@ -26,6 +26,11 @@ SINGLE_PAGES = {
     "<div class='has-sidebar'><p>in <span class=ad>buy</span>it</p><p hidden>no</p></div>": "in it",
     "<ul><li><a href=/>home</a><li><a href=/a>about</a></ul><p>see <a href=x>this</a>": "see this",
     "<article><ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><th>e</table></article>": "a\nb\nc\nd\ne",
+    "<div class=layout-sidebar><main>in</main><div class=sidebar>s</div></div>": "in",
+    "<div class=post-with-ads><article><h1>title</h1>in</article>out</div>": "title\nin",
+    "<article class=comments-enabled><h1>title</h1>in</article>out": "title\nin",
+    "<p>story<div class=comments><article><h1>subject</h1>reply</article></div>": "story",
+    "<main>in</main><div class=page-comments><article><h1>reply</h1></article></div>": "in",
     "<pre><span class=comment># why</span> code</pre>": "# why code",
     "<div>" * 5_000 + "deep": "deep",
     "cut off <a href='": "cut off",

@@ -21,6 +21,7 @@ _GRIDS = frozenset("dl ol table td ul".split())
 _FURNITURE_BOXES = frozenset("aside dialog footer form header menu nav".split())
 _BOXES = _FURNITURE_BOXES | frozenset("article center details div fieldset main section".split())
 _BLOCKS = _FLOW | _GRIDS | _BOXES
+_WRAPPERS = frozenset("article div form section".split())
 _UNREAD = frozenset("audio button canvas iframe noscript object select svg template video".split())
 
 # The open elements that a start tag ends, beside a paragraph.
@@ -41,6 +42,9 @@ _FURNITURE_WORDS = frozenset(
     "sponsor sponsored subscribe".split()
 )
 
+# Beside one of these, such a word may only say how the whole page is arranged.
+_LAYOUT_WORDS = frozenset("and enabled layout page site template with".split())
+
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     r"<(?:!--(?:-?>|.*?(?:-->|\Z))"
@@ -68,6 +72,7 @@ class Element:
         self.in_article = mark == ARTICLE or parent is not None and parent.in_article
         self.children: dict[str, int] = {}
         self.chars = self.link_chars = 0
+        self.may_wrap = False
 
     def add(self, number: int, label: str, mark: int) -> Element:
         place = self.children[label] = self.children.get(label, 0) + 1
@@ -94,6 +99,7 @@ class Outline:
         self._open = [("", self.elements[0], 0, True)]
         self._depths: dict[str, list[int]] = {"a": []}
         self._pending: list[str] = []
+        self._main_text_found = False
 
         pieces = _MARKUP.split(html.removeprefix("\ufeff"))
         self._text(pieces[0])
@@ -155,6 +161,8 @@ class Outline:
 
     def _element_for(self, tag: str, names: tuple[str, ...], parent: Element) -> Element:
         plain = tag in _FLOW or tag in _GRIDS and parent.in_article
+        if tag == "main" or tag == "h1" and self._depths.get("article"):
+            self._found_main_text()
         if tag in _HEADINGS or plain and not names:
             return parent
         is_header = tag == "header" or "header" in names
@@ -171,8 +179,18 @@ class Outline:
             # Some sites wrap the whole page in a form.
             for depth in self._depths.get("form", ())[:1]:
                 self._open[depth][1].mark = UNMARKED
-        self.elements.append(parent.add(len(self.elements), " ".join((tag, *names)), mark))
-        return self.elements[-1]
+        element = parent.add(len(self.elements), " ".join((tag, *names)), mark)
+        element.may_wrap = tag in _WRAPPERS and not _LAYOUT_WORDS.isdisjoint(names)
+        self.elements.append(element)
+        return element
+
+    def _found_main_text(self) -> None:
+        """A class such as "layout-sidebar" doesn't make furniture of what wraps the main text."""
+        if not self._main_text_found:
+            for tag, element, _, _ in self._open:
+                if element.may_wrap and element.mark == FURNITURE:
+                    element.mark = ARTICLE if tag == "article" else UNMARKED
+        self._main_text_found = True
 
     def _end(self, tag: str) -> None:
         depths = self._depths.get(tag)
