@@ -39,6 +39,18 @@ def test_recall_holds_for_queries_that_did_not_set_the_window(table, monkeypatch
     assert found[0].window < 40
 
 
+def test_several_passes_find_what_one_pass_finds(table, monkeypatch):
+    rows = table(SCHEMA, list(enumerate(np.random.default_rng(2).normal(size=(600, 8)).tolist())))
+
+    def search():
+        queries = rows.where("vec_id % 10 = 0")
+        return sorted(nearest_neighbors(rows, queries, curves=3, recall=0.7).collect())
+
+    at_once = search()
+    monkeypatch.setattr(neighbors, "COMPONENTS_PER_PASS", 0)
+    assert search() == at_once
+
+
 def test_copies_of_one_vector_tie_to_the_smallest_ids(table):
     random = np.random.default_rng(1)
     rows = [(i, [1.0, 2.0, 3.0] if i % 3 else random.normal(size=3).tolist()) for i in range(900)]

@@ -8,6 +8,7 @@ around each of its positions, and the windows' best are merged and ranked by the
 from __future__ import annotations
 
 import math
+from functools import reduce
 from itertools import accumulate
 
 import numpy as np
@@ -29,6 +30,11 @@ FIT_ROWS = 2_048
 SEGMENT_ROWS = 2_048
 SLICE_QUERIES = 1_024
 
+# Every curve shuffles a copy of the vectors, so the curves are searched in passes, and each pass
+# frees its files before the next. A pass takes two curves, or as many as fit in this many numbers.
+COMPONENTS_PER_PASS = 2**24
+
+_CELL = ["curve", "segment", "slice"]
 _PAIRS = "query_id long, vec_id long, score double"
 _RESULT = "query_id long, rank int, vec_id long, score double, window long, sampled_recall double"
 
@@ -70,7 +76,8 @@ def nearest_neighbors(
         width = points.agg(F.max(F.size("vector"))).first()[0]
         sample, norms = _matrix(_sample(rows, FIT_ROWS)["vector"], width)
         grids = ShiftedCurves(sample / norms[:, None], curves, axes, bits, seed)
-        places = scratch.store(_positions(points, grids, width, n_rows, scratch))
+        with Scratch() as sorting:
+            places = scratch.store(_positions(points, grids, width, n_rows, sorting))
 
         truth = scratch.store(_brute_force(rows, _sample(asked, probe_queries), width, k))
         gaps = _gaps(truth, places) or [0]
@@ -79,8 +86,13 @@ def nearest_neighbors(
             "window": F.lit(window).cast("long"),
             "sampled_recall": F.lit(sum(gap <= window for gap in gaps) / len(gaps)),
         }
-        found = _search_windows(rows, asked, places, n_rows, window, width, k, scratch)
-        return stored(_ranked(found, k).withColumns(measured))
+        visits, members = _cells(places, n_rows, window, scratch)
+        sides = _with_vectors(visits, asked), _with_vectors(members, rows)
+        found = [
+            scratch.store(_search_windows(*(side.where(some) for side in sides), window, width, k))
+            for some in _passes(curves, n_rows * width)
+        ]
+        return stored(_ranked(reduce(DataFrame.union, found), k).withColumns(measured))
 
 
 def _usable(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -154,17 +166,10 @@ def _gaps(truth: DataFrame, places: DataFrame) -> list[int]:
     return sorted(row.gap for row in gaps.collect())
 
 
-def _search_windows(
-    rows: DataFrame,
-    asked: DataFrame,
-    places: DataFrame,
-    n_rows: int,
-    window: int,
-    width: int,
-    k: int,
-    scratch: Scratch,
-) -> DataFrame:
-    """Each query's best rows in each segment that one of its windows touches."""
+def _cells(
+    places: DataFrame, n_rows: int, window: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The queries and the rows of each ``_CELL``. A query visits all segments under its windows."""
     position, segment = F.col("position"), ["curve", "segment"]
     first, last = F.greatest(position - window, F.lit(0)), F.least(position + window, F.lit(n_rows))
     touched = F.sequence(F.floor(first / SEGMENT_ROWS), F.floor((last - 1) / SEGMENT_ROWS))
@@ -174,18 +179,37 @@ def _search_windows(
         visits.groupBy(*segment).agg(F.ceil(F.count("*") / SLICE_QUERIES).alias("slices"))
     )
     visits = attach(visits, demand, segment, "inner", hot_keys=True)
-    visits = visits.withColumn("slice", F.pmod(F.xxhash64("id"), "slices")).join(asked, "id")
     members = places.where("is_row = 1").withColumn("segment", F.floor(position / SEGMENT_ROWS))
-    members = attach(members, demand, segment, "inner").join(rows, "id")
-    members = members.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    members = attach(members, demand, segment, "inner")
+    return (
+        visits.withColumn("slices", F.array(F.pmod(F.xxhash64("id"), "slices"))),
+        members.withColumn("slices", F.sequence(F.lit(0), F.col("slices") - 1)),
+    )
+
+
+def _with_vectors(placed: DataFrame, vectors: DataFrame) -> DataFrame:
+    joined = placed.join(vectors.hint("shuffle_hash"), "id")
+    copied = joined.withColumn("slice", F.explode("slices"))
+    return copied.select(*_CELL, "id", "position", "vector")
+
+
+def _passes(curves: int, components: int) -> list[Column]:
+    """A filter for each pass's curves. Their grouping bounds the disk, and changes no result."""
+    step = max(2, COMPONENTS_PER_PASS // components)
+    return [F.col("curve").between(first, first + step - 1) for first in range(0, curves, step)]
+
+
+def _search_windows(
+    visits: DataFrame, members: DataFrame, window: int, width: int, k: int
+) -> DataFrame:
+    """Each query's best rows in each cell that it visits."""
 
     def search(some_queries, some_rows):
         ahead = some_rows["position"].to_numpy() - some_queries["position"].to_numpy()[:, None]
         return _best(some_queries, some_rows, (-window <= ahead) & (ahead < window), width, k)
 
     def by_cell(side: DataFrame):
-        columns = [*segment, "slice", "id", "position", "vector"]
-        return side.select(*columns).toDF(*columns).groupBy(*segment, "slice")
+        return side.toDF(*side.columns).groupBy(*_CELL)
 
     return by_cell(visits).cogroup(by_cell(members)).applyInArrow(search, _PAIRS)
 
