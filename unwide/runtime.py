@@ -126,6 +126,12 @@ def spread(df: DataFrame) -> DataFrame:
     return df if len(df._jdf.inputFiles()) >= slots else df.repartition(slots)
 
 
+def spread_for_good(df: DataFrame) -> DataFrame:
+    """``spread`` for a table that many passes read: it is dealt out once, and staged that way."""
+    dealt = spread(df)
+    return df if dealt is df else staged(dealt)
+
+
 def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
