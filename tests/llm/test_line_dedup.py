@@ -1,6 +1,8 @@
-"""Content-defined chunks of lines, against a plain Python version."""
+"""Removal of repeated runs of lines, against a plain Python version."""
 
 import random
+from collections import Counter
+from itertools import accumulate, pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,17 +24,26 @@ def chunks_of(text):
     return ["\n".join(lines[start:end]) for start, end in zip(cuts, cuts[1:]) if end]
 
 
+def runs_of(text):
+    """The chunks and all pairs of neighboring lines, as their line numbers and their text."""
+    lines = text.split("\n") if text else []
+    cuts = accumulate((chunk.count("\n") + 1 for chunk in chunks_of(text)), initial=0)
+    spans = {*pairwise(cuts), *((i, i + 2) for i in range(len(lines) - 1))}
+    return [(range(start, end), "\n".join(lines[start:end])) for start, end in sorted(spans)]
+
+
 def brute_force(texts, keep_first=True):
-    everything = [chunk for text in texts for chunk in chunks_of(text)]
+    everything = Counter(run for text in texts for _, run in runs_of(text))
     seen, result = set(), {}
     for doc_id, text in enumerate(texts):
-        kept = []
-        for chunk in chunks_of(text):
-            repeated = chunk in seen if keep_first else everything.count(chunk) > 1
-            if not (repeated and "\n" in chunk and chunk.strip()):
-                kept.append(chunk)
-            seen.add(chunk)
-        result[doc_id] = "\n".join(kept)
+        removed = set()
+        for numbers, run in runs_of(text):
+            repeated = run in seen if keep_first else everything[run] > 1
+            if repeated and "\n" in run and run.strip():
+                removed.update(numbers)
+            seen.add(run)
+        lines = text.split("\n") if text else []
+        result[doc_id] = "\n".join(line for i, line in enumerate(lines) if i not in removed)
     return result
 
 
@@ -62,6 +73,27 @@ def test_a_passage_goes_however_far_it_is_shifted(corpus, texts):
     assert min(removed.values()) >= len(PASSAGE) - 10
 
 
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_short_passages_go_whole_whatever_surrounds_them(corpus, min_lines):
+    texts, expected = [], {}
+    for length, copy in product(range(1, 7), range(12)):
+        passage = [f"line {i} of {length}" for i in range(length)]
+        before = [f"before {length} {copy} {i}" for i in range(copy % 4)]
+        after = [f"after {length} {copy} {i}" for i in range(copy % 3)]
+        text = "\n".join(before + passage + after)
+        goes = copy > 0 and length >= min_lines
+        expected[len(texts)] = ("\n".join(before + after), length) if goes else (text, 0)
+        texts.append(text)
+    result = remove_repeated_chunks(corpus(texts), min_lines=min_lines)
+    assert by_id(result, "text", "removed_lines") == expected
+
+
+def test_a_chunk_counts_as_removed_once_all_its_lines_are(corpus):
+    result = remove_repeated_chunks(corpus(["a\nb", "a\nb\nc", "a\nb\nc"]))
+    found = by_id(result, "text", "n_chunks", "removed_chunks")
+    assert found == {0: ("a\nb", 1, 0), 1: ("c", 1, 0), 2: ("", 1, 1)}
+
+
 def test_odd_rows(odd_docs, no_docs, table):
     result = remove_repeated_chunks(odd_docs)
     assert result.count() == 8

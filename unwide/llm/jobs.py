@@ -48,7 +48,7 @@ def find_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the chunks of lines that occurred before."""
+    """Each document's text without the runs of lines that occurred before."""
     return remove_repeated_chunks(load(spark, data_dir, "documents"))
 
 

@@ -1,4 +1,7 @@
-"""Removal of repeated runs of lines, found as content-defined chunks. Built-in functions only."""
+"""Removal of repeated passages, by content-defined chunks and overlapping runs of lines.
+
+Built-in functions only.
+"""
 
 from __future__ import annotations
 
@@ -22,83 +25,112 @@ def remove_repeated_chunks(
     min_lines: int = 2,
     keep_first: bool = True,
 ) -> DataFrame:
-    """Cut texts into chunks of lines, and remove the chunks that occur more than once anywhere.
+    """Remove the runs of ``min_lines`` or more lines that occur more than once anywhere.
 
     A rolling hash covers the hashes of the last ``window`` lines. A chunk ends where that hash is
-    lower than at the ``min_lines - 1`` lines on either side. Boundaries thus depend on nearby lines
-    only, and a passage is cut alike wherever it stands. Chunks have at least ``min_lines`` lines,
-    and on average about twice that. Hashes only nominate chunks; equal bytes remove them. With
-    ``keep_first``, the occurrence with the smallest id and line number stays.
+    lower than at the ``min_lines - 1`` lines on either side. Chunks have at least ``min_lines``
+    lines, and on average about twice that. The cuts near a passage's ends depend on the lines
+    around it, so beside the chunks, every ``min_lines`` consecutive lines are compared as a run.
+    Hashes only nominate runs; equal bytes remove them. With ``keep_first``, a run goes only where
+    it also starts at a smaller id or line number. Runs overlap, so a line goes if any run that
+    holds it does, and the first occurrence of every line stays.
 
     Returns a row for each input row: ``doc_id``, the remaining ``text``, ``n_lines``, ``n_chunks``,
-    ``removed_lines`` and ``removed_chunks``. Lines end at line feeds. Null and empty texts have no
-    lines, and texts of any length are read whole. Texts of fewer than ``min_lines`` lines and
-    chunks of white space stay. Rows equal in id and text are one document and get the same answer.
-    Rows with a null id are left out.
+    ``removed_lines`` and ``removed_chunks``, which are those that lost all their lines. Lines end
+    at line feeds. Null and empty texts have no lines, and texts of any length are read whole. Texts
+    of fewer than ``min_lines`` lines stay, and a run of white space alone is no repeat. Rows equal
+    in id and text are one document and get the same answer. Rows with a null id are left out.
     """
     if window < 1 or min_lines < 2:
         raise ValueError("the window takes at least one line, and a chunk at least two")
     text = F.col("text")
     lines = F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, "\n"))
-    chunked = texts_of(docs, id_col, text_col).select(
-        "doc_id",
-        F.xxhash64(text).alias("version"),
-        _let(lines, lambda each: _chunks(each, window, min_lines - 1)).alias("chunks"),
+    chunked = (
+        texts_of(docs, id_col, text_col)
+        .select("doc_id", F.xxhash64(text).alias("version"), lines.alias("lines"))
+        .withColumn("chunks", _chunks(F.col("lines"), window, min_lines - 1))
     )
     removals = _removals(chunked, min_lines, keep_first)
 
-    numbers = F.transform("chunks", lambda _, number: number)
-    staying = F.array_except(numbers, F.coalesce("removed", F.array()))
+    numbers = F.transform("lines", lambda _, number: number)
     cleaned = attach(chunked, removals, _DOCUMENT, "left").withColumn(
-        "kept", F.transform(staying, lambda number: F.get("chunks", number))
+        "kept", F.array_except(numbers, F.coalesce("removed", F.array()))
     )
+
+    def of_kept(per_line: Column) -> Column:
+        return _let(per_line, lambda each: F.transform("kept", lambda number: F.get(each, number)))
+
+    owners = F.flatten(F.transform("chunks", lambda chunk, i: F.array_repeat(i, chunk["length"])))
+    n_lines, n_chunks = F.size("lines").cast("long"), F.size("chunks").cast("long")
     return cleaned.select(
         "doc_id",
-        F.array_join("kept.body", "\n").alias("text"),
-        _line_count("chunks").alias("n_lines"),
-        F.size("chunks").cast("long").alias("n_chunks"),
-        (_line_count("chunks") - _line_count("kept")).alias("removed_lines"),
-        (F.size("chunks") - F.size("kept")).cast("long").alias("removed_chunks"),
+        F.array_join(of_kept(F.col("lines")), "\n").alias("text"),
+        n_lines.alias("n_lines"),
+        n_chunks.alias("n_chunks"),
+        (n_lines - F.size("kept")).alias("removed_lines"),
+        (n_chunks - F.size(F.array_distinct(of_kept(owners)))).alias("removed_chunks"),
     )
 
 
 def _removals(chunked: DataFrame, min_lines: int, keep_first: bool) -> DataFrame:
-    """For each document that loses chunks, their numbers."""
-    chunks = (
-        chunked.select(*_DOCUMENT, F.posexplode_outer("chunks").alias("number", "chunk"))
-        .where((F.col("chunk.lines") >= min_lines) & F.col("chunk.body").rlike(r"\S"))
-        .select(*_DOCUMENT, "number", "chunk.body", _chunk_hash(F.col("chunk.body")).alias("hash"))
+    """For each document that loses lines, their numbers."""
+    compared = _runs(F.col("lines"), F.col("chunks"), min_lines)
+    runs = (
+        chunked.select(*_DOCUMENT, F.inline_outer(compared))
+        .where(F.col("body").rlike(r"\S"))
+        .withColumn("hash", _chunk_hash(F.col("body")))
     )
-    place = F.struct("doc_id", "number", "version")
+    place = F.struct("doc_id", "start", "length", "version")
+    line = F.explode(F.sequence("start", F.col("start") + F.col("length") - 1))
     with Scratch() as scratch:
-        repeated = scratch.store(chunks.groupBy("hash").count().where("count > 1").select("hash"))
-        suspects = scratch.store(attach(chunks, repeated, "hash", "inner", hot_keys=True))
+        repeated = scratch.store(runs.groupBy("hash").count().where("count > 1").select("hash"))
+        suspects = scratch.store(attach(runs, repeated, "hash", "inner", hot_keys=True))
         staying = (
             suspects.groupBy("hash", "body")
             .agg(F.min(place).alias("first"), F.max(place).alias("last"))
             .where(F.lit(keep_first) | (F.col("first") == F.col("last")))
             .select("first.*")
         )
-        # Subtracting the places that stay needs no join on the chunk, which may be a hot key.
+        # Subtracting the places that stay needs no join on the run, which may be a hot key.
         going = suspects.select(*staying.columns).join(staying, staying.columns, "left_anti")
-        return stored(going.groupBy(*_DOCUMENT).agg(F.collect_set("number").alias("removed")))
+        lost = going.select(*_DOCUMENT, line.alias("line"))
+        return stored(lost.groupBy(*_DOCUMENT).agg(F.collect_set("line").alias("removed")))
 
 
 def _chunk_hash(body: Column) -> Column:
     return F.xxhash64(body)
 
 
-def _chunks(lines: Column, window: int, radius: int) -> Column:
-    """The chunks of an array of lines, each with its ``body`` and its number of ``lines``."""
+def _runs(lines: Column, chunks: Column, min_lines: int) -> Column:
+    """All runs of ``min_lines`` lines and the longer chunks: ``start``, ``length`` and ``body``."""
+
+    def shortest(start: Column) -> Column:
+        body = F.concat_ws("\n", *[F.get(lines, start + i) for i in range(min_lines)])
+        return _span(start, F.lit(min_lines)).withField("body", body)
+
+    def whole(chunk: Column) -> Column:
+        body = F.array_join(F.slice(lines, chunk["start"] + 1, chunk["length"]), "\n")
+        return chunk.withField("body", body)
 
-    def chunk(start: Column, end: Column) -> Column:
-        body = F.array_join(F.slice(lines, start + 1, end - start), "\n")
-        return F.struct(body.alias("body"), (end - start).alias("lines"))
+    numbers = F.transform(lines, lambda _, number: number)
+    starts = F.filter(numbers, lambda start: start + min_lines <= F.size(lines))
+    longer = F.filter(chunks, lambda chunk: chunk["length"] > min_lines)
+    return F.concat(F.transform(starts, shortest), F.transform(longer, whole))
+
+
+def _span(start: Column, length: Column) -> Column:
+    return F.struct(start.alias("start"), length.alias("length"))
+
+
+def _chunks(lines: Column, window: int, radius: int) -> Column:
+    """The chunks of an array of lines, each with its ``start`` and its ``length`` in lines."""
 
     def between(ends: Column) -> Column:
-        return F.transform(
-            ends, lambda end, i: chunk(F.coalesce(F.get(ends, i - 1), F.lit(0)), end)
-        )
+        def chunk(end: Column, i: Column) -> Column:
+            start = F.coalesce(F.get(ends, i - 1), F.lit(0))
+            return _span(start, end - start)
+
+        return F.transform(ends, chunk)
 
     hashes = F.transform(lines, lambda line: F.xxhash64(line))
     rolling = _let(hashes, lambda each: _rolling(each, window))
