@@ -1,6 +1,7 @@
 """Main-text extraction from made-up sites, with and without telling markup."""
 
 from html import escape
+from itertools import product
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -82,6 +83,27 @@ def test_numbered_classes_keep_optional_boxes_apart(table):
     assert by_id(extract_main_text(table(SCHEMA, rows)), "text") == expected
 
 
+def test_numeric_tables_in_articles_stay_while_templates_and_counters_go(table):
+    shapes = [
+        "<table class=results><tr><th>Team<th>Goals<tr><td>Lions<td>{}<tr><td>Bears<td>{}</table>",
+        "<table class=results><tr class=top><th>Team<th>Goals<tr><td class=team>Lions"
+        "<td class=goals>{}<tr><td class=team>Bears<td class=goals>{}</table>",
+        "<dl class=results><dt>Team<dd>Goals<dt class=team>Lions<dd>{}<dt>Bears<dd>{}</dl>",
+    ]
+    rows, expected = [], {}
+    for (host, shape), tag, seed in product(enumerate(shapes), ["article", "main"], range(24)):
+        story, (home, away) = article(seed)[0], divmod(seed, 5)
+        html = (
+            f"<{tag}><p>{escape(story)}</p>{shape.format(home, away)}"
+            f"<div>Tell 3 friends</div></{tag}><div>Seen {seed} times</div>"
+        )
+        expected[len(rows)] = f"{story}\nTeam\nGoals\nLions\n{home}\nBears\n{away}"
+        rows.append((len(rows), f"//{tag}{host}.example", html))
+    pages = table(SCHEMA, rows)
+    for use_markup in (True, False):
+        assert by_id(extract_main_text(pages, use_markup=use_markup), "text") == expected
+
+
 def test_odd_rows(table):
     long_text = "\n".join(f"line {number}" for number in range(20_000))
     rows = [(1, "http://a.example", None), (2, None, ""), (None, "", "<p>no id")]

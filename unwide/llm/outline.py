@@ -18,6 +18,7 @@ _FLOW = _HEADINGS | frozenset(
     "tfoot th thead tr".split()
 )
 _GRIDS = frozenset("dl ol table td ul".split())
+_GRID_PARTS = frozenset("caption dd dt li tbody td tfoot th thead tr".split())
 _FURNITURE_BOXES = frozenset("aside dialog footer form header menu nav".split())
 _BOXES = _FURNITURE_BOXES | frozenset("article center details div fieldset main section".split())
 _BLOCKS = _FLOW | _GRIDS | _BOXES
@@ -55,6 +56,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_NUMBER = re.compile("[0-9]+")
 
 # Classes such as "has-sidebar" and "tag-social" describe an element; they don't name it.
 _DESCRIPTIVE = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
@@ -73,6 +75,8 @@ class Element:
         self.children: dict[str, int] = {}
         self.chars = self.link_chars = 0
         self.may_wrap = False
+        # Rows, cells and items are read together with the table or list that they are part of.
+        self.unit = number
 
     def add(self, number: int, label: str, mark: int) -> Element:
         place = self.children[label] = self.children.get(label, 0) + 1
@@ -115,6 +119,18 @@ class Outline:
             if not element.in_article and element.link_chars > 0.8 * element.chars:
                 element.mark = element.mark if element.children else FURNITURE
 
+    def figures(self) -> list[int | None]:
+        """Per element, a hash of all the numbers in its unit, or None outside the article."""
+        in_article = {-1: False}
+        for element in self.elements:
+            in_article[element.number] = in_article[element.parent] or element.mark == ARTICLE
+        hashes = [0] * len(self.elements)
+        for text, owner in zip(self.blocks, self.owners):
+            if in_article[owner] and (numbers := _NUMBER.findall(text)):
+                unit = self.elements[owner].unit
+                hashes[unit] = _hash(" ".join(numbers), hashes[unit])
+        return [hashes[e.unit] if in_article[e.number] else None for e in self.elements]
+
     def _text(self, text: str) -> None:
         _, element, _, shown = self._open[-1]
         if shown:
@@ -181,6 +197,8 @@ class Outline:
                 self._open[depth][1].mark = UNMARKED
         element = parent.add(len(self.elements), " ".join((tag, *names)), mark)
         element.may_wrap = tag in _WRAPPERS and not _LAYOUT_WORDS.isdisjoint(names)
+        if tag in _GRID_PARTS:
+            element.unit = parent.unit
         self.elements.append(element)
         return element
 

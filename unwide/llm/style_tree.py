@@ -23,12 +23,12 @@ ATTENUATION = 0.9
 # that agree prove little, and a text on sixteen pages is template however large the site.
 LEAST_BASE, GREATEST_BASE = 4, 16
 
-# In blocks up to this length, numbers such as dates and counters don't make a text different.
+# Outside the article, numbers such as dates and counters don't set apart blocks up to this length.
 SHORT_BLOCK = 200
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 _OUTLINES = (
-    "page_id long, url string, blocks array<string>, owners array<int>, "
+    "page_id long, url string, blocks array<string>, owners array<int>, figures array<long>, "
     "elements array<struct<path long, parent int, mark int, has_text boolean, style long>>"
 )
 
@@ -47,7 +47,8 @@ def extract_main_text(
     reader comments from an article, and knows nothing about a site of one page. So with
     ``use_markup``, a branch also has no importance if its tags, classes or links make it a menu,
     header, footer, sidebar, notice, advert, form or comment, or if it lies outside the page's
-    ``article`` or ``main`` element.
+    ``article`` or ``main`` element. Inside those, numbers always count as content: a table, list or
+    box whose numbers differ from page to page stays whole, with its unchanging labels.
 
     Returns a row for each input row, repeated ones too: ``page_id``, ``url``, ``text`` and
     ``n_chars``. The text has its character references decoded, white space collapsed, and a line
@@ -78,7 +79,7 @@ def _outlines(pages: DataFrame, id_col: str, url_col: str, html_col: str) -> Dat
             for site, html in zip(byte_strings(batch["site"]), byte_strings(batch["html"])):
                 page = Outline(html.decode(errors="replace"), site.decode(errors="replace"))
                 nodes = [(e.path, e.parent, e.mark, e.chars > 0, e.style()) for e in page.elements]
-                rows.append((None, None, page.blocks, page.owners, nodes))
+                rows.append((None, None, page.blocks, page.owners, page.figures(), nodes))
             parsed = batch_of_rows(rows, schema).set_column(0, "page_id", batch["page_id"])
             yield parsed.set_column(1, "url", batch["url"])
 
@@ -94,10 +95,13 @@ def _sketches(outlines: DataFrame) -> DataFrame:
     """The pages with a hash and a length in place of each block of text."""
 
     def feature(text: Column, owner: Column) -> Column:
-        size = F.octet_length(text)
-        wording = F.when(size <= SHORT_BLOCK, F.regexp_replace(text, "[0-9]+", "0")).otherwise(text)
+        size, figures = F.octet_length(text), F.get("figures", owner)
+        folds = figures.isNull() & (size <= SHORT_BLOCK)
+        wording = F.when(folds, F.regexp_replace(text, "[0-9]+", "0")).otherwise(text)
+        # Labels and small numbers recur on many pages. Only all its figures tell a table apart.
+        value = F.xxhash64(wording, figures)
         path = F.get("elements", owner)["path"]
-        return F.struct(path.alias("path"), F.xxhash64(wording).alias("value"), size.alias("size"))
+        return F.struct(path.alias("path"), value.alias("value"), size.alias("size"))
 
     return outlines.select(
         "layout",
