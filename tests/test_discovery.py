@@ -1,5 +1,7 @@
 """Discovery against exhaustive search, also when screening sees next to nothing of the table."""
 
+from collections import defaultdict
+
 import pytest
 
 import unwide
@@ -8,6 +10,7 @@ from tests.samples import ENROLLMENT_ROWS, ENROLLMENT_SCHEMA, TRIANGLE_ROWS
 from unwide import FD
 from unwide.discovery import functional, lossless
 from unwide.discovery.repeats import RepeatEvidence
+from unwide.learning.genuine import find_candidates, infer_declarations
 from unwide.operators.fds import rows_to_remove
 
 
@@ -128,6 +131,31 @@ def test_a_wide_table_is_searched_without_its_determined_columns(table):
     assert unwide.discover_jds(table(ENROLLMENT_SCHEMA, ENROLLMENT_ROWS)).isEmpty()
 
 
+def test_a_composite_dependency_is_weighed_on_all_rows(table, screening):
+    rows = [(a, b, (a + b) % 3, d) for a in range(3) for b in range(3) for d in range(10)]
+    df = frame(table, Table("abcd", rows))
+    candidates = find_candidates(functional.FunctionalSearch(df))
+    weighed = {c.fd: c.expected_violations for c in candidates}
+    assert weighed[FD(("a", "b"), "c")] == pytest.approx((90 - 9) * 2 / 3)
+    assert FD(("a", "b"), "c") in infer_declarations(df)[1].fds
+
+
+@pytest.mark.parametrize("repeating", [{}, {("a",): 0.0}], ids=["whole table", "pivot"])
+def test_conflict_rates_match_a_count_of_all_pairs(table, as_if_large, repeating):
+    rows = random_rows(2, 80, [30, 3, 3, 4])
+    wide = Table("abcd", rows + rows[:20])
+    distinct = [dict(zip("abcd", row)) for row in set(rows)]
+    expected = {}
+    for fd in [FD(x, y) for x in subsets(wide.columns, 1, 2) for y in wide.columns if y not in x]:
+        groups = defaultdict(list)
+        for row in distinct:
+            groups[tuple(map(row.get, fd.lhs))].append(row[fd.rhs[0]])
+        conflicts = sum((x != y) / len(g) for g in groups.values() for x in g for y in g)
+        expected[fd] = conflicts / (len(distinct) - len(groups))
+    evidence = RepeatEvidence(frame(table, wide), len(wide.rows), repeating)
+    assert evidence.conflict_rates(expected) == pytest.approx(expected)
+
+
 def test_foreign_keys_need_equal_types_and_nine_values_in_ten(table):
     parents = table("id bigint, text string", [(i, str(i)) for i in range(9)] + [(None, "0")] * 2)
     children = table("near bigint, far bigint", [(i, i + 2) for i in range(10)] + [(0, None)])
