@@ -119,7 +119,16 @@ def test_odd_rows(classifier, odd_docs, no_docs, table):
     assert not found[2][2]
     assert classifier.classify(no_docs).collect() == []
     foreign = table("doc_id long, text string, lang string", [(1, "unheard of", "xx")])
-    assert by_id(classifier.classify(foreign), "threshold", "kept") == {1: (None, True)}
+    pooled = pytest.approx(classifier.pooled_threshold * math.exp(TOKEN_NOISE / math.sqrt(3)))
+    assert by_id(classifier.classify(foreign), "threshold", "kept") == {1: (pooled, False)}
+
+
+def test_a_language_without_trusted_text_is_judged_by_the_pooled_threshold(classifier, table):
+    # The junk is made up for the test, by deliberately corrupting good prose.
+    _, text, _ = good(1_001)
+    rows = [(1, text, "en-GB"), (2, text.upper(), "en-GB"), (3, text.replace(" ", "# "), "xx")]
+    verdicts = classifier.classify(table("doc_id long, text string, lang string", rows))
+    assert by_id(verdicts, "kept") == {1: True, 2: False, 3: False}
 
 
 def test_without_trusted_text_nothing_with_words_is_rejected(odd_docs, no_docs):

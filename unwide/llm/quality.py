@@ -75,12 +75,13 @@ class QualityClassifier:
 
         The threshold is the language's, with leeway for short texts, and a tie passes. Texts of any
         length are scored whole. Null, empty and blank texts have no perplexity and are rejected. A
-        language without held-out trusted text can't be judged, so its documents are kept; a null
-        language then gets the pooled threshold. Rows that share an id are one document, and rows
-        with a null id are left out.
+        language without held-out trusted text, null or not, gets the pooled threshold, which even
+        good text may fail if the model knows few of its words. With no held-out text in any
+        language there is no threshold, and all texts with words are kept. Rows that share an id are
+        one document, and rows with a null id are left out.
         """
         texts = _with_language(docs, id_col, text_col, lang_col)
-        pooled = F.when(F.isnull("lang"), F.lit(self.pooled_threshold).cast("double"))
+        pooled = F.lit(self.pooled_threshold).cast("double")
         leeway = F.exp(TOKEN_NOISE / F.sqrt(F.col("n_words") + 1))
         passes = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.col("n_words") > 0)
         return (
