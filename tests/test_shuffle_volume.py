@@ -78,3 +78,11 @@ def test_one_counterexample_at_a_time_finds_the_same_dependencies(table, monkeyp
     monkeypatch.setattr("unwide.discovery.functional.SCREENING_ROWS", 1)
     rows = Table("abc", [(i % 5, i % 7, (i % 5 + i % 7) % 3) for i in range(35)])
     assert FunctionalSearch(table(int_schema("abc"), rows.rows)).fds() == [FD(("a", "b"), "c")]
+
+
+def test_weighing_candidates_leaves_no_files(spark, wide):
+    search = FunctionalSearch(wide, ["a", "d", "e"])
+    files = shuffle_files(spark)
+    found = {c.fd for c in find_candidates(search) if not c.is_key}
+    assert found == {FD("a", "d"), FD("d", "a")}
+    assert bytes_since(spark, files) < 10 * N
