@@ -86,3 +86,12 @@ def test_weighing_candidates_leaves_no_files(spark, wide):
     found = {c.fd for c in find_candidates(search) if not c.is_key}
     assert found == {FD("a", "d"), FD("d", "a")}
     assert bytes_since(spark, files) < 10 * N
+
+
+def test_near_dependencies_shuffle_a_row_once_over_all_portions(wide, shuffled):
+    fds = [FD(("a", x), y) for x in "bcde" for y in "ef" if x != y]
+    with shuffled() as moved:
+        low = rows_to_remove(wide, [FD("b", "a"), *fds], (0.0, 0.3))
+        high = rows_to_remove(wide, fds, (0.3, 1.0))
+    assert all(low[fd] + high[fd] == WIDE.rows_to_remove(fd.lhs, *fd.rhs) for fd in fds)
+    assert moved.rows < 2 * N
