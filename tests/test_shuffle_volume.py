@@ -95,3 +95,13 @@ def test_near_dependencies_shuffle_a_row_once_over_all_portions(wide, shuffled):
         high = rows_to_remove(wide, fds, (0.3, 1.0))
     assert all(low[fd] + high[fd] == WIDE.rows_to_remove(fd.lhs, *fd.rhs) for fd in fds)
     assert moved.rows < 2 * N
+
+
+def test_an_audit_shuffles_a_row_once_per_kind_of_claim(wide, table, shuffled):
+    claims = ["a -> d", "a -> b", "a, b -> c", "a ->> d", "a ->> b"]
+    schema = "line_id bigint, relation_name string, line_text string"
+    lines = table(schema, [(i, "t", claim) for i, claim in enumerate(claims)])
+    with shuffled() as moved:
+        verdicts = sorted(audit_dependency_lines(lines, {"t": wide}).collect())
+    assert [row.violating_groups for row in verdicts] == [0, N // 2, 0, 0, N // 2]
+    assert moved.rows < 3 * N
