@@ -105,3 +105,11 @@ def test_an_audit_shuffles_a_row_once_per_kind_of_claim(wide, table, shuffled):
         verdicts = sorted(audit_dependency_lines(lines, {"t": wide}).collect())
     assert [row.violating_groups for row in verdicts] == [0, N // 2, 0, 0, N // 2]
     assert moved.rows < 3 * N
+
+
+def test_the_rest_of_a_multivalued_dependency_travels_once_as_a_digest(wide, shuffled):
+    with_text = wide.selectExpr("*", "sha2(string(b), 512) AS g")
+    with shuffled() as moved:
+        found = unwide.validate_mvds(with_text, [MVD("a", "b"), MVD("a", "d")]).collect()
+    assert bag(found) == bag([("a", "b", N // 2, N // 2, N, False), ("a", "d", N // 2, 0, 0, True)])
+    assert moved.rows < 2 * N and moved.bytes < 64 * N
