@@ -113,3 +113,11 @@ def test_the_rest_of_a_multivalued_dependency_travels_once_as_a_digest(wide, shu
         found = unwide.validate_mvds(with_text, [MVD("a", "b"), MVD("a", "d")]).collect()
     assert bag(found) == bag([("a", "b", N // 2, N // 2, N, False), ("a", "d", N // 2, 0, 0, True)])
     assert moved.rows < 2 * N and moved.bytes < 64 * N
+
+
+def test_declarations_on_one_column_are_tested_in_one_shuffle(wide, shuffled):
+    fds = [FD("a", ["c", "d", "e", "f"])]
+    with shuffled() as moved:
+        tables = unwide.to_bcnf(wide, ("a", "b"), fds, on_violation="skip", declared_only=True)
+    assert sorted("".join(df.columns) for df in tables.frames.values()) == ["abcef", "ad"]
+    assert moved.rows < 2 * N
