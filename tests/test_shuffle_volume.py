@@ -121,3 +121,11 @@ def test_declarations_on_one_column_are_tested_in_one_shuffle(wide, shuffled):
         tables = unwide.to_bcnf(wide, ("a", "b"), fds, on_violation="skip", declared_only=True)
     assert sorted("".join(df.columns) for df in tables.frames.values()) == ["abcef", "ad"]
     assert moved.rows < 2 * N
+
+
+def test_redundant_declarations_on_a_composite_key_add_no_shuffle(wide, shuffled):
+    fds = [FD(("a", "e"), ["b", "c", "d", "f"]), FD("a", "d")]
+    with shuffled() as moved:
+        tables = unwide.to_3nf(wide, ("a", "e"), fds, split_unique=True)
+    assert sorted("".join(df.columns) for df in tables.frames.values()) == ["abcef", "ad"]
+    assert moved.rows < 2 * N
