@@ -129,3 +129,12 @@ def test_redundant_declarations_on_a_composite_key_add_no_shuffle(wide, shuffled
         tables = unwide.to_3nf(wide, ("a", "e"), fds, split_unique=True)
     assert sorted("".join(df.columns) for df in tables.frames.values()) == ["abcef", "ad"]
     assert moved.rows < 2 * N
+
+
+def test_old_and_new_rows_are_retested_in_one_shuffle(wide, table, shuffled):
+    new = table(int_schema(WIDE.columns), [(0, 1, 3, 99, 1, -1)])
+    evidence, claims = Evidence(wide.union(new)), [FD("b", name) for name in "acdef"]
+    with shuffled() as moved:
+        evidence.measure([("b",), *(fd.columns for fd in claims)])
+    assert [fd for fd in claims if not evidence.test_fd(fd).holds] == [FD("b", "d")]
+    assert moved.rows < 2 * N
