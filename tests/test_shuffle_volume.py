@@ -138,3 +138,18 @@ def test_old_and_new_rows_are_retested_in_one_shuffle(wide, table, shuffled):
         evidence.measure([("b",), *(fd.columns for fd in claims)])
     assert [fd for fd in claims if not evidence.test_fd(fd).holds] == [FD("b", "d")]
     assert moved.rows < 2 * N
+
+
+def test_a_merge_shuffles_the_stored_rows_once(spark, wide, shuffled, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_table, "BUCKET_BYTES", 30_000)
+    monkeypatch.setattr(batch_table, "SLICE_BYTES", 10_000, raising=False)
+    target = MergeTarget(("b",), ("c",))
+    old = target.from_snapshot(wide.selectExpr("b", "c", "DATE '2020-01-01' AS at"), "at")
+    changes = wide.where("b < 9").selectExpr("b", "-1 AS c", "DATE '2021-01-01' AS at")
+    keyed = batch_table.Keyed(target.key, target.winners)
+    stored = batch_table.MergedTable(spark, tmp_path, old.schema, keyed, target.live_rows)
+    stored.append(old)
+    with shuffled() as moved:
+        stored.append(target.from_snapshot(changes, "at"))
+    assert bag(stored.read()) == bag((i, -1 if i < 9 else 3 * i) for i in range(N))
+    assert moved.rows < 1.5 * N

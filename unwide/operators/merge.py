@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unwide.functions.columns import col, cols, has_null, require_columns
-from unwide.model import Columns
+from unwide.model import Columns, without
 
 _RANK = ("__from_feed", "__at", "__sequence")
 _DELETED = "__deleted"
@@ -72,9 +72,14 @@ class MergeTarget:
         return self.winners(records)
 
     def winners(self, records: DataFrame) -> DataFrame:
-        """The highest-ranking record of each key, whole. Equal ranks go to the greater values."""
-        best = F.max(F.struct(*_RANK, *cols(self.columns), _DELETED)).alias("__best")
-        return records.groupBy(*cols(self.key)).agg(best).select(*cols(self.key), "__best.*")
+        """The highest-ranking record of each key, whole. Equal ranks go to the greater values.
+
+        Further columns count as part of the key, so records partitioned by one aren't shuffled.
+        """
+        ranked = (*_RANK, *self.columns, _DELETED)
+        group = cols(self.key + without(records.columns, self.key + ranked))
+        best = F.max(F.struct(*cols(ranked))).alias("__best")
+        return records.groupBy(*group).agg(best).select(*group, "__best.*")
 
     def live_rows(self, winners: DataFrame) -> DataFrame:
         """The table as its users see it, without deleted keys and ranks."""

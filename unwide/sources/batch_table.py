@@ -25,8 +25,11 @@ MAX_LIVE_FOLDERS = 16
 # A merged table gets more buckets when they would otherwise grow larger than this.
 BUCKET_BYTES = 128 * 1024 * 1024
 
+# A task merges about this much of a bucket. Unpacked for sorting, it is some ten times as large.
+SLICE_BYTES = 8 * 1024 * 1024
+
 _COMMITS = "_commits"
-_BUCKET = "__bucket"
+_BUCKET, _SLICE = "__bucket", "__slice"
 _DIGITS = 12
 
 
@@ -35,7 +38,8 @@ class Keyed:
     """How the batches of a table update each other. Each batch must have one row per ``key``.
 
     ``combine`` reduces the rows that several batches have for a key to one. It may be left out if
-    no key ever comes twice.
+    no key ever comes twice. Any column beyond the table's own follows from the key, and grouping by
+    it as well spares a shuffle.
     """
 
     key: Columns
@@ -166,6 +170,21 @@ class MergedTable(BatchTable):
     def _bucket_of(self, n_buckets: int) -> Column:
         return F.pmod(fingerprint(cols(self.keyed.key)), F.lit(n_buckets))
 
+    def _merged(self, base: DataFrame, rows: DataFrame, n_buckets: int, n_open: int) -> DataFrame:
+        """The rows for the ``n_open`` buckets that are rewritten, each slice of one in one task."""
+        if n_buckets == 1 and not self._commits():
+            return rows
+        if n_buckets == 1 and fits_broadcast(rows):
+            return self.keyed.updated(base, rows)
+        n_open = max(n_open, 1)
+        per_bucket = 1 + (estimated_bytes(base) + estimated_bytes(rows)) // (n_open * SLICE_BYTES)
+        n_slices = n_buckets * per_bucket
+        both = base.unionByName(rows).withColumn(_SLICE, self._bucket_of(n_slices).cast("int"))
+        both = both.repartitionById(n_slices, F.col(_SLICE))
+        if self.keyed.combine and self._commits():
+            both = self.keyed.combine(both)
+        return both.drop(_SLICE)
+
     def _store(self, rows: DataFrame, name: str) -> None:
         rows, buckets, base = staged(rows), self._buckets(), self._current_rows()
         needed = 1 + (estimated_bytes(base) + estimated_bytes(rows)) // BUCKET_BYTES
@@ -175,10 +194,8 @@ class MergedTable(BatchTable):
             touched = set(rows.agg(F.collect_set(self._bucket_of(len(buckets)))).first()[0])
             base = self._load([buckets[i] for i in touched if buckets[i]])
             buckets = [None if i in touched else folder for i, folder in enumerate(buckets)]
-        merged = self.keyed.updated(base, rows) if self._commits() else rows
+        merged = self._merged(base, rows, len(buckets), buckets.count(None))
         merged = merged.withColumn(_BUCKET, self._bucket_of(len(buckets)))
-        if len(buckets) > 1:
-            merged = merged.repartition(_BUCKET)
         merged.write.parquet(self.folder.child(name), partitionBy=_BUCKET)
         for entry in self.folder.entries(name):
             if entry.startswith(_BUCKET):
