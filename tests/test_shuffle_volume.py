@@ -153,3 +153,13 @@ def test_a_merge_shuffles_the_stored_rows_once(spark, wide, shuffled, tmp_path,
         stored.append(target.from_snapshot(changes, "at"))
     assert bag(stored.read()) == bag((i, -1 if i < 9 else 3 * i) for i in range(N))
     assert moved.rows < 1.5 * N
+
+
+def test_more_rows_and_dependencies_make_more_tasks_not_larger_ones(wide, shuffled, monkeypatch):
+    monkeypatch.setattr(clustering, "STACKED_ROWS_PER_TASK", 500)
+    with shuffled() as moved:
+        found = unwide.validate_fds(wide, [FD("a", list("bcdef"))]).collect()
+    assert {r.dependent: r.rows_to_remove for r in found} == {
+        name: WIDE.rows_to_remove("a", name) for name in "bcdef"
+    }
+    assert moved.most_read * len(found) < 3 * 500
