@@ -179,11 +179,19 @@ class MergedTable(BatchTable):
         n_open = max(n_open, 1)
         per_bucket = 1 + (estimated_bytes(base) + estimated_bytes(rows)) // (n_open * SLICE_BYTES)
         n_slices = n_buckets * per_bucket
-        both = base.unionByName(rows).withColumn(_SLICE, self._bucket_of(n_slices).cast("int"))
-        both = both.repartitionById(n_slices, F.col(_SLICE))
-        if self.keyed.combine and self._commits():
-            both = self.keyed.combine(both)
-        return both.drop(_SLICE)
+
+        def sliced(df: DataFrame) -> DataFrame:
+            numbered = df.withColumn(_SLICE, self._bucket_of(n_slices).cast("int"))
+            return numbered.repartitionById(n_slices, F.col(_SLICE))
+
+        both = base.unionByName(rows)
+        if not (self.keyed.combine and self._commits()):
+            return sliced(both).drop(_SLICE)
+        merged = self.keyed.combine(sliced(both))
+        # A function that groups by the key alone shuffles on its own, so its result is sliced.
+        if _SLICE not in merged.columns:
+            merged = sliced(self.keyed.combine(both))
+        return merged.drop(_SLICE)
 
     def _store(self, rows: DataFrame, name: str) -> None:
         rows, buckets, base = staged(rows), self._buckets(), self._current_rows()
