@@ -10,7 +10,7 @@ import unwide
 from tests.brute_force import Table, bag, int_schema, subsets
 from tests.conftest import settings
 from tests.executed_plans import event_log
-from unwide import FD, MVD
+from unwide import FD, MVD, runtime
 from unwide.discovery import repeats
 from unwide.discovery.functional import FunctionalSearch
 from unwide.discovery.repeats import RepeatEvidence
@@ -33,9 +33,23 @@ def wide(spark, table):
         yield table(int_schema(WIDE.columns), WIDE.rows)
 
 
+@pytest.fixture
+def wide_in_files(spark, wide, tmp_path, monkeypatch):
+    """``wide`` in ten files, each of which fills a short split, while a usual one takes all."""
+    wide.coalesce(1).write.option("maxRecordsPerFile", N // 10).parquet(str(tmp_path / "wide"))
+    largest = max(path.stat().st_size for path in (tmp_path / "wide").glob("*.parquet"))
+    monkeypatch.setattr(runtime, "SHORT_SPLIT_BYTES", largest, raising=False)
+    changes = {"spark.sql.files.openCostInBytes": "0", "spark.sql.files.minPartitionNum": "1"}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    yield spark.read.parquet(str(tmp_path / "wide"))
+    for name in changes:
+        spark.conf.unset(name)
+
+
 @pytest.fixture
 def shuffled(spark, tmp_path_factory):
-    """Measures the ``rows`` and ``bytes`` that a block shuffles, and the most that a task reads."""
+    """Measures the ``rows`` and ``bytes`` that a block shuffles, and the most rows of a task."""
 
     @contextmanager
     def measure():
@@ -47,6 +61,7 @@ def shuffled(spark, tmp_path_factory):
         writes = [task["Shuffle Write Metrics"] for task in tasks]
         moved.rows = sum(write["Shuffle Records Written"] for write in writes)
         moved.bytes = sum(write["Shuffle Bytes Written"] for write in writes)
+        moved.most_sent = max(write["Shuffle Records Written"] for write in writes)
         moved.most_read = max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
 
     return measure
@@ -163,3 +178,13 @@ def test_more_rows_and_dependencies_make_more_tasks_not_larger_ones(wide, shuffl
         name: WIDE.rows_to_remove("a", name) for name in "bcdef"
     }
     assert moved.most_read * len(found) < 3 * 500
+
+
+def test_no_task_buffers_much_of_a_table_for_multivalued_dependencies(wide_in_files, shuffled):
+    conf, name = wide_in_files.sparkSession.conf, "spark.sql.files.maxPartitionBytes"
+    usual = conf.get(name)
+    with shuffled() as moved:
+        found = unwide.validate_mvds(wide_in_files, [MVD("a", "b"), MVD("b", "d")]).collect()
+    assert bag(found) == bag([("a", "b", N // 2, N // 2, N, False), ("b", "d", N, 0, 0, True)])
+    assert moved.most_sent < N // 2
+    assert conf.get(name) == usual
