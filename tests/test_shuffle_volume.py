@@ -188,3 +188,13 @@ def test_no_task_buffers_much_of_a_table_for_multivalued_dependencies(wide_in_fi
     assert bag(found) == bag([("a", "b", N // 2, N // 2, N, False), ("b", "d", N, 0, 0, True)])
     assert moved.most_sent < N // 2
     assert conf.get(name) == usual
+
+
+def test_no_task_buffers_much_of_a_table_for_functional_dependencies(wide_in_files, shuffled):
+    fds = [FD("a", "b"), FD("e", "d")]
+    expected = {fd: WIDE.rows_to_remove(fd.lhs, *fd.rhs) for fd in fds}
+    with shuffled() as moved:
+        found = unwide.validate_fds(wide_in_files, fds).collect()
+        assert rows_to_remove(wide_in_files, fds) == expected
+    assert {FD(r.determinant, r.dependent): r.rows_to_remove for r in found} == expected
+    assert moved.most_sent < N // 2
