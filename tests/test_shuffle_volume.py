@@ -2,12 +2,13 @@
 
 import json
 from contextlib import contextmanager
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
 
 import unwide
-from tests.brute_force import Table, bag, int_schema, subsets
+from tests.brute_force import Table, bag, int_schema, random_rows, subsets
 from tests.conftest import settings
 from tests.executed_plans import event_log
 from unwide import FD, MVD, runtime
@@ -15,12 +16,16 @@ from unwide.discovery import repeats
 from unwide.discovery.functional import FunctionalSearch
 from unwide.discovery.repeats import RepeatEvidence
 from unwide.learning.genuine import find_candidates
+from unwide.model import Decomposition, Relation
 from unwide.operators import clustering
 from unwide.operators.fds import rows_to_remove
+from unwide.operators.join_counts import join_size_with_repeats
 from unwide.operators.merge import MergeTarget
 from unwide.plans.evidence import Evidence
 from unwide.sources import batch_table
+from unwide.sources.table_store import TableStore
 from unwide.workflows.audit import audit_dependency_lines
+from unwide.workflows.normalization import verify_store
 
 N = 3_000
 WIDE = Table("abcdef", [(i // 2, i, 3 * i, i // 2 + 7, i % 1_499, -i) for i in range(N)])
@@ -198,3 +203,41 @@ def test_no_task_buffers_much_of_a_table_for_functional_dependencies(wide_in_fil
         assert rows_to_remove(wide_in_files, fds) == expected
     assert {FD(r.determinant, r.dependent): r.rows_to_remove for r in found} == expected
     assert moved.most_sent < N // 2
+
+
+def test_an_entity_is_counted_on_its_distinct_rows(wide, shuffled):
+    evidence = Evidence(wide.selectExpr("nullif(b % 10, 3) AS a", "b % 5 AS b", "b % 4 AS c"))
+    with shuffled() as moved:
+        evidence.measure(["a", "ab", "ac"])
+    assert [evidence.count(columns) for columns in ("a", "ab", "ac")] == [10, 10, 20]
+    assert moved.rows < N // 4
+
+
+def test_verifying_a_store_shuffles_its_main_table_only_to_compare_it(wide, shuffled, tmp_path):
+    df = wide.selectExpr("b % 50 AS a", "b div 50 AS b", "b % 5 AS c", "b div 100 AS d", "e")
+    planned = unwide.to_3nf(df, ("a", "b"), [FD("a", "c"), FD("b", "d")])
+    store = TableStore(df.sparkSession, tmp_path)
+    store.write(planned)
+    with shuffled() as moved:
+        rejoin = verify_store(store, planned)["rejoin"]
+    assert list(rejoin.values()) == [0, 0, N, N]
+    assert moved.rows < 3 * N
+
+
+@pytest.mark.parametrize("shapes", [("ab", "ac", "bd"), ("ab", "bc", "ac")], ids=["star", "cycle"])
+def test_a_join_with_repeats_counts_every_match(table, as_if_large, shapes):
+    parts = [[*random_rows(i, 7, [5, 4]), *[(None, None)] * 2] for i in range(len(shapes))]
+    matches = sum(
+        len({cell for shape, row in zip(shapes, rows) for cell in zip(shape, row)})
+        == len(set("".join(shapes)))
+        for rows in product(*parts)
+    )
+    frames = [table(int_schema(shape), rows) for shape, rows in zip(shapes, parts)]
+    assert join_size_with_repeats(frames).first().joined_rows == matches
+
+
+def test_repeated_stored_rows_rejoin_once(spark, table, tmp_path):
+    df = table(int_schema("ab"), [(1, 1), (1, 1), (2, None)])
+    planned, store = Decomposition({"t": Relation(df, ("a",))}, df), TableStore(spark, tmp_path)
+    store.write(planned)
+    assert verify_store(store, planned)["rejoin"]["joined_rows"] == 2
