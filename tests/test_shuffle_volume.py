@@ -2,10 +2,11 @@
 
 import json
 from contextlib import contextmanager
-from itertools import product
+from itertools import combinations, product
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 import unwide
 from tests.brute_force import Table, bag, int_schema, random_rows, subsets
@@ -17,7 +18,7 @@ from unwide.discovery.functional import FunctionalSearch
 from unwide.discovery.repeats import RepeatEvidence
 from unwide.learning.genuine import find_candidates
 from unwide.model import Decomposition, Relation
-from unwide.operators import clustering
+from unwide.operators import clustering, codes, profile
 from unwide.operators.fds import rows_to_remove
 from unwide.operators.join_counts import join_size_with_repeats
 from unwide.operators.merge import MergeTarget
@@ -241,3 +242,33 @@ def test_repeated_stored_rows_rejoin_once(spark, table, tmp_path):
     planned, store = Decomposition({"t": Relation(df, ("a",))}, df), TableStore(spark, tmp_path)
     store.write(planned)
     assert verify_store(store, planned)["rejoin"]["joined_rows"] == 2
+
+
+def test_relationships_travel_as_short_codes_to_tasks_of_bounded_size(table, shuffled, monkeypatch):
+    rows = Table("abcdefghijkl", random_rows(0, N, [2_000, 500, 40, 30, 20, 15, 12, 9, 8, 7, 6, 5]))
+    expected = []
+    for a, b in combinations(rows.columns, 2):
+        pairs = rows.project([a, b])
+        most = [max(bag(pairs.cells([side])).values()) for side in (a, b)]
+        expected.append((a, b, len(pairs.rows), *most))
+    df = table(int_schema(rows.columns), rows.rows)
+    with shuffled() as moved:
+        assert bag(unwide.classify_relationships(df).drop("relationship")) == bag(expected)
+    assert moved.bytes < 500 * N
+
+    monkeypatch.setattr(profile, "PAIRS_PER_TASK", 2 * N)
+    uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(df.sparkSession, uncoalesced), shuffled() as moved:
+        assert bag(unwide.classify_relationships(df).drop("relationship")) == bag(expected)
+    assert moved.most_read < 1.2 * N
+
+
+@pytest.mark.parametrize("variety", [1, 300, 10**12], ids=["too low", "right", "too high"])
+def test_codes_are_equal_only_for_equal_values_whatever_the_estimate(table, variety):
+    df = table("a string, b int", [(None, None), *((str(i), i % 7) for i in range(299))] * 2)
+    rows, columns, bits = codes.encode(df, ["a", "b"], [variety, variety])
+    packing = codes.Packing(bits)
+    packed = rows.select(packing.pack(columns, F.lit(2)))
+    found = [tuple(row[0]) for row in packed.select(packing.unpack(F.lit(2))).collect()]
+    assert bag(found) == bag(rows)
+    assert [len(set(cells)) for cells in (found, *zip(*found))] == [300, 300, 8]
