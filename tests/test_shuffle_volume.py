@@ -12,7 +12,7 @@ import unwide
 from tests.brute_force import Table, bag, int_schema, random_rows, subsets
 from tests.conftest import settings
 from tests.executed_plans import event_log
-from unwide import FD, MVD, runtime
+from unwide import FD, MVD, Declarations, runtime
 from unwide.discovery import repeats
 from unwide.discovery.functional import FunctionalSearch
 from unwide.discovery.repeats import RepeatEvidence
@@ -22,6 +22,7 @@ from unwide.operators import clustering, codes, profile
 from unwide.operators.fds import rows_to_remove
 from unwide.operators.join_counts import join_size_with_repeats
 from unwide.operators.merge import MergeTarget
+from unwide.operators.skew import join_and_add
 from unwide.plans.evidence import Evidence
 from unwide.sources import batch_table
 from unwide.sources.table_store import TableStore
@@ -272,3 +273,25 @@ def test_codes_are_equal_only_for_equal_values_whatever_the_estimate(table, vari
     found = [tuple(row[0]) for row in packed.select(packing.unpack(F.lit(2))).collect()]
     assert bag(found) == bag(rows)
     assert [len(set(cells)) for cells in (found, *zip(*found))] == [300, 300, 8]
+
+
+def test_moving_a_column_back_shuffles_the_main_rows_once(wide, table, shuffled, tmp_path):
+    df = wide.selectExpr("b AS k", "b % 50 AS a", "b % 5 AS c", "sha2(string(b), 512) AS note")
+    first = unwide.normalize_and_store(df, Declarations("k", [FD("a", "c")]), 3, tmp_path / "old")
+    new = table("k int, a int, c int, note string", [df.first(), (N, 1, 99, "new")])
+    with shuffled() as once:
+        df.distinct().collect()
+    with shuffled() as moved:
+        migrated = unwide.add_rows_to_schema(first, new, str(tmp_path / "new"))
+    assert bag(migrated.read()["k_table"].df) == bag(df.union(new).distinct())
+    assert moved.bytes < 1.5 * once.bytes
+
+
+def test_rows_added_during_a_join_meet_their_copies_under_hot_and_null_keys(table, as_if_large):
+    values = {1: "x", None: None, 2: "y"}
+    old = [(k, a) for k in (None, *range(20)) for a in (1, None, 3)]
+    joined = [(k, a, values[a]) for k, a in old if a in values]
+    new = [*joined[::3], (5, 1, "z"), (5, 1, None), (7, 9, "w")] * 2
+    rows, added = table("k int, a int", old), table("k int, a bigint, c string", new)
+    found = join_and_add(rows, table("a int, c string", values.items()), "a", added, rows)
+    assert bag(found) == bag({*joined, *new})
